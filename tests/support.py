@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.sources.layouts import BANK_TABLES, LOAN_LINES, TRANSACTION_LINES, Layout
 
 ALL_TABLES = (*BANK_TABLES, LOAN_LINES, TRANSACTION_LINES)
 
+# Makes a tiny bank take the paths of a huge one: no broadcasts, salted keys, many ranges.
+AS_IF_HUGE = {
+    ROWS_PER_TASK_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.utf8()}
 _SPARK_TYPES = {
     "INTEGER": "int",
@@ -41,6 +52,28 @@ def write_bank(folder: Path, tables: Mapping[Layout, Iterable[Sequence]]) -> str
     return str(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def side_by_side(actions: Mapping[str, Callable]) -> dict[str, Future]:
+    """Run independent actions at once; small jobs spend most of their time being planned."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action) for name, action in actions.items()}
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a DuckDB statement over raw tables."""
     with duckdb.connect() as database:
