@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ SECONDS_PER_DAY = 86_400
 # A woman's birth number carries her month of birth plus this much.
 FEMALE_MONTH_OFFSET = 50
 
+# Days in the months 0 to 12 of a common year.
+_MONTH_LENGTHS = [0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 _PACKED_TIME_PATTERN = r"[0-9]{6}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 
@@ -27,19 +30,16 @@ class Birth(NamedTuple):
 def packed_date(number: Column, century: int = CENTURY) -> Column:
     """An integer read as YYMMDD with leading zeros: 10105 is 1901-01-05.
 
-    This runs on every ledger row, so it is integer arithmetic, which is many times faster than
-    formatting the number and parsing the text.
+    This runs on every ledger row, so it is integer arithmetic, many times faster than parsing text.
+    It is also kept short: Spark copies it into filters and join keys, and a generated method that
+    grows too long is no longer compiled.
     """
-    year = (number % 1_000_000 / 10_000).cast("int") + century * 100
-    month, day = _month_digits(number), number % 100
-    leap_year = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    month_length = (
-        F.when(month == 2, F.when(leap_year, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    exists = number.between(0, 999_999) & month.between(1, 12) & day.between(1, month_length)
-    return F.when(exists, F.make_date(year, month, day))
+    year, month, day = _div(number, 10_000) + century * 100, _month_digits(number), number % 100
+    leap_day = number % 40_000 == 229
+    if not calendar.isleap(century * 100):
+        leap_day &= number != 229
+    in_month = day.between(1, F.get(F.lit(_MONTH_LENGTHS), month)) | leap_day
+    return F.when(number.between(0, 999_999) & in_month, F.make_date(year, month, day))
 
 
 def packed_timestamp(text: Column, century: int = CENTURY) -> Column:
@@ -76,7 +76,11 @@ def epoch_seconds(date: Column) -> Column:
 
 
 def _month_digits(number: Column) -> Column:
-    return (number % 10_000 / 100).cast("int")
+    return _div(number % 10_000, 100).cast("int")
+
+
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
 
 
 def _gender(female: Column) -> Column:

@@ -24,7 +24,7 @@ DECISION_THRESHOLD = 0.5
 
 # Rows per training partition: small sets are still spread over a few cores, large ones are cut so
 # that a partition's bagged rows fit in a task's memory. Neither depends on the cluster.
-_FEW_ROWS, _FEW_PARTITIONS = 1_000, 8
+_FEW_ROWS, _FEW_PARTITIONS = 800, 8
 _MANY_ROWS = 250_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -91,6 +91,10 @@ class Forest:
             featureSubsetStrategy="sqrt",
             bootstrap=n_examples > 0,
             seed=settings.seed,
+            # Remembering each row's node halves the training time. A lost partition of that cache
+            # is rebuilt from the checkpointed rows, so it needs no checkpoints of its own.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
         )
         return cls(classifier.fit(checkpoint(training)), tuple(feature_names))
 

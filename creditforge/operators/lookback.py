@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from creditforge.operators.joins import hot_keys, salted_join
 from creditforge.operators.reshape import stacked
+from creditforge.operators.sizing import fits_one_task
 from creditforge.operators.summaries import Summary
 from creditforge.sources.workspace import scratch_table
 
 SIX_HORIZONS = (1, 2, 3, 4, 5, 6)
 PERIOD_DAYS = 30
 MIN_MAX_MEAN = ("min", "max", "mean")
+_WINDOWS_PER_BLOCK = 3
 
 
 @dataclass(frozen=True)
@@ -115,23 +117,33 @@ class Lookback:
 
     def daily_totals(self) -> DataFrame:
         """One row per key and day with the summary's totals."""
-        dated = self.facts.where(F.isnotnull(self.key) & F.isnotnull(self.date))
-        return dated.groupBy(self.key, self.date).agg(*self.summary.over_rows())
+        return self._by_day(self.facts.where(F.isnotnull(self.key) & F.isnotnull(self.date)))
+
+    def _by_day(self, facts: DataFrame) -> DataFrame:
+        return facts.groupBy(self.key, self.date).agg(*self.summary.over_rows())
 
     def _with_totals(self, rows: DataFrame, moment: Column, started_days: Column) -> DataFrame:
         anchor_key = [self.key, "_anchor", "_started_days"]
         anchored = rows.withColumns({"_anchor": moment.cast("date"), "_started_days": started_days})
-        anchors = anchored.select(anchor_key)
-        daily = _in_own_block(self.daily_totals(), self.date, self.max_days)
-        # The semi join changes no result. If the anchors are small enough to broadcast, Spark
-        # moves it down to the scan, and facts far from any anchor are neither decoded nor shuffled.
-        block_key = [self.key, "_block"]
-        nearby = daily.join(_in_reached_blocks(anchors, "_anchor", self.max_days), block_key, "semi")
-        distinct_anchors = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
-        age = F.datediff("_anchor", self.date) + F.col("_started_days")
-        earlier = nearby.join(distinct_anchors, block_key).where(F.col(self.date) <= F.col("_anchor"))
-        totals = self._merge_by_age(earlier.withColumn("_age", age), anchor_key)
-        return salted_join(anchored, totals, anchor_key, "left", left_hot=hot_keys(rows, self.key))
+        if fits_one_task(rows):
+            daily, hot = self._by_day(self._facts_near(anchored)), {}
+        else:
+            daily, hot = self.daily_totals(), hot_keys(rows, self.key)
+        anchors = _in_reached_blocks(anchored.select(anchor_key).distinct(), "_anchor", self.max_days)
+        pairs = _in_own_block(daily, self.date, self.max_days).join(anchors, [self.key, "_block"])
+        days_before = F.datediff("_anchor", self.date)
+        aged = pairs.where(days_before >= 0).withColumn("_age", days_before + F.col("_started_days"))
+        totals = self._merge_by_age(aged, anchor_key)
+        return salted_join(anchored, totals, anchor_key, "left", left_hot=hot)
+
+    def _facts_near(self, anchored: DataFrame) -> DataFrame:
+        """Only the facts that some of these few anchors may reach, picked out at the scan."""
+        spans = anchored.groupBy(F.col(self.key).alias("_key")).agg(
+            F.date_sub(F.min("_anchor"), self.max_days).alias("_first"),
+            F.max("_anchor").alias("_last"),
+        )
+        in_span = F.col(self.date).between(F.col("_first"), F.col("_last"))
+        return self.facts.join(F.broadcast(spans), (F.col(self.key) == F.col("_key")) & in_span, "semi")
 
     def _merge_by_age(self, daily: DataFrame, anchor_key: Sequence[str]) -> DataFrame:
         age = F.col("_age")
@@ -169,18 +181,19 @@ def trailing_join(
     return paired.where(F.col("days_before").between(0, max_days)).drop("_block")
 
 
-def _block(date: Column, max_days: int) -> Column:
-    """Time is cut into blocks as long as a window, so a window overlaps at most two of them.
+def _block(date: Column | str, max_days: int) -> Column:
+    """Time is cut into blocks a few windows long, so a window overlaps one of them, or two.
 
-    Joining on the block turns the range condition into an equality that Spark can partition by.
+    Joining on the block turns the range condition into an equality, and the work for a key grows
+    with the length of its history instead of its square.
     """
-    return F.floor(F.unix_date(date) / (max_days + 1))
+    return F.floor(F.unix_date(date) / (_WINDOWS_PER_BLOCK * (max_days + 1)))
 
 
 def _in_own_block(facts: DataFrame, date: str, max_days: int) -> DataFrame:
-    return facts.withColumn("_block", _block(F.col(date), max_days))
+    return facts.withColumn("_block", _block(date, max_days))
 
 
 def _in_reached_blocks(anchors: DataFrame, date: str, max_days: int) -> DataFrame:
-    own = _block(F.col(date), max_days)
-    return anchors.withColumn("_block", F.explode(F.array(own - 1, own)))
+    first, last = _block(F.date_sub(date, max_days), max_days), _block(date, max_days)
+    return anchors.withColumn("_block", F.explode(F.sequence(first, last)))
