@@ -13,15 +13,31 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditforge.functions.text import matches
+
+def any_field_pattern(separator: str) -> str:
+    """A regular expression for a field with any content."""
+    return f'(?:"(?:[^"]++|"")*+"|[^"{re.escape(separator)}]*+)'
+
+
+def field_pattern(content: str, may_be_empty: bool) -> str:
+    """A regular expression for a field, bare or quoted, whose text matches ``content``.
+
+    ``content`` itself must match neither a quote nor a separator.
+    """
+    text = f"(?:{content})?" if may_be_empty else f"(?:{content})"
+    return f'(?:"{text}"|{text})'
 
 
 def split_fields(line: Column, separator: str, n_fields: int) -> Column:
-    """The line's fields, still in their quotes; null unless it splits into exactly ``n_fields``."""
+    """The fields, still in their quotes, of a line that is known to have ``n_fields`` of them.
+
+    Only a line with surplus separators has one inside quotes; all others take a plain split.
+    """
     mark = re.escape(separator)
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
-    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){mark}"), 1)
-    return F.when(matches(line, mark.join([field] * n_fields)), fields)
+    field_and_mark = F.lit(f"({any_field_pattern(separator)}){mark}")
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(separator)), field_and_mark, 1)
+    has_surplus = F.substring_index(line, separator, n_fields) != line
+    return F.when(has_surplus, minding_quotes).otherwise(F.split(line, mark))
 
 
 def field_text(field: Column) -> Column:

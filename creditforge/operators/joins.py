@@ -15,30 +15,38 @@ from creditforge.operators.sizing import fits_one_task, rows_per_task
 # Key values that are too frequent for one task, each with the number of shares to cut it into.
 HotKeys = Mapping[Any, int]
 
-# A key beyond the most frequent thousand holds under 0.1% of the rows and is joined unsalted.
+# A key beyond the most frequent thousand holds under 0.1% of the rows. It is joined like any other,
+# and Spark's adaptive skew join splits it if need be.
 MAX_HOT_KEYS = 1_000
 MAX_SHARES = 100_000
-_PROBES_PER_SHARE = 200
+_PROBES_PER_KEY = 100
 
 _SALT_COLUMNS = ("_left_share", "_right_share")
 
 
+def frequent_keys(rows: DataFrame, key: str, more_than: int) -> dict[Any, float]:
+    """The values of ``key``, null included, that have more than so many rows, with that number.
+
+    The numbers are estimated from a thin probe of the key column. They may decide how work is
+    spread, never what it returns.
+    """
+    fraction = min(1.0, _PROBES_PER_KEY / more_than)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    frequent = counts.where(F.col("count") > more_than * fraction).orderBy(F.desc("count"))
+    return {value: count / fraction for value, count in frequent.limit(MAX_HOT_KEYS).collect()}
+
+
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the values of ``key``, null included, that have more rows than one task should get.
+    """The values of ``key`` that have more rows than one task should get.
 
-    Small inputs are recognised without a job. Otherwise frequencies are estimated from a thin
-    probe of the key column; they steer the salting only, never a join's result.
+    Small inputs are recognised without a job.
     """
     if fits_one_task(rows):
         return {}
     share_size = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _PROBES_PER_SHARE / share_size)
-    probes_per_share = share_size * fraction
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") > probes_per_share).orderBy(F.desc("count"))
     return {
-        value: min(MAX_SHARES, math.ceil(count / probes_per_share))
-        for value, count in frequent.limit(MAX_HOT_KEYS).collect()
+        value: min(MAX_SHARES, math.ceil(n_rows / share_size))
+        for value, n_rows in frequent_keys(rows, key, share_size).items()
     }
 
 

@@ -1,29 +1,33 @@
 """Statistics over the days that lead up to a date, for several horizons in one pass.
 
-Facts are first reduced to one row per key and day, partly before the shuffle, and anchors to
-distinct (key, day) pairs. From then on the calendar bounds the work for any one key: an account
-with a third of the ledger, or with a third of the loans, is no heavier than any account that is
-used daily.
+The facts are by far the largest input, so they are shuffled at most once, and not at all if the
+anchors are few. The facts of a busy key are reduced to one row per day before that shuffle, and
+anchors to distinct (key, day) pairs. From then on the calendar bounds the work for such a key: an
+account with a third of the ledger, or of the loans, is no heavier than any that is used daily.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditforge.operators.joins import hot_keys, salted_join
+from creditforge.operators.joins import frequent_keys, hot_keys, salted_join
 from creditforge.operators.reshape import stacked
-from creditforge.operators.sizing import fits_one_task
+from creditforge.operators.sizing import fits_one_task, rows_per_task
 from creditforge.operators.summaries import Summary
-from creditforge.sources.workspace import scratch_table
 
 SIX_HORIZONS = (1, 2, 3, 4, 5, 6)
 PERIOD_DAYS = 30
 MIN_MAX_MEAN = ("min", "max", "mean")
+
+# Broadcast anchors meet every fact of their key, so no key may have more of them than this.
+_MAX_BROADCAST_ANCHORS_PER_KEY = 32
 _WINDOWS_PER_BLOCK = 3
+_SHORTEST_MONTH_DAYS = 28
 
 
 @dataclass(frozen=True)
@@ -42,17 +46,19 @@ class Lookback:
     period_days: int = PERIOD_DAYS
 
     def __post_init__(self) -> None:
-        if not self.horizons or min(self.horizons) < 1 or self.period_days < 1:
-            raise ValueError("horizons and period_days must be positive")
+        rising = all(shorter < longer for shorter, longer in pairwise((0, *self.horizons)))
+        if not self.horizons or not rising or self.period_days < 1:
+            raise ValueError("horizons must be positive and rising, and period_days positive")
 
     @property
     def max_days(self) -> int:
-        return max(self.horizons) * self.period_days
+        """The age of the oldest facts in the longest horizon."""
+        return self.horizons[-1] * self.period_days
 
     def append_to(
         self, rows: DataFrame, anchor: str, statistics: Sequence[str] = MIN_MAX_MEAN
     ) -> DataFrame:
-        """The rows, none added or lost, with one more column per horizon and statistic: ``min1``…
+        """The rows, none added or lost, with a column per horizon and statistic, such as ``min1``.
 
         ``anchor`` names their date column; of a timestamp only the day counts.
         """
@@ -81,78 +87,98 @@ class Lookback:
         with_totals = self._with_totals(rows, moment, started_days)
         return with_totals.select(*rows.columns, stacked(["horizon", *statistics], records))
 
-    def on_active_days(self, statistics: Sequence[str] = MIN_MAX_MEAN) -> DataFrame:
+    def on_active_days(
+        self, statistics: Sequence[str] = MIN_MAX_MEAN, active: Column | None = None
+    ) -> DataFrame:
         """The statistics of every key as of every day on which it has a fact.
 
-        With an anchor on every day, sliding frames over one sort beat a join.
+        ``active`` leaves out the days whose own totals do not meet it. With an anchor on every day,
+        sliding frames over one sort beat a join. Spark walks through a frame anew for each row, so
+        each frame holds only the days that its horizon adds to the one before.
         """
+        daily = self._parts_by_key().groupBy(self.key, self.date).agg(*self.summary.over_totals())
+        if active is not None:
+            daily = daily.where(active)
         days = Window.partitionBy(self.key).orderBy("_day")
-        sliding = {}
-        for horizon in self.horizons:
-            frame = days.rangeBetween(-horizon * self.period_days, Window.currentRow)
-            for name, total in self.summary.totals.items():
-                sliding[f"{name}{horizon}"] = total.combine(F.col(name)).over(frame)
-        daily = self.daily_totals().withColumn("_day", F.unix_date(self.date))
-        return daily.withColumns(sliding).select(self.key, self.date, *self._wide(statistics))
+        ages = (-1, *(horizon * self.period_days for horizon in self.horizons))
+        frames = [days.rangeBetween(-oldest, -covered - 1) for covered, oldest in pairwise(ages)]
+        added, merged = {}, {}
+        for name, total in self.summary.totals.items():
+            columns = [f"{name}{horizon}" for horizon in self.horizons]
+            added.update(zip(columns, map(total.merge.rows(F.col(name)).over, frames)))
+            merged.update(zip(columns, accumulate(map(F.col, columns), total.merge.pair)))
+        framed = daily.withColumn("_day", F.unix_date(self.date)).withColumns(added)
+        return framed.withColumns(merged).select(self.key, self.date, *self._wide(statistics))
 
     def at_month_ends(self, statistics: Sequence[str] = MIN_MAX_MEAN) -> DataFrame:
         """The statistics of every key as of each ``month_end`` whose longest window has a fact."""
-        date = F.col(self.date)
-        months_ahead = F.explode(F.sequence(F.lit(0), F.lit(self.max_days // 28)))
-        # Shuffling by key before each day is copied to its month ends spares shuffling the copies.
+        months_ahead = F.sequence(F.lit(0), F.lit(self.max_days // _SHORTEST_MONTH_DAYS))
+        # Shuffling before each fact is copied to its month ends spares shuffling the copies.
         reached = (
-            self.daily_totals()
-            .repartition(self.key)
-            .withColumn("_months_ahead", months_ahead)
-            .withColumn("month_end", F.last_day(F.add_months(date, F.col("_months_ahead"))))
-            .withColumn("_age", F.datediff("month_end", date))
+            self._parts_by_key()
+            .withColumn("_months_ahead", F.explode(months_ahead))
+            .withColumn("month_end", F.last_day(F.add_months(self.date, F.col("_months_ahead"))))
+            .withColumn("_age", F.datediff("month_end", self.date))
         )
         totals = self._merge_by_age(reached, [self.key, "month_end"])
         return totals.select(self.key, "month_end", *self._wide(statistics))
 
-    def precomputed(self) -> Lookback:
-        """Store the daily totals now, for a caller that is going to ask many times."""
-        daily = scratch_table(self.daily_totals(), "daily-totals")
-        return replace(self, facts=daily, summary=self.summary.of_totals())
-
-    def daily_totals(self) -> DataFrame:
-        """One row per key and day with the summary's totals."""
-        return self._by_day(self.facts.where(F.isnotnull(self.key) & F.isnotnull(self.date)))
-
-    def _by_day(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(self.key, self.date).agg(*self.summary.over_rows())
-
     def _with_totals(self, rows: DataFrame, moment: Column, started_days: Column) -> DataFrame:
         anchor_key = [self.key, "_anchor", "_started_days"]
         anchored = rows.withColumns({"_anchor": moment.cast("date"), "_started_days": started_days})
-        if fits_one_task(rows):
-            daily, hot = self._by_day(self._facts_near(anchored)), {}
+        anchors = anchored.select(anchor_key).dropna()
+        if self._can_broadcast(anchors):
+            pairs = self._single_parts(self.facts).join(F.broadcast(anchors.distinct()), self.key)
         else:
-            daily, hot = self.daily_totals(), hot_keys(rows, self.key)
-        anchors = _in_reached_blocks(anchored.select(anchor_key).distinct(), "_anchor", self.max_days)
-        pairs = _in_own_block(daily, self.date, self.max_days).join(anchors, [self.key, "_block"])
+            parts = _in_own_block(self._parts(), self.date, self.max_days)
+            reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
+            pairs = parts.join(reaching, [self.key, "_block"])
         days_before = F.datediff("_anchor", self.date)
-        aged = pairs.where(days_before >= 0).withColumn("_age", days_before + F.col("_started_days"))
+        earlier = pairs.where(days_before >= 0)
+        aged = earlier.withColumn("_age", days_before + F.col("_started_days"))
         totals = self._merge_by_age(aged, anchor_key)
-        return salted_join(anchored, totals, anchor_key, "left", left_hot=hot)
-
-    def _facts_near(self, anchored: DataFrame) -> DataFrame:
-        """Only the facts that some of these few anchors may reach, picked out at the scan."""
-        spans = anchored.groupBy(F.col(self.key).alias("_key")).agg(
-            F.date_sub(F.min("_anchor"), self.max_days).alias("_first"),
-            F.max("_anchor").alias("_last"),
-        )
-        in_span = F.col(self.date).between(F.col("_first"), F.col("_last"))
-        return self.facts.join(F.broadcast(spans), (F.col(self.key) == F.col("_key")) & in_span, "semi")
-
-    def _merge_by_age(self, daily: DataFrame, anchor_key: Sequence[str]) -> DataFrame:
+        return salted_join(anchored, totals, anchor_key, "left", left_hot=hot_keys(rows, self.key))
+
+    def _can_broadcast(self, anchors: DataFrame) -> bool:
+        """Whether the anchors, counted exactly, are few both overall and for every key."""
+        if not fits_one_task(anchors):
+            return False
+        count = F.col("count")
+        few_overall = F.sum(count) <= rows_per_task(anchors.sparkSession)
+        few_per_key = F.max(count) <= _MAX_BROADCAST_ANCHORS_PER_KEY
+        few_or_none = F.coalesce(few_overall & few_per_key, F.lit(True))
+        return anchors.groupBy(self.key).count().agg(few_or_none).first()[0]
+
+    def _parts(self) -> DataFrame:
+        """The facts as dated totals: one row per day for busy keys, one per fact for all others.
+
+        Most keys have one fact on a day, so grouping them too would cost a shuffle and save
+        nothing. A key is busy if an anchor on every day would give it more than a task's pairs.
+        """
+        limit = max(1, rows_per_task(self.facts.sparkSession) // (self.max_days + 1))
+        busy = [key for key in frequent_keys(self.facts, self.key, limit) if key is not None]
+        is_dated = F.isnotnull(self.key) & F.isnotnull(self.date)
+        if not busy:
+            return self._single_parts(self.facts.where(is_dated))
+        is_busy = F.col(self.key).isin(busy)
+        days = self.facts.where(is_busy & is_dated).groupBy(self.key, self.date)
+        singles = self._single_parts(self.facts.where(~is_busy & is_dated))
+        return singles.union(days.agg(*self.summary.over_rows()))
+
+    def _parts_by_key(self) -> DataFrame:
+        return self._parts().repartition(self.key)
+
+    def _single_parts(self, facts: DataFrame) -> DataFrame:
+        return facts.select(self.key, self.date, *self.summary.of_row())
+
+    def _merge_by_age(self, parts: DataFrame, anchor_key: Sequence[str]) -> DataFrame:
         age = F.col("_age")
         merged = [
             column
             for horizon in self.horizons
             for column in self.summary.over_totals(age <= horizon * self.period_days, horizon)
         ]
-        return daily.where(age <= self.max_days).groupBy(*anchor_key).agg(*merged)
+        return parts.where(age <= self.max_days).groupBy(*anchor_key).agg(*merged)
 
     def _wide(self, statistics: Sequence[str]) -> list[Column]:
         return [

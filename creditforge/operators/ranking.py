@@ -59,13 +59,3 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``k`` rows with their ``position``; each partition passes on only its best ``k``."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
-
-
-def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
-    """The row with the highest ``sequence`` for each key.
-
-    An aggregate rather than a window, so the versions of a key are thinned before the shuffle.
-    """
-    values = [column for column in rows.columns if column != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), sequence).alias("_latest"))
-    return latest.select(key, "_latest.*").select(rows.columns)

@@ -1,4 +1,4 @@
-"""Turning columns into rows, and renaming or casting many columns at once."""
+"""Turning columns into rows, renaming or casting many at once, and combining tables."""
 
 from __future__ import annotations
 
@@ -41,3 +41,13 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames that have the same column names."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
+    """The row with the highest ``sequence`` for each key.
+
+    An aggregate rather than a window, so the versions of a key are thinned before the shuffle.
+    """
+    values = [column for column in rows.columns if column not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), sequence).alias("_latest"))
+    return latest.select(*key, "_latest.*").select(rows.columns)

@@ -9,10 +9,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditforge.functions.text import literal_map
+from creditforge.operators.reshape import project
 from creditforge.operators.sizing import collect_at_most
 
 log = logging.getLogger(__name__)
@@ -46,30 +47,22 @@ def stratified_split(
     """Add ``split``, so that of a class with n rows exactly ``floor(n * share + 0.5)`` are test.
 
     They are the rows with the lowest hashes. Counting rows by the leading bits of the hash shows in
-    which bucket each class's quota ends. Only that bucket, a 65,536th of the class, is ranked; all
-    other rows are decided where they lie. ``keys`` must identify a row. Rows without a label are
-    left out. The rows are read three times, so checkpoint them if they are costly.
+    which bucket each class's quota ends, and only that bucket, a 65,536th of the class, is ranked
+    to find the last test row. Every row is then compared with that one where it lies, without a
+    shuffle. ``keys`` must identify a row. Rows without a label are left out. The keys and the label
+    are read three times, so store the rows first if they are costly.
     """
     _check_share(test_share)
-    draw = _draw(keys, seed)
     labelled = rows.where(F.isnotnull(label))
-    bucketed = labelled.withColumn("_bucket", F.shiftrightunsigned(draw, 64 - _BUCKET_BITS))
-    ends = collect_at_most(_quota_ends(bucketed, label, test_share), MAX_CLASSES, "classes")
-    for end in ends:
-        n_test = end["_quota"]
-        log.info("%s %s: %d train rows, %d test rows", label, end[label], end["_size"] - n_test, n_test)
-    if not ends:
+    draw, tiebreak = _draw(keys, seed), F.to_json(F.struct(*keys))
+    drawn = project(labelled, label=label, draw=draw, tiebreak=tiebreak)
+    last_rows = _last_test_rows(drawn, test_share)
+    if not last_rows:
         return labelled.withColumn("split", F.lit(TRAIN))
-
-    def of_class(field: str) -> Column:
-        return literal_map({end[label]: end[field] for end in ends})[F.col(label)]
-
-    bucket, last_bucket = F.col("_bucket"), of_class("_bucket")
-    rank = F.row_number().over(Window.partitionBy(label, "_bucket").orderBy(draw, *keys))
-    whole = bucketed.where(bucket != last_bucket).withColumn("split", _side(bucket < last_bucket))
-    divided = bucketed.where(bucket == last_bucket)
-    divided = divided.withColumn("split", _side(rank <= of_class("_wanted")))
-    return whole.union(divided).drop("_bucket")
+    last_draw = literal_map({row.label: row.draw for row in last_rows})[F.col(label)]
+    last_tiebreak = literal_map({row.label: row.tiebreak for row in last_rows})[F.col(label)]
+    is_test = F.when(draw == last_draw, tiebreak <= last_tiebreak).otherwise(draw < last_draw)
+    return labelled.withColumn("split", _side(is_test))
 
 
 def split_sizes(rows: DataFrame, label: str) -> DataFrame:
@@ -77,16 +70,31 @@ def split_sizes(rows: DataFrame, label: str) -> DataFrame:
     return rows.groupBy("split", label).agg(F.count("*").alias("n_rows"))
 
 
-def _quota_ends(bucketed: DataFrame, label: str, test_share: float) -> DataFrame:
-    """Per class, the first bucket that completes its quota, and the rows wanted from that bucket."""
-    buckets = Window.partitionBy(label)
+def _last_test_rows(drawn: DataFrame, test_share: float) -> list[Row]:
+    """For each class that has test rows, the one of them with the highest draw."""
+    bucketed = drawn.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
+    ends = collect_at_most(_quota_ends(bucketed, test_share), MAX_CLASSES, "classes")
+    for end in ends:
+        log.info("class %s: %d train and %d test rows", end.label, end.size - end.quota, end.quota)
+    if not ends:
+        return []
+    last_bucket = literal_map({end.label: end.bucket for end in ends})[F.col("label")]
+    wanted = literal_map({end.label: end.wanted for end in ends})[F.col("label")]
+    rank = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw", "tiebreak"))
+    ranked = bucketed.where(F.col("bucket") == last_bucket).withColumn("rank", rank)
+    return collect_at_most(ranked.where(F.col("rank") == wanted), MAX_CLASSES, "classes")
+
+
+def _quota_ends(bucketed: DataFrame, test_share: float) -> DataFrame:
+    """Per class, the first bucket that completes its quota, and the rows wanted from it."""
+    buckets = Window.partitionBy("label")
     size, count = F.sum("count").over(buckets), F.col("count")
     quota = F.floor(size * test_share + 0.5)
-    before = F.sum("count").over(buckets.orderBy("_bucket")) - count
-    planned = bucketed.groupBy(label, "_bucket").count()
-    planned = planned.withColumns({"_size": size, "_quota": quota, "_wanted": quota - before})
-    wanted = F.col("_wanted")
-    return planned.where((wanted <= count) & ((wanted > 0) | (wanted == F.col("_quota"))))
+    before = F.sum("count").over(buckets.orderBy("bucket")) - count
+    planned = bucketed.groupBy("label", "bucket").count()
+    planned = planned.withColumns({"size": size, "quota": quota, "wanted": quota - before})
+    wanted = F.col("wanted")
+    return planned.where((wanted <= count) & ((wanted > 0) | (wanted == F.col("quota"))))
 
 
 def _draw(keys: Sequence[str], seed: int) -> Column:

@@ -20,10 +20,22 @@ from creditforge.functions.numbers import indicator, mean_of_cents, to_cents, to
 TotalLookup = Callable[[str], Column]
 
 
+class Merge(NamedTuple):
+    """How values combine, skipping nulls: down the ``rows`` of a column, and ``pair`` by pair."""
+
+    rows: Callable[[Column], Column]
+    pair: Callable[[Column, Column], Column]
+
+
+MIN = Merge(F.min, F.least)
+MAX = Merge(F.max, F.greatest)
+SUM = Merge(F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+
+
 class Total(NamedTuple):
-    """A value per row and the aggregate that combines values, or partial results, into one."""
+    """A value per row, and how such values or their partial results merge into one."""
 
-    combine: Callable[[Column], Column]
+    merge: Merge
     value: Column
 
 
@@ -37,21 +49,20 @@ class Summary:
     def __add__(self, other: Summary) -> Summary:
         return Summary({**self.totals, **other.totals}, {**self.derived, **other.derived})
 
-    def of_totals(self) -> Summary:
-        """The same summary for rows that are already totals."""
-        totals = {name: Total(total.combine, F.col(name)) for name, total in self.totals.items()}
-        return Summary(totals, self.derived)
+    def of_row(self) -> list[Column]:
+        """The totals of a single row."""
+        return [total.value.alias(name) for name, total in self.totals.items()]
 
     def over_rows(self) -> list[Column]:
         """Aggregates that compute the totals from rows."""
-        return [total.combine(total.value).alias(name) for name, total in self.totals.items()]
+        return [total.merge.rows(total.value).alias(name) for name, total in self.totals.items()]
 
     def over_totals(self, where: Column | None = None, suffix: str | int = "") -> list[Column]:
         """Aggregates that merge totals, or only those of the rows that meet ``where``."""
         merged = []
         for name, total in self.totals.items():
             part = F.col(name) if where is None else F.when(where, F.col(name))
-            merged.append(total.combine(part).alias(f"{name}{suffix}"))
+            merged.append(total.merge.rows(part).alias(f"{name}{suffix}"))
         return merged
 
     def statistic(self, name: str, suffix: str | int = "") -> Column:
@@ -62,6 +73,10 @@ class Summary:
 
         return self.derived[name](total) if name in self.derived else total(name)
 
+    def finished(self, statistics: Mapping[str, str]) -> list[Column]:
+        """One column for each entry of ``statistics``, which maps column names to statistics."""
+        return [self.statistic(name).alias(column) for column, name in statistics.items()]
+
 
 def summarise(
     rows: DataFrame,
@@ -74,15 +89,15 @@ def summarise(
     ``statistics`` maps column names to statistics; by default the derived ones keep their names.
     """
     statistics = statistics or {name: name for name in summary.derived}
-    finished = (summary.statistic(name).alias(column) for column, name in statistics.items())
-    return rows.groupBy(*keys).agg(*summary.over_rows()).select(*keys, *finished)
+    totals = rows.groupBy(*keys).agg(*summary.over_rows())
+    return totals.select(*keys, *summary.finished(statistics))
 
 
 def count_where(name: str, condition: Column) -> Summary:
     """The number of rows that meet the condition, never null."""
     return Summary(
-        {name: Total(F.sum, indicator(condition))},
-        {name: lambda total: F.coalesce(total(name), F.lit(0))},
+        {name: Total(SUM, indicator(condition))},
+        {name: lambda total: F.zeroifnull(total(name))},
     )
 
 
@@ -90,7 +105,7 @@ def money_sum(name: str, amount: Column) -> Summary:
     """The sum of the amounts that are not null, 0 if there is none."""
     cents = f"{name}_cents"
     return Summary(
-        {cents: Total(F.sum, to_cents(amount))},
+        {cents: Total(SUM, to_cents(amount))},
         {name: lambda total: total_of_cents(total(cents))},
     )
 
@@ -99,9 +114,9 @@ def min_max_mean(amount: Column) -> Summary:
     """``min``, ``max``, ``mean`` and the count ``n`` of the amounts that are not null."""
     return count_where("n", amount.isNotNull()) + Summary(
         {
-            "min": Total(F.min, amount),
-            "max": Total(F.max, amount),
-            "cents": Total(F.sum, to_cents(amount)),
+            "min": Total(MIN, amount),
+            "max": Total(MAX, amount),
+            "cents": Total(SUM, to_cents(amount)),
         },
         {"mean": lambda total: mean_of_cents(total("cents"), total("n"))},
     )
@@ -122,5 +137,5 @@ def min_max_decimal_mean(amount: Column) -> Summary:
     return (
         min_max_mean(amount)
         + count_where("n_decimals", as_decimal.isNotNull())
-        + Summary({"exact": Total(F.try_sum, as_decimal)}, {"mean": mean})
+        + Summary({"exact": Total(SUM._replace(rows=F.try_sum), as_decimal)}, {"mean": mean})
     )

@@ -147,7 +147,8 @@ def card_issue_lookback(spark: SparkSession, source: Source) -> DataFrame:
 
 def rolling_balance_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The balance statistics of every account on each active day, as if for a loan on that day."""
-    return balance_history(known_balances(clean_transactions(spark, source))).on_active_days()
+    history = balance_history(clean_transactions(spark, source))
+    return history.on_active_days(active=F.col("n") > 0)
 
 
 def month_end_balance_features(
@@ -162,14 +163,16 @@ def month_end_balance_features(
     Given ``months`` such as ``["1997-03"]``, only those are computed and replaced.
     """
     table = StoredTable(spark, target or new_folder(spark, "month-end-balances"))
-    ledger = known_balances(clean_transactions(spark, source))
-    last_month_end = ledger.agg(F.last_day(F.max("date"))).scalar()
+    ledger = clean_transactions(spark, source)
+    last_month_end = known_balances(ledger).agg(F.last_day(F.max("date"))).scalar()
     if months is not None:
         starts = [datetime.strptime(month, "%Y-%m").date() for month in months]
         months = [f"{start:%Y-%m}" for start in starts]
         earliest = min(starts) - timedelta(days=LONGEST_WINDOW_DAYS)
         ledger = ledger.where(F.col("date").between(earliest, F.last_day(F.lit(max(starts)))))
-    snapshots = balance_history(ledger).at_month_ends().where(F.col("month_end") <= last_month_end)
+    has_balances = F.isnotnull(f"min{max(SIX_HORIZONS)}")
+    snapshots = balance_history(ledger).at_month_ends()
+    snapshots = snapshots.where(has_balances & (F.col("month_end") <= last_month_end))
     month = F.substring(F.col("month_end").cast("string"), 1, 7)
     return table.replace_partitions(snapshots, "month", month, only=months).read()
 

@@ -23,7 +23,6 @@ from creditforge.operators.encoding import (
     one_hot_rows,
 )
 from creditforge.operators.joins import hot_keys
-from creditforge.operators.lookback import Lookback
 from creditforge.operators.profile import any_missing, null_audit
 from creditforge.operators.reshape import cast_columns
 from creditforge.plans.balances import BALANCE_STATISTICS, balance_history
@@ -32,7 +31,7 @@ from creditforge.plans.cleaning import clean_transactions, loan_response
 from creditforge.sources import codes
 from creditforge.sources.bank import Source
 from creditforge.sources.tables import StoredTable
-from creditforge.sources.workspace import checkpoint, new_folder
+from creditforge.sources.workspace import checkpoint, new_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -73,12 +72,14 @@ class Examples:
     @classmethod
     def of(cls, feature_rows: DataFrame) -> Examples:
         """Set aside, and count, the rows that lack a feature, the label or a disposition."""
-        rows = checkpoint(feature_rows)
-        has_gap = any_missing(rows, [name for name in rows.columns if name != "card_id"])
-        set_aside = rows.where(has_gap)
+        columns = feature_rows.columns
+        has_gap = any_missing(feature_rows, [name for name in columns if name != "card_id"])
+        stored = scratch_table(feature_rows.withColumn("_has_gap", has_gap), "examples")
+        complete = stored.where(~F.col("_has_gap")).drop("_has_gap")
+        set_aside = stored.where(F.col("_has_gap")).drop("_has_gap")
         n_set_aside = set_aside.count()
         log.info("%d borrower rows lack a feature or the label and are set aside", n_set_aside)
-        return cls(rows, rows.where(~has_gap), set_aside, n_set_aside)
+        return cls(stored.drop("_has_gap"), complete, set_aside, n_set_aside)
 
 
 def with_flags(borrowers: DataFrame) -> DataFrame:
@@ -92,14 +93,9 @@ def with_flags(borrowers: DataFrame) -> DataFrame:
     )
 
 
-def borrower_features(
-    loans: DataFrame, source: Source, history: Lookback | None = None
-) -> DataFrame:
-    """Borrower rows for any loans, with balance statistics, flags, and dates as epoch seconds.
-
-    The statistics come from ``history``, by default the balances of the source's ledger.
-    """
-    history = history or balance_history(clean_transactions(loans.sparkSession, source))
+def borrower_features(loans: DataFrame, source: Source) -> DataFrame:
+    """Borrower rows for any loans, with balance statistics, flags, and dates as epoch seconds."""
+    history = balance_history(clean_transactions(loans.sparkSession, source))
     with_statistics = history.append_to(loans, "date_loan")
     rows = with_flags(with_borrowers(with_statistics, source, hot_keys(loans, "account_id")))
     return rows.withColumns({name: epoch_seconds(F.col(name)) for name in DATE_FEATURES})

@@ -9,18 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import map_concurrently
-from creditforge.functions.dates import packed_timestamp
-from creditforge.functions.delimited import field_text, split_fields
+from creditforge.functions.dates import packed_date
+from creditforge.functions.delimited import (
+    any_field_pattern,
+    field_pattern,
+    field_text,
+    split_fields,
+)
 from creditforge.functions.text import (
     NUMBER_PATTERN,
     digits_pattern,
     matches,
-    parse_digits,
-    parse_number,
     translate_whole,
     unquote,
 )
-from creditforge.operators.reshape import project, stacked, union_all
+from creditforge.operators.reshape import stacked, union_all
 from creditforge.sources import codes, layouts
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import Layout
@@ -29,13 +32,18 @@ from creditforge.sources.workspace import new_folder
 
 HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
 MAX_ID_DIGITS = 18
+MAX_TERM_DIGITS = 9
 
 
 @dataclass(frozen=True)
 class Field:
-    """How a field's text becomes a value. Text that decodes to null makes its line malformed."""
+    """The ``pattern`` that a field's text must match, if any, and how it becomes a value.
+
+    A ``required`` field must also not be empty or decode to null.
+    """
 
     decode: Callable[[Column], Column]
+    pattern: str | None = None
     required: bool = False
 
 
@@ -50,17 +58,30 @@ class Feed:
     records: Layout
     fields: Mapping[str, Field]
 
+    def patterns(self) -> list[str]:
+        """For each field, a regular expression for the way it may be written in a line."""
+        anything = any_field_pattern(self.records.separator)
+        return [
+            field_pattern(field.pattern, not field.required) if field.pattern else anything
+            for field in self.fields.values()
+        ]
+
+    def splits(self, line: Column) -> Column:
+        """Whether the line has the right number of fields, whatever they hold."""
+        separator = self.records.separator
+        return matches(line, separator.join([any_field_pattern(separator)] * len(self.fields)))
+
 
 def _code(names: Mapping[str, str]) -> Field:
     return Field(lambda text: translate_whole(unquote(text), names))
 
 
-def _six_digit_date(text: Column) -> Column:
-    return F.when(F.length(text) == 6, packed_timestamp(text).cast("date"))
+def _number(number_type: str, pattern: str, required: bool = False) -> Field:
+    return Field(lambda text: text.try_cast(number_type), pattern, required)
 
 
-_ID = Field(lambda text: parse_digits(text, MAX_ID_DIGITS), required=True)
-_DATE = Field(_six_digit_date, required=True)
+_ID = _number("bigint", digits_pattern(MAX_ID_DIGITS), required=True)
+_DATE = Field(lambda text: packed_date(text.try_cast("int")), "[0-9]{6}", required=True)
 _TEXT = Field(lambda text: text)
 
 TRANSACTION_FEED = Feed(
@@ -72,8 +93,8 @@ TRANSACTION_FEED = Feed(
         "date": _DATE,
         "type": _code(codes.TRANSACTION_TYPES),
         "operation": _code(codes.OPERATIONS),
-        "amount": Field(parse_number),
-        "balance": Field(parse_number),
+        "amount": _number("double", NUMBER_PATTERN),
+        "balance": _number("double", NUMBER_PATTERN),
         "category_of_payment": _code(codes.TRANSACTION_CATEGORIES),
         "bank": _TEXT,
         "account": _TEXT,
@@ -86,9 +107,9 @@ LOAN_FEED = Feed(
         "loan_id": _ID,
         "account_id": _ID,
         "date": _DATE,
-        "amount": Field(parse_digits),
-        "duration": Field(parse_digits),
-        "payments": Field(lambda text: parse_digits(text).cast("double")),
+        "amount": _number("int", digits_pattern(MAX_TERM_DIGITS)),
+        "duration": _number("int", digits_pattern(MAX_TERM_DIGITS)),
+        "payments": _number("double", digits_pattern(MAX_TERM_DIGITS)),
         "status": Field(unquote),
     },
 )
@@ -96,23 +117,29 @@ FEEDS = (TRANSACTION_FEED, LOAN_FEED)
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line of a table or stream with its decoded fields and a ``verdict``.
+    """Every line of a table or stream with a ``verdict``, and the decoded fields if it is accepted.
 
     The verdict is ``header``, ``empty``, ``accepted``, or else the reason for rejecting the line.
+    One regular expression clears a sound line; only the others are examined field by field.
     """
-    line = F.col("line_text")
+    line, patterns = F.col("line_text"), feed.patterns()
+    sound = matches(line, feed.records.separator.join(patterns))
+    fault = F.when(~feed.splits(line), f"does not split into {len(feed.fields)} fields")
+    values = {}
+    for position, (name, field) in enumerate(feed.fields.items()):
+        values[name] = field.decode(F.col(f"_{name}_text"))
+        invalid = ~matches(F.get("_fields", position), patterns[position])
+        if field.required:
+            sound &= F.isnotnull(name)
+            invalid |= F.isnull(name)
+        if field.pattern:
+            fault = fault.when(invalid, f"invalid {name}")
     verdict = (
-        F.when(line == feed.records.header, HEADER)
+        F.when(sound, ACCEPTED)
+        .when(line == feed.records.header, HEADER)
         .when(line == "", EMPTY)
-        .when(F.isnull("_fields"), f"does not split into {len(feed.fields)} fields")
+        .otherwise(fault)
     )
-    values = {}
-    for name, field in feed.fields.items():
-        text = F.col(f"_{name}_text")
-        values[name] = field.decode(text)
-        failed = F.isnull(name) if field.required else F.isnull(name) & F.isnotnull(text)
-        verdict = verdict.when(failed, f"invalid {name}")
-    verdict = verdict.otherwise(ACCEPTED)
     # Filters are not pushed through a generator. Without it, a filter on the verdict would get its
     # own copy of the line splitting for every mention of a field.
     judged = _with_field_texts(lines, feed).withColumns(values)
@@ -125,17 +152,19 @@ def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     return judged.where(F.col("verdict") == ACCEPTED).select("line_id", *feed.fields)
 
 
+def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The lines that are neither well-formed, a header nor empty, with the ``reason``."""
+    rejected = judge_lines(lines, feed).where(_is_rejected())
+    return rejected.select(*lines.columns, F.col("verdict").alias("reason"))
+
+
 def ingest(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
     """Store the tables ``accepted`` and ``quarantine`` under the target, and return the first."""
     spark = lines.sparkSession
-    judged = judge_lines(lines, feed)
-    tables = {
-        "accepted": judged.where(F.col("verdict") == ACCEPTED).select("line_id", *feed.fields),
-        "quarantine": _rejected(judged),
-    }
+    tables = {"accepted": accepted_rows, "quarantine": rejected_lines}
 
     def store(name: str) -> StoredTable:
-        return StoredTable(spark, f"{target}/{name}").replace(tables[name])
+        return StoredTable(spark, f"{target}/{name}").replace(tables[name](lines, feed))
 
     accepted, _ = map_concurrently(spark, store, tables)
     return accepted.read()
@@ -157,11 +186,11 @@ def ingest_loan_csv(spark: SparkSession, source: Source, target: str | None = No
 
 def csv_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The malformed lines of both feeds with the first fault of each, for their sender to fix."""
-    return _for_both_feeds(spark, source, lambda lines, feed: _rejected(judge_lines(lines, feed)))
+    return _for_both_feeds(spark, source, rejected_lines)
 
 
 def csv_load_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Per delivered file, its header, empty, accepted and rejected lines, and the dates it covers."""
+    """Per delivered file, its header, empty, accepted and rejected lines, and its date range."""
     verdict = F.col("verdict")
     accepted_date = F.when(verdict == ACCEPTED, F.col("date"))
     counts = [
@@ -195,16 +224,18 @@ def csv_column_types(spark: SparkSession, source: Source) -> DataFrame:
             (column, F.count(text), narrowest_type(text))
             for column, text in zip(feed.records.file_columns, texts, strict=True)
         )
-        per_file = _with_field_texts(lines, feed).groupBy("file_name")
+        line = F.col("line_text")
+        counted = F.when((line != feed.records.header) & feed.splits(line), line)
+        fields = _with_field_texts(lines.withColumn("line_text", counted), feed)
+        per_file = fields.groupBy("file_name")
         return per_file.agg(stacked(["column_name", "n_values", "inferred_type"], records))
 
     return _for_both_feeds(spark, source, infer)
 
 
 def _with_field_texts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add each field's text; all are null for a header and for a line that does not split."""
-    line, layout = F.col("line_text"), feed.records
-    fields = F.when(line != layout.header, split_fields(line, layout.separator, len(feed.fields)))
+    """Add each field's text, which means nothing if the line has another number of fields."""
+    fields = split_fields(F.col("line_text"), feed.records.separator, len(feed.fields))
     texts = {
         f"_{name}_text": field_text(F.get("_fields", position))
         for position, name in enumerate(feed.fields)
@@ -216,16 +247,6 @@ def _is_rejected() -> Column:
     return ~F.col("verdict").isin(HEADER, EMPTY, ACCEPTED)
 
 
-def _rejected(judged: DataFrame) -> DataFrame:
-    return project(
-        judged.where(_is_rejected()),
-        line_id="line_id",
-        file_name="file_name",
-        line_text="line_text",
-        reason="verdict",
-    )
-
-
 def _for_both_feeds(
     spark: SparkSession, source: Source, report: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.operators.lookback import SIX_HORIZONS, Lookback
-from creditforge.operators.ranking import latest_per_key
+from creditforge.operators.reshape import latest_per_key
 from creditforge.operators.summaries import count_where
 from creditforge.plans.balances import BALANCE_STATISTICS, balance_history
 from creditforge.plans.borrowers import dated_loans
@@ -34,14 +34,13 @@ def pending_changes(table: StoredTable, feed_rows: DataFrame, key: str, *recall:
 
     The struct ``stored`` holds the columns in ``recall`` of the row that will be replaced.
     """
-    latest = scratch_table(latest_per_key(feed_rows, key, "line_id"), "latest-lines")
+    latest = scratch_table(latest_per_key(feed_rows, [key], "line_id"), "latest-lines")
     before = F.struct("outcome", "line_id", *recall).alias("stored")
     # The semi join spares shuffling the whole table whenever the feed is small enough to broadcast.
     stored = table.read().join(latest.select(key), key, "semi").select(key, before)
     is_later = F.coalesce(F.col("line_id") > F.col("stored.line_id"), F.lit(True))
     outcome = F.when(F.col("stored.outcome") != INSERTED, UPDATED).otherwise(INSERTED)
-    changes = latest.join(stored, key, "left").where(is_later).withColumn("outcome", outcome)
-    return scratch_table(changes, "changes")
+    return latest.join(stored, key, "left").where(is_later).withColumn("outcome", outcome)
 
 
 def apply_transactions(table: StoredTable, feed_rows: DataFrame) -> None:
@@ -65,18 +64,14 @@ def refresh_statistics(
     changes and repeats the same work.
     """
     changes = pending_changes(ledger, feed_rows, "trans_id", "account_id", "date")
+    changes = scratch_table(changes, "changes")
+    days_now = changes.select("account_id", "date")
+    days_before = changes.select("stored.account_id", "stored.date")
+    affected = scratch_table(_loans_reaching(loans, days_now.union(days_before)), "affected-loans")
     stored = ledger.read()
     new_rows = changes.select(stored.columns)
-    touched_days = changes.select("account_id", "date").union(
-        changes.select("stored.account_id", "stored.date")
-    )
-    longest = max(SIX_HORIZONS)
-    touches = Lookback(touched_days, count_where("n", F.lit(True)), "account_id", horizons=[longest])
-    affected = touches.append_to(loans, "date_loan", ["n"]).where(F.col(f"n{longest}") > 0)
-    affected = scratch_table(affected.select("loan_id", "account_id", "date_loan"), "affected")
     merged = stored.join(changes.select("trans_id"), "trans_id", "anti").unionByName(new_rows)
-    fresh = scratch_table(_statistics(affected, merged, affected=True), "statistics")
-    statistics.upsert(fresh, ["loan_id"])
+    statistics.upsert(_statistics(affected, merged, affected=True), ["loan_id"])
     ledger.upsert(new_rows, ["trans_id"])
 
 
@@ -131,6 +126,14 @@ def _feed_rows(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return accepted_rows(open_bank(spark, source).read(feed.lines), feed)
 
 
+def _loans_reaching(loans: DataFrame, days: DataFrame) -> DataFrame:
+    """The loans whose longest window holds one of the days, given as account and date."""
+    longest = max(SIX_HORIZONS)
+    history = Lookback(days, count_where("n", F.lit(True)), "account_id", horizons=[longest])
+    reaching = history.append_to(loans, "date_loan", ["n"]).where(F.col(f"n{longest}") > 0)
+    return reaching.select("loan_id", "account_id", "date_loan")
+
+
 def _statistics(loans: DataFrame, transactions: DataFrame, affected: bool) -> DataFrame:
     rows = balance_history(transactions).append_to(loans, "date_loan")
     return rows.select("loan_id", *BALANCE_STATISTICS, F.lit(affected).alias("affected"))

@@ -1,20 +1,37 @@
-"""Stored result tables: Parquet files that are replaced, extended or upserted all or nothing."""
+"""Stored result tables: Parquet folders that are replaced, extended or upserted all or nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditforge.operators.joins import null_safe_join
+from creditforge.operators.reshape import latest_per_key, union_all
 from creditforge.sources.versions import VersionedFolder
 
+# Upserts that readers reconcile before the table is rewritten with them.
+MAX_PENDING_UPSERTS = 16
+
+
+@dataclass(frozen=True)
+class _Version:
+    """The ``folders`` of a table's rows, and those of later ``changes`` by key, oldest first."""
+
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    changes: Sequence[str] = ()
+    key: Sequence[str] = ()
+    batch: int | None = None
+
 
 class StoredTable:
-    """A table whose current version is a published list of Parquet files.
+    """A table whose current version is a published list of Parquet folders.
 
-    A change writes new files and publishes them together with the old files that still hold. So a
+    A change writes a new folder and publishes it together with the old ones that still hold. So a
     stopped job leaves the table as it was, and a table can be rewritten from its own rows.
     """
 
@@ -24,57 +41,69 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._folder.current() is not None
+        return self._version().schema is not None
 
-    def files(self) -> list[str]:
-        """The files of the current version, relative to the table's folder."""
-        return (self._folder.current() or {}).get("files", [])
+    def is_blank(self) -> bool:
+        """Whether nothing has been written yet; answered without a job."""
+        return not self._version().folders
 
     def last_batch(self) -> int | None:
         """The batch number given with the last change, which was published along with it."""
-        return (self._folder.current() or {}).get("batch")
-
-    def superseded_files(self) -> list[str]:
-        """Files that the current version does not use, for a retention job to clear."""
-        written = self._folder.find("*/*.parquet") + self._folder.find("*/*/*.parquet")
-        return sorted(set(written) - set(self.files()))
+        return self._version().batch
 
     def read(self) -> DataFrame:
         """The rows of the current version; later changes do not affect the result."""
-        return self._scan()
+        version = self._version()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been stored under {self._folder.path}")
+        schema = StructType.fromJson(version.schema)
+        rows = self._scan(schema, version.folders)
+        if not version.changes:
+            return rows
+        changes = self._scan(schema, version.changes)
+        unchanged = null_safe_join(rows, changes.select(*version.key), version.key, "anti")
+        if len(version.changes) > 1:
+            numbered = union_all(
+                self._scan(schema, [folder]).withColumn("_upsert", F.lit(number))
+                for number, folder in enumerate(version.changes)
+            )
+            changes = latest_per_key(numbered, version.key, "_upsert").drop("_upsert")
+        return changes.unionByName(unchanged)
 
     def create_if_missing(self, schema: StructType) -> StoredTable:
         """Start the table without rows, unless it exists."""
-        return self if self.exists() else self._publish(schema, [])
+        return self if self.exists() else self._publish(schema)
 
-    def replace(self, rows: DataFrame) -> StoredTable:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Make these rows the table's whole content."""
-        return self._publish(rows.schema, self._write(rows))
+        return self._publish(rows.schema, folders=[self._write(rows)], batch=batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Add the rows."""
-        return self._publish(rows.schema, self.files() + self._write(rows), batch)
+        if self._version().changes:
+            self.compact()
+        folders = [*self._version().folders, self._write(rows)]
+        return self._publish(rows.schema, folders=folders, batch=batch)
 
-    def upsert(
-        self, changes: DataFrame, key: Sequence[str], batch: int | None = None
-    ) -> StoredTable:
-        """Insert the changes, one per key, in place of any stored rows with their keys.
+    def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> StoredTable:
+        """Insert the rows, one per key, in place of any stored rows with their keys.
 
-        Only files that hold such a key are rewritten; finding them reads the key columns alone.
-        The changes are read three times, so checkpoint them if they are costly.
+        Only these rows are written, so the cost does not grow with the table. Readers let them win
+        over older rows until enough upserts have gathered to be worth a :meth:`compact`.
         """
-        files = self.files()
-        if not files:
-            return self._publish(changes.schema, self._write(changes), batch)
-        changed_keys = changes.select(F.struct(*key).alias("_key"))
-        is_changed = F.struct(*key) == F.col("_key")
-        located = self.read().select(*key, "_metadata.file_name")
-        holders = located.join(changed_keys, is_changed, "semi").select("file_name").distinct()
-        names = {holder.file_name for holder in holders.collect()}
-        outdated = {file for file in files if file.rpartition("/")[2] in names}
-        rows = self._scan(outdated).join(changed_keys, is_changed, "anti").unionByName(changes)
-        untouched = [file for file in files if file not in outdated]
-        return self._publish(rows.schema, untouched + self._write(rows), batch)
+        version = self._version()
+        if not version.folders:
+            return self.replace(rows, batch)
+        if version.changes and list(key) != list(version.key):
+            raise ValueError(f"the table's key is {', '.join(version.key)}")
+        schema = StructType.fromJson(version.schema)
+        changes = [*version.changes, self._write(rows.select(schema.names).to(schema))]
+        self._publish(schema, folders=version.folders, changes=changes, key=key, batch=batch)
+        return self.compact() if len(changes) >= MAX_PENDING_UPSERTS else self
+
+    def compact(self) -> StoredTable:
+        """Rewrite the same rows as a single folder, which is read without any join."""
+        return self.replace(self.read(), self.last_batch())
 
     def replace_partitions(
         self, rows: DataFrame, name: str, value: Column, only: Collection[str] | None = None
@@ -86,29 +115,37 @@ class StoredTable:
         """
         partitioned, kept = rows.withColumn(name, value), []
         if only is not None:
+            version = self._version()
+            if version.changes or any(f"/{name}=" not in folder for folder in version.folders):
+                raise ValueError(f"the table is not stored by {name}")
             partitioned = partitioned.where(F.col(name).isin(*only))
-            replaced = {f"{name}={partition}" for partition in only}
-            kept = [file for file in self.files() if file.split("/")[1] not in replaced]
+            kept = [folder for folder in version.folders if folder.rpartition("=")[2] not in only]
         subfolder = self._folder.new_subfolder()
         # Rebalancing gathers a small partition into one file and spreads a large one over tasks.
         writer = partitioned.hint("rebalance", name).write.partitionBy(name)
         writer.parquet(f"{self._folder.path}/{subfolder}")
-        return self._publish(rows.schema, kept + self._folder.find(f"{subfolder}/*/*.parquet"))
+        written = self._folder.find(f"{subfolder}/{name}=*")
+        return self._publish(rows.schema, folders=kept + written)
 
-    def _scan(self, files: Iterable[str] | None = None) -> DataFrame:
-        note = self._folder.current()
-        if note is None:
-            raise FileNotFoundError(f"no table has been stored under {self._folder.path}")
-        paths = [f"{self._folder.path}/{file}" for file in (note["files"] if files is None else files)]
-        return self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*paths)
+    def superseded_folders(self) -> list[str]:
+        """The subfolders that the current version does not use, for a retention job to clear."""
+        version = self._version()
+        used = {folder.partition("/")[0] for folder in (*version.folders, *version.changes)}
+        return sorted(set(self._folder.subfolders()) - used)
+
+    def _version(self) -> _Version:
+        return _Version(**(self._folder.current() or {}))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self._folder.path}/{folder}" for folder in folders)
+        # Without partition discovery, which would refuse partitions that lie under different roots.
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame) -> str:
         subfolder = self._folder.new_subfolder()
         rows.write.parquet(f"{self._folder.path}/{subfolder}")
-        return self._folder.find(f"{subfolder}/*.parquet")
+        return subfolder
 
-    def _publish(
-        self, schema: StructType, files: list[str], batch: int | None = None
-    ) -> StoredTable:
-        self._folder.publish({"schema": schema.jsonValue(), "files": files, "batch": batch})
+    def _publish(self, schema: StructType, **content) -> StoredTable:
+        self._folder.publish(asdict(_Version(schema.toNullable().jsonValue(), **content)))
         return self

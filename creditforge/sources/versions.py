@@ -26,6 +26,10 @@ class VersionedFolder:
         """The name of a subfolder that no other run writes to."""
         return f"data-{uuid.uuid4().hex}"
 
+    def subfolders(self) -> list[str]:
+        """All subfolders that runs have written to, published or not."""
+        return self.find("data-*")
+
     def current(self) -> dict | None:
         """The newest note, or None before the first is published."""
         number = self._newest_number()

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.operators.forest import Forest, predicted_class
-from creditforge.plans.balances import balance_history
-from creditforge.plans.cleaning import clean_transactions
 from creditforge.plans.features import as_dummy_matrix, borrower_features
 from creditforge.plans.feeds import LOAN_FEED, accepted_rows
 from creditforge.plans.scoring import score_matrix, train_and_save_forest
 from creditforge.sources.bank import Source
 from creditforge.sources.tables import StoredTable
-from creditforge.sources.workspace import new_folder, scratch_table
-from creditforge.streaming.runner import Pace, arriving, run_stream
+from creditforge.sources.workspace import new_folder
+from creditforge.streaming.runner import Pace, arriving, cached, run_stream
 
 _LINE_SCORES = "line_id bigint, loan_id bigint, n_scored bigint, probability double, prediction int"
 
@@ -29,7 +27,7 @@ def stream_score_loans(
     """Store one prediction for every well-formed loan line: the mean over its borrower rows.
 
     Uses the forest saved under ``model_path``; without one, the first run trains it and saves it as
-    ``model``. The ledger is reduced to daily balances once per run, not once per batch.
+    ``model``. Each batch sees the other tables as they are at that moment.
     """
     target = target or new_folder(spark, "loan-score-stream")
     if model_path is None:
@@ -37,14 +35,13 @@ def stream_score_loans(
         if not Forest.is_saved(spark, model_path):
             train_and_save_forest(spark, source, model_path)
     forest = Forest.load(spark, model_path)
-    history = balance_history(clean_transactions(spark, source)).precomputed()
 
     def store(table: StoredTable, batch: DataFrame, number: int) -> None:
         if table.last_batch() == number:
             return
-        lines = scratch_table(batch.withColumnRenamed("date", "date_loan"), "loan-lines")
-        matrix = as_dummy_matrix(borrower_features(lines, source, history), "line_id", "loan_id")
-        table.append(_line_scores(lines, matrix, forest), batch=number)
+        with cached(batch.withColumnRenamed("date", "date_loan")) as lines:
+            matrix = as_dummy_matrix(borrower_features(lines, source), "line_id", "loan_id")
+            table.append(_line_scores(lines, matrix, forest), batch=number)
 
     stream = accepted_rows(arriving(spark, source, LOAN_FEED.lines, pace), LOAN_FEED)
     return run_stream(stream, store, target, pace, _LINE_SCORES)

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import Layout
 from creditforge.sources.tables import StoredTable
-from creditforge.sources.workspace import scratch_table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -72,11 +71,20 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], target: str, pace: Pa
     """
 
     def store(table: StoredTable, changed: DataFrame, _number: int) -> None:
-        table.upsert(scratch_table(changed, "changed-groups") if table.files() else changed, key)
+        table.upsert(changed, key)
 
     return run_stream(aggregate, store, target, pace, output_mode="update")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times, and let go of them when it is stored."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB unless the session has chosen: a row per account outgrows the heap."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.operators.summaries import (
+    MAX,
     Summary,
     Total,
     count_where,
@@ -19,11 +20,16 @@ from creditforge.plans.cleaning import decode_transactions
 from creditforge.sources.bank import Source
 from creditforge.sources.layouts import TRANSACTION
 from creditforge.sources.tables import StoredTable
-from creditforge.sources.workspace import new_folder, scratch_table
-from creditforge.streaming.runner import Pace, arriving, keep_current, run_stream
+from creditforge.sources.workspace import new_folder
+from creditforge.streaming.runner import Pace, arriving, cached, keep_current, run_stream
 
 _WINDOW_KEY = ["loan_id", "horizon"]
-_WINDOW_TOTALS = "loan_id bigint, horizon int, n bigint, min double, max double, cents double"
+# The stored statistics of a window carry its sum in cents, which the next mean is made from.
+_WINDOW_COLUMNS = {**BALANCE_COLUMNS, "balance_cents": "cents"}
+_WINDOW_TABLE = (
+    "loan_id bigint, horizon int, n_balances bigint, min_balance double, max_balance double, "
+    "mean_balance double, balance_cents double"
+)
 
 
 def stream_clean_transactions(
@@ -37,7 +43,7 @@ def stream_clean_transactions(
 
     def store(table: StoredTable, batch: DataFrame, _number: int) -> None:
         unseen = batch.distinct()
-        if table.files():
+        if not table.is_blank():
             # Ids rise over time, so this range lets Parquet skip most of the stored ids.
             low, high = batch.agg(F.min("trans_id"), F.max("trans_id")).first()
             seen = table.read().select("trans_id").where(F.col("trans_id").between(low, high))
@@ -56,7 +62,7 @@ def stream_account_balance_stats(
     The latest is by booking day and then transaction id, not by arrival.
     """
     latest = Summary(
-        {"latest": Total(F.max, F.struct("date", "trans_id", "balance"))},
+        {"latest": Total(MAX, F.struct("date", "trans_id", "balance"))},
         {
             "last_date": lambda total: total("latest")["date"],
             "last_balance": lambda total: total("latest")["balance"],
@@ -64,14 +70,15 @@ def stream_account_balance_stats(
     )
     columns = {**BALANCE_COLUMNS, **{name: name for name in latest.derived}}
     balances = known_balances(_transactions(spark, source, pace))
-    statistics = summarise(balances, ["account_id"], min_max_mean(F.col("balance")) + latest, columns)
+    summary = min_max_mean(F.col("balance")) + latest
+    statistics = summarise(balances, ["account_id"], summary, columns)
     return keep_current(statistics, ["account_id"], target or new_folder(spark, "balances"), pace)
 
 
 def stream_monthly_operation_counts(
     spark: SparkSession, source: Source, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Monitor the ledger by booking month and operation: amounts, overdrafts, unreadable balances."""
+    """Monitor the ledger by month and operation: amounts, overdrafts and unreadable balances."""
     key = ["month", "operation"]
     summary = (
         count_where("n_rows", F.lit(True))
@@ -93,28 +100,36 @@ def stream_balance_lookback(
     to one task. So each batch goes through the batch operator, and its totals are merged into the
     stored ones. The batch number is published with them, so a repeated batch is not added twice.
     """
+    summary = min_max_mean(F.col("balance"))
 
     def store(table: StoredTable, batch: DataFrame, number: int) -> None:
         if table.last_batch() == number:
             return
-        history = balance_history(batch)
-        loans = dated_loans(batch.sparkSession, source)
-        names = {name: name for name in history.summary.totals}
-        windows = history.per_horizon(loans, "date_loan", names)
-        totals = windows.where(F.col("n") > 0).select(*_WINDOW_KEY, *names)
-        if table.files():
-            added = scratch_table(totals, "added-totals")
-            parts = table.read().join(added, _WINDOW_KEY, "semi").unionByName(added)
-            merged = parts.groupBy(_WINDOW_KEY).agg(*history.summary.over_totals())
-            totals = scratch_table(merged, "merged-totals")
-        table.upsert(totals, _WINDOW_KEY, batch=number)
+
+        def publish(totals: DataFrame) -> None:
+            statistics = totals.select(*_WINDOW_KEY, *summary.finished(_WINDOW_COLUMNS))
+            table.upsert(statistics, _WINDOW_KEY, batch=number)
+
+        added = _window_totals(dated_loans(batch.sparkSession, source), batch)
+        if table.is_blank():
+            publish(added)
+            return
+        with cached(added):
+            stored = table.read().withColumnsRenamed(_WINDOW_COLUMNS).select(added.columns)
+            parts = stored.join(added, _WINDOW_KEY, "semi").unionByName(added)
+            publish(parts.groupBy(_WINDOW_KEY).agg(*summary.over_totals()))
 
     stream = _transactions(spark, source, pace).select("account_id", "date", "balance")
     target = target or new_folder(spark, "balance-lookback-stream")
-    totals = run_stream(stream, store, target, pace, _WINDOW_TOTALS)
-    summary = min_max_mean(F.col("balance"))
-    finished = (summary.statistic(name).alias(column) for column, name in BALANCE_COLUMNS.items())
-    return totals.select(*_WINDOW_KEY, *finished)
+    return run_stream(stream, store, target, pace, _WINDOW_TABLE).drop("balance_cents")
+
+
+def _window_totals(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The mergeable totals of each loan and horizon that has a balance among the transactions."""
+    history = balance_history(transactions)
+    names = {name: name for name in history.summary.totals}
+    windows = history.per_horizon(loans, "date_loan", names)
+    return windows.where(F.col("n") > 0).select(*_WINDOW_KEY, *names)
 
 
 def _transactions(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
