@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,11 +16,16 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of the actions, run under the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # One wrapper per action: threads that shared one would share their Spark properties too.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply the action to every item, under the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # One wrapper per item: threads that shared one would share their Spark properties too.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    """Apply the action to every item with :func:`run_concurrently`."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))

@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = hot_keys(both_ways, "node")
         merge = scratch_table(_merge_targets(both_ways, hubs, number), "merges")
         merges.append(merge)
-        links = _simplified(_renamed(_renamed(links, "node", merge, hubs), "neighbour", merge, hubs))
+        half_renamed = _renamed(links, "node", merge, hubs)
+        links = _simplified(_renamed(half_renamed, "neighbour", merge, hubs))
 
     labels = merges.pop()
     for merge in reversed(merges):

@@ -132,7 +132,7 @@ class Forest:
         return spark.createDataFrame(pa.table(table))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the forest with its feature names; scoring runs switch over only once it is whole."""
+        """Publish the forest with its feature names; scoring runs see it only once it is whole."""
         folder = VersionedFolder(spark, path)
         subfolder = folder.new_subfolder()
         self.model.write().session(spark).save(f"{folder.path}/{subfolder}")

@@ -1,4 +1,4 @@
-"""Quality of a binary classifier. Labels and predictions are 0 or 1, and 1 is the positive class."""
+"""Quality of a binary classifier. Labels and predictions are 0 or 1; 1 is the positive class."""
 
 from __future__ import annotations
 
@@ -117,7 +117,8 @@ def confusion_matrices(
             n_rows = F.count_if(of_class == predicted)
             share = F.try_divide(n_rows, label_rows)
             records.append((key, actual, predicted, n_rows, label_rows, share))
-    return rows.agg(stacked([name, "label", "prediction", "n_rows", "label_rows", "share"], records))
+    columns = [name, "label", "prediction", "n_rows", "label_rows", "share"]
+    return rows.agg(stacked(columns, records))
 
 
 def confusion_matrix(rows: DataFrame, label: str, prediction: str) -> DataFrame:

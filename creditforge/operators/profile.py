@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,16 @@ from creditforge.operators.ranking import with_position
 from creditforge.operators.reshape import stacked
 
 
-def shape(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row: ``n_rows``, ``n_columns``, ``column_names`` and the exact ``n_distinct_ids``."""
+def shape(rows: DataFrame, **distinct: str) -> DataFrame:
+    """One row: ``n_rows``, ``n_columns`` and ``column_names``.
+
+    Each keyword adds, under its name, the exact number of distinct values of a column.
+    """
     return rows.agg(
         F.count("*").alias("n_rows"),
         F.lit(len(rows.columns)).alias("n_columns"),
         F.lit(",".join(rows.columns)).alias("column_names"),
-        F.count_distinct(id_column).alias("n_distinct_ids"),
+        *_distinct_counts(distinct),
     )
 
 
@@ -57,13 +60,19 @@ def value_counts(rows: DataFrame, columns: Sequence[str], drop_nulls: bool = Fal
     return with_position(counts, [F.desc("n_rows"), F.asc_nulls_last("value")], ["column_name"])
 
 
-def class_shares(rows: DataFrame, label: str, entity: str) -> DataFrame:
-    """Per class, null included: ``n_rows``, distinct ``n_entities`` and the ``share`` of rows."""
-    classes = rows.groupBy(label).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(entity).alias("n_entities")
-    )
+def class_shares(rows: DataFrame, label: str, **distinct: str) -> DataFrame:
+    """Per class, null included: ``n_rows`` and their ``share`` of all rows.
+
+    Each keyword adds, under its name, the exact number of distinct values of a column.
+    """
+    classes = rows.groupBy(label).agg(F.count("*").alias("n_rows"), *_distinct_counts(distinct))
     # The window sees one row per class.
-    return classes.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()))
+    n_all_rows = F.sum("n_rows").over(Window.partitionBy())
+    return classes.withColumn("share", F.col("n_rows") / n_all_rows)
+
+
+def _distinct_counts(columns: Mapping[str, str]) -> list[Column]:
+    return [F.count_distinct(column).alias(name) for name, column in columns.items()]
 
 
 def _missing(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:

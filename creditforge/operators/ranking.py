@@ -56,6 +56,6 @@ def with_position(
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first ``k`` rows with their ``position``; each partition passes on only its best ``k``."""
+    """The first ``k`` rows with their ``position``; a partition passes on only its best ``k``."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")

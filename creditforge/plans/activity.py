@@ -81,7 +81,7 @@ def approx_distinct_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_balance_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated quantiles of the balances of each year, to see whether the features' input drifts."""
+    """Estimated quantiles of each year's balances, to see whether the features' input drifts."""
     balances = clean_transactions(spark, source).where(F.isnotnull("date"))
     shares = [percent / 100 for percent in QUANTILE_PERCENTS]
     yearly = balances.groupBy(F.year("date").alias("year")).agg(

@@ -64,11 +64,18 @@ FOREIGN_KEYS = (
 )
 
 
+def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows and columns of every raw table."""
+    bank = open_bank(spark, source)
+    return union_all(_named(shape(bank.read(table)), table) for table in BANK_TABLES)
+
+
 def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, columns and distinct ids of every raw table; more rows than ids means copies."""
     bank = open_bank(spark, source)
     return union_all(
-        _named(shape(bank.read(table), table.id_column), table) for table in BANK_TABLES
+        _named(shape(bank.read(table), n_distinct_ids=table.id_column), table)
+        for table in BANK_TABLES
     )
 
 

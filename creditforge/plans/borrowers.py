@@ -27,9 +27,7 @@ OVERVIEW_COLUMNS = (
 
 def account_dispositions(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts paired with the rights to them; accounts and rights without a partner stay."""
-    dispositions = _dispositions(spark, source)
-    shared = hot_keys(dispositions, "account_id")
-    rows = salted_join(_accounts(spark, source), dispositions, "account_id", "full", right_hot=shared)
+    rows = _with_rights(_accounts(spark, source), _dispositions(spark, source))
     return rows.withColumnRenamed("district_id_bank", "district_id")
 
 
@@ -51,10 +49,11 @@ def client_overview(spark: SparkSession, source: Source) -> DataFrame:
     """
     dispositions, cards = _dispositions(spark, source), _cards(spark, source)
     loans = dated_loans(spark, source)
-    shared, trustees = hot_keys(dispositions, "account_id"), hot_keys(dispositions, "client_id")
-    rows = salted_join(_accounts(spark, source), dispositions, "account_id", "full", right_hot=shared)
+    trustees, card_hoards = hot_keys(dispositions, "client_id"), hot_keys(cards, "disp_id")
+    shared = _hot_holder_accounts(dispositions, cards, card_hoards)
+    rows = _with_rights(_accounts(spark, source), dispositions)
     rows = _extend(rows, _clients(spark, source), "client_id", "full", trustees, {})
-    rows = _extend(rows, cards, "disp_id", "full", {}, hot_keys(cards, "disp_id"))
+    rows = _extend(rows, cards, "disp_id", "full", {}, card_hoards)
     rows = _extend(rows, loans, "account_id", "left", shared, hot_keys(loans, "account_id"))
     return rows.select(*OVERVIEW_COLUMNS)
 
@@ -73,10 +72,11 @@ def with_borrowers(loans: DataFrame, source: Source, hot_accounts: HotKeys) -> D
     """
     spark = loans.sparkSession
     dispositions, cards = _dispositions(spark, source), _cards(spark, source)
-    shared, trustees = hot_keys(dispositions, "account_id"), hot_keys(dispositions, "client_id")
+    trustees, card_hoards = hot_keys(dispositions, "client_id"), hot_keys(cards, "disp_id")
+    shared = _hot_holder_accounts(dispositions, cards, card_hoards)
     clients = _clients(spark, source)
     holders = salted_join(dispositions, clients, "client_id", "left", left_hot=trustees)
-    holders = salted_join(holders, cards, "disp_id", "left", right_hot=hot_keys(cards, "disp_id"))
+    holders = salted_join(holders, cards, "disp_id", "left", right_hot=card_hoards)
     accounts = _accounts(spark, source).withColumn("_has_account", F.lit(True))
     rows = salted_join(loans, accounts, "account_id", "left", left_hot=hot_accounts)
     rows = salted_join(rows, holders, "account_id", "left", left_hot=hot_accounts, right_hot=shared)
@@ -158,11 +158,24 @@ def _cards(spark: SparkSession, source: Source) -> DataFrame:
     return cleaning.clean_cards(spark, source).withColumnsRenamed(names)
 
 
+def _with_rights(accounts: DataFrame, dispositions: DataFrame) -> DataFrame:
+    shared = hot_keys(dispositions, "account_id")
+    return salted_join(accounts, dispositions, "account_id", "full", right_hot=shared)
+
+
+def _hot_holder_accounts(rights: DataFrame, cards: DataFrame, card_hoards: HotKeys) -> HotKeys:
+    """The accounts that are hot through their many rights, or through one right's many cards."""
+    if card_hoards:
+        rights = salted_join(rights, cards, "disp_id", "left", right_hot=card_hoards)
+    return hot_keys(rights, "account_id")
+
+
 def _extend(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys, table_hot: HotKeys
 ) -> DataFrame:
     """Join onto the result of an outer join, whose unmatched rows all share the null key."""
-    return salted_join(rows, table, key, how, left_hot=with_hot_null(hot, rows), right_hot=table_hot)
+    hot = with_hot_null(hot, rows)
+    return salted_join(rows, table, key, how, left_hot=hot, right_hot=table_hot)
 
 
 def _at_least_one(count: Column | str) -> Column:

@@ -1,22 +1,24 @@
 """The two end-to-end jobs, from raw tables to an evaluated forest.
 
-Each stores its reports as tables under the target folder and returns the main one.
+Each stores its reports as tables under the target folder and returns the main one. Reports on the
+raw tables are made while the features are being built.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditforge.concurrency import map_concurrently
+from creditforge.concurrency import map_concurrently, run_concurrently
 from creditforge.operators.forest import SMALL_FOREST, Forest
 from creditforge.operators.metrics import compare_with_baseline, confusion_matrix
 from creditforge.operators.profile import class_shares, null_audit
 from creditforge.operators.splits import TRAIN, random_split, split_sizes
-from creditforge.plans.audits import table_profile
+from creditforge.plans.audits import table_shapes
 from creditforge.plans.borrowers import BORROWER_KEY, join_stage_counts
 from creditforge.plans.features import (
     DUMMY_FEATURES,
@@ -27,13 +29,15 @@ from creditforge.plans.features import (
 )
 from creditforge.plans.portfolio import loan_status_counts
 from creditforge.plans.training import Experiment, held_out, roc_curves, with_auc
-from creditforge.sources.bank import CsvBank, Source, open_bank
+from creditforge.sources.bank import Bank, CsvBank, Source, open_bank
 from creditforge.sources.layouts import ACCOUNT, CARD, CLIENT, DISPOSITION, LOAN, TRANSACTION
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
+REPORTED_DECIMALS = 2
+
 
 def warehouse_credit_risk_job(
     spark: SparkSession, source: Source, target: str | None = None
@@ -45,26 +49,25 @@ def warehouse_credit_risk_job(
     """
     bank = open_bank(spark, source)
     bank.check_schemas([ACCOUNT, CARD, CLIENT, DISPOSITION, LOAN, TRANSACTION])
-    examples = Examples.of(feature_table(spark, bank))
-
-    def predictions() -> DataFrame:
-        vectors, names = formula_examples(examples.complete)
-        split = vectors.withColumn("split", random_split(BORROWER_KEY))
-        forest = Forest.fit(split.where(F.col("split") == TRAIN), names, BORROWER_KEY, SMALL_FOREST)
-        scored = checkpoint(forest.score(split))
-        return with_auc(scored, "test_auc", held_out(scored))
-
-    reports = {
-        "loan_status_counts": lambda: loan_status_counts(spark, bank),
-        "feature_nulls": lambda: null_audit(examples.rows, FEATURE_TABLE_VALUES),
-        "set_aside_rows": lambda: examples.set_aside,
-        "predictions": predictions,
-    }
-    return _store_reports(spark, reports, target or new_folder(spark, "warehouse-job"))["predictions"]
+    store = partial(_store_reports, spark, target or new_folder(spark, "warehouse-job"))
+
+    def report_on_tables() -> dict[str, DataFrame]:
+        return store(loan_status_counts=lambda: loan_status_counts(spark, bank))
+
+    def report_on_model() -> dict[str, DataFrame]:
+        examples = Examples.of(feature_table(spark, bank))
+        return store(
+            feature_nulls=lambda: null_audit(examples.rows, FEATURE_TABLE_VALUES),
+            set_aside_rows=lambda: examples.set_aside,
+            predictions=lambda: _small_forest_predictions(examples.complete),
+        )
+
+    _, reports = run_concurrently(spark, report_on_tables, report_on_model)
+    return reports["predictions"]
 
 
 def file_credit_risk_job(
-    spark: SparkSession, source: str | CsvBank, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """From a folder of eight CSV exports to the large forest's metrics beside an all-good baseline.
 
@@ -72,33 +75,55 @@ def file_credit_risk_job(
     ``feature_nulls``, ``class_balance``, ``set_aside_rows``, ``split_sizes``, ``tree_stats``,
     ``feature_importance``, ``roc_curves``, ``confusion_matrix`` and the ``metrics`` it returns.
     """
-    bank = source if isinstance(source, CsvBank) else CsvBank(spark, source.removeprefix("csv:"))
+    bank = open_bank(spark, source, default_kind=CsvBank)
+    store = partial(_store_reports, spark, target or new_folder(spark, "file-job"))
+
+    def report_on_files() -> dict[str, DataFrame]:
+        return store(
+            file_shapes=lambda: table_shapes(spark, bank),
+            join_stages=lambda: join_stage_counts(spark, bank),
+        )
+
+    def report_on_model() -> dict[str, DataFrame]:
+        return store(**_large_forest_reports(spark, bank))
+
+    _, reports = run_concurrently(spark, report_on_files, report_on_model)
+    return reports["metrics"]
+
+
+def _small_forest_predictions(complete: DataFrame) -> DataFrame:
+    vectors, names = formula_examples(complete)
+    split = vectors.withColumn("split", random_split(BORROWER_KEY))
+    forest = Forest.fit(split.where(F.col("split") == TRAIN), names, BORROWER_KEY, SMALL_FOREST)
+    scored = checkpoint(forest.score(split))
+    return with_auc(scored, "test_auc", held_out(scored))
+
+
+def _large_forest_reports(spark: SparkSession, bank: Bank) -> dict[str, Callable[[], DataFrame]]:
     experiment = Experiment.run(spark, bank)
     examples, forest = experiment.examples, experiment.forest
     predictions = checkpoint(experiment.predictions())
 
     def metrics() -> DataFrame:
         exact = compare_with_baseline(predictions, "probability", "label", "prediction")
-        return exact.withColumns({name: F.round(name, 2) for name in exact.columns[1:]})
+        rounded = {name: F.round(name, REPORTED_DECIMALS) for name in exact.columns[1:]}
+        return exact.withColumns(rounded)
 
-    reports = {
+    return {
         "metrics": metrics,
-        "file_shapes": lambda: table_profile(spark, bank),
-        "join_stages": lambda: join_stage_counts(spark, bank),
         "roc_curves": lambda: roc_curves(held_out(predictions)),
         "feature_nulls": lambda: null_audit(examples.rows, (*DUMMY_FEATURES, "response")),
-        "class_balance": lambda: class_shares(examples.rows, "response", "loan_id"),
+        "class_balance": lambda: class_shares(examples.rows, "response", n_loans="loan_id"),
         "set_aside_rows": lambda: examples.set_aside,
         "split_sizes": lambda: split_sizes(predictions, "label"),
         "tree_stats": lambda: forest.tree_stats(spark),
         "feature_importance": lambda: forest.importances(spark),
         "confusion_matrix": lambda: confusion_matrix(held_out(predictions), "label", "prediction"),
     }
-    return _store_reports(spark, reports, target or new_folder(spark, "file-job"))["metrics"]
 
 
 def _store_reports(
-    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], target: str
+    spark: SparkSession, target: str, **reports: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         return StoredTable(spark, f"{target}/{name}").replace(reports[name]()).read()

@@ -44,7 +44,7 @@ def borrower_value_counts(spark: SparkSession, source: Source) -> DataFrame:
 def class_balance(spark: SparkSession, source: Source) -> DataFrame:
     """How borrower rows and loans divide into good, bad and unlabelled."""
     rows = with_flags(loan_clients(spark, source))
-    return class_shares(rows, "response", "loan_id").withColumnRenamed("n_entities", "n_loans")
+    return class_shares(rows, "response", n_loans="loan_id")
 
 
 def bad_rate_by_segment(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +66,7 @@ def bad_rate_by_district(spark: SparkSession, source: Source) -> DataFrame:
     Loans whose account or district is unknown share one row without a district.
     """
     figures = ["district_id", "district_name", "region", "avg_sal", "unemployment_rate_95"]
-    districts = clean_districts(spark, source).select(*figures, F.col("district_id").alias("branch"))
+    districts = clean_districts(spark, source).withColumn("branch", F.col("district_id"))
     branches = project(clean_accounts(spark, source), account_id="account_id", branch="district_id")
     bad = loan_response() == 0
     counts = {

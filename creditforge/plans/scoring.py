@@ -40,7 +40,8 @@ def score_matrix(matrix: DataFrame, forest: Forest, *keep: str) -> DataFrame:
     scorable = ~any_missing(matrix, forest.feature_names)
     features = feature_array(map(F.zeroifnull, forest.feature_names))
     rows = matrix.select(*keep, scorable.alias("scorable"), features.alias("features"))
-    masked = {name: F.when(F.col("scorable"), F.col(name)) for name in ("probability", "prediction")}
+    scores = ("probability", "prediction")
+    masked = {name: F.when(F.col("scorable"), F.col(name)) for name in scores}
     return forest.score(rows).withColumns(masked)
 
 

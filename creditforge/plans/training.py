@@ -171,7 +171,7 @@ def forest_cross_validation(spark: SparkSession, source: Source, n_folds: int =
 def forest_out_of_time_backtest(
     spark: SparkSession, source: Source, start: date = BACKTEST_START
 ) -> DataFrame:
-    """Predictions for the loans granted from ``start`` on, by a forest that knows only earlier ones."""
+    """Predictions for loans granted from ``start`` on, by a forest that knows only earlier ones."""
     complete = Examples.of(dummy_feature_matrix(spark, source)).complete
     is_earlier = F.col("date_loan") < epoch_seconds(F.lit(start))
     earlier, later = (labelled_vectors(complete.where(side)) for side in (is_earlier, ~is_earlier))

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from creditforge.concurrency import map_concurrently
-from creditforge.sources.layouts import BANK_TABLES, Layout
+from creditforge.sources.layouts import ALL_TABLES, BANK_TABLES, Layout
 
 # Quotes inside a field are doubled, and spaces belong to the value.
 _CSV_DIALECT = {
@@ -21,10 +21,17 @@ _CSV_DIALECT = {
 }
 # Spark reads a quoted empty text as null unless the null mark is something else: a noncharacter.
 _UNUSED_MARK = chr(0xFFFF)
+# The stored types that can be read as a declared type without loss.
+_READABLE_AS = {
+    "int": ("tinyint", "smallint", "int"),
+    "bigint": ("tinyint", "smallint", "int", "bigint"),
+    "double": ("tinyint", "smallint", "int", "float", "double"),
+    "string": ("string",),
+}
 
 
 class SchemaMismatch(ValueError):
-    """A raw table lacks a declared column or stores it with another type."""
+    """A raw table lacks a declared column or stores it with a type that does not fit."""
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,7 @@ class Bank(ABC):
         return [
             f"{layout.name}.{column} should be {wanted} but is {stored.get(column, 'missing')}"
             for column, wanted in declared.items()
-            if stored.get(column) != wanted
+            if stored.get(column) not in _READABLE_AS[wanted]
         ]
 
 
@@ -79,21 +86,32 @@ class ParquetBank(Bank):
         return f"{self.location}/{layout.name}.parquet"
 
 
+@dataclass(frozen=True)
 class CatalogBank(Bank):
-    """A database in the session's catalog, such as a Hive metastore, with tables or views."""
+    """A database in the session's catalog, such as a Hive metastore, with tables or views.
+
+    ``table_names`` tells what a table is called there if its name differs: ``{"bank_loan": "ln"}``.
+    """
+
+    table_names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        unknown = set(self.table_names) - {layout.name for layout in ALL_TABLES}
+        if unknown:
+            raise ValueError(f"no raw table is called {', '.join(sorted(unknown))}")
 
     def read(self, layout: Layout) -> DataFrame:
-        return self.spark.table(self._name(layout)).select(layout.columns)
+        return _as_declared(self.spark.table(self._name(layout)), layout)
 
     def read_stream(self, layout: Layout, **options: str | int) -> DataFrame:
         reader = self.spark.readStream.options(**options)
-        return reader.table(self._name(layout)).select(layout.columns)
+        return _as_declared(reader.table(self._name(layout)), layout)
 
     def stored_schema(self, layout: Layout) -> StructType:
         return self.spark.table(self._name(layout)).schema
 
     def _name(self, layout: Layout) -> str:
-        return f"{self.location}.{layout.name}"
+        return f"{self.location}.{self.table_names.get(layout.name, layout.name)}"
 
 
 @dataclass(frozen=True)
@@ -135,16 +153,15 @@ class CsvBank(Bank):
 Source = str | Bank
 
 
-def open_bank(spark: SparkSession, source: Source) -> Bank:
+def open_bank(spark: SparkSession, source: Source, default_kind: type[Bank] = ParquetBank) -> Bank:
     """Open ``catalog:<database>``, ``csv:<folder>``, or else a folder of Parquet tables."""
     if isinstance(source, Bank):
         return source
-    kind, _, location = str(source).partition(":")
-    if kind == "catalog":
-        return CatalogBank(spark, location)
-    if kind == "csv":
-        return CsvBank(spark, location)
-    return ParquetBank(spark, str(source))
+    prefix, _, location = str(source).partition(":")
+    kinds = {"catalog": CatalogBank, "csv": CsvBank}
+    if prefix in kinds and location:
+        return kinds[prefix](spark, location)
+    return default_kind(spark, str(source))
 
 
 def export_csv(bank: Bank, folder: str) -> CsvBank:
@@ -159,13 +176,17 @@ def export_csv(bank: Bank, folder: str) -> CsvBank:
     return exported
 
 
+def _as_declared(table: DataFrame, layout: Layout) -> DataFrame:
+    return table.select(layout.columns).to(layout.schema)
+
+
 def _file_schema(layout: Layout) -> StructType:
-    fields = zip(layout.file_columns, layout.schema, strict=True)
-    return StructType([StructField(name, field.dataType) for name, field in fields])
+    columns = zip(layout.file_columns, layout.schema, strict=True)
+    return StructType([StructField(name, column.dataType) for name, column in columns])
 
 
 def _type_names(schema: StructType) -> dict[str, str]:
-    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+    return {column.name.lower(): column.dataType.simpleString() for column in schema}
 
 
 def _as_glob(path: str) -> str:

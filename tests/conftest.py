@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 from creditforge.session import build_session
 from tests.odd_bank import odd_tables
-from tests.support import write_bank
+from tests.support import deliver, write_bank
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # Clocks here skipped midnight on some days, which no result may notice.
@@ -48,6 +50,16 @@ def odd_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_bank(tmp_path_factory.mktemp("odd-bank"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def rearranged_odd_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The rows of the odd bank, backwards and dealt into three files per table."""
+    folder = tmp_path_factory.mktemp("rearranged-bank")
+    for layout, rows in odd_tables().items():
+        for part in range(3):
+            deliver(folder, layout, rows[::-1][part::3])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_bank(tmp_path_factory.mktemp("empty-bank"), {})

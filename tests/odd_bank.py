@@ -15,7 +15,8 @@ from creditforge.sources.layouts import Layout
 HOT_ACCOUNT = 7
 LONG_NOTE = 'žluťoučký "kůň"; UROK, 😀 ' * 400
 
-BAD_DATES = (None, -1, 0, 229, 950229, 970431, 961301, 940600, 999999, 19960514, -(2**31), 2**31 - 1)
+INT_LIMITS = (-(2**31), 2**31 - 1)
+BAD_DATES = (None, -1, 0, 229, 950229, 970431, 961301, 940600, 999999, 19960514, *INT_LIMITS)
 RARE_DATES = (101, 10105, 691231, 700101, 960229, 971006, 991231)
 ODD_NUMBERS = (
     *(None, "", " ", "?", "NaN", "Infinity", "12,50", "1e3", "+5", "5.", ".5", "12d", "--1", "1 2"),
@@ -153,7 +154,7 @@ def odd_tables(seed: int = 1) -> dict[Layout, list[tuple]]:
         layouts.LOAN: [
             (
                 *(number, account(), draw.packed_date()),
-                draw.mostly(pick(1, 30) * 6_000, None, 0, -(2**31), 2**31 - 1),
+                draw.mostly(pick(1, 30) * 6_000, None, 0, *INT_LIMITS),
                 draw.mostly(pick(1, 6) * 12, None, share=0.02),
                 draw.mostly(pick(300, 9_000), None, share=0.02),
                 draw.code("AACCBD"),
@@ -163,8 +164,8 @@ def odd_tables(seed: int = 1) -> dict[Layout, list[tuple]]:
         layouts.ORDER: orders + orders[:9],
         layouts.TRANSACTION: transactions + transactions[:60] + transactions[5:6] * 300,
         layouts.DISTRICT: [
-            (number, "Žďár, město", None, *[number] * 6, draw.amount(), None, rate, 1.5, 1, crimes, 2)
-            for number, (rate, crimes) in enumerate(
+            (n, "Žďár, město", None, *[n] * 6, draw.amount(), None, rate, 1.5, 1, crimes, 2)
+            for n, (rate, crimes) in enumerate(
                 [("?", "?"), (" 1.5", " 15"), ("2", "0002"), (None, None), ("1,5", "1" * 10)]
             )
         ]

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
-from creditforge.sources.layouts import BANK_TABLES, LOAN_LINES, TRANSACTION_LINES, Layout
-
-ALL_TABLES = (*BANK_TABLES, LOAN_LINES, TRANSACTION_LINES)
+from creditforge.sources.layouts import ALL_TABLES, Layout
+from creditforge.sources.versions import VersionedFolder
 
 # Makes a tiny bank take the paths of a huge one: no broadcasts, salted keys, many ranges.
 AS_IF_HUGE = {
@@ -26,7 +29,14 @@ AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.utf8()}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.utf8(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -35,14 +45,28 @@ _SPARK_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job half way."""
+
+
+def arrow_table(ddl: str, rows: Iterable[Sequence]) -> pa.Table:
+    """The rows under a schema such as ``"id bigint, name string"``."""
+    columns = (column.split() for column in ddl.split(","))
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """The rows as a DataFrame that needs no Python worker."""
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
+
+
 def deliver(folder: Path | str, layout: Layout, rows: Iterable[Sequence]) -> None:
     """Add one Parquet file with the rows to a raw table."""
-    columns = (column.split() for column in layout.ddl.split(","))
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     parts = Path(folder, f"{layout.name}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+    number = len(list(parts.iterdir()))
+    pq.write_table(arrow_table(layout.ddl, rows), parts / f"part-{number:03d}.parquet")
 
 
 def write_bank(folder: Path, tables: Mapping[Layout, Iterable[Sequence]]) -> str:
@@ -68,6 +92,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping(table_name: str, published: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, it publishes the named table."""
+    publish = VersionedFolder.publish
+
+    def publish_and_stop(folder: VersionedFolder, note: dict) -> None:
+        is_meant = Path(folder.path).name == table_name
+        if published or not is_meant:
+            publish(folder, note)
+        if is_meant:
+            raise Stop("stopped on purpose")
+
+    with (
+        patch.object(VersionedFolder, "publish", publish_and_stop),
+        pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"),
+    ):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts out with for the rows."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def side_by_side(actions: Mapping[str, Callable]) -> dict[str, Future]:
     """Run independent actions at once; small jobs spend most of their time being planned."""
     with ThreadPoolExecutor(6) as pool:
@@ -94,7 +144,7 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """The rows are equal in any order, repeats included; doubles may differ in their last digits."""
+    """The rows are equal in any order, repeats included; doubles may differ in the last digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected, strict=True):
