@@ -75,6 +75,11 @@ def epoch_seconds(date: Column) -> Column:
     return F.unix_date(date).cast("bigint") * SECONDS_PER_DAY
 
 
+def year_and_month(date: Column) -> Column:
+    """The calendar month as text, such as ``1997-03``."""
+    return F.substring(date.cast("string"), 1, 7)
+
+
 def _month_digits(number: Column) -> Column:
     return _div(number % 10_000, 100).cast("int")
 

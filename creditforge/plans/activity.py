@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditforge.functions.dates import year_and_month
 from creditforge.functions.numbers import nan_to_null
 from creditforge.functions.text import unquote
-from creditforge.operators.reshape import project
+from creditforge.operators.reshape import constant_rows, project
 from creditforge.operators.summaries import count_where, min_max_mean, money_sum, summarise
 from creditforge.plans.balances import BALANCE_COLUMNS
 from creditforge.plans.cleaning import clean_transactions
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import ORDER, TRANSACTION
 
+WHOLE_PERIOD = "all"
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # A reported quantile is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2_000
@@ -71,13 +73,15 @@ def approx_distinct_accounts(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(value, SKETCH_SIZE_BITS).alias(n) for n, value in counted.items()),
     )
-    periods = F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("all"))
+    periods = F.array(year_and_month(F.col("month")), F.lit(WHOLE_PERIOD))
     estimates = (
         F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_BITS)).alias(name)
         for name in counted
     )
-    per_period = monthly.withColumn("period", F.explode(periods)).groupBy("period")
-    return per_period.agg(F.sum("n_rows").alias("n_rows"), *estimates)
+    always_reported = constant_rows(spark, ["period", "n_rows"], [(WHOLE_PERIOD, 0)])
+    parts = monthly.withColumn("period", F.explode(periods))
+    parts = parts.unionByName(always_reported, allowMissingColumns=True)
+    return parts.groupBy("period").agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
 def approx_balance_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditforge.functions.dates import packed_date
+from creditforge.functions.dates import packed_date, year_and_month
 from creditforge.functions.numbers import nan_to_null
 from creditforge.functions.text import unquote
 from creditforge.operators.joins import hot_keys, salted_join
@@ -173,7 +173,7 @@ def month_end_balance_features(
     has_balances = F.isnotnull(f"min{max(SIX_HORIZONS)}")
     snapshots = balance_history(ledger).at_month_ends()
     snapshots = snapshots.where(has_balances & (F.col("month_end") <= last_month_end))
-    month = F.substring(F.col("month_end").cast("string"), 1, 7)
+    month = year_and_month(F.col("month_end"))
     return table.replace_partitions(snapshots, "month", month, only=months).read()
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from creditforge.session import build_session
+from tests.learnable_bank import learnable_tables
 from tests.odd_bank import odd_tables
 from tests.support import deliver, write_bank
 
@@ -60,6 +61,11 @@ def rearranged_odd_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_bank(tmp_path_factory.mktemp("learnable-bank"), learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_bank(tmp_path_factory.mktemp("empty-bank"), {})

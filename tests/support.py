@@ -66,7 +66,9 @@ def deliver(folder: Path | str, layout: Layout, rows: Iterable[Sequence]) -> Non
     parts = Path(folder, f"{layout.name}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
-    pq.write_table(arrow_table(layout.ddl, rows), parts / f"part-{number:03d}.parquet")
+    # Written under a name that Spark skips, so that a running stream never sees half a file.
+    pq.write_table(arrow_table(layout.ddl, rows), parts / "_arriving")
+    (parts / "_arriving").rename(parts / f"part-{number:03d}.parquet")
 
 
 def write_bank(folder: Path, tables: Mapping[Layout, Iterable[Sequence]]) -> str:
