@@ -6,8 +6,9 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from creditforge.plans.scoring import train_and_save_forest
 from creditforge.session import build_session
 from creditforge.sources.bank import Bank, CatalogBank, CsvBank, Source, export_csv, open_bank
 from creditforge.sources.tables import StoredTable
-from creditforge.streaming.runner import Pace
 
-# The optional parameters of jobs. A job gets the options that its signature names.
+# The optional parameters of jobs. A job gets the options that its signature names, and for a
+# parameter whose default is a dataclass, those of its fields.
 JOB_OPTIONS = {
     "target": {"help": "folder of the stored tables; give the same one again to resume or repeat"},
     "model_path": {"help": "folder of a saved forest; without it one is trained first"},
@@ -27,8 +28,13 @@ JOB_OPTIONS = {
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "compute and replace these months only"},
     "start": {"type": date.fromisoformat, "help": "loans granted from this day on are held out"},
     "n_loans": {"type": int, "help": "number of loans to list"},
-    "n_folds": {"type": int, "help": "number of folds"},
     "float_type": {"choices": ("double", "float"), "help": "type of the money columns"},
+    "n_folds": {"type": int, "help": "number of folds"},
+    "n_trees": {"type": int, "help": "number of trees"},
+    "max_depth": {"type": int, "help": "greatest depth of a tree"},
+    "seed": {"type": int, "help": "seed of the split and the forest"},
+    "files_per_batch": {"type": int, "help": "most files to take in one micro-batch"},
+    "interval": {"help": "keep looking for new files this often, such as '5 minutes'"},
 }
 
 
@@ -47,16 +53,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a job or report."""
-    given = vars(options)
-    parameters = {name: given[name] for name in JOB_OPTIONS if given.get(name) is not None}
-    if "interval" in given:
-        parameters["pace"] = Pace(options.files_per_batch, options.interval)
+    parameters = _job_parameters(options.job, options)
     _deliver(options.job(spark, _source(spark, options), **parameters), options)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the forest on all labelled loans, and save it for the scoring jobs."""
-    train_and_save_forest(spark, _source(spark, options), options.model_path)
+    parameters = _job_parameters(train_and_save_forest, options)
+    train_and_save_forest(spark, _source(spark, options), options.model_path, **parameters)
 
 
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
@@ -126,6 +130,7 @@ def _parser() -> ArgumentParser:
         _add_job_options(add(jobs, name, job, source, result, session), job)
     train = add_command("train", _train, source, session)
     train.add_argument("--model-path", required=True, help="folder to save the forest in")
+    _add_job_options(train, train_and_save_forest)
     export = add_command("export-csv", _export_csv, source, session)
     export.add_argument("--output", required=True, help="folder for the files")
     table = ArgumentParser(add_help=False)
@@ -136,16 +141,28 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
     parser.set_defaults(job=job)
-    for name in list(inspect.signature(job).parameters)[2:]:
-        if name != "pace":
-            parser.add_argument(f"--{name.replace('_', '-')}", **JOB_OPTIONS[name])
-            continue
-        parser.add_argument("--interval", help="keep looking for files, say every '5 minutes'")
-        parser.add_argument(
-            "--files-per-batch", type=int, default=Pace.files_per_batch, help="size of a batch"
-        )
+    for parameter, default in _defaults(job).items():
+        values = asdict(default) if is_dataclass(default) else {parameter: default}
+        for name, value in values.items():
+            option = parser.add_argument(f"--{name.replace('_', '-')}", **JOB_OPTIONS[name])
+            if value is not None:
+                option.default, option.help = value, f"{option.help} (default: {value})"
+
+
+def _job_parameters(job: Callable, options: Namespace) -> dict[str, Any]:
+    def chosen(name: str, default: Any) -> Any:
+        if is_dataclass(default):
+            return replace(default, **{field: getattr(options, field) for field in asdict(default)})
+        return getattr(options, name)
+
+    return {name: chosen(name, default) for name, default in _defaults(job).items()}
+
+
+def _defaults(job: Callable) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
 def _session_options() -> ArgumentParser:

@@ -57,7 +57,7 @@ def decode_birth_number(text: Column, century: int = CENTURY) -> Birth:
 
 
 def decode_birth_text(text: Column, century: int = CENTURY) -> Birth:
-    """Decode a birth number by cutting the text apart and letting Spark's calendar judge it.
+    """Decode a birth number by cutting the text apart and letting Spark's calendar check it.
 
     Shares no date logic with :func:`decode_birth_number`, so each can vouch for the other.
     """

@@ -21,6 +21,8 @@ from creditforge.sources.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 DECISION_THRESHOLD = 0.5
+# The deepest tree that Spark ML grows.
+MAX_DEPTH = 30
 
 # Rows per training partition: small sets are still spread over a few cores, large ones are cut so
 # that a partition's bagged rows fit in a task's memory. Neither depends on the cluster.
@@ -37,6 +39,10 @@ class ForestSettings:
     max_depth: int
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"a forest needs a tree or more, of depth 0 to {MAX_DEPTH}")
+
 
 SMALL_FOREST = ForestSettings(n_trees=20, max_depth=5)
 LARGE_FOREST = ForestSettings(n_trees=100, max_depth=10)

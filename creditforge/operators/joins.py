@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -108,8 +109,10 @@ def null_safe_join(
 
 
 def _share(rows: DataFrame, key: Column, hot: HotKeys) -> Column:
+    """Floating-point columns are not hashed: a recomputed sum may differ in its last digit."""
+    exact = [name for name, kind in rows.dtypes if not re.search(r"\b(float|double|map)\b", kind)]
     shares = F.when(key.isNull(), hot.get(None, 1)).otherwise(_copies(key, hot))
-    return F.when(shares > 1, F.pmod(F.hash(*rows.columns), shares)).otherwise(0)
+    return F.when(shares > 1, F.pmod(F.hash(key, *exact), shares)).otherwise(0)
 
 
 def _every_share(key: Column, hot: HotKeys) -> Column:

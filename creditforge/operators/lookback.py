@@ -128,7 +128,9 @@ class Lookback:
         anchored = rows.withColumns({"_anchor": moment.cast("date"), "_started_days": started_days})
         anchors = anchored.select(anchor_key).dropna()
         if self._can_broadcast(anchors):
-            pairs = self._single_parts(self.facts).join(F.broadcast(anchors.distinct()), self.key)
+            # Values are worked out after the join, and so only for facts that lie in a window.
+            paired = self.facts.join(F.broadcast(anchors.distinct()), self.key)
+            pairs = paired.select(*anchor_key, self.date, *self.summary.of_row())
         else:
             parts = _in_own_block(self._parts(), self.date, self.max_days)
             reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
@@ -157,20 +159,18 @@ class Lookback:
         """
         limit = max(1, rows_per_task(self.facts.sparkSession) // (self.max_days + 1))
         busy = [key for key in frequent_keys(self.facts, self.key, limit) if key is not None]
+        is_busy = F.col(self.key).isin(busy)
         is_dated = F.isnotnull(self.key) & F.isnotnull(self.date)
+        quiet = self.facts.where(~is_busy & is_dated)
+        singles = quiet.select(self.key, self.date, *self.summary.of_row())
         if not busy:
-            return self._single_parts(self.facts.where(is_dated))
-        is_busy = F.col(self.key).isin(busy)
+            return singles
         days = self.facts.where(is_busy & is_dated).groupBy(self.key, self.date)
-        singles = self._single_parts(self.facts.where(~is_busy & is_dated))
         return singles.union(days.agg(*self.summary.over_rows()))
 
     def _parts_by_key(self) -> DataFrame:
         return self._parts().repartition(self.key)
 
-    def _single_parts(self, facts: DataFrame) -> DataFrame:
-        return facts.select(self.key, self.date, *self.summary.of_row())
-
     def _merge_by_age(self, parts: DataFrame, anchor_key: Sequence[str]) -> DataFrame:
         age = F.col("_age")
         merged = [

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditforge.operators.joins import null_safe_join
 from creditforge.sources.workspace import checkpoint
 
 
@@ -24,14 +23,13 @@ def running_totals(
     is one per partition. ``order`` must leave no ties within a group.
     """
     # Range bounds are drawn anew on every evaluation; the checkpoint lets both uses see the same.
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    ranged = checkpoint(ranged)
-    range_key = [*groups, "_range"]
+    range_id = F.struct(*groups, F.spark_partition_id().alias("_number"))
+    ranged = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range", range_id))
 
-    all_ranges = Window.partitionBy(*groups)
+    all_ranges = Window.partitionBy(*(F.col("_range")[name] for name in groups))
     earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     range_so_far = (
-        Window.partitionBy(*range_key)
+        Window.partitionBy("_range")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -42,8 +40,8 @@ def running_totals(
         carried.append(F.sum(name).over(all_ranges).alias(f"{name}_all"))
         running[name] = F.zeroifnull(name) + F.zeroifnull(F.sum(amount).over(range_so_far))
 
-    offsets = ranged.groupBy(range_key).agg(*range_sums).select(*range_key, *carried)
-    return null_safe_join(ranged, offsets, range_key).withColumns(running).drop("_range")
+    offsets = ranged.groupBy("_range").agg(*range_sums).select("_range", *carried)
+    return ranged.join(offsets, "_range").withColumns(running).drop("_range")
 
 
 def with_position(

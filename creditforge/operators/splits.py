@@ -22,7 +22,7 @@ TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.25
 SEED = 42
 MAX_CLASSES = 1_000
-_BUCKET_BITS = 16
+_BUCKET_BITS = 12
 
 
 def random_split(keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
@@ -47,7 +47,7 @@ def stratified_split(
     """Add ``split``, so that of a class with n rows exactly ``floor(n * share + 0.5)`` are test.
 
     They are the rows with the lowest hashes. Counting rows by the leading bits of the hash shows in
-    which bucket each class's quota ends, and only that bucket, a 65,536th of the class, is ranked
+    which bucket each class's quota ends, and only that bucket, a 4,096th of the class, is ranked
     to find the last test row. Every row is then compared with that one where it lies, without a
     shuffle. ``keys`` must identify a row. Rows without a label are left out. The keys and the label
     are read three times, so store the rows first if they are costly.

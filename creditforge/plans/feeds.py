@@ -116,10 +116,10 @@ LOAN_FEED = Feed(
 FEEDS = (TRANSACTION_FEED, LOAN_FEED)
 
 
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line of a table or stream with a ``verdict``, and the decoded fields if it is accepted.
+def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Every line of a table or stream with a ``finding``, and the decoded fields if it is accepted.
 
-    The verdict is ``header``, ``empty``, ``accepted``, or else the reason for rejecting the line.
+    The finding is ``header``, ``empty``, ``accepted``, or else the reason for rejecting the line.
     One regular expression clears a sound line; only the others are examined field by field.
     """
     line, patterns = F.col("line_text"), feed.patterns()
@@ -134,28 +134,28 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
             invalid |= F.isnull(name)
         if field.pattern:
             fault = fault.when(invalid, f"invalid {name}")
-    verdict = (
+    finding = (
         F.when(sound, ACCEPTED)
         .when(line == feed.records.header, HEADER)
         .when(line == "", EMPTY)
         .otherwise(fault)
     )
-    # Filters are not pushed through a generator. Without it, a filter on the verdict would get its
+    # Filters are not pushed through a generator. Without it, a filter on the finding would get its
     # own copy of the line splitting for every mention of a field.
-    judged = _with_field_texts(lines, feed).withColumns(values)
-    return judged.select(*lines.columns, *values, F.explode(F.array(verdict)).alias("verdict"))
+    checked = _with_field_texts(lines, feed).withColumns(values)
+    return checked.select(*lines.columns, *values, F.explode(F.array(finding)).alias("finding"))
 
 
 def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The well-formed lines as clean rows with their ``line_id``."""
-    judged = judge_lines(lines, feed)
-    return judged.where(F.col("verdict") == ACCEPTED).select("line_id", *feed.fields)
+    checked = check_lines(lines, feed)
+    return checked.where(F.col("finding") == ACCEPTED).select("line_id", *feed.fields)
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines that are neither well-formed, a header nor empty, with the ``reason``."""
-    rejected = judge_lines(lines, feed).where(_is_rejected())
-    return rejected.select(*lines.columns, F.col("verdict").alias("reason"))
+    rejected = check_lines(lines, feed).where(_is_rejected())
+    return rejected.select(*lines.columns, F.col("finding").alias("reason"))
 
 
 def ingest(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
@@ -191,18 +191,18 @@ def csv_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def csv_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per delivered file, its header, empty, accepted and rejected lines, and its date range."""
-    verdict = F.col("verdict")
-    accepted_date = F.when(verdict == ACCEPTED, F.col("date"))
+    finding = F.col("finding")
+    accepted_date = F.when(finding == ACCEPTED, F.col("date"))
     counts = [
         F.count("*").alias("n_lines"),
-        *(F.count_if(verdict == kind).alias(f"n_{kind}") for kind in (HEADER, EMPTY, ACCEPTED)),
+        *(F.count_if(finding == kind).alias(f"n_{kind}") for kind in (HEADER, EMPTY, ACCEPTED)),
         F.count_if(_is_rejected()).alias("n_rejected"),
         F.min(accepted_date).alias("first_date"),
         F.max(accepted_date).alias("last_date"),
     ]
 
     def report(lines: DataFrame, feed: Feed) -> DataFrame:
-        return judge_lines(lines, feed).groupBy("file_name").agg(*counts)
+        return check_lines(lines, feed).groupBy("file_name").agg(*counts)
 
     return _for_both_feeds(spark, source, report)
 
@@ -244,7 +244,7 @@ def _with_field_texts(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _is_rejected() -> Column:
-    return ~F.col("verdict").isin(HEADER, EMPTY, ACCEPTED)
+    return ~F.col("finding").isin(HEADER, EMPTY, ACCEPTED)
 
 
 def _for_both_feeds(

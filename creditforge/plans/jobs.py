@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import map_concurrently, run_concurrently
-from creditforge.operators.forest import SMALL_FOREST, Forest
+from creditforge.operators.forest import LARGE_FOREST, SMALL_FOREST, Forest, ForestSettings
 from creditforge.operators.metrics import compare_with_baseline, confusion_matrix
 from creditforge.operators.profile import class_shares, null_audit
 from creditforge.operators.splits import TRAIN, random_split, split_sizes
@@ -29,7 +29,7 @@ from creditforge.plans.features import (
 )
 from creditforge.plans.portfolio import loan_status_counts
 from creditforge.plans.training import Experiment, held_out, roc_curves, with_auc
-from creditforge.sources.bank import Bank, CsvBank, Source, open_bank
+from creditforge.sources.bank import CsvBank, Source, open_bank
 from creditforge.sources.layouts import ACCOUNT, CARD, CLIENT, DISPOSITION, LOAN, TRANSACTION
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import checkpoint, new_folder
@@ -38,9 +38,15 @@ log = logging.getLogger(__name__)
 
 REPORTED_DECIMALS = 2
 
+# Builds a report; that may already run Spark jobs.
+Report = Callable[[], DataFrame]
+
 
 def warehouse_credit_risk_job(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    settings: ForestSettings = SMALL_FOREST,
 ) -> DataFrame:
     """From warehouse tables to the small forest's prediction for every complete borrower row.
 
@@ -59,7 +65,7 @@ def warehouse_credit_risk_job(
         return store(
             feature_nulls=lambda: null_audit(examples.rows, FEATURE_TABLE_VALUES),
             set_aside_rows=lambda: examples.set_aside,
-            predictions=lambda: _small_forest_predictions(examples.complete),
+            predictions=lambda: _formula_predictions(examples.complete, settings),
         )
 
     _, reports = run_concurrently(spark, report_on_tables, report_on_model)
@@ -67,7 +73,10 @@ def warehouse_credit_risk_job(
 
 
 def file_credit_risk_job(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    settings: ForestSettings = LARGE_FOREST,
 ) -> DataFrame:
     """From a folder of eight CSV exports to the large forest's metrics beside an all-good baseline.
 
@@ -85,22 +94,21 @@ def file_credit_risk_job(
         )
 
     def report_on_model() -> dict[str, DataFrame]:
-        return store(**_large_forest_reports(spark, bank))
+        return store(**_experiment_reports(spark, Experiment.run(spark, bank, settings)))
 
     _, reports = run_concurrently(spark, report_on_files, report_on_model)
     return reports["metrics"]
 
 
-def _small_forest_predictions(complete: DataFrame) -> DataFrame:
+def _formula_predictions(complete: DataFrame, settings: ForestSettings) -> DataFrame:
     vectors, names = formula_examples(complete)
-    split = vectors.withColumn("split", random_split(BORROWER_KEY))
-    forest = Forest.fit(split.where(F.col("split") == TRAIN), names, BORROWER_KEY, SMALL_FOREST)
+    split = vectors.withColumn("split", random_split(BORROWER_KEY, seed=settings.seed))
+    forest = Forest.fit(split.where(F.col("split") == TRAIN), names, BORROWER_KEY, settings)
     scored = checkpoint(forest.score(split))
     return with_auc(scored, "test_auc", held_out(scored))
 
 
-def _large_forest_reports(spark: SparkSession, bank: Bank) -> dict[str, Callable[[], DataFrame]]:
-    experiment = Experiment.run(spark, bank)
+def _experiment_reports(spark: SparkSession, experiment: Experiment) -> dict[str, Report]:
     examples, forest = experiment.examples, experiment.forest
     predictions = checkpoint(experiment.predictions())
 
@@ -122,9 +130,7 @@ def _large_forest_reports(spark: SparkSession, bank: Bank) -> dict[str, Callable
     }
 
 
-def _store_reports(
-    spark: SparkSession, target: str, **reports: Callable[[], DataFrame]
-) -> dict[str, DataFrame]:
+def _store_reports(spark: SparkSession, target: str, **reports: Report) -> dict[str, DataFrame]:
     def store(name: str) -> DataFrame:
         return StoredTable(spark, f"{target}/{name}").replace(reports[name]()).read()
 

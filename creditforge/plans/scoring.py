@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.operators.encoding import feature_array
-from creditforge.operators.forest import Forest
+from creditforge.operators.forest import LARGE_FOREST, Forest, ForestSettings
 from creditforge.operators.profile import any_missing
 from creditforge.plans.borrowers import BORROWER_KEY, dated_loans
 from creditforge.plans.cleaning import loan_response
 from creditforge.plans.features import (
-    DUMMY_FEATURES,
     Examples,
     as_dummy_matrix,
     borrower_features,
     dummy_feature_matrix,
 )
-from creditforge.plans.training import labelled_vectors
+from creditforge.plans.training import fit_on_matrix, labelled_vectors
 from creditforge.sources.bank import Source
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 
 
-def train_and_save_forest(spark: SparkSession, source: Source, model_path: str) -> Forest:
-    """Train the large forest on all complete labelled rows, and save it with its feature names."""
+def train_and_save_forest(
+    spark: SparkSession, source: Source, model_path: str, settings: ForestSettings = LARGE_FOREST
+) -> Forest:
+    """Train a forest on all complete labelled rows, and save it with its feature names."""
     examples = Examples.of(dummy_feature_matrix(spark, source))
-    forest = Forest.fit(labelled_vectors(examples.complete), DUMMY_FEATURES, BORROWER_KEY)
+    forest = fit_on_matrix(labelled_vectors(examples.complete), settings)
     forest.save(spark, model_path)
     return forest
 

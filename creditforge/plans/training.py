@@ -1,7 +1,12 @@
-"""Splitting the borrower rows, training the forest on them, and describing how it does."""
+"""Splitting the borrower rows, training the forest on them, and describing how it does.
+
+Unless other ``settings`` are given, the forest has 100 trees of depth at most 10, and the seed of
+both the split and the forest is 42.
+"""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -37,25 +42,29 @@ from creditforge.plans.features import (
 from creditforge.sources.bank import Source
 from creditforge.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Loans granted from this day on are held out when a model or rule is tested out of time.
 BACKTEST_START = date(1998, 1, 1)
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """The large forest, fitted on the training side of a stratified split of the dummy matrix."""
+    """A forest fitted on the training side of a stratified split of the dummy matrix."""
 
     examples: Examples
     split: DataFrame
     forest: Forest
 
     @classmethod
-    def run(cls, spark: SparkSession, source: Source) -> Experiment:
+    def run(
+        cls, spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    ) -> Experiment:
         """Build the features and train. One experiment can serve any number of reports."""
         examples = Examples.of(dummy_feature_matrix(spark, source))
-        split = stratified_split(labelled_vectors(examples.complete), "label", BORROWER_KEY)
-        forest = Forest.fit(split.where(F.col("split") == TRAIN), DUMMY_FEATURES, BORROWER_KEY)
-        return cls(examples, split, forest)
+        vectors = labelled_vectors(examples.complete)
+        split = stratified_split(vectors, "label", BORROWER_KEY, seed=settings.seed)
+        return cls(examples, split, fit_on_matrix(split.where(F.col("split") == TRAIN), settings))
 
     def predictions(self) -> DataFrame:
         """Every example with its label, split, probability and prediction."""
@@ -68,6 +77,11 @@ def labelled_vectors(matrix: DataFrame) -> DataFrame:
     return matrix.select(*BORROWER_KEY, features.alias("features"), label.alias("label"))
 
 
+def fit_on_matrix(vectors: DataFrame, settings: ForestSettings) -> Forest:
+    """Train a forest on rows from :func:`labelled_vectors`."""
+    return Forest.fit(vectors, DUMMY_FEATURES, BORROWER_KEY, settings)
+
+
 def held_out(predictions: DataFrame) -> DataFrame:
     """The rows of the test split."""
     return predictions.where(F.col("split") == TEST)
@@ -86,8 +100,10 @@ def roc_curves(predictions: DataFrame) -> DataFrame:
 
 def with_auc(predictions: DataFrame, name: str, measured: DataFrame | None = None) -> DataFrame:
     """Add to every row the ROC AUC of the ``measured`` rows, by default of all."""
-    area = roc_auc(predictions if measured is None else measured, "probability", "label")
-    return predictions.withColumn(name, F.lit(area.first().auc).cast("double"))
+    measured = predictions if measured is None else measured
+    area = roc_auc(measured, "probability", "label").first().auc
+    log.info("%s: %s", name, area)
+    return predictions.withColumn(name, F.lit(area).cast("double"))
 
 
 def split_random(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,36 +129,48 @@ def stratified_split_sizes(spark: SparkSession, source: Source) -> DataFrame:
     return split_sizes(split_stratified(spark, source), "response")
 
 
-def forest_predictions(spark: SparkSession, source: Source) -> DataFrame:
-    """The 100-tree forest's probability and class for every training and test row."""
-    return Experiment.run(spark, source).predictions()
+def forest_predictions(
+    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+) -> DataFrame:
+    """The forest's probability and class for every row of a stratified 75/25 split."""
+    return Experiment.run(spark, source, settings).predictions()
 
 
-def forest_tree_stats(spark: SparkSession, source: Source) -> DataFrame:
+def forest_tree_stats(
+    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+) -> DataFrame:
     """The size and depth of each tree of the forest, and their averages."""
-    return Experiment.run(spark, source).forest.tree_stats(spark)
+    return Experiment.run(spark, source, settings).forest.tree_stats(spark)
 
 
-def forest_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+) -> DataFrame:
     """The 34 features ranked by their importance in the forest, with the top twenty marked."""
-    ranked = Experiment.run(spark, source).forest.importances(spark)
+    ranked = Experiment.run(spark, source, settings).forest.importances(spark)
     return ranked.withColumn("top20", F.col("position") <= 20)
 
 
-def forest_confusion_matrix(spark: SparkSession, source: Source) -> DataFrame:
+def forest_confusion_matrix(
+    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+) -> DataFrame:
     """The forest's right and wrong test predictions per true class, as counts and shares."""
-    predictions = held_out(Experiment.run(spark, source).predictions())
+    predictions = held_out(Experiment.run(spark, source, settings).predictions())
     return confusion_matrix(predictions, "label", "prediction")
 
 
-def forest_roc_curve(spark: SparkSession, source: Source) -> DataFrame:
+def forest_roc_curve(
+    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+) -> DataFrame:
     """Every point of the forest's test ROC curve, beside those of the all-good baseline."""
-    return roc_curves(held_out(Experiment.run(spark, source).predictions()))
+    return roc_curves(held_out(Experiment.run(spark, source, settings).predictions()))
 
 
-def forest_metrics(spark: SparkSession, source: Source) -> DataFrame:
+def forest_metrics(
+    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+) -> DataFrame:
     """The forest's unrounded recall, precision and ROC AUC, for baseline, test and training."""
-    predictions = checkpoint(Experiment.run(spark, source).predictions())
+    predictions = checkpoint(Experiment.run(spark, source, settings).predictions())
     return compare_with_baseline(predictions, "probability", "label", "prediction")
 
 
@@ -152,13 +180,15 @@ def forest_cross_validation(spark: SparkSession, source: Source, n_folds: int =
     Folds are drawn by loan, so that no row is scored by a forest that saw another client of the
     same loan. All forests are trained side by side from one computation of the features.
     """
+    if n_folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
     examples = labelled_vectors(Examples.of(dummy_feature_matrix(spark, source)).complete)
     examples = examples.withColumn("fold", random_fold(["loan_id"], n_folds))
 
     def validate(settings: ForestSettings) -> DataFrame:
         def score_fold(fold: int) -> DataFrame:
             inside = F.col("fold") == fold
-            forest = Forest.fit(examples.where(~inside), DUMMY_FEATURES, BORROWER_KEY, settings)
+            forest = fit_on_matrix(examples.where(~inside), settings)
             return checkpoint(forest.score(examples.where(inside)))
 
         scores = union_all(map_concurrently(spark, score_fold, range(n_folds)))
@@ -169,13 +199,16 @@ def forest_cross_validation(spark: SparkSession, source: Source, n_folds: int =
 
 
 def forest_out_of_time_backtest(
-    spark: SparkSession, source: Source, start: date = BACKTEST_START
+    spark: SparkSession,
+    source: Source,
+    start: date = BACKTEST_START,
+    settings: ForestSettings = LARGE_FOREST,
 ) -> DataFrame:
     """Predictions for loans granted from ``start`` on, by a forest that knows only earlier ones."""
     complete = Examples.of(dummy_feature_matrix(spark, source)).complete
     is_earlier = F.col("date_loan") < epoch_seconds(F.lit(start))
     earlier, later = (labelled_vectors(complete.where(side)) for side in (is_earlier, ~is_earlier))
-    predictions = checkpoint(Forest.fit(earlier, DUMMY_FEATURES, BORROWER_KEY).score(later))
+    predictions = checkpoint(fit_on_matrix(earlier, settings).score(later))
     n_train = F.lit(earlier.count()).cast("bigint").alias("n_train")
     scored = predictions.select(*BORROWER_KEY, "label", n_train, "probability", "prediction")
     return with_auc(scored, "test_auc")

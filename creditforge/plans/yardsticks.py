@@ -64,8 +64,8 @@ def overdraft_rule_metrics(
         prediction=_never_overdrawn(6),
         split=F.when(F.col("date_loan") < start, TRAIN).otherwise(TEST),
     )
-    judged = checkpoint(loans.dropna(subset=["label", "score"]))
-    return compare_with_baseline(judged, "score", "label", "prediction")
+    rated = checkpoint(loans.dropna(subset=["label", "score"]))
+    return compare_with_baseline(rated, "score", "label", "prediction")
 
 
 def overdraft_rule_confusion(spark: SparkSession, source: Source) -> DataFrame:

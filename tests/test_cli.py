@@ -6,6 +6,7 @@ import pytest
 
 from creditforge.catalogue import QUERIES
 from creditforge.cli import main
+from creditforge.operators.forest import Forest
 from creditforge.sources.layouts import LOAN
 from tests.odd_bank import odd_tables
 
@@ -30,6 +31,14 @@ def test_a_job_takes_its_own_options_only(spark, odd_bank, tmp_path):
     assert exit_status("run", "clean_loans", *source, "--horizon", "9") == 2
 
 
+def test_a_forest_of_any_size_can_be_trained_and_saved(spark, odd_bank, tmp_path):
+    train = ("train", "--source", odd_bank, "--model-path", str(tmp_path))
+    main([*train, "--n-trees", "3", "--max-depth", "2"])
+    trees = Forest.load(spark, str(tmp_path)).tree_stats(spark).collect()
+    assert len(trees) == 3 and max(tree.depth for tree in trees) <= 2
+    assert exit_status(*train, "--max-depth", "31") == 1
+
+
 def test_an_existing_output_folder_is_left_alone(spark, odd_bank, tmp_path, capsys):
     (tmp_path / "notes.txt").write_text("keep")
     assert exit_status("run", "clean_loans", "--source", odd_bank, "--output", str(tmp_path)) == 1
