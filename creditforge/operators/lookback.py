@@ -62,8 +62,7 @@ class Lookback:
 
         ``anchor`` names their date column; of a timestamp only the day counts.
         """
-        with_totals = self._with_totals(rows, F.col(anchor), F.lit(0))
-        return with_totals.select(*rows.columns, *self._wide(statistics))
+        return self._with_totals(rows, anchor).select(*rows.columns, *self._wide(statistics))
 
     def per_horizon(
         self,
@@ -78,13 +77,11 @@ class Lookback:
         timestamp and facts happen at midnight, so for an anchor later than midnight the oldest day
         of each window is already out of reach.
         """
-        moment = F.col(anchor)
-        started_days = (moment > moment.cast("date")).cast("int") if exact_time else F.lit(0)
         records = (
             [horizon, *(self.summary.statistic(name, horizon) for name in statistics.values())]
             for horizon in self.horizons
         )
-        with_totals = self._with_totals(rows, moment, started_days)
+        with_totals = self._with_totals(rows, anchor, exact_time)
         return with_totals.select(*rows.columns, stacked(["horizon", *statistics], records))
 
     def on_active_days(
@@ -123,23 +120,26 @@ class Lookback:
         totals = self._merge_by_age(reached, [self.key, "month_end"])
         return totals.select(self.key, "month_end", *self._wide(statistics))
 
-    def _with_totals(self, rows: DataFrame, moment: Column, started_days: Column) -> DataFrame:
-        anchor_key = [self.key, "_anchor", "_started_days"]
-        anchored = rows.withColumns({"_anchor": moment.cast("date"), "_started_days": started_days})
-        anchors = anchored.select(anchor_key).dropna()
+    def _with_totals(self, rows: DataFrame, anchor: str, exact_time: bool = False) -> DataFrame:
+        day, days_before = F.col(anchor).cast("date"), F.datediff("_anchor", self.date)
+        marks, age = {"_anchor": day}, days_before
+        if exact_time:
+            marks["_started_days"] = (F.col(anchor) > day).cast("int")
+            age += F.col("_started_days")
+        anchored, anchor_key = rows.withColumns(marks), [self.key, *marks]
+        earlier = self._candidates(anchored.select(anchor_key).dropna()).where(days_before >= 0)
+        totals = self._merge_by_age(earlier.withColumn("_age", age), anchor_key)
+        return salted_join(anchored, totals, anchor_key, "left", left_hot=hot_keys(rows, self.key))
+
+    def _candidates(self, anchors: DataFrame) -> DataFrame:
+        """Each distinct anchor beside the dated totals of its key that may lie in its windows."""
         if self._can_broadcast(anchors):
             # Values are worked out after the join, and so only for facts that lie in a window.
-            paired = self.facts.join(F.broadcast(anchors.distinct()), self.key)
-            pairs = paired.select(*anchor_key, self.date, *self.summary.of_row())
-        else:
-            parts = _in_own_block(self._parts(), self.date, self.max_days)
-            reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
-            pairs = parts.join(reaching, [self.key, "_block"])
-        days_before = F.datediff("_anchor", self.date)
-        earlier = pairs.where(days_before >= 0)
-        aged = earlier.withColumn("_age", days_before + F.col("_started_days"))
-        totals = self._merge_by_age(aged, anchor_key)
-        return salted_join(anchored, totals, anchor_key, "left", left_hot=hot_keys(rows, self.key))
+            pairs = self.facts.join(F.broadcast(anchors.distinct()), self.key)
+            return pairs.select(*anchors.columns, self.date, *self.summary.of_row())
+        parts = _in_own_block(self._parts(), self.date, self.max_days)
+        reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
+        return parts.join(reaching, [self.key, "_block"])
 
     def _can_broadcast(self, anchors: DataFrame) -> bool:
         """Whether the anchors, counted exactly, are few both overall and for every key."""

@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Some tests lose executors far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Clocks here skipped midnight on some days, which no result may notice.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

@@ -34,7 +34,7 @@ def test_cleaning_is_one_generated_projection(spark, small_bank, query):
 def test_with_few_loans_the_ledger_is_scanned_once_and_not_shuffled(spark, small_bank):
     plan = physical_plan(balances.balance_lookback_six_horizons(spark, small_bank))
     assert ledger_columns(plan) == [["ac_id", "txn_dt", "txn_bal"]]
-    assert all("_anchor" in keys for keys in shuffle_keys(plan))
+    assert shuffle_keys(plan) == [["account_id", "_anchor"]] * 3
 
 
 def test_with_many_loans_nothing_is_broadcast(spark, small_bank):
