@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditforge.operators.joins import frequent_keys, hot_keys, salted_join
+from creditforge.operators.joins import MAX_HOT_KEYS, frequent_keys, hot_keys, salted_join
 from creditforge.operators.reshape import stacked
 from creditforge.operators.sizing import fits_one_task, rows_per_task
 from creditforge.operators.summaries import Summary
@@ -157,16 +157,25 @@ class Lookback:
         Most keys have one fact on a day, so grouping them too would cost a shuffle and save
         nothing. A key is busy if an anchor on every day would give it more than a task's pairs.
         """
-        limit = max(1, rows_per_task(self.facts.sparkSession) // (self.max_days + 1))
-        busy = [key for key in frequent_keys(self.facts, self.key, limit) if key is not None]
-        is_busy = F.col(self.key).isin(busy)
+        capacity = rows_per_task(self.facts.sparkSession)
+        busy = frequent_keys(self.facts, self.key, max(1, capacity // (self.max_days + 1)))
         is_dated = F.isnotnull(self.key) & F.isnotnull(self.date)
-        quiet = self.facts.where(~is_busy & is_dated)
-        singles = quiet.select(self.key, self.date, *self.summary.of_row())
+
+        def by_day(chosen: Column) -> DataFrame:
+            days = self.facts.where(chosen & is_dated).groupBy(self.key, self.date)
+            return days.agg(*self.summary.over_rows())
+
+        def one_by_one(chosen: Column) -> DataFrame:
+            facts = self.facts.where(chosen & is_dated)
+            return facts.select(self.key, self.date, *self.summary.of_row())
+
         if not busy:
-            return singles
-        days = self.facts.where(is_busy & is_dated).groupBy(self.key, self.date)
-        return singles.union(days.agg(*self.summary.over_rows()))
+            return one_by_one(F.lit(True))
+        too_many_to_list = len(busy) == MAX_HOT_KEYS and min(busy.values()) > capacity
+        if too_many_to_list:
+            return by_day(F.lit(True))
+        is_busy = F.col(self.key).isin([key for key in busy if key is not None])
+        return one_by_one(~is_busy).union(by_day(is_busy))
 
     def _parts_by_key(self) -> DataFrame:
         return self._parts().repartition(self.key)

@@ -23,11 +23,11 @@ def running_totals(
     is one per partition. ``order`` must leave no ties within a group.
     """
     # Range bounds are drawn anew on every evaluation; the checkpoint lets both uses see the same.
-    range_id = F.struct(*groups, F.spark_partition_id().alias("_number"))
+    range_id = F.struct(F.struct(*groups).alias("group"), F.spark_partition_id().alias("number"))
     ranged = checkpoint(rows.repartitionByRange(*groups, *order).withColumn("_range", range_id))
 
-    all_ranges = Window.partitionBy(*(F.col("_range")[name] for name in groups))
-    earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = Window.partitionBy("_range.group")
+    earlier_ranges = all_ranges.orderBy("_range.number").rowsBetween(Window.unboundedPreceding, -1)
     range_so_far = (
         Window.partitionBy("_range")
         .orderBy(*order)

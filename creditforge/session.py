@@ -11,6 +11,12 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoints and the histograms of a growing forest are serialised as objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Micro-batches repeat their plans, which have more generated classes than Spark keeps itself.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A micro-batch then uploads the state that it changed instead of whole files of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

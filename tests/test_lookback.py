@@ -9,10 +9,11 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from creditforge.operators.joins import MAX_HOT_KEYS
 from creditforge.operators.lookback import Lookback, trailing_join
 from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.operators.summaries import min_max_decimal_mean, min_max_mean
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
 
 FACT_COLUMNS = "key bigint, date date, x double"
 ANCHOR_COLUMNS = "id int, key bigint, day date"
@@ -118,6 +119,16 @@ def test_statistics_at_month_ends_equal_a_loop(history):
     assert_same_rows(history.at_month_ends(STATISTICS).collect(), expected)
 
 
+def test_more_hot_keys_than_can_be_listed_are_all_reduced_to_days(spark):
+    n_keys, day = MAX_HOT_KEYS + 5, date(1998, 1, 1)
+    facts = frame(spark, FACT_COLUMNS, [(key, day, x) for key in range(n_keys) for x in range(5)])
+    history = Lookback(facts, min_max_mean(F.col("x")), "key", horizons=[1])
+    with settings(spark, AS_IF_HUGE):
+        rows = history.on_active_days()
+    assert "Union" not in physical_plan(rows)
+    assert_same_rows(rows.collect(), [(key, day, 0.0, 4.0, 2.0) for key in range(n_keys)])
+
+
 def test_trailing_join_equals_a_loop(spark, history):
     anchors = frame(spark, ANCHOR_COLUMNS, ANCHORS)
     pairs = trailing_join(anchors, history.facts, "key", "day", "date", max_days=20)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.plans import balances, borrowers, cleaning, features, portfolio
 from tests.support import AS_IF_HUGE, physical_plan, settings
 
@@ -37,11 +38,14 @@ def test_with_few_loans_the_ledger_is_scanned_once_and_not_shuffled(spark, small
     assert shuffle_keys(plan) == [["account_id", "_anchor"]] * 3
 
 
-def test_with_many_loans_nothing_is_broadcast(spark, small_bank):
-    with settings(spark, AS_IF_HUGE):
+@pytest.mark.parametrize(
+    ("rows_per_task", "n_scans"), [("100", 2), ("4", 1)], ids=["some-keys-hot", "all-keys-hot"]
+)
+def test_with_many_loans_nothing_is_broadcast(spark, small_bank, rows_per_task, n_scans):
+    with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK_SETTING: rows_per_task}):
         plan = physical_plan(features.dummy_feature_matrix(spark, small_bank))
     assert "Broadcast" not in plan
-    assert ledger_columns(plan) == [["ac_id", "txn_dt", "txn_bal"]] * 2
+    assert ledger_columns(plan) == [["ac_id", "txn_dt", "txn_bal"]] * n_scans
 
 
 def test_a_busy_account_is_reduced_to_days_before_it_is_gathered(spark, large_bank):
