@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -42,6 +43,11 @@ def packed_date(number: Column, century: int = CENTURY) -> Column:
     return F.when(number.between(0, 999_999) & in_month, F.make_date(year, month, day))
 
 
+def packed_day(day: datetime.date, century: int = CENTURY) -> int:
+    """The inverse of :func:`packed_date`. It keeps the order of days, even outside the century."""
+    return (day.year - century * 100) * 10_000 + day.month * 100 + day.day
+
+
 def packed_timestamp(text: Column, century: int = CENTURY) -> Column:
     """Exactly ``YYMMDD HH:MM:SS``, or ``YYMMDD`` for midnight, as a time without zone."""
     iso_text = F.regexp_replace(text, r"\A(..)(..)(..)", f"{century}$1-$2-$3")

@@ -34,8 +34,8 @@ def to_cents(amount: Column) -> Column:
     """The amount in cents, as a double that is a whole number whenever the amount allows it.
 
     Whole doubles add up exactly until 2**53, so sums of cents do not depend on row order or
-    partitioning, cost no more than any sum of doubles, and cannot overflow. Amounts with more than
-    two decimals keep their fraction of a cent.
+    partitioning, yet cost no more than any sum of doubles. Amounts with more than two decimals keep
+    their fraction of a cent; amounts beyond about 1e306 become infinite.
     """
     cents = amount * CENTS_PER_UNIT
     whole = F.rint(cents)

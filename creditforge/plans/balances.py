@@ -6,8 +6,9 @@ without a readable balance. Repeated rows all count.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,12 @@ from creditforge.operators.lookback import (
 from creditforge.operators.reshape import stacked
 from creditforge.operators.summaries import count_where, min_max_mean, money_sum
 from creditforge.plans.borrowers import BORROWER_KEY, dated_loans, with_borrowers
-from creditforge.plans.cleaning import clean_cards, clean_dispositions, clean_transactions
+from creditforge.plans.cleaning import (
+    clean_cards,
+    clean_dispositions,
+    clean_transactions,
+    transactions_between,
+)
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import TRANSACTION
 from creditforge.sources.tables import StoredTable
@@ -57,6 +63,15 @@ def loans_with_balances(
     return history.append_to(dated_loans(spark, source), "date_loan", statistics)
 
 
+def transactions_in_reach(loans: DataFrame, source: Source) -> DataFrame:
+    """The stretch of the ledger that the loans' windows lie in: for new loans, only its end."""
+    spark = loans.sparkSession
+    earliest, latest = loans.agg(F.min("date_loan"), F.max("date_loan")).first()
+    if earliest is None:
+        return clean_transactions(spark, source).where(F.lit(False))
+    return transactions_between(spark, source, earliest - timedelta(LONGEST_WINDOW_DAYS), latest)
+
+
 def known_balances(transactions: DataFrame) -> DataFrame:
     """The clean transactions that have an account, a date and a balance."""
     return transactions.dropna(subset=["account_id", "date", "balance"])
@@ -163,20 +178,24 @@ def month_end_balance_features(
     Given ``months`` such as ``["1997-03"]``, only those are computed and replaced.
     """
     table = StoredTable(spark, target or new_folder(spark, "month-end-balances"))
-    ledger = clean_transactions(spark, source)
-    last_month_end = known_balances(ledger).agg(F.last_day(F.max("date"))).scalar()
+    first, last = date.min, date.max
     if months is not None:
         starts = [datetime.strptime(month, "%Y-%m").date() for month in months]
         months = [f"{start:%Y-%m}" for start in starts]
-        earliest = min(starts) - timedelta(days=LONGEST_WINDOW_DAYS)
-        ledger = ledger.where(F.col("date").between(earliest, F.last_day(F.lit(max(starts)))))
+        first, last = min(starts) - timedelta(LONGEST_WINDOW_DAYS), _month_end(max(starts))
+    later_balances = known_balances(transactions_between(spark, source, first))
+    is_due = F.col("month_end") <= later_balances.agg(F.last_day(F.max("date"))).scalar()
     has_balances = F.isnotnull(f"min{max(SIX_HORIZONS)}")
-    snapshots = balance_history(ledger).at_month_ends()
-    snapshots = snapshots.where(has_balances & (F.col("month_end") <= last_month_end))
+    history = balance_history(transactions_between(spark, source, first, last))
+    snapshots = history.at_month_ends().where(has_balances & is_due)
     month = year_and_month(F.col("month_end"))
     return table.replace_partitions(snapshots, "month", month, only=months).read()
 
 
+def _month_end(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 QUERIES = (
     balance_lookback_six_horizons,
     balance_lookback_one_horizon,

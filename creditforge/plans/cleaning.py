@@ -6,11 +6,18 @@ streams as well. What cannot be decoded becomes null, and the audits count it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import map_concurrently
-from creditforge.functions.dates import decode_birth_number, packed_date, packed_timestamp
+from creditforge.functions.dates import (
+    decode_birth_number,
+    packed_date,
+    packed_day,
+    packed_timestamp,
+)
 from creditforge.functions.numbers import binary_code, nan_to_null
 from creditforge.functions.text import (
     parse_digits,
@@ -143,6 +150,18 @@ def clean_transactions(spark: SparkSession, source: Source) -> DataFrame:
     return decode_transactions(open_bank(spark, source).read(layouts.TRANSACTION))
 
 
+def transactions_between(
+    spark: SparkSession, source: Source, first: date, last: date = date.max
+) -> DataFrame:
+    """The clean transactions booked from ``first`` to ``last``.
+
+    The range is tested on the packed date, so that Parquet can skip the rest of the ledger.
+    """
+    raw = open_bank(spark, source).read(layouts.TRANSACTION)
+    in_range = raw.where(F.col("txn_dt").between(packed_day(first), packed_day(last)))
+    return decode_transactions(in_range).where(F.isnotnull("date"))
+
+
 def decode_transactions(raw: DataFrame) -> DataFrame:
     """Clean a table or a stream of raw transactions."""
     return project(

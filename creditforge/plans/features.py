@@ -93,10 +93,9 @@ def with_flags(borrowers: DataFrame) -> DataFrame:
     )
 
 
-def borrower_features(loans: DataFrame, source: Source) -> DataFrame:
+def borrower_features(loans: DataFrame, transactions: DataFrame, source: Source) -> DataFrame:
     """Borrower rows for any loans, with balance statistics, flags, and dates as epoch seconds."""
-    history = balance_history(clean_transactions(loans.sparkSession, source))
-    with_statistics = history.append_to(loans, "date_loan")
+    with_statistics = balance_history(transactions).append_to(loans, "date_loan")
     rows = with_flags(with_borrowers(with_statistics, source, hot_keys(loans, "account_id")))
     return rows.withColumns({name: epoch_seconds(F.col(name)) for name in DATE_FEATURES})
 
@@ -109,7 +108,7 @@ def as_dummy_matrix(features: DataFrame, *keep: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of :func:`warehouse_feature_table`, not stored."""
-    features = borrower_features(dated_loans(spark, source), source)
+    features = _features_of_all_loans(spark, source)
     renamed = features.withColumnsRenamed({name: f"{name}_" for name in DATE_FEATURES})
     return renamed.select(*BORROWER_KEY, *FEATURE_TABLE_VALUES)
 
@@ -143,7 +142,7 @@ def warehouse_feature_table(
 
 def dummy_feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Each borrower row as the numbers named in ``DUMMY_FEATURES``, with its label."""
-    return as_dummy_matrix(borrower_features(dated_loans(spark, source), source), *BORROWER_KEY)
+    return as_dummy_matrix(_features_of_all_loans(spark, source), *BORROWER_KEY)
 
 
 def feature_null_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -170,6 +169,10 @@ def formula_feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     return cast_columns(vectors, {"label": "double"})
 
 
+def _features_of_all_loans(spark: SparkSession, source: Source) -> DataFrame:
+    return borrower_features(dated_loans(spark, source), clean_transactions(spark, source), source)
+
+
 QUERIES = (
     borrower_flags,
     warehouse_feature_table,

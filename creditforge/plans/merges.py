@@ -6,9 +6,12 @@ feed can be applied twice, file by file, in any order, or again after a stop, to
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditforge.concurrency import run_concurrently
 from creditforge.operators.lookback import SIX_HORIZONS, Lookback
 from creditforge.operators.reshape import latest_per_key
 from creditforge.operators.summaries import count_where
@@ -29,12 +32,16 @@ def initial_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumns({"outcome": F.lit(KEPT), "line_id": F.lit(None).cast("bigint")})
 
 
-def pending_changes(table: StoredTable, feed_rows: DataFrame, key: str, *recall: str) -> DataFrame:
-    """The feed's latest row per key, where it is later than the stored one, with its ``outcome``.
+def latest_lines(feed_rows: DataFrame, key: str) -> DataFrame:
+    """The feed's last delivered row per key, stored so that the lines are parsed only once."""
+    return scratch_table(latest_per_key(feed_rows, [key], "line_id"), "latest-lines")
+
+
+def pending_changes(table: StoredTable, latest: DataFrame, key: str, *recall: str) -> DataFrame:
+    """Those of the :func:`latest_lines` that are later than the stored row, with their ``outcome``.
 
     The struct ``stored`` holds the columns in ``recall`` of the row that will be replaced.
     """
-    latest = scratch_table(latest_per_key(feed_rows, [key], "line_id"), "latest-lines")
     before = F.struct("outcome", "line_id", *recall).alias("stored")
     # The semi join spares shuffling the whole table whenever the feed is small enough to broadcast.
     stored = table.read().join(latest.select(key), key, "semi").select(key, before)
@@ -43,27 +50,27 @@ def pending_changes(table: StoredTable, feed_rows: DataFrame, key: str, *recall:
     return latest.join(stored, key, "left").where(is_later).withColumn("outcome", outcome)
 
 
-def apply_transactions(table: StoredTable, feed_rows: DataFrame) -> None:
-    """Upsert accepted transaction lines into the stored ledger."""
-    table.upsert(pending_changes(table, feed_rows, "trans_id").drop("stored"), ["trans_id"])
+def apply_transactions(table: StoredTable, latest: DataFrame) -> None:
+    """Upsert the latest transaction lines into the stored ledger."""
+    table.upsert(pending_changes(table, latest, "trans_id").drop("stored"), ["trans_id"])
 
 
-def apply_loans(table: StoredTable, feed_rows: DataFrame) -> None:
-    """Upsert accepted loan lines into the stored loans, which keep the label they started with."""
-    changes = pending_changes(table, feed_rows, "loan_id", "previous_response")
+def apply_loans(table: StoredTable, latest: DataFrame) -> None:
+    """Upsert the latest loan lines into the stored loans, which keep the label they began with."""
+    changes = pending_changes(table, latest, "loan_id", "previous_response")
     table.upsert(changes.select("*", "stored.previous_response").drop("stored"), ["loan_id"])
 
 
 def refresh_statistics(
-    statistics: StoredTable, ledger: StoredTable, loans: DataFrame, feed_rows: DataFrame
+    statistics: StoredTable, ledger: StoredTable, loans: DataFrame, latest: DataFrame
 ) -> None:
-    """Apply transaction lines to the ledger, and recompute only the loans that they bear on.
+    """Apply the latest lines to the ledger, and recompute only the loans that they bear on.
 
     A correction can take away a window's minimum, so such loans are recomputed, not adjusted. The
     statistics are stored before the ledger: until the ledger has moved on, a rerun finds the same
     changes and repeats the same work.
     """
-    changes = pending_changes(ledger, feed_rows, "trans_id", "account_id", "date")
+    changes = pending_changes(ledger, latest, "trans_id", "account_id", "date")
     changes = scratch_table(changes, "changes")
     days_now = changes.select("account_id", "date")
     days_before = changes.select("stored.account_id", "stored.date")
@@ -84,9 +91,14 @@ def merge_transaction_feed(
     that one (kept), was replaced (updated) or came from the feed alone (inserted).
     """
     table = StoredTable(spark, target or new_folder(spark, "transactions"))
-    if not table.exists():
-        table.replace(initial_rows(clean_transactions(spark, source).distinct()))
-    apply_transactions(table, _feed_rows(spark, source, TRANSACTION_FEED))
+
+    def store_first_version() -> None:
+        if not table.exists():
+            table.replace(initial_rows(clean_transactions(spark, source).distinct()))
+
+    read_feed = partial(latest_lines, _feed_rows(spark, source, TRANSACTION_FEED), "trans_id")
+    latest, _ = run_concurrently(spark, read_feed, store_first_version)
+    apply_transactions(table, latest)
     return table.read().select(*TRANSACTION_FEED.fields, "outcome", "line_id")
 
 
@@ -96,7 +108,7 @@ def merge_loan_feed(spark: SparkSession, source: Source, target: str | None = No
     if not table.exists():
         loans = clean_loans(spark, source).withColumn("previous_response", loan_response())
         table.replace(initial_rows(loans))
-    apply_loans(table, _feed_rows(spark, source, LOAN_FEED))
+    apply_loans(table, latest_lines(_feed_rows(spark, source, LOAN_FEED), "loan_id"))
     response = loan_response().alias("response")
     return table.read().select(*LOAN_FEED.fields, "outcome", response, "previous_response")
 
@@ -112,13 +124,18 @@ def refresh_balance_lookback(
     target = target or new_folder(spark, "balance-lookback")
     ledger, statistics = (StoredTable(spark, f"{target}/{t}") for t in ("balances", "statistics"))
     loans = dated_loans(spark, source)
-    if not ledger.exists():
-        balances = clean_transactions(spark, source).select(*_BALANCE_FIELDS)
-        ledger.replace(initial_rows(balances.distinct()))
-    if not statistics.exists():
-        statistics.replace(_statistics(loans, ledger.read(), affected=False))
+
+    def store_first_versions() -> None:
+        if not ledger.exists():
+            balances = clean_transactions(spark, source).select(*_BALANCE_FIELDS)
+            ledger.replace(initial_rows(balances.distinct()))
+        if not statistics.exists():
+            statistics.replace(_statistics(loans, ledger.read(), affected=False))
+
     feed_rows = _feed_rows(spark, source, TRANSACTION_FEED).select("line_id", *_BALANCE_FIELDS)
-    refresh_statistics(statistics, ledger, loans, feed_rows)
+    read_feed = partial(latest_lines, feed_rows, "trans_id")
+    latest, _ = run_concurrently(spark, read_feed, store_first_versions)
+    refresh_statistics(statistics, ledger, loans, latest)
     return statistics.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditforge.operators.encoding import feature_array
 from creditforge.operators.forest import LARGE_FOREST, Forest, ForestSettings
 from creditforge.operators.profile import any_missing
+from creditforge.plans.balances import transactions_in_reach
 from creditforge.plans.borrowers import BORROWER_KEY, dated_loans
 from creditforge.plans.cleaning import loan_response
 from creditforge.plans.features import (
@@ -46,14 +47,20 @@ def score_matrix(matrix: DataFrame, forest: Forest, *keep: str) -> DataFrame:
     return forest.score(rows).withColumns(masked)
 
 
+def score_loans(loans: DataFrame, source: Source, forest: Forest, *keep: str) -> DataFrame:
+    """:func:`score_matrix` for the borrower rows of some loans, reading no more than they need."""
+    features = borrower_features(loans, transactions_in_reach(loans, source), source)
+    return score_matrix(as_dummy_matrix(features, *keep), forest, *keep)
+
+
 def score_with_saved_forest(
     spark: SparkSession, source: Source, model_path: str, target: str
 ) -> DataFrame:
     """Score the borrower rows of unlabelled loans without training, and store the scores."""
     forest = Forest.load(spark, model_path)
     unrated = dated_loans(spark, source).where(F.isnull(loan_response()))
-    matrix = as_dummy_matrix(borrower_features(unrated, source), *BORROWER_KEY)
-    return StoredTable(spark, target).replace(score_matrix(matrix, forest, *BORROWER_KEY)).read()
+    scores = score_loans(unrated, source, forest, *BORROWER_KEY)
+    return StoredTable(spark, target).replace(scores).read()
 
 
 def score_unrated_loans(

@@ -12,15 +12,17 @@ from pyspark.sql.types import StructField, StructType
 from creditforge.concurrency import map_concurrently
 from creditforge.sources.layouts import ALL_TABLES, BANK_TABLES, Layout
 
+# A Unicode noncharacter, for marks that Spark needs but no value holds. Its default marks would
+# read a quoted empty text as null, and swallow a NUL before a quote.
+_UNUSED_MARK = chr(0xFFFF)
 # Quotes inside a field are doubled, and spaces belong to the value.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": _UNUSED_MARK,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads a quoted empty text as null unless the null mark is something else: a noncharacter.
-_UNUSED_MARK = chr(0xFFFF)
 # The stored types that can be read as a declared type without loss.
 _READABLE_AS = {
     "int": ("tinyint", "smallint", "int"),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.operators.forest import Forest, predicted_class
-from creditforge.plans.features import as_dummy_matrix, borrower_features
 from creditforge.plans.feeds import LOAN_FEED, accepted_rows
-from creditforge.plans.scoring import score_matrix, train_and_save_forest
+from creditforge.plans.scoring import score_loans, train_and_save_forest
 from creditforge.sources.bank import Source
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
@@ -40,17 +39,16 @@ def stream_score_loans(
         if table.last_batch() == number:
             return
         with cached(batch.withColumnRenamed("date", "date_loan")) as lines:
-            matrix = as_dummy_matrix(borrower_features(lines, source), "line_id", "loan_id")
-            table.append(_line_scores(lines, matrix, forest), batch=number)
+            table.append(_line_scores(lines, source, forest), batch=number)
 
     stream = accepted_rows(arriving(spark, source, LOAN_FEED.lines, pace), LOAN_FEED)
     return run_stream(stream, store, target, pace, _LINE_SCORES)
 
 
-def _line_scores(lines: DataFrame, matrix: DataFrame, forest: Forest) -> DataFrame:
+def _line_scores(lines: DataFrame, source: Source, forest: Forest) -> DataFrame:
     """One row per line, also for a line that has no scorable borrower row."""
     key = ["line_id", "loan_id"]
-    scores = score_matrix(matrix, forest, *key).select(*key, "probability")
+    scores = score_loans(lines, source, forest, *key).select(*key, "probability")
     n_scored = F.count("probability")
     # Summed as decimals, so that the mean does not depend on the order of the borrower rows.
     total = F.sum(F.col("probability").cast("decimal(19,18)")).cast("double")

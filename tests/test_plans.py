@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.plans import balances, borrowers, cleaning, features, portfolio
-from tests.support import AS_IF_HUGE, physical_plan, settings
+from tests.support import AS_IF_HUGE, frame, physical_plan, settings
 
 NEVER_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -54,6 +55,13 @@ def test_a_busy_account_is_reduced_to_days_before_it_is_gathered(spark, large_ba
     assert plan.count("Window ") == 1
 
 
+def test_new_loans_let_parquet_skip_the_older_ledger(spark, small_bank):
+    loans = frame(spark, "date_loan date", [[date(1998, 12, 1)], [date(1998, 12, 3)], [None]])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(balances.transactions_in_reach(loans, small_bank))
+    assert "GreaterThanOrEqual(txn_dt,980604), LessThanOrEqual(txn_dt,981203)" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
