@@ -93,7 +93,7 @@ class Lookback:
         sliding frames over one sort beat a join. Spark walks through a frame anew for each row, so
         each frame holds only the days that its horizon adds to the one before.
         """
-        daily = self._parts_by_key().groupBy(self.key, self.date).agg(*self.summary.over_totals())
+        daily = self._totals_by_key().groupBy(self.key, self.date).agg(*self.summary.over_totals())
         if active is not None:
             daily = daily.where(active)
         days = Window.partitionBy(self.key).orderBy("_day")
@@ -112,7 +112,7 @@ class Lookback:
         months_ahead = F.sequence(F.lit(0), F.lit(self.max_days // _SHORTEST_MONTH_DAYS))
         # Shuffling before each fact is copied to its month ends spares shuffling the copies.
         reached = (
-            self._parts_by_key()
+            self._totals_by_key()
             .withColumn("_months_ahead", F.explode(months_ahead))
             .withColumn("month_end", F.last_day(F.add_months(self.date, F.col("_months_ahead"))))
             .withColumn("_age", F.datediff("month_end", self.date))
@@ -132,14 +132,20 @@ class Lookback:
         return salted_join(anchored, totals, anchor_key, "left", left_hot=hot_keys(rows, self.key))
 
     def _candidates(self, anchors: DataFrame) -> DataFrame:
-        """Each distinct anchor beside the dated totals of its key that may lie in its windows."""
+        """Each distinct anchor beside the dated totals of its key that may lie in its windows.
+
+        Single facts become totals after the join, so they cross a shuffle with their own few
+        columns, and those that lie in no window are never worked out.
+        """
         if self._can_broadcast(anchors):
-            # Values are worked out after the join, and so only for facts that lie in a window.
             pairs = self.facts.join(F.broadcast(anchors.distinct()), self.key)
-            return pairs.select(*anchors.columns, self.date, *self.summary.of_row())
-        parts = _in_own_block(self._parts(), self.date, self.max_days)
+            return self._as_totals(pairs, anchors.columns)
         reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
-        return parts.join(reaching, [self.key, "_block"])
+        singles, days = (
+            _in_own_block(rows, self.date, self.max_days).join(reaching, [self.key, "_block"])
+            for rows in self._quiet_facts_and_busy_days()
+        )
+        return self._as_totals(singles, anchors.columns).unionByName(days.drop("_block"))
 
     def _can_broadcast(self, anchors: DataFrame) -> bool:
         """Whether the anchors, counted exactly, are few both overall and for every key."""
@@ -151,43 +157,44 @@ class Lookback:
         few_or_none = F.coalesce(few_overall & few_per_key, F.lit(True))
         return anchors.groupBy(self.key).count().agg(few_or_none).first()[0]
 
-    def _parts(self) -> DataFrame:
-        """The facts as dated totals: one row per day for busy keys, one per fact for all others.
+    def _totals_by_key(self) -> DataFrame:
+        """All facts as dated totals, each key's in one partition."""
+        singles, days = self._quiet_facts_and_busy_days()
+        return self._as_totals(singles, [self.key]).unionByName(days).repartition(self.key)
+
+    def _quiet_facts_and_busy_days(self) -> tuple[DataFrame, DataFrame]:
+        """The facts of most keys as they are, and those of busy keys as totals per day.
 
         Most keys have one fact on a day, so grouping them too would cost a shuffle and save
-        nothing. A key is busy if an anchor on every day would give it more than a task's pairs.
+        nothing.
         """
-        capacity = rows_per_task(self.facts.sparkSession)
-        busy = frequent_keys(self.facts, self.key, max(1, capacity // (self.max_days + 1)))
-        is_dated = F.isnotnull(self.key) & F.isnotnull(self.date)
-
-        def by_day(chosen: Column) -> DataFrame:
-            days = self.facts.where(chosen & is_dated).groupBy(self.key, self.date)
-            return days.agg(*self.summary.over_rows())
+        is_busy, is_dated = self._is_busy(), F.isnotnull(self.key) & F.isnotnull(self.date)
+        days = self.facts.where(is_busy & is_dated).groupBy(self.key, self.date)
+        return self.facts.where(~is_busy & is_dated), days.agg(*self.summary.over_rows())
 
-        def one_by_one(chosen: Column) -> DataFrame:
-            facts = self.facts.where(chosen & is_dated)
-            return facts.select(self.key, self.date, *self.summary.of_row())
+    def _is_busy(self) -> Column:
+        """A key is busy if an anchor on every day would give it more pairs than a task should get.
 
-        if not busy:
-            return one_by_one(F.lit(True))
-        too_many_to_list = len(busy) == MAX_HOT_KEYS and min(busy.values()) > capacity
-        if too_many_to_list:
-            return by_day(F.lit(True))
-        is_busy = F.col(self.key).isin([key for key in busy if key is not None])
-        return one_by_one(~is_busy).union(by_day(is_busy))
+        If keys that overload a task on their own are too many to list, every key counts as busy.
+        """
+        capacity = rows_per_task(self.facts.sparkSession)
+        busy = frequent_keys(self.facts, self.key, max(1, capacity // (self.max_days + 1)))
+        if len(busy) == MAX_HOT_KEYS and min(busy.values()) > capacity:
+            return F.lit(True)
+        listed = [key for key in busy if key is not None]
+        return F.col(self.key).isin(listed) if listed else F.lit(False)
 
-    def _parts_by_key(self) -> DataFrame:
-        return self._parts().repartition(self.key)
+    def _as_totals(self, facts: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return facts.select(*keep, self.date, *self.summary.of_row())
 
-    def _merge_by_age(self, parts: DataFrame, anchor_key: Sequence[str]) -> DataFrame:
+    def _merge_by_age(self, totals: DataFrame, anchor_key: Sequence[str]) -> DataFrame:
         age = F.col("_age")
         merged = [
             column
             for horizon in self.horizons
             for column in self.summary.over_totals(age <= horizon * self.period_days, horizon)
         ]
-        return parts.where(age <= self.max_days).groupBy(*anchor_key).agg(*merged)
+        return totals.where(age <= self.max_days).groupBy(*anchor_key).agg(*merged)
 
     def _wide(self, statistics: Sequence[str]) -> list[Column]:
         return [
