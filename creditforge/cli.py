@@ -14,9 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditforge.catalogue import QUERIES
+from creditforge.plans.jobs import file_credit_risk_job
 from creditforge.plans.scoring import train_and_save_forest
 from creditforge.session import build_session
-from creditforge.sources.bank import Bank, CatalogBank, CsvBank, Source, export_csv, open_bank
+from creditforge.sources.bank import Bank, CatalogBank, CsvBank, ParquetBank, export_csv, open_bank
 from creditforge.sources.tables import StoredTable
 
 # The optional parameters of jobs. A job gets the options that its signature names, and for a
@@ -54,18 +55,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a job or report."""
     parameters = _job_parameters(options.job, options)
-    _deliver(options.job(spark, _source(spark, options), **parameters), options)
+    _deliver(options.job(spark, _bank(spark, options), **parameters), options)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the forest on all labelled loans, and save it for the scoring jobs."""
     parameters = _job_parameters(train_and_save_forest, options)
-    train_and_save_forest(spark, _source(spark, options), options.model_path, **parameters)
+    train_and_save_forest(spark, _bank(spark, options), options.model_path, **parameters)
 
 
 def _export_csv(spark: SparkSession, options: Namespace) -> None:
     """Write the eight raw tables as CSV files with headers."""
-    export_csv(open_bank(spark, _source(spark, options)), options.output)
+    export_csv(_bank(spark, options), options.output)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:
@@ -84,18 +85,18 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
         print(f"{options.path.rstrip('/')}/{folder}")
 
 
-def _source(spark: SparkSession, options: Namespace) -> Source:
-    def bank_of_kind(kind: type[Bank], option: str) -> Bank:
-        bank = open_bank(spark, options.source, default_kind=kind)
-        if not isinstance(bank, kind):
-            raise ValueError(f"{option} does not apply to {options.source}")
-        return bank
-
+def _bank(spark: SparkSession, options: Namespace) -> Bank:
+    reads_files = options.multi_line or getattr(options, "job", None) is file_credit_risk_job
+    bank = open_bank(spark, options.source, CsvBank if reads_files else ParquetBank)
     if options.table:
-        return replace(bank_of_kind(CatalogBank, "--table"), table_names=dict(options.table))
+        if not isinstance(bank, CatalogBank):
+            raise ValueError("--table applies to a catalog only")
+        bank = replace(bank, table_names=dict(options.table))
     if options.multi_line:
-        return replace(bank_of_kind(CsvBank, "--multi-line"), multi_line=True)
-    return options.source
+        if not isinstance(bank, CsvBank):
+            raise ValueError("--multi-line applies to CSV files only")
+        bank = replace(bank, multi_line=True)
+    return replace(bank, clean_folder=options.clean)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -176,11 +177,11 @@ def _source_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     kinds = "a folder of Parquet tables, csv:FOLDER or catalog:DATABASE"
     options.add_argument("--source", required=True, help=f"the raw tables: {kinds}")
-    details = options.add_mutually_exclusive_group()
-    details.add_argument(
+    options.add_argument("--clean", help="read clean rows from the tables published in this folder")
+    options.add_argument(
         "--table", **_assignments("TABLE=NAME"), help="a table's name in the catalog, if it differs"
     )
-    details.add_argument("--multi-line", action="store_true", help="CSV values hold line breaks")
+    options.add_argument("--multi-line", action="store_true", help="CSV values hold line breaks")
     return options
 
 

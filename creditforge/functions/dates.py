@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from creditforge.functions.text import digits_pattern, matches, parse_digits
 
 CENTURY = 19
+# The days that a packed date can stand for.
+FIRST_DAY, LAST_DAY = datetime.date(CENTURY * 100, 1, 1), datetime.date(CENTURY * 100 + 99, 12, 31)
 SECONDS_PER_DAY = 86_400
 # A woman's birth number carries her month of birth plus this much.
 FEMALE_MONTH_OFFSET = 50

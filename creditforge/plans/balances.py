@@ -14,7 +14,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditforge.functions.dates import packed_date, year_and_month
+from creditforge.functions.dates import FIRST_DAY, LAST_DAY, packed_date, year_and_month
 from creditforge.functions.numbers import nan_to_null
 from creditforge.functions.text import unquote
 from creditforge.operators.joins import hot_keys, salted_join
@@ -178,12 +178,12 @@ def month_end_balance_features(
     Given ``months`` such as ``["1997-03"]``, only those are computed and replaced.
     """
     table = StoredTable(spark, target or new_folder(spark, "month-end-balances"))
-    first, last = date.min, date.max
+    first, last = FIRST_DAY, LAST_DAY
     if months is not None:
         starts = [datetime.strptime(month, "%Y-%m").date() for month in months]
         months = [f"{start:%Y-%m}" for start in starts]
         first, last = min(starts) - timedelta(LONGEST_WINDOW_DAYS), _month_end(max(starts))
-    later_balances = known_balances(transactions_between(spark, source, first))
+    later_balances = known_balances(transactions_between(spark, source, first, LAST_DAY))
     is_due = F.col("month_end") <= later_balances.agg(F.last_day(F.max("date"))).scalar()
     has_balances = F.isnotnull(f"min{max(SIX_HORIZONS)}")
     history = balance_history(transactions_between(spark, source, first, last))

@@ -6,7 +6,9 @@ streams as well. What cannot be decoded becomes null, and the audits count it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +62,32 @@ TRANSACTION_CODES = {
     "category_of_payment": ("tranaction_characterization", codes.TRANSACTION_CATEGORIES),
 }
 
+# What merging a feed adds to a published table.
+_MERGE_COLUMNS = ("outcome", "line_id", "previous_response")
+
+CleanQuery = Callable[[SparkSession, Source], DataFrame]
+
+
+def _unless_published(clean: CleanQuery) -> CleanQuery:
+    """Let a query read the table stored under its name if the bank has a ``clean_folder``."""
+
+    @wraps(clean)
+    def query(spark: SparkSession, source: Source) -> DataFrame:
+        bank = open_bank(spark, source)
+        if bank.clean_folder is None:
+            return clean(spark, bank)
+        published = StoredTable(spark, f"{bank.clean_folder}/{clean.__name__}")
+        return published.read().drop(*_MERGE_COLUMNS)
+
+    return query
+
 
 def loan_response() -> Column:
     """The label of a row with a clean ``status``: 1 for a good loan, 0 for a bad one, else null."""
     return binary_code(F.col("status"), codes.GOOD_STATUSES, codes.BAD_STATUSES)
 
 
+@_unless_published
 def clean_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts with their opening date and their statement frequency in English."""
     return project(
@@ -77,6 +99,7 @@ def clean_accounts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@_unless_published
 def clean_cards(spark: SparkSession, source: Source) -> DataFrame:
     """Cards with their issue time, which arrives with or without a time of day."""
     return project(
@@ -88,6 +111,7 @@ def clean_cards(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@_unless_published
 def clean_clients(spark: SparkSession, source: Source) -> DataFrame:
     """Clients with the birth date and the gender that their birth number encodes."""
     birth = decode_birth_number(_bare("dob"))
@@ -100,6 +124,7 @@ def clean_clients(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@_unless_published
 def clean_dispositions(spark: SparkSession, source: Source) -> DataFrame:
     """The rights of clients to use accounts, as owner or as a further user."""
     return project(
@@ -111,6 +136,7 @@ def clean_dispositions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@_unless_published
 def clean_districts(spark: SparkSession, source: Source) -> DataFrame:
     """Districts with named columns; the two figures that arrive as text become numbers."""
     raw = open_bank(spark, source).read(layouts.DISTRICT)
@@ -118,6 +144,7 @@ def clean_districts(spark: SparkSession, source: Source) -> DataFrame:
     return raw.withColumns(numbers).toDF(*DISTRICT_COLUMNS)
 
 
+@_unless_published
 def clean_loans(spark: SparkSession, source: Source) -> DataFrame:
     """Loans with the day they were granted and their bare status code."""
     return project(
@@ -132,6 +159,7 @@ def clean_loans(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@_unless_published
 def clean_payment_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Standing orders with bare payee details and their payment category in English."""
     return project(
@@ -145,21 +173,22 @@ def clean_payment_orders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@_unless_published
 def clean_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger with real dates, numeric balances and English codes; repeated rows stay."""
     return decode_transactions(open_bank(spark, source).read(layouts.TRANSACTION))
 
 
-def transactions_between(
-    spark: SparkSession, source: Source, first: date, last: date = date.max
-) -> DataFrame:
+def transactions_between(spark: SparkSession, source: Source, first: date, last: date) -> DataFrame:
     """The clean transactions booked from ``first`` to ``last``.
 
-    The range is tested on the packed date, so that Parquet can skip the rest of the ledger.
+    The range is tested on the date as it is stored, so that Parquet can skip the rest.
     """
-    raw = open_bank(spark, source).read(layouts.TRANSACTION)
-    in_range = raw.where(F.col("txn_dt").between(packed_day(first), packed_day(last)))
-    return decode_transactions(in_range).where(F.isnotnull("date"))
+    bank = open_bank(spark, source)
+    if bank.clean_folder is not None:
+        return clean_transactions(spark, bank).where(F.col("date").between(first, last))
+    in_range = F.col("txn_dt").between(packed_day(first), packed_day(last))
+    return decode_transactions(bank.read(layouts.TRANSACTION).where(in_range)).dropna(subset="date")
 
 
 def decode_transactions(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A stored row remembers the ``line_id`` that it came from, and only a later line replaces it. So a
 feed can be applied twice, file by file, in any order, or again after a stop, to the same effect.
+The target of a merge may be a published clean table, from which later jobs then read.
 """
 
 from __future__ import annotations
@@ -32,6 +33,19 @@ def initial_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumns({"outcome": F.lit(KEPT), "line_id": F.lit(None).cast("bigint")})
 
 
+def unmerged_rows(table: StoredTable, clean: DataFrame) -> DataFrame | None:
+    """The rows that a first merge starts from, or None if the table has had one.
+
+    They are the table's own if it is a published clean table, and ``clean`` if it does not exist.
+    """
+    if not table.exists():
+        return clean
+    stored = table.read()
+    if stored.columns[: len(clean.columns)] != clean.columns:
+        raise ValueError(f"the target holds another table, with {', '.join(stored.columns)}")
+    return None if "line_id" in stored.columns else stored
+
+
 def latest_lines(feed_rows: DataFrame, key: str) -> DataFrame:
     """The feed's last delivered row per key, stored so that the lines are parsed only once."""
     return scratch_table(latest_per_key(feed_rows, [key], "line_id"), "latest-lines")
@@ -93,8 +107,9 @@ def merge_transaction_feed(
     table = StoredTable(spark, target or new_folder(spark, "transactions"))
 
     def store_first_version() -> None:
-        if not table.exists():
-            table.replace(initial_rows(clean_transactions(spark, source).distinct()))
+        transactions = unmerged_rows(table, clean_transactions(spark, source))
+        if transactions is not None:
+            table.replace(initial_rows(transactions.distinct()))
 
     read_feed = partial(latest_lines, _feed_rows(spark, source, TRANSACTION_FEED), "trans_id")
     latest, _ = run_concurrently(spark, read_feed, store_first_version)
@@ -105,9 +120,9 @@ def merge_transaction_feed(
 def merge_loan_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge new loans and status updates into the stored loans, and show whose label changed."""
     table = StoredTable(spark, target or new_folder(spark, "loans"))
-    if not table.exists():
-        loans = clean_loans(spark, source).withColumn("previous_response", loan_response())
-        table.replace(initial_rows(loans))
+    loans = unmerged_rows(table, clean_loans(spark, source))
+    if loans is not None:
+        table.replace(initial_rows(loans.withColumn("previous_response", loan_response())))
     apply_loans(table, latest_lines(_feed_rows(spark, source, LOAN_FEED), "loan_id"))
     response = loan_response().alias("response")
     return table.read().select(*LOAN_FEED.fields, "outcome", response, "previous_response")

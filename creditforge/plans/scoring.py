@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditforge.functions.numbers import nan_to_null
 from creditforge.operators.encoding import feature_array
 from creditforge.operators.forest import LARGE_FOREST, Forest, ForestSettings
-from creditforge.operators.profile import any_missing
 from creditforge.plans.balances import transactions_in_reach
 from creditforge.plans.borrowers import BORROWER_KEY, dated_loans
 from creditforge.plans.cleaning import loan_response
@@ -39,9 +39,11 @@ def score_matrix(matrix: DataFrame, forest: Forest, *keep: str) -> DataFrame:
     Features are picked by the names that the forest was saved with. A row that lacks one stays,
     with nulls: it passes through the forest as zeros, which spares reading the matrix twice.
     """
-    scorable = ~any_missing(matrix, forest.feature_names)
-    features = feature_array(map(F.zeroifnull, forest.feature_names))
-    rows = matrix.select(*keep, scorable.alias("scorable"), features.alias("features"))
+    vectors = matrix.select(*keep, feature_array(forest.feature_names).alias("features"))
+    scorable = F.forall("features", lambda value: nan_to_null(value).isNotNull())
+    zeros = F.array_repeat(F.lit(0.0), len(forest.feature_names))
+    usable = F.when(F.col("scorable"), F.col("features")).otherwise(zeros)
+    rows = vectors.withColumn("scorable", scorable).withColumn("features", usable)
     scores = ("probability", "prediction")
     masked = {name: F.when(F.col("scorable"), F.col(name)) for name in scores}
     return forest.score(rows).withColumns(masked)

@@ -38,10 +38,15 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Bank(ABC):
-    """Reads raw tables with their declared schema and warehouse column names."""
+    """Reads raw tables with their declared schema and warehouse column names.
+
+    Given a ``clean_folder``, jobs take clean rows from the tables published there, with whatever
+    has been merged into them since, instead of decoding the raw ones again.
+    """
 
     spark: SparkSession
     location: str
+    clean_folder: str | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def read(self, layout: Layout) -> DataFrame:

@@ -17,6 +17,7 @@ from creditforge.plans.features import warehouse_feature_table
 from creditforge.plans.feeds import ingest_loan_csv
 from creditforge.plans.merges import refresh_balance_lookback
 from creditforge.sources import layouts
+from creditforge.sources.bank import ParquetBank
 from creditforge.sources.tables import StoredTable
 from tests.odd_bank import odd_tables
 from tests.support import (
@@ -84,6 +85,24 @@ def test_refreshing_file_by_file_gives_the_same_statistics(spark, odd_bank, tmp_
     assert {row[0] for row in stepwise if row[-1]} >= {row[0] for row in at_once if row[-1]}
 
 
+def test_later_jobs_see_what_was_merged_into_the_published_tables(spark, odd_bank, tmp_path):
+    QUERIES["publish_clean_tables"](spark, odd_bank, str(tmp_path))
+    bank = ParquetBank(spark, odd_bank, clean_folder=str(tmp_path))
+    for name in ("dummy_feature_matrix", "month_end_balance_features"):
+        assert_matches_sql(QUERIES[name](spark, bank), odd_bank, DEFINITIONS[name])
+
+    QUERIES["merge_transaction_feed"](spark, bank, f"{tmp_path}/clean_transactions")
+    statistics = QUERIES["balance_lookback_six_horizons"](spark, bank).collect()
+    _, refreshed = run_sql(odd_bank, DEFINITIONS["refresh_balance_lookback"])
+    assert_same_rows(statistics, [row[:-1] for row in refreshed])
+
+    QUERIES["merge_loan_feed"](spark, bank, f"{tmp_path}/clean_loans")
+    _, merged = run_sql(odd_bank, DEFINITIONS["merge_loan_feed"])
+    assert_same_rows(QUERIES["clean_loans"](spark, bank).collect(), [row[:7] for row in merged])
+    with pytest.raises(ValueError, match="another table"):
+        QUERIES["merge_loan_feed"](spark, bank, f"{tmp_path}/clean_cards")
+
+
 def test_a_merge_goes_on_after_a_stop(spark, odd_bank, tmp_path):
     merge = QUERIES["merge_loan_feed"]
     for published in (False, True, False, True):
