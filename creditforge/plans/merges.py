@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import run_concurrently
+from creditforge.operators.joins import null_safe_join
 from creditforge.operators.lookback import SIX_HORIZONS, Lookback
 from creditforge.operators.reshape import latest_per_key
 from creditforge.operators.summaries import count_where
@@ -25,7 +26,10 @@ from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder, scratch_table
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
-_BALANCE_FIELDS = ("trans_id", "account_id", "date", "balance")
+_ACCOUNT_DAY = ("account_id", "date")
+_BALANCE_FIELDS = ("trans_id", *_ACCOUNT_DAY, "balance")
+# A loan, and what its windows depend on.
+_LOAN_WINDOW = ("loan_id", "account_id", "date_loan")
 
 
 def initial_rows(clean: DataFrame) -> DataFrame:
@@ -75,25 +79,32 @@ def apply_loans(table: StoredTable, latest: DataFrame) -> None:
     table.upsert(changes.select("*", "stored.previous_response").drop("stored"), ["loan_id"])
 
 
+def apply_balances(ledger: StoredTable, touched_days: StoredTable, latest: DataFrame) -> None:
+    """Upsert the latest lines into the ledger, having first noted the days that they touch."""
+    changes = scratch_table(pending_changes(ledger, latest, "trans_id", *_ACCOUNT_DAY), "changes")
+    days_before = changes.select("stored.*").select(*_ACCOUNT_DAY)
+    touched_days.append(changes.select(*_ACCOUNT_DAY).union(days_before))
+    ledger.upsert(changes.drop("stored"), ["trans_id"])
+
+
 def refresh_statistics(
-    statistics: StoredTable, ledger: StoredTable, loans: DataFrame, latest: DataFrame
+    statistics: StoredTable, touched_days: StoredTable, loans: DataFrame, transactions: DataFrame
 ) -> None:
-    """Apply the latest lines to the ledger, and recompute only the loans that they bear on.
+    """Recompute the loans whose window holds a touched day, and those that are new or were moved.
 
-    A correction can take away a window's minimum, so such loans are recomputed, not adjusted. The
-    statistics are stored before the ledger: until the ledger has moved on, a rerun finds the same
-    changes and repeats the same work.
+    A correction can take away a window's minimum, so loans are recomputed, not adjusted. The days
+    are forgotten last, so a stopped run's work is finished by the next, whatever its feed.
     """
-    changes = pending_changes(ledger, latest, "trans_id", "account_id", "date")
-    changes = scratch_table(changes, "changes")
-    days_now = changes.select("account_id", "date")
-    days_before = changes.select("stored.account_id", "stored.date")
-    affected = scratch_table(_loans_reaching(loans, days_now.union(days_before)), "affected-loans")
-    stored = ledger.read()
-    new_rows = changes.select(stored.columns)
-    merged = stored.join(changes.select("trans_id"), "trans_id", "anti").unionByName(new_rows)
-    statistics.upsert(_statistics(affected, merged, affected=True), ["loan_id"])
-    ledger.upsert(new_rows, ["trans_id"])
+    longest = max(SIX_HORIZONS)
+    counted = count_where("n", F.lit(True))
+    touches = Lookback(touched_days.read(), counted, "account_id", horizons=[longest])
+    marked = touches.append_to(loans, "date_loan", ["n"])
+    marked = marked.withColumn("affected", F.col(f"n{longest}") > 0)
+    known = statistics.read().select(*_LOAN_WINDOW, F.lit(True).alias("known"))
+    due = null_safe_join(marked, known, _LOAN_WINDOW, "left")
+    due = due.where(F.col("affected") | F.isnull("known")).select(*_LOAN_WINDOW, "affected")
+    statistics.upsert(_statistics(scratch_table(due, "due-loans"), transactions), ["loan_id"])
+    touched_days.clear()
 
 
 def merge_transaction_feed(
@@ -137,38 +148,32 @@ def refresh_balance_lookback(
     ``affected`` marks the loans that a feed has made it recompute.
     """
     target = target or new_folder(spark, "balance-lookback")
-    ledger, statistics = (StoredTable(spark, f"{target}/{t}") for t in ("balances", "statistics"))
-    loans = dated_loans(spark, source)
+    names = ("balances", "touched_days", "statistics")
+    ledger, touched_days, statistics = (StoredTable(spark, f"{target}/{name}") for name in names)
+    loans = dated_loans(spark, source).withColumn("affected", F.lit(False))
 
     def store_first_versions() -> None:
         if not ledger.exists():
             balances = clean_transactions(spark, source).select(*_BALANCE_FIELDS)
             ledger.replace(initial_rows(balances.distinct()))
         if not statistics.exists():
-            statistics.replace(_statistics(loans, ledger.read(), affected=False))
+            statistics.replace(_statistics(loans, ledger.read()))
 
     feed_rows = _feed_rows(spark, source, TRANSACTION_FEED).select("line_id", *_BALANCE_FIELDS)
     read_feed = partial(latest_lines, feed_rows, "trans_id")
     latest, _ = run_concurrently(spark, read_feed, store_first_versions)
-    refresh_statistics(statistics, ledger, loans, latest)
-    return statistics.read()
+    apply_balances(ledger, touched_days, latest)
+    refresh_statistics(statistics, touched_days, loans, ledger.read())
+    return statistics.read().select("loan_id", *BALANCE_STATISTICS, "affected")
 
 
 def _feed_rows(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return accepted_rows(open_bank(spark, source).read(feed.lines), feed)
 
 
-def _loans_reaching(loans: DataFrame, days: DataFrame) -> DataFrame:
-    """The loans whose longest window holds one of the days, given as account and date."""
-    longest = max(SIX_HORIZONS)
-    history = Lookback(days, count_where("n", F.lit(True)), "account_id", horizons=[longest])
-    reaching = history.append_to(loans, "date_loan", ["n"]).where(F.col(f"n{longest}") > 0)
-    return reaching.select("loan_id", "account_id", "date_loan")
-
-
-def _statistics(loans: DataFrame, transactions: DataFrame, affected: bool) -> DataFrame:
-    rows = balance_history(transactions).append_to(loans, "date_loan")
-    return rows.select("loan_id", *BALANCE_STATISTICS, F.lit(affected).alias("affected"))
+def _statistics(loans: DataFrame, transactions: DataFrame) -> DataFrame:
+    rows = loans.select(*_LOAN_WINDOW, "affected")
+    return balance_history(transactions).append_to(rows, "date_loan")
 
 
 QUERIES = (merge_transaction_feed, merge_loan_feed, refresh_balance_lookback)

@@ -78,6 +78,11 @@ class StoredTable:
         """Make these rows the table's whole content."""
         return self._publish(rows.schema, folders=[self._write(rows)], batch=batch)
 
+    def clear(self) -> StoredTable:
+        """Leave the table without rows."""
+        self._folder.publish(asdict(_Version(self._version().schema)))
+        return self
+
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Add the rows."""
         if self._version().changes:

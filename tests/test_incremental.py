@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from creditforge.sources.bank import ParquetBank
 from creditforge.sources.tables import StoredTable
 from tests.odd_bank import odd_tables
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     deliver,
@@ -112,22 +114,49 @@ def test_a_merge_goes_on_after_a_stop(spark, odd_bank, tmp_path):
     assert_matches_sql(merged, odd_bank, DEFINITIONS["merge_loan_feed"])
 
 
-def test_a_correction_takes_a_minimum_away_despite_a_stop_between_the_tables(spark, tmp_path):
+@pytest.fixture
+def three_loans(tmp_path) -> str:
+    """Loans on accounts 1 to 3, of which the first was overdrawn and the second never used."""
     loans = [(number, number, 970301, 1_200, 12, 100, "A") for number in (1, 2, 3)]
     ledger = [booking(1, 1, 970220, "-5"), booking(2, 1, 970221, "7"), booking(3, 3, 970301, "9")]
-    bank = write_bank(tmp_path / "bank", {layouts.LOAN: loans, layouts.TRANSACTION: ledger * 2})
+    return write_bank(tmp_path / "bank", {layouts.LOAN: loans, layouts.TRANSACTION: ledger * 2})
 
-    def refresh() -> list[tuple]:
-        statistics = refresh_balance_lookback(spark, bank, f"{tmp_path}/state")
+
+@pytest.fixture
+def refresh(spark, three_loans, tmp_path):
+    def lows() -> list[tuple]:
+        statistics = refresh_balance_lookback(spark, three_loans, f"{tmp_path}/state")
         return sorted(statistics.select("loan_id", "min1", "affected").collect())
 
-    assert refresh() == [(1, -5.0, False), (2, None, False), (3, 9.0, False)]
-    deliver(bank, layouts.TRANSACTION_LINES, [(1, "late.csv", "1;2;970220;;;;-6;;;")])
-    with stopping("balances"):
+    return lows
+
+
+def test_a_correction_takes_a_minimum_away_despite_a_stop(three_loans, refresh):
+    deliver(three_loans, layouts.TRANSACTION_LINES, [(1, "late.csv", "1;2;970220;;;;-6;;;")])
+    with stopping("touched_days", published=True):
+        refresh()
+    with stopping("balances", published=True):
         refresh()
     assert refresh() == [(1, 7.0, True), (2, -6.0, True), (3, 9.0, False)]
 
 
+def test_a_correction_that_is_overruled_during_a_stop_leaves_no_trace(three_loans, refresh):
+    assert refresh() == [(1, -5.0, False), (2, None, False), (3, 9.0, False)]
+    deliver(three_loans, layouts.TRANSACTION_LINES, [(1, "late.csv", "1;2;970220;;;;-6;;;")])
+    with stopping("statistics", published=True):
+        refresh()
+    deliver(three_loans, layouts.TRANSACTION_LINES, [(2, "later.csv", "1;1;970220;;;;-4;;;")])
+    assert refresh() == [(1, -4.0, True), (2, None, True), (3, 9.0, False)]
+
+
+def test_new_and_redated_loans_get_their_statistics(three_loans, refresh):
+    refresh()
+    loans = [(1, 1, 970301), (2, 2, 970301), (3, 3, 970228), (4, 1, 970323), (5, None, None)]
+    rows = arrow_table(layouts.LOAN.ddl, [(*loan, 1_200, 12, 100, "A") for loan in loans])
+    pq.write_table(rows, f"{three_loans}/bank_loan.parquet/part-000.parquet")
+    assert refresh() == [(n, low, False) for n, low in enumerate((-5.0, None, None, 7.0, None), 1)]
+
+
 def test_rerunning_a_month_replaces_that_month_only(spark, tmp_path):
     ledger = [booking(1, 1, 961215, "10"), booking(2, 1, 970305, "30")]
     bank = write_bank(tmp_path / "bank", {layouts.TRANSACTION: ledger})
