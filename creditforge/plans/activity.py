@@ -13,6 +13,7 @@ from creditforge.operators.summaries import count_where, min_max_mean, money_sum
 from creditforge.plans.balances import BALANCE_COLUMNS
 from creditforge.plans.cleaning import clean_transactions
 from creditforge.sources.bank import Source, open_bank
+from creditforge.sources.codes import REMITTANCE
 from creditforge.sources.layouts import ORDER, TRANSACTION
 
 WHOLE_PERIOD = "all"
@@ -47,7 +48,7 @@ def orders_vs_remittances(spark: SparkSession, source: Source) -> DataFrame:
             is_order=F.lit(is_order),
         )
 
-    transfers = bank.read(TRANSACTION).where(unquote(F.col("mode_of_txn")) == "PREVOD NA UCET")
+    transfers = bank.read(TRANSACTION).where(unquote(F.col("mode_of_txn")) == REMITTANCE)
     sent = payments(transfers, "tranaction_characterization", "txn_amt", is_order=False)
     ordered = payments(bank.read(ORDER), "pymt_characterization", "amt", is_order=True)
     is_order, amount = F.col("is_order"), F.col("amount")

@@ -27,13 +27,14 @@ from creditforge.operators.lookback import (
 )
 from creditforge.operators.reshape import stacked
 from creditforge.operators.summaries import count_where, min_max_mean, money_sum
-from creditforge.plans.borrowers import BORROWER_KEY, dated_loans, with_borrowers
+from creditforge.plans.borrowers import BORROWER_KEY, borrower_rows, dated_loans
 from creditforge.plans.cleaning import (
     clean_cards,
     clean_dispositions,
     clean_transactions,
     transactions_between,
 )
+from creditforge.sources import codes
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import TRANSACTION
 from creditforge.sources.tables import StoredTable
@@ -86,10 +87,8 @@ def balance_lookback_one_horizon(
     spark: SparkSession, source: Source, horizon: int = 1
 ) -> DataFrame:
     """Borrower rows with ``minM``, ``maxM`` and ``meanM`` for one horizon M of any length."""
-    loans = dated_loans(spark, source)
     history = balance_history(clean_transactions(spark, source), [horizon])
-    with_statistics = history.append_to(loans, "date_loan")
-    rows = with_borrowers(with_statistics, source, hot_keys(loans, "account_id"))
+    rows = borrower_rows(dated_loans(spark, source), source, history)
     added = (f"{name}{horizon}" for name in MIN_MAX_MEAN)
     return rows.select(*BORROWER_KEY, "account_id", "date_loan", *added)
 
@@ -134,13 +133,14 @@ def cashflow_lookback(spark: SparkSession, source: Source) -> DataFrame:
     """Per loan and horizon, the money paid in and taken out, and the overdraft penalties."""
     # Raw codes are compared: after translation, free text such as "credit" would pass for one.
     kind, purpose = unquote(F.col("txn_tp")), unquote(F.col("tranaction_characterization"))
-    credit, withdrawal, amount = kind == "PRIJEM", kind == "VYDAJ", nan_to_null(F.col("txn_amt"))
+    credit, withdrawal = kind == codes.CREDIT, kind == codes.WITHDRAWAL
+    amount = nan_to_null(F.col("txn_amt"))
     cashflow = (
         count_where("n_credits", credit)
         + money_sum("credit_amount", F.when(credit, amount))
         + count_where("n_withdrawals", withdrawal)
         + money_sum("withdrawal_amount", F.when(withdrawal, amount))
-        + count_where("n_sanctions", purpose == "SANKC. UROK")
+        + count_where("n_sanctions", purpose == codes.OVERDRAFT_PENALTY)
     )
     raw = open_bank(spark, source).read(TRANSACTION)
     ledger = raw.withColumns({"account_id": F.col("ac_id"), "date": packed_date(F.col("txn_dt"))})

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.operators.joins import HotKeys, hot_keys, salted_join, with_hot_null
+from creditforge.operators.lookback import Lookback
 from creditforge.operators.reshape import project, stacked, union_all
+from creditforge.operators.sizing import fits_one_task
 from creditforge.plans import cleaning
 from creditforge.sources.bank import Source
+from creditforge.sources.workspace import scratch_table
 
 BORROWER_KEY = ("loan_id", "disp_id", "card_id")
 OVERVIEW_COLUMNS = (
@@ -60,26 +63,35 @@ def client_overview(spark: SparkSession, source: Source) -> DataFrame:
 
 def loan_clients(spark: SparkSession, source: Source) -> DataFrame:
     """The borrower rows: the rows of :func:`client_overview` that have a loan."""
-    loans = dated_loans(spark, source)
-    return with_borrowers(loans, source, hot_keys(loans, "account_id")).select(*OVERVIEW_COLUMNS)
+    return borrower_rows(dated_loans(spark, source), source).select(*OVERVIEW_COLUMNS)
 
 
-def with_borrowers(loans: DataFrame, source: Source, hot_accounts: HotKeys) -> DataFrame:
-    """Turn loans, with whatever columns they carry, into borrower rows.
+def borrower_rows(loans: DataFrame, source: Source, history: Lookback | None = None) -> DataFrame:
+    """Turn any loans into borrower rows, with the statistics of ``history`` as of ``date_loan``.
 
     A loan is left out only if neither an account nor a disposition knows its ``account_id``.
-    ``hot_accounts`` are the loans' hot keys, best found before costly columns are added to them.
     """
     spark = loans.sparkSession
-    dispositions, cards = _dispositions(spark, source), _cards(spark, source)
+    accounts, dispositions = _accounts(spark, source), _dispositions(spark, source)
+    clients, cards = _clients(spark, source), _cards(spark, source)
+    if fits_one_task(loans) and not fits_one_task(dispositions):
+        # A left join cannot broadcast its left side, so a batch of loans would shuffle every
+        # customer. Semi joins can, and pick the loans' own customers out while the tables are read.
+        accounts = accounts.join(loans, "account_id", "semi")
+        dispositions = scratch_table(dispositions.join(loans, "account_id", "semi"), "rights")
+        clients = clients.join(dispositions, "client_id", "semi")
+        cards = cards.join(dispositions, "disp_id", "semi")
+
     trustees, card_hoards = hot_keys(dispositions, "client_id"), hot_keys(cards, "disp_id")
-    shared = _hot_holder_accounts(dispositions, cards, card_hoards)
-    clients = _clients(spark, source)
     holders = salted_join(dispositions, clients, "client_id", "left", left_hot=trustees)
     holders = salted_join(holders, cards, "disp_id", "left", right_hot=card_hoards)
-    accounts = _accounts(spark, source).withColumn("_has_account", F.lit(True))
-    rows = salted_join(loans, accounts, "account_id", "left", left_hot=hot_accounts)
-    rows = salted_join(rows, holders, "account_id", "left", left_hot=hot_accounts, right_hot=shared)
+
+    indebted = hot_keys(loans, "account_id")
+    shared = _hot_holder_accounts(dispositions, cards, card_hoards)
+    accounts = accounts.withColumn("_has_account", F.lit(True))
+    rows = history.append_to(loans, "date_loan") if history else loans
+    rows = salted_join(rows, accounts, "account_id", "left", left_hot=indebted)
+    rows = salted_join(rows, holders, "account_id", "left", left_hot=indebted, right_hot=shared)
     return rows.where(F.col("_has_account") | F.isnotnull("disp_id")).drop("_has_account")
 
 

@@ -22,11 +22,10 @@ from creditforge.operators.encoding import (
     one_hot_columns,
     one_hot_rows,
 )
-from creditforge.operators.joins import hot_keys
 from creditforge.operators.profile import any_missing, null_audit
 from creditforge.operators.reshape import cast_columns
 from creditforge.plans.balances import BALANCE_STATISTICS, balance_history
-from creditforge.plans.borrowers import BORROWER_KEY, dated_loans, loan_clients, with_borrowers
+from creditforge.plans.borrowers import BORROWER_KEY, borrower_rows, dated_loans, loan_clients
 from creditforge.plans.cleaning import clean_transactions, loan_response
 from creditforge.sources import codes
 from creditforge.sources.bank import Source
@@ -95,8 +94,7 @@ def with_flags(borrowers: DataFrame) -> DataFrame:
 
 def borrower_features(loans: DataFrame, transactions: DataFrame, source: Source) -> DataFrame:
     """Borrower rows for any loans, with balance statistics, flags, and dates as epoch seconds."""
-    with_statistics = balance_history(transactions).append_to(loans, "date_loan")
-    rows = with_flags(with_borrowers(with_statistics, source, hot_keys(loans, "account_id")))
+    rows = with_flags(borrower_rows(loans, source, balance_history(transactions)))
     return rows.withColumns({name: epoch_seconds(F.col(name)) for name in DATE_FEATURES})
 
 

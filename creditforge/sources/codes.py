@@ -36,7 +36,13 @@ TRANSACTION_CATEGORIES = {
     "DUCHOD": "pension",
     "UVER": "loan_paymt",
 }
+# The transaction codes that reports single out.
+CREDIT = "PRIJEM"
+WITHDRAWAL = "VYDAJ"
+REMITTANCE = "PREVOD NA UCET"
+OVERDRAFT_PENALTY = "SANKC. UROK"
 
+# Kinds of card; these codes are English already.
 CARD_TYPES = ("classic", "junior", "gold")
 
 # Loan status: A finished and paid, B finished and unpaid, C running in order, D running in debt.

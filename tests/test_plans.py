@@ -9,7 +9,7 @@ import pytest
 
 from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.plans import balances, borrowers, cleaning, features, portfolio
-from tests.support import AS_IF_HUGE, frame, physical_plan, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
 
 NEVER_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -62,6 +62,15 @@ def test_new_loans_let_parquet_skip_the_older_ledger(spark, small_bank):
     assert "GreaterThanOrEqual(txn_dt,980604), LessThanOrEqual(txn_dt,981203)" in plan
 
 
+def test_a_few_loans_pick_their_customers_out_of_a_large_bank(spark, odd_bank):
+    loans = frame(spark, "loan_id int, account_id int", enumerate([*range(-3, 44), 7, None]))
+    expected = borrowers.borrower_rows(loans, odd_bank)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "60"}):
+        rows = borrowers.borrower_rows(loans, odd_bank)
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", physical_plan(rows))) == 3
+    assert_same_rows(rows.select(expected.columns).collect(), expected.collect())
+
+
 @pytest.mark.parametrize(
     "query",
     [
