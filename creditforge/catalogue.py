@@ -26,8 +26,21 @@ from creditforge.plans import (
 from creditforge.streaming import loans, transactions
 
 _MODULES = (
-    *(jobs, cleaning, feeds, merges, audits, borrowers, balances, activity, portfolio),
-    *(features, training, scoring, yardsticks, transactions, loans),
+    jobs,
+    cleaning,
+    feeds,
+    merges,
+    audits,
+    borrowers,
+    balances,
+    activity,
+    portfolio,
+    features,
+    training,
+    scoring,
+    yardsticks,
+    transactions,
+    loans,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

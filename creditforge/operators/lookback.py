@@ -8,9 +8,9 @@ account with a third of the ledger, or of the loans, is no heavier than any that
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,9 +93,6 @@ class Lookback:
         sliding frames over one sort beat a join. Spark walks through a frame anew for each row, so
         each frame holds only the days that its horizon adds to the one before.
         """
-        daily = self._totals_by_key().groupBy(self.key, self.date).agg(*self.summary.over_totals())
-        if active is not None:
-            daily = daily.where(active)
         days = Window.partitionBy(self.key).orderBy("_day")
         ages = (-1, *(horizon * self.period_days for horizon in self.horizons))
         frames = [days.rangeBetween(-oldest, -covered - 1) for covered, oldest in pairwise(ages)]
@@ -104,20 +101,30 @@ class Lookback:
             columns = [f"{name}{horizon}" for horizon in self.horizons]
             added.update(zip(columns, map(total.merge.rows(F.col(name)).over, frames)))
             merged.update(zip(columns, accumulate(map(F.col, columns), total.merge.pair)))
-        framed = daily.withColumn("_day", F.unix_date(self.date)).withColumns(added)
-        return framed.withColumns(merged).select(self.key, self.date, *self._wide(statistics))
+
+        def slide(totals: DataFrame) -> DataFrame:
+            daily = totals.groupBy(self.key, self.date).agg(*self.summary.over_totals())
+            if active is not None:
+                daily = daily.where(active)
+            return daily.withColumn("_day", F.unix_date(self.date)).withColumns(added)
+
+        totals = self._key_by_key(slide).withColumns(merged)
+        return totals.select(self.key, self.date, *self._wide(statistics))
 
     def at_month_ends(self, statistics: Sequence[str] = MIN_MAX_MEAN) -> DataFrame:
         """The statistics of every key as of each ``month_end`` whose longest window has a fact."""
         months_ahead = F.sequence(F.lit(0), F.lit(self.max_days // _SHORTEST_MONTH_DAYS))
-        # Shuffling before each fact is copied to its month ends spares shuffling the copies.
-        reached = (
-            self._totals_by_key()
-            .withColumn("_months_ahead", F.explode(months_ahead))
-            .withColumn("month_end", F.last_day(F.add_months(self.date, F.col("_months_ahead"))))
-            .withColumn("_age", F.datediff("month_end", self.date))
-        )
-        totals = self._merge_by_age(reached, [self.key, "month_end"])
+        month_end = F.last_day(F.add_months(self.date, F.col("_months_ahead")))
+
+        def copy_to_month_ends(totals: DataFrame) -> DataFrame:
+            copies = (
+                totals.withColumn("_months_ahead", F.explode(months_ahead))
+                .withColumn("month_end", month_end)
+                .withColumn("_age", F.datediff("month_end", self.date))
+            )
+            return self._merge_by_age(copies, [self.key, "month_end"])
+
+        totals = self._key_by_key(copy_to_month_ends)
         return totals.select(self.key, "month_end", *self._wide(statistics))
 
     def _with_totals(self, rows: DataFrame, anchor: str, exact_time: bool = False) -> DataFrame:
@@ -157,10 +164,10 @@ class Lookback:
         few_or_none = F.coalesce(few_overall & few_per_key, F.lit(True))
         return anchors.groupBy(self.key).count().agg(few_or_none).first()[0]
 
-    def _totals_by_key(self) -> DataFrame:
-        """All facts as dated totals, each key's in one partition."""
-        singles, days = self._quiet_facts_and_busy_days()
-        return self._as_totals(singles, [self.key]).unionByName(days).repartition(self.key)
+    def _key_by_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Summarise dated totals that are partitioned by key, so that nothing is shuffled again."""
+        singles, days = (rows.repartition(self.key) for rows in self._quiet_facts_and_busy_days())
+        return summarise(self._as_totals(singles, [self.key])).union(summarise(days))
 
     def _quiet_facts_and_busy_days(self) -> tuple[DataFrame, DataFrame]:
         """The facts of most keys as they are, and those of busy keys as totals per day.
@@ -196,12 +203,15 @@ class Lookback:
         ]
         return totals.where(age <= self.max_days).groupBy(*anchor_key).agg(*merged)
 
-    def _wide(self, statistics: Sequence[str]) -> list[Column]:
-        return [
-            self.summary.statistic(name, horizon).alias(f"{name}{horizon}")
-            for horizon in self.horizons
-            for name in statistics
-        ]
+    def _wide(self, statistics: Sequence[str]) -> list[Column | str]:
+        """The result columns; totals that are statistics themselves already have their names."""
+        columns = []
+        for horizon, name in product(self.horizons, statistics):
+            column = f"{name}{horizon}"
+            if name in self.summary.derived:
+                column = self.summary.statistic(name, horizon).alias(column)
+            columns.append(column)
+        return columns
 
 
 def trailing_join(

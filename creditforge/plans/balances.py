@@ -122,11 +122,8 @@ def loan_window_transactions(spark: SparkSession, source: Source) -> DataFrame:
     ledger = clean_transactions(spark, source).select("trans_id", "account_id", "date", "balance")
     pairs = trailing_join(loans, ledger, "account_id", "date_loan", "date", LONGEST_WINDOW_DAYS)
     first_horizon = F.greatest(F.ceil(F.col("days_before") / PERIOD_DAYS), F.lit(1)).cast("int")
-    return pairs.select(
-        *("loan_id", "account_id", "trans_id", "date_loan", "date", "days_before"),
-        first_horizon.alias("first_horizon"),
-        "balance",
-    )
+    columns = ["loan_id", "account_id", "trans_id", "date_loan", "date", "days_before"]
+    return pairs.select(*columns, first_horizon.alias("first_horizon"), "balance")
 
 
 def cashflow_lookback(spark: SparkSession, source: Source) -> DataFrame:

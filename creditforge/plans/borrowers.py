@@ -19,12 +19,13 @@ from creditforge.sources.bank import Source
 from creditforge.sources.workspace import scratch_table
 
 BORROWER_KEY = ("loan_id", "disp_id", "card_id")
+# The columns that account, disposition, loan, client and card bring to a joined row.
 OVERVIEW_COLUMNS = (
-    *("account_id", "district_id_bank", "frequency", "date_acct"),
-    *("disp_id", "client_id", "type_disp"),
-    *("loan_id", "date_loan", "amount", "duration", "payments", "status"),
-    *("birth_number", "district_id_client", "gender"),
-    *("card_id", "type_card", "date_card"),
+    ("account_id", "district_id_bank", "frequency", "date_acct")
+    + ("disp_id", "client_id", "type_disp")
+    + ("loan_id", "date_loan", "amount", "duration", "payments", "status")
+    + ("birth_number", "district_id_client", "gender")
+    + ("card_id", "type_card", "date_card")
 )
 
 
@@ -39,10 +40,8 @@ def accounts_with_loans(spark: SparkSession, source: Source) -> DataFrame:
     loans = dated_loans(spark, source)
     indebted = hot_keys(loans, "account_id")
     rows = salted_join(_accounts(spark, source), loans, "account_id", "left", right_hot=indebted)
-    return rows.select(
-        *("account_id", "frequency", "date_acct", "loan_id", "date_loan", "amount", "status"),
-        F.datediff("date_loan", "date_acct").alias("days_open"),
-    )
+    columns = ["account_id", "frequency", "date_acct", "loan_id", "date_loan", "amount", "status"]
+    return rows.select(*columns, F.datediff("date_loan", "date_acct").alias("days_open"))
 
 
 def client_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,36 +102,10 @@ def join_stage_counts(spark: SparkSession, source: Source) -> DataFrame:
     counts are multiplied out from the number of partners per key. No joined row is formed, so they
     are an independent check on the joins.
     """
-    dispositions = _dispositions(spark, source)
-    cards_held = _cards(spark, source).groupBy("disp_id").agg(F.count("*").alias("n_cards"))
-    rights = dispositions.withColumn("known", F.lit(1)).join(cards_held, "disp_id", "full")
-    known = F.isnotnull("known")
-    holders = dispositions.select("client_id").distinct()
-    lone_clients = _clients(spark, source).join(holders, "client_id", "anti")
-    measures = ("accounts", "rights", "card_rows", "loans", "lone_clients", "lone_cards")
-
-    def tally(rows: DataFrame, **counted: Column | int) -> DataFrame:
-        amounts = {name: F.lit(counted.get(name, 0)) for name in measures}
-        return project(rows, account_id="account_id", **amounts)
-
-    tallies = [
-        tally(_accounts(spark, source), accounts=1),
-        tally(dated_loans(spark, source), loans=1),
-        tally(lone_clients.withColumn("account_id", F.lit(None)), lone_clients=1),
-        tally(
-            rights,
-            rights=F.col("known"),
-            card_rows=F.when(known, _at_least_one("n_cards")),
-            lone_cards=F.when(~known, F.col("n_cards")),
-        ),
-    ]
-    per_account = union_all(tallies).groupBy("account_id")
-    per_account = per_account.agg(*(_total(name).alias(name) for name in measures))
-
-    loans = F.col("loans")
+    # An account has a row per right, or per right and card, and one of its own if it has no right.
     paired, carded = F.greatest("accounts", "rights"), F.greatest("accounts", "card_rows")
     present = F.isnotnull("account_id") & (paired > 0)
-    matched_loans = F.when(present, loans).otherwise(0)
+    matched_loans = F.when(present, F.col("loans")).otherwise(0)
     per_loan = _at_least_one(matched_loans)
     n_accounts, n_loans = F.count_if(present), _total(matched_loans)
     clients, cards = F.col("lone_clients"), F.col("lone_cards")
@@ -143,7 +116,8 @@ def join_stage_counts(spark: SparkSession, source: Source) -> DataFrame:
         (4, _total(carded * per_loan + clients + cards), n_accounts, n_loans),
         (5, _total(carded * matched_loans), F.count_if(matched_loans > 0), n_loans),
     ]
-    return per_account.agg(stacked(["stage", "n_rows", "n_accounts", "n_loans"], stages))
+    counts = stacked(["stage", "n_rows", "n_accounts", "n_loans"], stages)
+    return _partners_per_account(spark, source).agg(counts)
 
 
 def dated_loans(spark: SparkSession, source: Source) -> DataFrame:
@@ -190,6 +164,39 @@ def _extend(
     return salted_join(rows, table, key, how, left_hot=hot, right_hot=table_hot)
 
 
+def _partners_per_account(spark: SparkSession, source: Source) -> DataFrame:
+    """Per ``account_id``, its ``accounts``, ``rights``, ``card_rows`` and ``loans``.
+
+    The clients and cards that no right refers to are counted under the null id, as ``lone_clients``
+    and ``lone_cards``.
+    """
+    dispositions = _dispositions(spark, source)
+    cards_held = _cards(spark, source).groupBy("disp_id").agg(F.count("*").alias("n_cards"))
+    rights = dispositions.withColumn("known", F.lit(1)).join(cards_held, "disp_id", "full")
+    known = F.isnotnull("known")
+    holders = dispositions.select("client_id").distinct()
+    lone_clients = _clients(spark, source).join(holders, "client_id", "anti")
+    measures = ("accounts", "rights", "card_rows", "loans", "lone_clients", "lone_cards")
+
+    def tally(rows: DataFrame, **counted: Column | int) -> DataFrame:
+        amounts = {name: F.lit(counted.get(name, 0)) for name in measures}
+        return project(rows, account_id="account_id", **amounts)
+
+    tallies = [
+        tally(_accounts(spark, source), accounts=1),
+        tally(dated_loans(spark, source), loans=1),
+        tally(lone_clients.withColumn("account_id", F.lit(None)), lone_clients=1),
+        tally(
+            rights,
+            rights=F.col("known"),
+            card_rows=F.when(known, _at_least_one("n_cards")),
+            lone_cards=F.when(~known, F.col("n_cards")),
+        ),
+    ]
+    sums = (_total(name).alias(name) for name in measures)
+    return union_all(tallies).groupBy("account_id").agg(*sums)
+
+
 def _at_least_one(count: Column | str) -> Column:
     return F.greatest(count, F.lit(1))
 

@@ -38,9 +38,13 @@ LOAN_TERMS = ("amount", "duration", "payments")
 DATE_FEATURES = ("date_acct", "date_loan", "birth_number")
 
 FORMULA_NUMBERS = (
-    *("date_acct_", "date_loan_", *LOAN_TERMS, "birth_number_"),
+    "date_acct_",
+    "date_loan_",
+    *LOAN_TERMS,
+    "birth_number_",
     *BALANCE_STATISTICS,
-    *("gen", "has_card"),
+    "gen",
+    "has_card",
 )
 FORMULA_CATEGORIES = ("frequency", "type_disp")
 FEATURE_TABLE_VALUES = (*FORMULA_NUMBERS, *FORMULA_CATEGORIES, "response")
@@ -52,7 +56,11 @@ DUMMY_LEVELS = {
 }
 # The 34 features of the dummy matrix, in the order in which the forest receives them.
 DUMMY_FEATURES = (
-    *("date_acct", "date_loan", *LOAN_TERMS, "birth_number", "gender"),
+    "date_acct",
+    "date_loan",
+    *LOAN_TERMS,
+    "birth_number",
+    "gender",
     *BALANCE_STATISTICS,
     "has_card",
     *(f"{column}_{level}" for column, levels in DUMMY_LEVELS.items() for level in levels),

@@ -1,4 +1,9 @@
-SELECT table_name, column_name, n_rows - n_present AS n_null, n_valid, n_present - n_valid AS n_invalid
+SELECT
+    table_name,
+    column_name,
+    n_rows - n_present AS n_null,
+    n_valid,
+    n_present - n_valid AS n_invalid
 FROM (
     SELECT 'bank_account', 'ac_opn_dt', count(*), count(ac_opn_dt),
         (SELECT count(date) FROM $clean_accounts)

@@ -8,7 +8,9 @@ FROM (
     FROM $clean_loans
     WHERE loan_id NOT IN (SELECT loan_id FROM $ingest_loan_csv)
     UNION ALL
-    SELECT * EXCLUDE (line_id), if(loan_id IN (SELECT loan_id FROM bank_loan), 'updated', 'inserted')
+    SELECT
+        * EXCLUDE (line_id),
+        if(loan_id IN (SELECT loan_id FROM bank_loan), 'updated', 'inserted')
     FROM $ingest_loan_csv
     QUALIFY line_id = max(line_id) OVER (PARTITION BY loan_id)
 ) AS merged

@@ -3,7 +3,10 @@ SELECT
     count(loan_id) AS n_loans,
     n_loans / nullif(sum(n_loans) OVER (PARTITION BY horizon, label), 0) AS share
 FROM (
-    SELECT (cell // 4 + 1)::INT AS horizon, (cell // 2 % 2)::INT AS label, (cell % 2)::INT AS prediction
+    SELECT
+        (cell // 4 + 1)::INT AS horizon,
+        (cell // 2 % 2)::INT AS label,
+        (cell % 2)::INT AS prediction
     FROM range(24) AS numbers (cell)
 ) AS cells
 LEFT JOIN (

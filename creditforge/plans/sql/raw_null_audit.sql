@@ -17,7 +17,10 @@ UNION ALL
 SELECT 'bank_district' AS table_name, column_name, n_rows, n_rows - n_present AS n_missing
 FROM (
     SELECT count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (if(isnan(a10), NULL, a10) AS a10, if(isnan(a13), NULL, a13) AS a13) FROM bank_district)
+    FROM (
+        SELECT * REPLACE (if(isnan(a10), NULL, a10) AS a10, if(isnan(a13), NULL, a13) AS a13)
+        FROM bank_district
+    )
 )
 UNPIVOT (n_present FOR column_name IN (COLUMNS(* EXCLUDE n_rows)))
 UNION ALL

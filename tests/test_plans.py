@@ -51,8 +51,9 @@ def test_with_many_loans_nothing_is_broadcast(spark, small_bank, rows_per_task,
 
 def test_a_busy_account_is_reduced_to_days_before_it_is_gathered(spark, large_bank):
     plan = physical_plan(balances.rolling_balance_stats(spark, large_bank))
-    assert shuffle_keys(plan) == [["account_id"], ["account_id", "date"]]
-    assert plan.count("Window ") == 1
+    _, quiet, busy = plan.split("Window ")
+    assert shuffle_keys(quiet) == [["account_id"]]
+    assert shuffle_keys(busy) == [["account_id"], ["account_id", "date"]]
 
 
 def test_new_loans_let_parquet_skip_the_older_ledger(spark, small_bank):
