@@ -24,8 +24,8 @@ SIX_HORIZONS = (1, 2, 3, 4, 5, 6)
 PERIOD_DAYS = 30
 MIN_MAX_MEAN = ("min", "max", "mean")
 
-# Broadcast anchors meet every fact of their key, so no key may have more of them than this.
-_MAX_BROADCAST_ANCHORS_PER_KEY = 32
+# With no more anchors on its key than this, a fact can simply be compared with each of them.
+_FEW_ANCHORS_PER_KEY = 32
 _WINDOWS_PER_BLOCK = 3
 _SHORTEST_MONTH_DAYS = 28
 
@@ -144,25 +144,26 @@ class Lookback:
         Single facts become totals after the join, so they cross a shuffle with their own few
         columns, and those that lie in no window are never worked out.
         """
-        if self._can_broadcast(anchors):
+        few_overall, few_per_key = self._are_few(anchors)
+        if few_overall and few_per_key:
             pairs = self.facts.join(F.broadcast(anchors.distinct()), self.key)
             return self._as_totals(pairs, anchors.columns)
         reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
+        if few_overall:
+            reaching = F.broadcast(reaching)
         singles, days = (
             _in_own_block(rows, self.date, self.max_days).join(reaching, [self.key, "_block"])
             for rows in self._quiet_facts_and_busy_days()
         )
         return self._as_totals(singles, anchors.columns).unionByName(days.drop("_block"))
 
-    def _can_broadcast(self, anchors: DataFrame) -> bool:
-        """Whether the anchors, counted exactly, are few both overall and for every key."""
+    def _are_few(self, anchors: DataFrame) -> tuple[bool, bool]:
+        """Whether an exact count finds few enough anchors to broadcast, and few on every key."""
         if not fits_one_task(anchors):
-            return False
-        count = F.col("count")
-        few_overall = F.sum(count) <= rows_per_task(anchors.sparkSession)
-        few_per_key = F.max(count) <= _MAX_BROADCAST_ANCHORS_PER_KEY
-        few_or_none = F.coalesce(few_overall & few_per_key, F.lit(True))
-        return anchors.groupBy(self.key).count().agg(few_or_none).first()[0]
+            return False, False
+        counts = anchors.groupBy(self.key).count().agg(F.sum("count"), F.max("count"))
+        overall, most_per_key = counts.fillna(0).first()
+        return overall <= rows_per_task(anchors.sparkSession), most_per_key <= _FEW_ANCHORS_PER_KEY
 
     def _key_by_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Summarise dated totals that are partitioned by key, so that nothing is shuffled again."""

@@ -13,6 +13,8 @@ from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import Layout
 from creditforge.sources.tables import StoredTable
 
+# By default Spark ignores a file whose timestamp is a week older than the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,7 +36,8 @@ class Pace:
 
 def arriving(spark: SparkSession, source: Source, layout: Layout, pace: Pace) -> DataFrame:
     """A raw table as a stream with its declared schema."""
-    return open_bank(spark, source).read_stream(layout, maxFilesPerTrigger=pace.files_per_batch)
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
+    return open_bank(spark, source).read_stream(layout, **options)
 
 
 def run_stream(

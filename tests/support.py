@@ -61,14 +61,14 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
-def deliver(folder: Path | str, layout: Layout, rows: Iterable[Sequence]) -> None:
+def deliver(folder: Path | str, layout: Layout, rows: Iterable[Sequence]) -> Path:
     """Add one Parquet file with the rows to a raw table."""
     parts = Path(folder, f"{layout.name}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
     number = len(list(parts.iterdir()))
     # Written under a name that Spark skips, so that a running stream never sees half a file.
     pq.write_table(arrow_table(layout.ddl, rows), parts / "_arriving")
-    (parts / "_arriving").rename(parts / f"part-{number:03d}.parquet")
+    return (parts / "_arriving").rename(parts / f"part-{number:03d}.parquet")
 
 
 def write_bank(folder: Path, tables: Mapping[Layout, Iterable[Sequence]]) -> str:

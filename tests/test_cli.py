@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from creditforge.catalogue import QUERIES
@@ -24,6 +26,11 @@ def test_every_job_is_listed_and_has_help(capsys):
         assert exit_status("run", name, "--help") == 0
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+
+
 def test_a_job_takes_its_own_options_only(spark, odd_bank, tmp_path):
     source, output = ("--source", odd_bank), ("--output", f"{tmp_path}/out", "--format", "csv")
     main(["run", "balance_lookback_one_horizon", *source, "--horizon", "9", *output])

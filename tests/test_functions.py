@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +154,18 @@ def test_lines_split_outside_quotes_only(check, mark):
         f'{mark}"{mark}""{mark}"{mark}😀': [None, f'{mark}"{mark}', "😀"],
     }
     check(lambda line: F.transform(split_fields(line, mark, 3), field_text), cases)
+
+
+def test_a_line_splits_exactly_if_some_fields_are_written_that_way(spark):
+    texts = ["".join(letters) for size in range(9) for letters in product('a";', repeat=size)]
+    written = {'"' + text.replace('"', '""') + '"': text for text in texts if len(text) <= 5}
+    written.update({"a" * size: "a" * size for size in range(8)})
+    expected = {
+        f"{one};{other}": [written[one] or None, written[other] or None]
+        for one, other in product(written, repeat=2)
+        if len(one) + len(other) < 8
+    }
+    line, field = F.col("line"), any_field_pattern(";")
+    lines = frame(spark, "line string", zip(texts)).where(matches(line, f"{field};{field}"))
+    fields = lines.select(line, F.transform(split_fields(line, ";", 2), field_text))
+    assert dict(fields.collect()) == expected

@@ -39,6 +39,13 @@ def test_with_few_loans_the_ledger_is_scanned_once_and_not_shuffled(spark, small
     assert shuffle_keys(plan) == [["account_id", "_anchor"]] * 3
 
 
+def test_many_loans_on_one_account_do_not_get_the_ledger_shuffled(spark, odd_bank):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(balances.balance_lookback_counts(spark, odd_bank))
+    assert "_block" in plan
+    assert not any("_block" in keys for keys in shuffle_keys(plan))
+
+
 @pytest.mark.parametrize(
     ("rows_per_task", "n_scans"), [("100", 2), ("4", 1)], ids=["some-keys-hot", "all-keys-hot"]
 )
