@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +21,6 @@ MAX_LEVELS = 10_000
 Levels = Mapping[str, Sequence[str]]
 
 
-def indicator_columns(levels: Levels) -> dict[str, Column]:
-    """An indicator ``<column>_<level>`` per level; null and unlisted values give 0 in all."""
-    return {
-        f"{column}_{level}": indicator(F.col(column) == level)
-        for column, listed in levels.items()
-        for level in listed
-    }
-
-
 def find_levels(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Levels:
     """The distinct non-null values of each column, most frequent first, ties by code point."""
     counts = column_values(rows, columns).dropna().groupBy("column_name", "value").count()
@@ -38,8 +30,15 @@ def find_levels(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_L
 
 
 def one_hot_columns(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Replace the categories by their indicators. Fixed levels keep training and scoring alike."""
-    indicators = (column.alias(name) for name, column in indicator_columns(levels).items())
+    """Replace each category by one indicator ``<column>_<level>`` per level.
+
+    Null and unlisted values give 0 in all of them. Fixed levels keep training and scoring alike.
+    """
+    indicators = (
+        indicator(F.col(column) == level).alias(f"{column}_{level}")
+        for column, listed in levels.items()
+        for level in listed
+    )
     return rows.select(*(name for name in rows.columns if name not in levels), *indicators)
 
 
@@ -89,10 +88,24 @@ class FormulaEncoding:
         """Learn the levels of the categorical columns from the rows."""
         return cls(tuple(numeric), find_levels(rows, categorical))
 
-    def columns(self) -> dict[str, Column]:
-        """The elements of the vector by name, in order."""
-        encoded = {column: listed[:-1] for column, listed in self.levels.items()}
-        return {**{name: F.col(name) for name in self.numeric}, **indicator_columns(encoded)}
+    def feature_names(self) -> list[str]:
+        """The names of the elements of :meth:`features`, in order."""
+        encoded = self._encoded_levels().items()
+        indicators = (f"{column}_{level}" for column, levels in encoded for level in levels)
+        return [*self.numeric, *indicators]
+
+    def features(self) -> Column:
+        """A row as an array of doubles. The expression does not grow with the number of levels."""
+
+        def indicators(column: str, levels: Sequence[str]) -> Column:
+            listed = F.lit(list(levels)).cast("array<string>")
+            return F.transform(listed, lambda level: indicator(F.col(column) == level))
+
+        encoded = starmap(indicators, self._encoded_levels().items())
+        return F.concat(feature_array(self.numeric), *encoded)
+
+    def _encoded_levels(self) -> Levels:
+        return {column: levels[:-1] for column, levels in self.levels.items()}
 
 
 def level_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -28,6 +28,7 @@ MAX_DEPTH = 30
 # that a partition's bagged rows fit in a task's memory. Neither depends on the cluster.
 _FEW_ROWS, _FEW_PARTITIONS = 800, 8
 _MANY_ROWS = 250_000
+_HUGE = 1e307
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -84,7 +85,7 @@ class Forest:
             one_of_each = [(blank, 0), (blank, 1)]
             laid_out = constant_rows(examples.sparkSession, ["features", "label"], one_of_each)
         training = laid_out.select(
-            array_to_vector(F.col("features")).alias("_vector"),
+            array_to_vector(F.transform("features", _finite)).alias("_vector"),
             F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
         )
         classifier = RandomForestClassifier(
@@ -160,5 +161,10 @@ class Forest:
         return VersionedFolder(spark, path).current() is not None
 
 
+def _finite(value: Column) -> Column:
+    """Spark ML refuses to train on infinity. Trees only compare, so a huge number serves alike."""
+    return F.when(F.abs(value) == math.inf, F.signum(value) * _HUGE).otherwise(value)
+
+
 def _partitions(n_rows: int) -> int:
     return max(min(_FEW_PARTITIONS, math.ceil(n_rows / _FEW_ROWS)), math.ceil(n_rows / _MANY_ROWS))

@@ -17,7 +17,6 @@ from creditforge.functions.dates import epoch_seconds
 from creditforge.functions.numbers import binary_code, indicator
 from creditforge.operators.encoding import (
     FormulaEncoding,
-    feature_array,
     level_index,
     one_hot_columns,
     one_hot_rows,
@@ -121,10 +120,9 @@ def feature_table(spark: SparkSession, source: Source) -> DataFrame:
 
 def formula_examples(complete: DataFrame) -> tuple[DataFrame, list[str]]:
     """Complete feature table rows as ``features`` and ``label``, and the names of the features."""
-    columns = FormulaEncoding.fit(complete, FORMULA_NUMBERS, FORMULA_CATEGORIES).columns()
-    features, label = feature_array(columns.values()), F.col("response")
-    rows = complete.select(*BORROWER_KEY, features.alias("features"), label.alias("label"))
-    return rows, list(columns)
+    encoding = FormulaEncoding.fit(complete, FORMULA_NUMBERS, FORMULA_CATEGORIES)
+    features, label = encoding.features().alias("features"), F.col("response").alias("label")
+    return complete.select(*BORROWER_KEY, features, label), encoding.feature_names()
 
 
 def borrower_flags(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 
 from creditforge.operators.encoding import (
     FormulaEncoding,
-    feature_array,
     find_levels,
     level_index,
     one_hot_columns,
@@ -67,18 +66,20 @@ def test_formula_vectors_equal_those_of_rformula(spark):
     values = [(n, n * 0.5, "bbacc"[n % 5], "xyy"[n % 3], n % 2) for n in range(30)]
     rows = frame(spark, "id int, x double, card string, holder string, response int", values)
     expected = RFormula(formula="response ~ .").fit(rows).transform(rows)
-    columns = FormulaEncoding.fit(rows, ["id", "x"], CATEGORIES).columns()
-    assert list(columns) == ["id", "x", "card_b", "card_c", "holder_y"]
+    encoding = FormulaEncoding.fit(rows, ["id", "x"], CATEGORIES)
+    assert encoding.feature_names() == ["id", "x", "card_b", "card_c", "holder_y"]
     assert_same_rows(
-        rows.select(feature_array(columns.values())).collect(),
+        rows.select(encoding.features()).collect(),
         expected.select(vector_to_array("features")).collect(),
     )
 
 
 def test_formula_levels_may_be_empty_text_or_alone(odd_rows):
     by_frequency = ["gold", "", "Gold", "a.b `c`", "ﬁ", "😀"]
-    columns = FormulaEncoding.fit(odd_rows, [], CATEGORIES).columns()
-    assert list(columns) == [f"card_{level}" for level in by_frequency[:-1]]
+    encoding = FormulaEncoding.fit(odd_rows, [], CATEGORIES)
+    assert encoding.feature_names() == [f"card_{level}" for level in by_frequency[:-1]]
+    for card, vector in odd_rows.select("card", encoding.features()).collect():
+        assert vector == [float(card == level) for level in by_frequency[:-1]]
     index = level_index(odd_rows, CATEGORIES).orderBy("column_name", "level_index").collect()
     assert [row.level for row in index] == [*by_frequency, "owner"]
     assert [row.level for row in index if row.dropped] == ["😀", "owner"]

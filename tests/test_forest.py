@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -66,6 +67,12 @@ def test_a_saved_forest_scores_alike_and_is_never_seen_half_written(spark, fores
     assert loaded.score(rows).collect() == forest.score(rows).collect()
 
 
+def test_infinite_features_can_be_learnt_from(rows):
+    endless = F.when(F.col("label") == 1, math.inf).otherwise(-math.inf)
+    extreme = rows.where("id < 50").withColumn("features", F.array_repeat(endless, len(NAMES)))
+    assert all(row.probability == row.label for row in fit(extreme).score(extreme).collect())
+
+
 @pytest.mark.parametrize(
     ("ids", "expected"),
     [([], (0.5, 0)), ([1], (1.0, 1)), ([0, 2, 4], (0.0, 0))],
