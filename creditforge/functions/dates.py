@@ -18,6 +18,14 @@ SECONDS_PER_DAY = 86_400
 # A woman's birth number carries her month of birth plus this much.
 FEMALE_MONTH_OFFSET = 50
 
+# The six digits of a real day from 1900 to 1999.
+PACKED_DATE_PATTERN = (
+    "[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])"  # days 1 to 28 of any month
+    "|[0-9]{2}(?:0[13-9]|1[0-2])(?:29|30)"  # days 29 and 30 outside February
+    "|[0-9]{2}(?:0[13578]|1[02])31"  # day 31 of the long months
+    "|(?:0[48]|[2468][048]|[13579][26])0229"  # leap days
+)
+
 # Days in the months 0 to 12 of a common year.
 _MONTH_LENGTHS = [0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 _PACKED_TIME_PATTERN = r"[0-9]{6}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"

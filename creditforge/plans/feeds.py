@@ -1,4 +1,8 @@
-"""Loading delivered CSV lines of transactions and loans, and accounting for every line."""
+"""Loading delivered CSV lines of transactions and loans, and accounting for every line.
+
+One regular expression decides whether a line is well-formed. Only those that are get decoded, and
+only the few that are not get examined field by field.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import map_concurrently
-from creditforge.functions.dates import packed_date
+from creditforge.functions.dates import PACKED_DATE_PATTERN, packed_date
 from creditforge.functions.delimited import (
     any_field_pattern,
     field_pattern,
@@ -23,14 +27,13 @@ from creditforge.functions.text import (
     translate_whole,
     unquote,
 )
-from creditforge.operators.reshape import stacked, union_all
+from creditforge.operators.reshape import project, stacked, union_all
 from creditforge.sources import codes, layouts
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import Layout
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 
-HEADER, EMPTY, ACCEPTED = "header", "empty", "accepted"
 MAX_ID_DIGITS = 18
 MAX_TERM_DIGITS = 9
 
@@ -39,7 +42,7 @@ MAX_TERM_DIGITS = 9
 class Field:
     """The ``pattern`` that a field's text must match, if any, and how it becomes a value.
 
-    A ``required`` field must also not be empty or decode to null.
+    A ``required`` field must not be empty.
     """
 
     decode: Callable[[Column], Column]
@@ -66,6 +69,10 @@ class Feed:
             for field in self.fields.values()
         ]
 
+    def accepts(self, line: Column) -> Column:
+        """Whether the line is well-formed."""
+        return matches(line, self.records.separator.join(self.patterns()))
+
     def splits(self, line: Column) -> Column:
         """Whether the line has the right number of fields, whatever they hold."""
         separator = self.records.separator
@@ -81,7 +88,7 @@ def _number(number_type: str, pattern: str, required: bool = False) -> Field:
 
 
 _ID = _number("bigint", digits_pattern(MAX_ID_DIGITS), required=True)
-_DATE = Field(lambda text: packed_date(text.try_cast("int")), "[0-9]{6}", required=True)
+_DATE = Field(lambda text: packed_date(text.try_cast("int")), PACKED_DATE_PATTERN, required=True)
 _TEXT = Field(lambda text: text)
 
 TRANSACTION_FEED = Feed(
@@ -116,46 +123,23 @@ LOAN_FEED = Feed(
 FEEDS = (TRANSACTION_FEED, LOAN_FEED)
 
 
-def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line of a table or stream with a ``finding``, and the decoded fields if it is accepted.
-
-    The finding is ``header``, ``empty``, ``accepted``, or else the reason for rejecting the line.
-    One regular expression clears a sound line; only the others are examined field by field.
-    """
-    line, patterns = F.col("line_text"), feed.patterns()
-    sound = matches(line, feed.records.separator.join(patterns))
-    fault = F.when(~feed.splits(line), f"does not split into {len(feed.fields)} fields")
-    values = {}
-    for position, (name, field) in enumerate(feed.fields.items()):
-        values[name] = field.decode(F.col(f"_{name}_text"))
-        invalid = ~matches(F.get("_fields", position), patterns[position])
-        if field.required:
-            sound &= F.isnotnull(name)
-            invalid |= F.isnull(name)
-        if field.pattern:
-            fault = fault.when(invalid, f"invalid {name}")
-    finding = (
-        F.when(sound, ACCEPTED)
-        .when(line == feed.records.header, HEADER)
-        .when(line == "", EMPTY)
-        .otherwise(fault)
-    )
-    # Filters are not pushed through a generator. Without it, a filter on the finding would get its
-    # own copy of the line splitting for every mention of a field.
-    checked = _with_field_texts(lines, feed).withColumns(values)
-    return checked.select(*lines.columns, *values, F.explode(F.array(finding)).alias("finding"))
-
-
 def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The well-formed lines as clean rows with their ``line_id``."""
-    checked = check_lines(lines, feed)
-    return checked.where(F.col("finding") == ACCEPTED).select("line_id", *feed.fields)
+    """The well-formed lines of a table or stream as clean rows with their ``line_id``."""
+    texts = _with_field_texts(lines.where(feed.accepts(F.col("line_text"))), feed)
+    values = {name: field.decode(F.col(name)) for name, field in feed.fields.items()}
+    return project(texts, line_id="line_id", **values)
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that are neither well-formed, a header nor empty, with the ``reason``."""
-    rejected = check_lines(lines, feed).where(_is_rejected())
-    return rejected.select(*lines.columns, F.col("finding").alias("reason"))
+    """The lines that are neither well-formed, a header nor empty, with their first fault."""
+    line = F.col("line_text")
+    rejected = lines.where(~line.isin(feed.records.header, "") & ~feed.accepts(line))
+    reason = F.when(~feed.splits(line), f"does not split into {len(feed.fields)} fields")
+    for name, field in feed.fields.items():
+        if field.pattern:
+            is_invalid = F.coalesce(~matches(F.col(name), field.pattern), F.lit(field.required))
+            reason = reason.when(is_invalid, f"invalid {name}")
+    return _with_field_texts(rejected, feed).select(*lines.columns, reason.alias("reason"))
 
 
 def ingest(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
@@ -191,18 +175,22 @@ def csv_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def csv_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per delivered file, its header, empty, accepted and rejected lines, and its date range."""
-    finding = F.col("finding")
-    accepted_date = F.when(finding == ACCEPTED, F.col("date"))
-    counts = [
-        F.count("*").alias("n_lines"),
-        *(F.count_if(finding == kind).alias(f"n_{kind}") for kind in (HEADER, EMPTY, ACCEPTED)),
-        F.count_if(_is_rejected()).alias("n_rejected"),
-        F.min(accepted_date).alias("first_date"),
-        F.max(accepted_date).alias("last_date"),
-    ]
 
     def report(lines: DataFrame, feed: Feed) -> DataFrame:
-        return check_lines(lines, feed).groupBy("file_name").agg(*counts)
+        line = F.col("line_text")
+        texts = _with_field_texts(lines, feed, only_where=feed.accepts(line))
+        dated = texts.withColumn("date", feed.fields["date"].decode(F.col("date")))
+        n_lines, n_accepted = F.count("*"), F.count("date")
+        n_header, n_empty = F.count_if(line == feed.records.header), F.count_if(line == "")
+        return dated.groupBy("file_name").agg(
+            n_lines.alias("n_lines"),
+            n_header.alias("n_header"),
+            n_empty.alias("n_empty"),
+            n_accepted.alias("n_accepted"),
+            (n_lines - n_header - n_empty - n_accepted).alias("n_rejected"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
 
     return _for_both_feeds(spark, source, report)
 
@@ -219,34 +207,27 @@ def csv_column_types(spark: SparkSession, source: Source) -> DataFrame:
         return F.get(F.lit(["bigint", "double", "string"]), F.max(width))
 
     def infer(lines: DataFrame, feed: Feed) -> DataFrame:
-        texts = (F.col(f"_{name}_text") for name in feed.fields)
         records = (
-            (column, F.count(text), narrowest_type(text))
-            for column, text in zip(feed.records.file_columns, texts, strict=True)
+            (column, F.count(name), narrowest_type(F.col(name)))
+            for column, name in zip(feed.records.file_columns, feed.fields, strict=True)
         )
         line = F.col("line_text")
-        counted = F.when((line != feed.records.header) & feed.splits(line), line)
-        fields = _with_field_texts(lines.withColumn("line_text", counted), feed)
-        per_file = fields.groupBy("file_name")
+        is_record = (line != feed.records.header) & feed.splits(line)
+        per_file = _with_field_texts(lines, feed, only_where=is_record).groupBy("file_name")
         return per_file.agg(stacked(["column_name", "n_values", "inferred_type"], records))
 
     return _for_both_feeds(spark, source, infer)
 
 
-def _with_field_texts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add each field's text, which means nothing if the line has another number of fields."""
+def _with_field_texts(lines: DataFrame, feed: Feed, only_where: Column | None = None) -> DataFrame:
+    """Add each field's text under its clean name; null in lines that fail ``only_where``."""
     fields = split_fields(F.col("line_text"), feed.records.separator, len(feed.fields))
-    texts = {
-        f"_{name}_text": field_text(F.get("_fields", position))
-        for position, name in enumerate(feed.fields)
-    }
+    if only_where is not None:
+        fields = F.when(only_where, fields)
+    texts = {name: field_text(F.get("_fields", place)) for place, name in enumerate(feed.fields)}
     return lines.withColumn("_fields", fields).withColumns(texts)
 
 
-def _is_rejected() -> Column:
-    return ~F.col("finding").isin(HEADER, EMPTY, ACCEPTED)
-
-
 def _for_both_feeds(
     spark: SparkSession, source: Source, report: Callable[[DataFrame, Feed], DataFrame]
 ) -> DataFrame:

@@ -163,7 +163,8 @@ def forest_roc_curve(
     spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
 ) -> DataFrame:
     """Every point of the forest's test ROC curve, beside those of the all-good baseline."""
-    return roc_curves(held_out(Experiment.run(spark, source, settings).predictions()))
+    predictions = Experiment.run(spark, source, settings).predictions()
+    return roc_curves(checkpoint(held_out(predictions)))
 
 
 def forest_metrics(

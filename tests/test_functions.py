@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditforge.functions.dates import (
+    PACKED_DATE_PATTERN,
     decode_birth_number,
     decode_birth_text,
     epoch_seconds,
@@ -53,6 +54,12 @@ def test_packed_dates_are_exactly_the_days_of_the_century(spark, century):
     assert dict(decoded.dropna().collect()) == {packed(day): day for day in days}
 
 
+def test_the_date_pattern_matches_exactly_the_packed_dates(spark):
+    is_matched = matches(F.lpad(F.col("id").cast("string"), 6, "0"), PACKED_DATE_PATTERN)
+    is_date = packed_date(F.col("id").cast("int")).isNotNull()
+    assert spark.range(1_000_000).where(is_matched != is_date).count() == 0
+
+
 def test_invalid_packed_dates_are_null(check):
     check(packed_date, {930705: date(1993, 7, 5), **dict.fromkeys(BAD_DATES)}, "int")
 
