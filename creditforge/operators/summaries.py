@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from creditforge.functions.numbers import indicator, mean_of_cents, to_cents, total_of_cents
 
+_BILLION = 10**9
+
 # Looks a total up by name.
 TotalLookup = Callable[[str], Column]
 
@@ -125,17 +127,22 @@ def min_max_mean(amount: Column) -> Summary:
 def min_max_decimal_mean(amount: Column) -> Summary:
     """Like :func:`min_max_mean`, for callers that compare means of amounts finer than a cent.
 
-    The mean is worked out in decimal arithmetic, which is slower. Amounts too large for it, from
-    10**18 up, fall back to doubles.
+    Whole cents and what is left over, in billionths of a cent, are summed apart, so that both sums
+    are exact. Slow decimal arithmetic is needed only for the few amounts that leave something over,
+    and for the final division. Sums too large for it fall back to doubles.
     """
-    as_decimal = amount.try_cast("decimal(38,20)")
+    cents = F.rint(amount * 100)
+    left_over = amount.try_cast("decimal(33,18)") * 100 - cents.try_cast("decimal(18,0)")
+    billionths = (left_over.try_cast("decimal(19,18)") * _BILLION).cast("double")
 
     def mean(total: TotalLookup) -> Column:
-        exact = F.when(total("n_decimals") == total("n"), F.try_divide(total("exact"), total("n")))
-        return F.coalesce(exact.cast("double"), mean_of_cents(total("cents"), total("n")))
-
-    return (
-        min_max_mean(amount)
-        + count_where("n_decimals", as_decimal.isNotNull())
-        + Summary({"exact": Total(SUM._replace(rows=F.try_sum), as_decimal)}, {"mean": mean})
-    )
+        fraction = F.zeroifnull(total("billionths")).try_cast("decimal(26,6)") / _BILLION
+        exact_cents = total("cents").try_cast("decimal(20,0)") + fraction
+        exact = F.try_divide(exact_cents, total("n") * 100).cast("double")
+        return F.coalesce(exact, mean_of_cents(total("cents"), total("n")))
+
+    sums = {
+        "cents": Total(SUM, cents),
+        "billionths": Total(SUM, F.when(cents / 100 != amount, billionths)),
+    }
+    return min_max_mean(amount) + Summary(sums, {"mean": mean})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from fractions import Fraction
+from itertools import pairwise
 from statistics import fmean
 
 import pytest
@@ -150,6 +152,18 @@ def test_decimal_means_tie_below_a_cent_and_survive_huge_amounts(spark):
     assert means == {1: 0.00015, 2: 0.00015, 3: 0.00015, 4: pytest.approx(2e30)}
 
 
+def test_decimal_means_rank_like_exact_fractions(spark):
+    draw, day = random.Random(3), date(1998, 1, 1)
+    step, base = Fraction(1, 1_000), Fraction("123456.789")
+    amounts = [[base + draw.randrange(9) * step for _ in range(1 + key % 6)] for key in range(300)]
+    facts = [(key, day, float(x)) for key, xs in enumerate(amounts) for x in xs]
+    history = Lookback(frame(spark, FACT_COLUMNS, facts), min_max_decimal_mean(F.col("x")), "key")
+    exact = [sum(xs) / len(xs) for xs in amounts]
+    pairs = sorted({(exact[row.key], row.mean6) for row in history.on_active_days().collect()})
+    assert len(pairs) == len(set(exact)) < len(exact)
+    assert all(low < high for (_, low), (_, high) in pairwise(pairs))
+
+
 @pytest.mark.parametrize("horizons", [[], [0], [2, 1], [1, 1]])
 def test_horizons_must_be_positive_and_rising(hand_worked, horizons):
     with pytest.raises(ValueError, match="horizons"):
