@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditforge.functions.text import literal_map
-from creditforge.operators.sizing import fits_one_task, rows_per_task
+from creditforge.operators.sizing import can_broadcast, fits_one_task, rows_per_task
 
 # Key values that are too frequent for one task, each with the number of shares to cut it into.
 HotKeys = Mapping[Any, int]
@@ -97,6 +97,16 @@ def salted_join(
     )
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a stored table that has few rows per key.
+
+    The table is broadcast if it measures small enough. Otherwise the rows' hot keys are salted.
+    """
+    if fits_one_task(table) and can_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how, left_hot=hot_keys(rows, key))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

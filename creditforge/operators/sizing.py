@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.creditforge.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
@@ -24,6 +25,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     return stored <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, written out as text, take no more bytes than one task's work.
+
+    They are measured, because a small file can unpack to any size. Store costly rows first.
+    """
+    most = rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + STORED_BYTES_PER_ROW
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= most
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, and fail rather than truncate if it is not."""
     found = rows.limit(limit + 1).collect()
