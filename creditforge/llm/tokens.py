@@ -71,6 +71,8 @@ def safe_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, is_cut = raw.values, np.zeros(len(raw.values) + 1, bool)
     crowded = classify_bytes(data[:-2], _MAY_END_SPACE) | classify_bytes(data[2:], _MAY_START_SPACE)
     is_cut[1:-2] = (data[1:-1] == ord(" ")) & ~crowded
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[raw.bounds - 1] = False
     is_cut[raw.bounds] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
