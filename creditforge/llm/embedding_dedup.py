@@ -221,11 +221,14 @@ class _Shard:
         return recall
 
     def mark_own_links(self, linked: np.ndarray) -> float:
-        """Like :meth:`mark_links` for the shard's own vectors, which also start from their node."""
+        """Like :meth:`mark_links` for the shard's own vectors, which also start from their node.
+
+        Each link is marked once, above the diagonal.
+        """
         beam, recall = self._audited_beam(self.vectors)
         for rows in _in_batches(len(self.vectors)):
             asking, nodes = self._links(self.vectors[rows], beam, hints=rows)
-            linked[rows[asking], nodes] = linked[nodes, rows[asking]] = True
+            linked[np.minimum(rows[asking], nodes), np.maximum(rows[asking], nodes)] = True
         np.fill_diagonal(linked, False)
         return recall
 
