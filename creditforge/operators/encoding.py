@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import starmap
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditforge.functions.numbers import indicator
-from creditforge.operators.joins import hot_keys, salted_join
+from creditforge.operators.joins import lookup_join, many_to_many_join
 from creditforge.operators.profile import column_values, value_counts
 from creditforge.operators.sizing import collect_at_most
-from creditforge.sources.workspace import checkpoint
-
-# Each level becomes a column or a vector element of every row; more than this is a data error.
-MAX_LEVELS = 10_000
+from creditforge.sources.workspace import scratch_table
 
 Levels = Mapping[str, Sequence[str]]
 
 
-def find_levels(rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Levels:
-    """The distinct non-null values of each column, most frequent first, ties by code point."""
+def find_levels(rows: DataFrame, columns: Sequence[str], max_levels: int) -> Levels:
+    """The distinct non-null values of each column, most frequent first, ties by code point.
+
+    They are meant to become columns, so the caller says how many it is prepared to have.
+    """
     counts = column_values(rows, columns).dropna().groupBy("column_name", "value").count()
     found = collect_at_most(counts, max_levels, f"levels in {', '.join(columns)}")
     found.sort(key=lambda level: (-level["count"], level.value))
@@ -42,22 +42,14 @@ def one_hot_columns(rows: DataFrame, levels: Levels) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in levels), *indicators)
 
 
-def one_hot_rows(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], max_broadcast: int = MAX_LEVELS
-) -> DataFrame:
+def one_hot_rows(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Indicators for every level found, in long form: the keys, ``dummy`` and its 0/1 ``value``.
 
     Levels stay data here, so there may be any number of them, spelled in any way.
     """
     values = column_values(rows, columns, keys)
     levels = values.select("column_name", F.col("value").alias("_level")).dropna().distinct()
-    levels = checkpoint(levels)
-    if levels.count() <= max_broadcast:
-        paired = values.join(F.broadcast(levels), "column_name")
-    else:
-        crowded = hot_keys(values, "column_name")
-        paired = salted_join(values, levels, "column_name", left_hot=crowded)
-    return paired.select(
+    return many_to_many_join(values, scratch_table(levels, "levels"), "column_name").select(
         *keys,
         F.concat_ws("_", "column_name", "_level").alias("dummy"),
         indicator(F.col("value") == F.col("_level")).alias("value"),
@@ -75,37 +67,40 @@ class FormulaEncoding:
     indicators by falling frequency, without the last level, which all zeros stand for.
 
     Gives the vectors of Spark's ``RFormula``, which cannot be used itself because it fails on a
-    level that is empty text and on a category with a single level.
+    level that is empty text and on a category with a single level. The ``levels`` stay a stored
+    :func:`level_index`, however many there are; only their number per category is held here.
     """
 
     numeric: Sequence[str]
-    levels: Levels
+    n_indicators: Mapping[str, int]
+    levels: DataFrame | None
 
     @classmethod
     def fit(
         cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     ) -> FormulaEncoding:
         """Learn the levels of the categorical columns from the rows."""
-        return cls(tuple(numeric), find_levels(rows, categorical))
+        if not categorical:
+            return cls(tuple(numeric), {}, None)
+        levels = scratch_table(level_index(rows, categorical), "levels")
+        counts = dict(levels.groupBy("column_name").agg(F.max("level_index")).collect())
+        return cls(tuple(numeric), {name: counts.get(name, 0) for name in categorical}, levels)
 
     def feature_names(self) -> list[str]:
-        """The names of the elements of :meth:`features`, in order."""
-        encoded = self._encoded_levels().items()
-        indicators = (f"{column}_{level}" for column, levels in encoded for level in levels)
-        return [*self.numeric, *indicators]
-
-    def features(self) -> Column:
-        """A row as an array of doubles. The expression does not grow with the number of levels."""
-
-        def indicators(column: str, levels: Sequence[str]) -> Column:
-            listed = F.lit(list(levels)).cast("array<string>")
-            return F.transform(listed, lambda level: indicator(F.col(column) == level))
-
-        encoded = starmap(indicators, self._encoded_levels().items())
-        return F.concat(feature_array(self.numeric), *encoded)
-
-    def _encoded_levels(self) -> Levels:
-        return {column: levels[:-1] for column, levels in self.levels.items()}
+        """The names of the features, in order. An indicator is named by its ``level_index``."""
+        sizes = self.n_indicators.items()
+        return [*self.numeric, *(f"{name}_{index}" for name, n in sizes for index in range(n))]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, an array of doubles. Null and unknown levels are all zeros."""
+        indexed, parts = rows, [feature_array(self.numeric)]
+        for name, n_indicators in self.n_indicators.items():
+            index = f"_{name}_index"
+            levels = self.levels.where(F.col("column_name") == name).select("level", "level_index")
+            indexed = indexed.withColumn("_level", F.col(name).cast("string"))
+            indexed = lookup_join(indexed, levels.toDF("_level", index), "_level", "left")
+            parts.append(_indicators(F.col(index), n_indicators))
+        return indexed.select(*rows.columns, F.concat(*parts).alias("features"))
 
 
 def level_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,3 +117,9 @@ def level_index(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.col("position") - 1).alias("level_index"),
         (F.col("position") == F.col("n_positions")).alias("dropped"),
     )
+
+
+def _indicators(index: Column, length: int) -> Column:
+    zeros = partial(F.array_repeat, F.lit(0.0))
+    one_hot = F.concat(zeros(index), F.array(F.lit(1.0)), zeros(length - 1 - index))
+    return F.when(index < length, one_hot).otherwise(zeros(length))

@@ -1,59 +1,67 @@
-"""Joins that stay parallel when one key holds a large part of the rows."""
+"""Joins that stay parallel when one key holds a large part of the rows, or of the result."""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditforge.functions.text import literal_map
-from creditforge.operators.sizing import can_broadcast, fits_one_task, rows_per_task
+from creditforge.operators.sizing import can_broadcast, fits_one_task, rows_per_task, usually_few
 
-# Key values that are too frequent for one task, each with the number of shares to cut it into.
-HotKeys = Mapping[Any, int]
+# A table of keys that are too much for one task, each with the number of shares to cut it into; or
+# None if there is no such key. It may have any number of rows.
+HotKeys = DataFrame | None
 
-# A key beyond the most frequent thousand holds under 0.1% of the rows. It is joined like any other,
-# and Spark's adaptive skew join splits it if need be.
-MAX_HOT_KEYS = 1_000
-MAX_SHARES = 100_000
 _PROBES_PER_KEY = 100
+# Shares are dealt to tasks by a hash, so each is kept small enough for a task to get several.
+_SHARES_PER_TASK = 8
+_NULL_SHARES = 100_000
+_BITS_PER_CELL, _BITS_PER_KEY, _FEWEST_BITS_PER_KEY = 64, 16, 2
+_ID_BUCKETS = 128
 
-_SALT_COLUMNS = ("_left_share", "_right_share")
 
-
-def frequent_keys(rows: DataFrame, key: str, more_than: int) -> dict[Any, float]:
-    """The values of ``key``, null included, that have more than so many rows, with that number.
+def frequent_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
+    """The values of ``key``, null included, that have more than so many rows, with ``n_rows``.
 
     The numbers are estimated from a thin probe of the key column. They may decide how work is
     spread, never what it returns.
     """
     fraction = min(1.0, _PROBES_PER_KEY / more_than)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") > more_than * fraction).orderBy(F.desc("count"))
-    return {value: count / fraction for value, count in frequent.limit(MAX_HOT_KEYS).collect()}
+    probe = rows.select(key).sample(fraction, seed=0)
+    counts = probe.groupBy(key).agg((F.count("*") / fraction).alias("n_rows"))
+    return counts.where(F.col("n_rows") > more_than)
 
 
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The values of ``key`` that have more rows than one task should get.
+def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> HotKeys:
+    """The values of ``key`` that have more rows than one task should get, or than ``more_than``.
 
-    Small inputs are recognised without a job.
+    Inputs too small to overload a task are recognised without a job.
     """
-    if fits_one_task(rows):
-        return {}
-    share_size = rows_per_task(rows.sparkSession)
-    return {
-        value: min(MAX_SHARES, math.ceil(n_rows / share_size))
-        for value, n_rows in frequent_keys(rows, key, share_size).items()
-    }
+    if more_than is None and fits_one_task(rows):
+        return None
+    capacity = rows_per_task(rows.sparkSession)
+    frequent = frequent_keys(rows, key, more_than or capacity)
+    shares = F.ceil(F.col("n_rows") / capacity).alias("_shares")
+    return usually_few(frequent.select(key, shares), "hot-keys")
+
 
+def with_hot_null(hot: HotKeys, rows: DataFrame, key: str) -> HotKeys:
+    """Have the null key of large rows spread without counting it; that copies nothing."""
+    if hot is not None or fits_one_task(rows):
+        return hot
+    return rows.select(key, F.lit(1).alias("_shares")).limit(0)
 
-def with_hot_null(hot: HotKeys, rows: DataFrame) -> HotKeys:
-    """Treat the null key of large rows as hot without counting it; spreading it copies nothing."""
-    return hot if fits_one_task(rows) else {**hot, None: MAX_SHARES}
+
+def with_shares(rows: DataFrame, key: str, hot: HotKeys, name: str) -> DataFrame:
+    """Add, under the name, the number of shares of each row's key: 1 unless it is hot."""
+    if hot is None:
+        return rows.withColumn(name, F.lit(1))
+    return rows.join(hot.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def salted_join(
@@ -62,39 +70,61 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    left_hot: HotKeys | None = None,
-    right_hot: HotKeys | None = None,
+    left_hot: HotKeys = None,
+    right_hot: HotKeys = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left or full join, equal to ``left.join(right, on, how)``, that spreads hot keys.
 
     The rows of a side's hot key are dealt into shares and the other side's rows with that key are
     copied to every share, so each pair still meets exactly once. Hot keys are values of the first
-    join column and must occur on their side. Shares come from a hash of the row, so a task that is
-    retried deals the same way; identical rows stay together, and are left to Spark's skew join.
+    join column and must occur on their side; a side that has any also spreads its null keys. Shares
+    come from a hash of the row, so a task that is retried deals the same way. With ``n_tasks``,
+    Spark may not merge the tasks, as it would if it saw how little they read.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left_hot, right_hot = left_hot or {}, right_hot or {}
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
-    if not left_hot and not right_hot:
+    if left_hot is None and right_hot is None:
         return left.join(right, keys, how)
-    if len(keys) > 1 and (how == "full" or (how == "left" and right_hot)):
+    if len(keys) > 1 and (how == "full" or (how == "left" and right_hot is not None)):
         raise ValueError("a side whose unmatched rows are kept can be copied on a single key only")
 
-    key = F.col(keys[0])
-    left = left.withColumns({"_left_share": _share(left, key, left_hot), "_has_left": F.lit(1)})
-    left = left.withColumn("_right_share", _every_share(key, right_hot))
-    right = right.withColumns(
-        {"_right_share": _share(right, key, right_hot), "_has_right": F.lit(1)}
-    )
-    right = right.withColumn("_left_share", _every_share(key, left_hot))
+    salted_keys = [*keys, "_left_share", "_right_share"]
+    left = _copied(_dealt(left, keys[0], left_hot, "_left"), keys[0], right_hot, "_right")
+    right = _copied(_dealt(right, keys[0], right_hot, "_right"), keys[0], left_hot, "_left")
+    if n_tasks:
+        left, right = (side.repartition(n_tasks, *salted_keys) for side in (left, right))
     # A copy that finds its share empty is no unmatched row: its key has partners in other shares.
-    return (
-        left.join(right, [*keys, *_SALT_COLUMNS], how)
-        .where(F.col("_has_right").isNotNull() | (_copies(key, right_hot) == 1))
-        .where(F.col("_has_left").isNotNull() | (_copies(key, left_hot) == 1))
-        .drop(*_SALT_COLUMNS, "_has_left", "_has_right")
-    )
+    counts = "_left_shares", "_right_shares"
+    is_matched = F.isnotnull(counts[0]) & F.isnotnull(counts[1])
+    joined = left.join(right, salted_keys, how).where(is_matched | (F.coalesce(*counts) == 1))
+    return joined.drop(*salted_keys[-2:], *counts)
+
+
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    counted: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """A :func:`salted_join` whose shares follow the size of each key's result.
+
+    A few thousand rows on each side make millions, so even small inputs are probed. ``counted`` are
+    cheaper stand-ins for the two sides that have about as many rows of each of their keys.
+    """
+    key = on if isinstance(on, str) else on[0]
+    counted_left, counted_right = counted or (left, right)
+    shares = _pair_shares(counted_left, counted_right, key)
+    if shares is None:
+        # A stand-in does not tell how many null keys an earlier outer join has added.
+        spread = None if counted_left is left else with_hot_null(None, left, key)
+        return salted_join(left, right, on, how, left_hot=spread)
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {"left_hot": shares.select(key, "_left"), "right_hot": shares.select(key, "_right")}
+    return salted_join(left, right, on, how, **hot, n_tasks=n_tasks)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -107,6 +137,42 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return salted_join(rows, table, key, how, left_hot=hot_keys(rows, key))
 
 
+def with_ids_of(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
+    """A semi join on an integer id whose cost follows ``others``, which must be cheap to read.
+
+    Parquet skips the stretches of ids that are not asked for. The other rows are dropped where they
+    are read, by a broadcast of the ids or, if these are too many, by :func:`likely_matches`.
+    """
+    ids = others.select(id_column).dropna()
+    n_ids, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
+    if not n_ids:
+        return rows.limit(0)
+    near = rows.where(_in_id_ranges(ids, low, high))
+    if n_ids <= rows_per_task(rows.sparkSession):
+        return near.join(F.broadcast(ids), id_column, "semi")
+    return likely_matches(near, ids, n_ids).join(ids.distinct(), id_column, "semi")
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that equal one of about ``n_keys`` keys in the keys' columns, and a few others.
+
+    The keys become a Bloom filter, kept as a table of 64-bit cells that never has more rows than
+    may be broadcast. If that is too small to tell much, all rows are returned.
+    """
+    n_cells = min(rows_per_task(rows.sparkSession), n_keys * _BITS_PER_KEY // _BITS_PER_CELL + 1)
+    if n_cells * _BITS_PER_CELL < n_keys * _FEWEST_BITS_PER_KEY:
+        return rows
+    alike = (F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys.columns)
+    digest, one = F.xxhash64(*alike), F.lit(1).cast("bigint")
+    cell = F.pmod(F.shiftright(digest, 12), F.lit(n_cells))
+    places = (F.pmod(F.shiftright(digest, shift), F.lit(_BITS_PER_CELL)) for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    bits = first.bitwiseOR(second)
+    cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), is_set, "semi")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -118,20 +184,53 @@ def null_safe_join(
     return packed(left).join(packed(right), "_key", how).select("_key.*", "*").drop("_key")
 
 
-def _share(rows: DataFrame, key: Column, hot: HotKeys) -> Column:
+def _pair_shares(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """The keys whose result overloads a task, with the shares of its ``_left`` and ``_right`` rows.
+
+    The result is cut into tiles that are as square as they can be, which copies the fewest rows.
+    """
+    capacity = rows_per_task(left.sparkSession)
+    keys = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    # Two numbers whose product is above the capacity add up to more than twice its root.
+    suspects = usually_few(frequent_keys(keys, key, math.isqrt(capacity)).select(key), "hot-keys")
+    if suspects is None:
+        return None
+    is_left, one = F.col("_is_left"), F.lit(1.0)
+    n_left, n_right = (F.greatest(F.count_if(side), one) for side in (is_left, ~is_left))
+    tile = max(1.0, capacity / _SHARES_PER_TASK)
+
+    def shares(n_own: Column, n_other: Column) -> Column:
+        return F.ceil(n_own * F.least(n_other, F.lit(math.sqrt(tile))) / tile)
+
+    sizes = null_safe_join(keys, suspects, [key], "semi").groupBy(key)
+    sizes = sizes.agg(n_left * n_right, shares(n_left, n_right), shares(n_right, n_left))
+    sizes = sizes.toDF(key, "_n_pairs", "_left", "_right")
+    return usually_few(sizes.where(F.col("_n_pairs") > capacity), "hot-keys")
+
+
+def _dealt(rows: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
     """Floating-point columns are not hashed: a recomputed sum may differ in its last digit."""
+    if hot is None:
+        return rows.withColumn(f"{side}_share", F.lit(0).cast("bigint"))
     exact = [name for name, kind in rows.dtypes if not re.search(r"\b(float|double|map)\b", kind)]
-    shares = F.when(key.isNull(), hot.get(None, 1)).otherwise(_copies(key, hot))
-    return F.when(shares > 1, F.pmod(F.hash(key, *exact), shares)).otherwise(0)
-
-
-def _every_share(key: Column, hot: HotKeys) -> Column:
-    return F.explode(F.sequence(F.lit(0), _copies(key, hot) - 1)) if hot else F.lit(0)
-
-
-def _copies(key: Column, hot: HotKeys) -> Column:
-    """Null keys match nothing, so they are spread but never copied."""
-    matchable = {value: shares for value, shares in hot.items() if value is not None}
-    if not matchable:
-        return F.lit(1)
-    return F.when(key.isin(*matchable), literal_map(matchable)[key]).otherwise(1)
+    shares = F.when(F.isnull(key), _NULL_SHARES).otherwise(F.col("_shares"))
+    share = F.when(shares > 1, F.pmod(F.xxhash64(key, *exact), shares)).otherwise(0)
+    return with_shares(rows, key, hot, "_shares").withColumn(f"{side}_share", share).drop("_shares")
+
+
+def _copied(rows: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
+    """One copy for each share of the other side. Null keys match nothing, and are never copied."""
+    every = F.explode(F.sequence(F.lit(0), F.col(f"{side}_shares").cast("bigint") - 1))
+    share = F.lit(0).cast("bigint") if hot is None else every
+    return with_shares(rows, key, hot, f"{side}_shares").withColumn(f"{side}_share", share)
+
+
+def _in_id_ranges(ids: DataFrame, low: int, high: int) -> Column:
+    """A few ranges that hold all the ids: the runs of occupied buckets between the extremes."""
+    id_ = F.col(ids.columns[0])
+    bucket = F.call_function("div", id_, F.lit((high - low) // _ID_BUCKETS + 1))
+    ranges, previous = [], None
+    for number, first, last in sorted(ids.groupBy(bucket).agg(F.min(id_), F.max(id_)).collect()):
+        ranges.append((ranges.pop()[0] if number - 1 == previous else first, last))
+        previous = number
+    return reduce(or_, (id_.between(first, last) for first, last in ranges))

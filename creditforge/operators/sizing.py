@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from creditforge.sources.workspace import scratch_table
+
 ROWS_PER_TASK_SETTING = "spark.creditforge.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 STORED_BYTES_PER_ROW = 16
+# So many rows may be part of a plan, as a constant.
+CONSTANT_ROWS = 1_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -35,6 +39,23 @@ def can_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= most
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether a count, with all filters applied, finds no more rows than one task's work."""
+    return rows.count() <= rows_per_task(rows.sparkSession)
+
+
+def usually_few(rows: DataFrame, purpose: str) -> DataFrame | None:
+    """Narrow rows that steer a plan, fixed so that every use sees the same; None if there are none.
+
+    A few become a constant that is broadcast, at the cost of one job. Any more are stored.
+    """
+    found = rows.limit(CONSTANT_ROWS + 1).toArrow()
+    if found.num_rows > CONSTANT_ROWS:
+        stored = scratch_table(rows, purpose)
+        return F.broadcast(stored) if can_broadcast(stored) else stored
+    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema)) if found else None
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, and fail rather than truncate if it is not."""
     found = rows.limit(limit + 1).collect()

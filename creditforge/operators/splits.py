@@ -9,20 +9,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditforge.functions.text import literal_map
 from creditforge.operators.reshape import project
-from creditforge.operators.sizing import collect_at_most
+from creditforge.operators.sizing import usually_few
 
 log = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.25
 SEED = 42
-MAX_CLASSES = 1_000
 _BUCKET_BITS = 12
+_LOGGED_CLASSES = 20
 
 
 def random_split(keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
@@ -48,21 +47,21 @@ def stratified_split(
 
     They are the rows with the lowest hashes. Counting rows by the leading bits of the hash shows in
     which bucket each class's quota ends, and only that bucket, a 4,096th of the class, is ranked
-    to find the last test row. Every row is then compared with that one where it lies, without a
-    shuffle. ``keys`` must identify a row. Rows without a label are left out. The keys and the label
-    are read three times, so store the rows first if they are costly.
+    to find the last test row. Every row is then compared with that one, without a shuffle unless
+    the classes are too many to broadcast. ``keys`` must identify a row. Rows without a label are
+    left out. The keys and the label are read three times, so store the rows first if costly.
     """
     _check_share(test_share)
     labelled = rows.where(F.isnotnull(label))
     draw, tiebreak = _draw(keys, seed), F.to_json(F.struct(*keys))
     drawn = project(labelled, label=label, draw=draw, tiebreak=tiebreak)
     last_rows = _last_test_rows(drawn, test_share)
-    if not last_rows:
+    if last_rows is None:
         return labelled.withColumn("split", F.lit(TRAIN))
-    last_draw = literal_map({row.label: row.draw for row in last_rows})[F.col(label)]
-    last_tiebreak = literal_map({row.label: row.tiebreak for row in last_rows})[F.col(label)]
+    compared = labelled.join(last_rows.toDF(label, "_draw", "_tiebreak"), label, "left")
+    last_draw, last_tiebreak = F.col("_draw"), F.col("_tiebreak")
     is_test = F.when(draw == last_draw, tiebreak <= last_tiebreak).otherwise(draw < last_draw)
-    return labelled.withColumn("split", _side(is_test))
+    return compared.select(*rows.columns, _side(is_test).alias("split"))
 
 
 def split_sizes(rows: DataFrame, label: str) -> DataFrame:
@@ -70,19 +69,18 @@ def split_sizes(rows: DataFrame, label: str) -> DataFrame:
     return rows.groupBy("split", label).agg(F.count("*").alias("n_rows"))
 
 
-def _last_test_rows(drawn: DataFrame, test_share: float) -> list[Row]:
+def _last_test_rows(drawn: DataFrame, test_share: float) -> DataFrame | None:
     """For each class that has test rows, the one of them with the highest draw."""
     bucketed = drawn.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
-    ends = collect_at_most(_quota_ends(bucketed, test_share), MAX_CLASSES, "classes")
-    for end in ends:
+    ends = usually_few(_quota_ends(bucketed, test_share), "quota-ends")
+    if ends is None:
+        return None
+    for end in ends.take(_LOGGED_CLASSES):
         log.info("class %s: %d train and %d test rows", end.label, end.size - end.quota, end.quota)
-    if not ends:
-        return []
-    last_bucket = literal_map({end.label: end.bucket for end in ends})[F.col("label")]
-    wanted = literal_map({end.label: end.wanted for end in ends})[F.col("label")]
     rank = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw", "tiebreak"))
-    ranked = bucketed.where(F.col("bucket") == last_bucket).withColumn("rank", rank)
-    return collect_at_most(ranked.where(F.col("rank") == wanted), MAX_CLASSES, "classes")
+    ranked = bucketed.join(ends, ["label", "bucket"]).withColumn("rank", rank)
+    last_rows = ranked.where(F.col("rank") == F.col("wanted")).select(drawn.columns)
+    return usually_few(last_rows, "last-test-rows")
 
 
 def _quota_ends(bucketed: DataFrame, test_share: float) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A *borrower row* is a loan, a disposition of its account, and a card of that disposition. Accounts,
 dispositions, clients and cards have unique ids, so a join can be lopsided only on the side that
-points at them; the hot keys of that side are salted.
+points at them; the hot keys of that side are salted. Loans and holders multiply, so their join is
+salted by the size of its result.
 """
 
 from __future__ import annotations
@@ -10,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditforge.operators.joins import HotKeys, hot_keys, salted_join, with_hot_null
+from creditforge.operators.joins import (
+    HotKeys,
+    hot_keys,
+    many_to_many_join,
+    salted_join,
+    with_hot_null,
+    with_ids_of,
+)
 from creditforge.operators.lookback import Lookback
 from creditforge.operators.reshape import project, stacked, union_all
-from creditforge.operators.sizing import fits_one_task
+from creditforge.operators.sizing import fits_one_task, has_few_rows
 from creditforge.plans import cleaning
 from creditforge.sources.bank import Source
 from creditforge.sources.workspace import scratch_table
@@ -52,11 +60,11 @@ def client_overview(spark: SparkSession, source: Source) -> DataFrame:
     dispositions, cards = _dispositions(spark, source), _cards(spark, source)
     loans = dated_loans(spark, source)
     trustees, card_hoards = hot_keys(dispositions, "client_id"), hot_keys(cards, "disp_id")
-    shared = _hot_holder_accounts(dispositions, cards, card_hoards)
     rows = _with_rights(_accounts(spark, source), dispositions)
-    rows = _extend(rows, _clients(spark, source), "client_id", "full", trustees, {})
-    rows = _extend(rows, cards, "disp_id", "full", {}, card_hoards)
-    rows = _extend(rows, loans, "account_id", "left", shared, hot_keys(loans, "account_id"))
+    rows = _extend(rows, _clients(spark, source), "client_id", trustees, None)
+    rows = _extend(rows, cards, "disp_id", None, card_hoards)
+    carded = salted_join(dispositions, cards, "disp_id", "left", right_hot=card_hoards)
+    rows = many_to_many_join(rows, loans, "account_id", "left", counted=(carded, loans))
     return rows.select(*OVERVIEW_COLUMNS)
 
 
@@ -73,24 +81,24 @@ def borrower_rows(loans: DataFrame, source: Source, history: Lookback | None = N
     spark = loans.sparkSession
     accounts, dispositions = _accounts(spark, source), _dispositions(spark, source)
     clients, cards = _clients(spark, source), _cards(spark, source)
-    if fits_one_task(loans) and not fits_one_task(dispositions):
+    if not fits_one_task(dispositions) and has_few_rows(loans):
         # A left join cannot broadcast its left side, so a batch of loans would shuffle every
         # customer. Semi joins can, and pick the loans' own customers out while the tables are read.
-        accounts = accounts.join(loans, "account_id", "semi")
-        dispositions = scratch_table(dispositions.join(loans, "account_id", "semi"), "rights")
-        clients = clients.join(dispositions, "client_id", "semi")
-        cards = cards.join(dispositions, "disp_id", "semi")
+        accounts = with_ids_of(accounts, loans, "account_id")
+        dispositions = scratch_table(with_ids_of(dispositions, loans, "account_id"), "rights")
+        clients = with_ids_of(clients, dispositions, "client_id")
+        cards = with_ids_of(cards, dispositions, "disp_id")
 
     trustees, card_hoards = hot_keys(dispositions, "client_id"), hot_keys(cards, "disp_id")
     holders = salted_join(dispositions, clients, "client_id", "left", left_hot=trustees)
     holders = salted_join(holders, cards, "disp_id", "left", right_hot=card_hoards)
 
     indebted = hot_keys(loans, "account_id")
-    shared = _hot_holder_accounts(dispositions, cards, card_hoards)
+    carded = salted_join(dispositions, cards, "disp_id", "left", right_hot=card_hoards)
     accounts = accounts.withColumn("_has_account", F.lit(True))
     rows = history.append_to(loans, "date_loan") if history else loans
     rows = salted_join(rows, accounts, "account_id", "left", left_hot=indebted)
-    rows = salted_join(rows, holders, "account_id", "left", left_hot=indebted, right_hot=shared)
+    rows = many_to_many_join(rows, holders, "account_id", "left", counted=(loans, carded))
     return rows.where(F.col("_has_account") | F.isnotnull("disp_id")).drop("_has_account")
 
 
@@ -149,19 +157,12 @@ def _with_rights(accounts: DataFrame, dispositions: DataFrame) -> DataFrame:
     return salted_join(accounts, dispositions, "account_id", "full", right_hot=shared)
 
 
-def _hot_holder_accounts(rights: DataFrame, cards: DataFrame, card_hoards: HotKeys) -> HotKeys:
-    """The accounts that are hot through their many rights, or through one right's many cards."""
-    if card_hoards:
-        rights = salted_join(rights, cards, "disp_id", "left", right_hot=card_hoards)
-    return hot_keys(rights, "account_id")
-
-
 def _extend(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: HotKeys, table_hot: HotKeys
+    rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, table_hot: HotKeys
 ) -> DataFrame:
-    """Join onto the result of an outer join, whose unmatched rows all share the null key."""
-    hot = with_hot_null(hot, rows)
-    return salted_join(rows, table, key, how, left_hot=hot, right_hot=table_hot)
+    """A full join onto the result of another, whose unmatched rows all share the null key."""
+    hot = with_hot_null(hot, rows, key)
+    return salted_join(rows, table, key, "full", left_hot=hot, right_hot=table_hot)
 
 
 def _partners_per_account(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import duckdb
@@ -16,18 +17,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.sources.layouts import ALL_TABLES, Layout
 from creditforge.sources.versions import VersionedFolder
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a tiny bank take the paths of a huge one: no broadcasts, salted keys, many ranges.
 AS_IF_HUGE = {
     ROWS_PER_TASK_SETTING: "4",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCASTS,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
+SECONDS_BETWEEN_LOSSES = 0.2
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -42,6 +46,7 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
     "TIMESTAMP": "timestamp_ntz",
     "DOUBLE[]": "array<double>",
+    "VARCHAR[]": "array<string>",
 }
 
 
@@ -113,6 +118,29 @@ def stopping(table_name: str, published: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget, at growing intervals, all that executors hold: to it, they were lost."""
+    context, finished = spark.sparkContext._jsc, Event()
+    environment = context.sc().env()
+
+    def lose_repeatedly() -> None:
+        pause = SECONDS_BETWEEN_LOSSES
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, False)
+            pause *= 1.3
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_repeatedly)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark starts out with for the rows."""
     with redirect_stdout(io.StringIO()) as text:
@@ -120,6 +148,25 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_steps(rows: DataFrame) -> list[str]:
+    """Compute the rows and describe the steps that ran; a shuffle that was reused counts once."""
+    rows.collect()
+    waiting, steps = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        steps.append(step.simpleString(100))
+        children = step.children()
+        waiting += [children.apply(index) for index in range(children.size())]
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+    return steps
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """How many of the rows each task makes."""
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def side_by_side(actions: Mapping[str, Callable]) -> dict[str, Future]:
     """Run independent actions at once; small jobs spend most of their time being planned."""
     with ThreadPoolExecutor(6) as pool:

@@ -40,14 +40,14 @@ def dummies():
 
 
 def test_indicator_columns_equal_those_of_pandas(odd_rows, dummies):
-    encoded = one_hot_columns(odd_rows, find_levels(odd_rows, CATEGORIES))
+    encoded = one_hot_columns(odd_rows, find_levels(odd_rows, CATEGORIES, max_levels=7))
     assert [row.asDict() for row in sorted(encoded.collect())] == dummies.to_dict("records")
 
 
-@pytest.mark.parametrize("max_broadcast", [100, 1], ids=["broadcast", "salted"])
-def test_indicator_rows_equal_those_of_pandas(spark, odd_rows, dummies, max_broadcast):
-    with settings(spark, AS_IF_HUGE):
-        encoded = one_hot_rows(odd_rows, CATEGORIES, ["id"], max_broadcast).collect()
+@pytest.mark.parametrize("regime", [{}, AS_IF_HUGE], ids=["broadcast", "salted"])
+def test_indicator_rows_equal_those_of_pandas(spark, odd_rows, dummies, regime):
+    with settings(spark, regime):
+        encoded = one_hot_rows(odd_rows, CATEGORIES, ["id"]).collect()
     assert_same_rows(encoded, dummies.melt("id").itertuples(index=False))
 
 
@@ -67,9 +67,9 @@ def test_formula_vectors_equal_those_of_rformula(spark):
     rows = frame(spark, "id int, x double, card string, holder string, response int", values)
     expected = RFormula(formula="response ~ .").fit(rows).transform(rows)
     encoding = FormulaEncoding.fit(rows, ["id", "x"], CATEGORIES)
-    assert encoding.feature_names() == ["id", "x", "card_b", "card_c", "holder_y"]
+    assert encoding.feature_names() == ["id", "x", "card_0", "card_1", "holder_0"]
     assert_same_rows(
-        rows.select(encoding.features()).collect(),
+        encoding.encode(rows).select("features").collect(),
         expected.select(vector_to_array("features")).collect(),
     )
 
@@ -77,8 +77,8 @@ def test_formula_vectors_equal_those_of_rformula(spark):
 def test_formula_levels_may_be_empty_text_or_alone(odd_rows):
     by_frequency = ["gold", "", "Gold", "a.b `c`", "ﬁ", "😀"]
     encoding = FormulaEncoding.fit(odd_rows, [], CATEGORIES)
-    assert encoding.feature_names() == [f"card_{level}" for level in by_frequency[:-1]]
-    for card, vector in odd_rows.select("card", encoding.features()).collect():
+    assert encoding.feature_names() == [f"card_{index}" for index in range(5)]
+    for card, vector in encoding.encode(odd_rows).select("card", "features").collect():
         assert vector == [float(card == level) for level in by_frequency[:-1]]
     index = level_index(odd_rows, CATEGORIES).orderBy("column_name", "level_index").collect()
     assert [row.level for row in index] == [*by_frequency, "owner"]

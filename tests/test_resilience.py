@@ -2,43 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Event
-
 import pytest
-from pyspark.sql import SparkSession
 
 from creditforge.plans.jobs import warehouse_credit_risk_job
 from creditforge.plans.portfolio import connected_account_groups
 from creditforge.plans.yardsticks import roc_curve_points
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
-
-SECONDS_BETWEEN_LOSSES = 0.2
-
-
-@contextmanager
-def losing_executors(spark: SparkSession) -> Iterator[None]:
-    """Make Spark forget, at growing intervals, all that executors hold: to it, they were lost."""
-    context, finished = spark.sparkContext._jsc, Event()
-    environment = context.sc().env()
-
-    def lose_repeatedly() -> None:
-        pause = SECONDS_BETWEEN_LOSSES
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, False)
-            pause *= 1.3
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose_repeatedly)
-        try:
-            yield
-        finally:
-            finished.set()
-    losses.result()
+from tests.support import AS_IF_HUGE, assert_same_rows, losing_executors, settings
 
 
 @pytest.mark.parametrize(
