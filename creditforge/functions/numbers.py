@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS_PER_UNIT = 100.0
+# A power of two changes no digit of a double, and this one keeps any sum of finite amounts finite.
+CENT_SCALE = 2.0**-64
+_SCALED_UNIT = CENTS_PER_UNIT * CENT_SCALE
 
 
 def nan_to_null(value: Column) -> Column:
@@ -31,22 +34,22 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """The amount in cents, as a double that is a whole number whenever the amount allows it.
+    """The amount in cents, whole whenever the amount allows it, times :data:`CENT_SCALE`.
 
     Whole doubles add up exactly until 2**53, so sums of cents do not depend on row order or
     partitioning, yet cost no more than any sum of doubles. Amounts with more than two decimals keep
-    their fraction of a cent; amounts beyond about 1e306 become infinite.
+    their fraction of a cent.
     """
-    cents = amount * CENTS_PER_UNIT
-    whole = F.rint(cents)
-    return F.when(whole / CENTS_PER_UNIT == amount, whole).otherwise(cents)
+    whole = F.rint(amount * CENTS_PER_UNIT)
+    is_whole = whole / CENTS_PER_UNIT == amount
+    return F.when(is_whole, whole * CENT_SCALE).otherwise(amount * _SCALED_UNIT)
 
 
 def total_of_cents(cents: Column) -> Column:
-    """A sum of cents in currency units; 0 if nothing was added."""
-    return F.coalesce(cents / CENTS_PER_UNIT, F.lit(0.0))
+    """A sum of :func:`to_cents` in currency units; 0 if nothing was added."""
+    return F.coalesce(cents / _SCALED_UNIT, F.lit(0.0))
 
 
 def mean_of_cents(cents: Column, count: Column) -> Column:
     """The mean in currency units. There is a single division, so equal means are equal doubles."""
-    return F.try_divide(cents, count * CENTS_PER_UNIT)
+    return F.try_divide(cents, count * _SCALED_UNIT)

@@ -1,24 +1,34 @@
 """Statistics over the days that lead up to a date, for several horizons in one pass.
 
-The facts are by far the largest input, so they are shuffled at most once, and not at all if the
-anchors are few. The facts of a busy key are reduced to one row per day before that shuffle, and
-anchors to distinct (key, day) pairs. From then on the calendar bounds the work for such a key: an
-account with a third of the ledger, or of the loans, is no heavier than any that is used daily.
+The facts are by far the largest input. Apart from a probe of their key column they are scanned once
+and shuffled at most once: not at all if the anchors are few, and otherwise without most of those
+that lie in no window. The facts of a hot key are dealt into shares and reduced to one row per day,
+and anchors to distinct (key, day) pairs. From then on the calendar bounds the work of a task, even
+for an account with a third of the ledger, or of the loans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditforge.operators.joins import MAX_HOT_KEYS, frequent_keys, hot_keys, salted_join
+from creditforge.operators.joins import (
+    HotKeys,
+    hot_keys,
+    likely_matches,
+    many_to_many_join,
+    salted_join,
+    with_ids_of,
+    with_shares,
+)
 from creditforge.operators.reshape import stacked
-from creditforge.operators.sizing import fits_one_task, rows_per_task
+from creditforge.operators.sizing import rows_per_task
 from creditforge.operators.summaries import Summary
+from creditforge.sources.workspace import scratch_table
 
 SIX_HORIZONS = (1, 2, 3, 4, 5, 6)
 PERIOD_DAYS = 30
@@ -29,6 +39,9 @@ _FEW_ANCHORS_PER_KEY = 32
 _WINDOWS_PER_BLOCK = 3
 _SHORTEST_MONTH_DAYS = 28
 
+# Takes daily totals and the columns by which they are, or are to be, partitioned.
+_OverDays = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -93,40 +106,59 @@ class Lookback:
         sliding frames over one sort beat a join. Spark walks through a frame anew for each row, so
         each frame holds only the days that its horizon adds to the one before.
         """
-        days = Window.partitionBy(self.key).orderBy("_day")
         ages = (-1, *(horizon * self.period_days for horizon in self.horizons))
-        frames = [days.rangeBetween(-oldest, -covered - 1) for covered, oldest in pairwise(ages)]
-        added, merged = {}, {}
-        for name, total in self.summary.totals.items():
-            columns = [f"{name}{horizon}" for horizon in self.horizons]
-            added.update(zip(columns, map(total.merge.rows(F.col(name)).over, frames)))
-            merged.update(zip(columns, accumulate(map(F.col, columns), total.merge.pair)))
-
-        def slide(totals: DataFrame) -> DataFrame:
-            daily = totals.groupBy(self.key, self.date).agg(*self.summary.over_totals())
-            if active is not None:
-                daily = daily.where(active)
-            return daily.withColumn("_day", F.unix_date(self.date)).withColumns(added)
-
-        totals = self._key_by_key(slide).withColumns(merged)
-        return totals.select(self.key, self.date, *self._wide(statistics))
-
-    def at_month_ends(self, statistics: Sequence[str] = MIN_MAX_MEAN) -> DataFrame:
-        """The statistics of every key as of each ``month_end`` whose longest window has a fact."""
+
+        def slide(daily: DataFrame, partition: Sequence[str]) -> DataFrame:
+            days = Window.partitionBy(*partition).orderBy("_day")
+            frames = [days.rangeBetween(-oldest, -done - 1) for done, oldest in pairwise(ages)]
+            added, merged = {}, {}
+            for name, total in self.summary.totals.items():
+                columns = [f"{name}{horizon}" for horizon in self.horizons]
+                added.update(zip(columns, map(total.merge.rows(F.col(name)).over, frames)))
+                merged.update(zip(columns, accumulate(map(F.col, columns), total.merge.pair)))
+            daily = daily if active is None else daily.where(active)
+            numbered = daily.withColumn("_day", F.unix_date(self.date))
+            return numbered.withColumns(added).withColumns(merged)
+
+        return self._key_by_key()(slide).select(self.key, self.date, *self._wide(statistics))
+
+    def at_month_ends(
+        self, statistics: Sequence[str] = MIN_MAX_MEAN, until_last: Column | None = None
+    ) -> DataFrame:
+        """The statistics of every key as of each ``month_end`` whose longest window has a fact.
+
+        They end with the month of the last day whose totals, of any key, meet ``until_last``.
+        """
         months_ahead = F.sequence(F.lit(0), F.lit(self.max_days // _SHORTEST_MONTH_DAYS))
         month_end = F.last_day(F.add_months(self.date, F.col("_months_ahead")))
 
-        def copy_to_month_ends(totals: DataFrame) -> DataFrame:
+        def copy_to_month_ends(daily: DataFrame, partition: Sequence[str]) -> DataFrame:
             copies = (
-                totals.withColumn("_months_ahead", F.explode(months_ahead))
+                daily.withColumn("_months_ahead", F.explode(months_ahead))
                 .withColumn("month_end", month_end)
                 .withColumn("_age", F.datediff("month_end", self.date))
             )
-            return self._merge_by_age(copies, [self.key, "month_end"])
-
-        totals = self._key_by_key(copy_to_month_ends)
+            return self._merge_by_age(copies, [*partition, "month_end"])
+
+        over_days = self._key_by_key()
+        totals = over_days(copy_to_month_ends)
+        if until_last is not None:
+            days = over_days(lambda daily, _: daily.where(until_last))
+            last_month_end = days.agg(F.last_day(F.max(self.date))).scalar()
+            totals = totals.where(F.col("month_end") <= last_month_end)
         return totals.select(self.key, "month_end", *self._wide(statistics))
 
+    def stored_by_key(self) -> Lookback:
+        """The same history as stored daily totals in the order of an integer key, for many uses."""
+        daily = self._key_by_key()(lambda days, _: days)
+        ordered = daily.repartitionByRange(self.key).sortWithinPartitions(self.key, self.date)
+        facts = scratch_table(ordered, "daily-totals")
+        return replace(self, facts=facts, summary=self.summary.of_stored_totals())
+
+    def of_keys(self, rows: DataFrame) -> Lookback:
+        """The history of the rows' keys. After :meth:`stored_by_key`, little else is even read."""
+        return replace(self, facts=with_ids_of(self.facts, rows, self.key))
+
     def _with_totals(self, rows: DataFrame, anchor: str, exact_time: bool = False) -> DataFrame:
         day, days_before = F.col(anchor).cast("date"), F.datediff("_anchor", self.date)
         marks, age = {"_anchor": day}, days_before
@@ -144,53 +176,61 @@ class Lookback:
         Single facts become totals after the join, so they cross a shuffle with their own few
         columns, and those that lie in no window are never worked out.
         """
-        few_overall, few_per_key = self._are_few(anchors)
+        counts = anchors.groupBy(self.key).count().agg(F.sum("count"), F.max("count"))
+        n_anchors, most_per_key = counts.fillna(0).first()
+        capacity = rows_per_task(anchors.sparkSession)
+        few_overall, few_per_key = n_anchors <= capacity, most_per_key <= _FEW_ANCHORS_PER_KEY
         if few_overall and few_per_key:
             pairs = self.facts.join(F.broadcast(anchors.distinct()), self.key)
             return self._as_totals(pairs, anchors.columns)
-        reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
-        if few_overall:
-            reaching = F.broadcast(reaching)
-        singles, days = (
-            _in_own_block(rows, self.date, self.max_days).join(reaching, [self.key, "_block"])
-            for rows in self._quiet_facts_and_busy_days()
-        )
-        return self._as_totals(singles, anchors.columns).unionByName(days.drop("_block"))
-
-    def _are_few(self, anchors: DataFrame) -> tuple[bool, bool]:
-        """Whether an exact count finds few enough anchors to broadcast, and few on every key."""
-        if not fits_one_task(anchors):
-            return False, False
-        counts = anchors.groupBy(self.key).count().agg(F.sum("count"), F.max("count"))
-        overall, most_per_key = counts.fillna(0).first()
-        return overall <= rows_per_task(anchors.sparkSession), most_per_key <= _FEW_ANCHORS_PER_KEY
-
-    def _key_by_key(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Summarise dated totals that are partitioned by key, so that nothing is shuffled again."""
-        singles, days = (rows.repartition(self.key) for rows in self._quiet_facts_and_busy_days())
-        return summarise(self._as_totals(singles, [self.key])).union(summarise(days))
-
-    def _quiet_facts_and_busy_days(self) -> tuple[DataFrame, DataFrame]:
-        """The facts of most keys as they are, and those of busy keys as totals per day.
 
-        Most keys have one fact on a day, so grouping them too would cost a shuffle and save
-        nothing.
-        """
-        is_busy, is_dated = self._is_busy(), F.isnotnull(self.key) & F.isnotnull(self.date)
-        days = self.facts.where(is_busy & is_dated).groupBy(self.key, self.date)
-        return self.facts.where(~is_busy & is_dated), days.agg(*self.summary.over_rows())
-
-    def _is_busy(self) -> Column:
-        """A key is busy if an anchor on every day would give it more pairs than a task should get.
-
-        If keys that overload a task on their own are too many to list, every key counts as busy.
+        # With an anchor on every day, far fewer facts already make more pairs than a task takes.
+        too_many = None if few_per_key else max(1, capacity // (self.max_days + 1))
+        busy, on = hot_keys(self.facts, self.key, too_many), [self.key, "_block"]
+        facts = _in_own_block(self._dated_facts(), self.date, self.max_days)
+        reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
+        if few_overall and busy is None:
+            return self._as_totals(facts.join(F.broadcast(reaching), on), anchors.columns)
+
+        facts = likely_matches(facts, reaching.select(on), n_anchors)
+        if busy is not None:
+            facts, on = self._salted(facts, busy).drop("_shares"), [*on, "_salt"]
+            every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+            reaching = with_shares(reaching, self.key, busy, "_shares")
+            reaching = reaching.withColumn("_salt", every_share)
+        if busy is None or few_per_key:
+            return self._as_totals(facts.join(reaching, on), anchors.columns)
+        daily = facts.repartition(*on).groupBy(*on, self.date).agg(*self.summary.over_rows())
+        return daily.join(reaching, on)
+
+    def _key_by_key(self) -> Callable[[_OverDays], DataFrame]:
+        """Runs functions over the daily totals of whole keys, all on one shuffle of the facts.
+
+        Only the days of hot keys, which the salt has scattered, are shuffled again.
         """
-        capacity = rows_per_task(self.facts.sparkSession)
-        busy = frequent_keys(self.facts, self.key, max(1, capacity // (self.max_days + 1)))
-        if len(busy) == MAX_HOT_KEYS and min(busy.values()) > capacity:
-            return F.lit(True)
-        listed = [key for key in busy if key is not None]
-        return F.col(self.key).isin(listed) if listed else F.lit(False)
+        hot, over_rows = hot_keys(self.facts, self.key), self.summary.over_rows()
+        if hot is None:
+            gathered = self._dated_facts().repartition(self.key)
+            daily = gathered.groupBy(self.key, self.date).agg(*over_rows)
+            return lambda apply: apply(daily, [self.key])
+
+        share = [self.key, "_salt"]
+        gathered = self._salted(self._dated_facts(), hot).repartition(*share)
+        # A filter on an aggregate stays above the shuffle, so Spark runs it once for both uses.
+        is_hot = (F.max("_shares") > 1).alias("_is_hot")
+        parts = gathered.groupBy(*share, self.date).agg(*over_rows, is_hot)
+        quiet = parts.where(~F.col("_is_hot")).drop("_is_hot")
+        busy = parts.where("_is_hot").groupBy(self.key, self.date).agg(*self.summary.over_totals())
+        return lambda apply: apply(quiet, share).drop("_salt").union(apply(busy, [self.key]))
+
+    def _dated_facts(self) -> DataFrame:
+        return self.facts.where(F.isnotnull(self.key) & F.isnotnull(self.date))
+
+    def _salted(self, facts: DataFrame, hot: HotKeys) -> DataFrame:
+        """The ``_salt`` is 0 unless the key is hot. It spreads even facts that are all alike."""
+        spread = F.xxhash64(F.spark_partition_id(), self.date)
+        shared = with_shares(facts, self.key, hot, "_shares")
+        return shared.withColumn("_salt", F.pmod(spread, F.col("_shares")))
 
     def _as_totals(self, facts: DataFrame, keep: Sequence[str]) -> DataFrame:
         return facts.select(*keep, self.date, *self.summary.of_row())
@@ -220,15 +260,13 @@ def trailing_join(
 ) -> DataFrame:
     """Pair each anchor with the facts of its key dated 0 to ``max_days`` days before it.
 
-    Adds that distance as ``days_before``. No fact can be merged with another here, so a hot key on
-    either side is salted instead.
+    Adds that distance as ``days_before``. No fact can be merged with another here, so a key with
+    many pairs is spread over tasks instead.
     """
-    candidates = salted_join(
+    candidates = many_to_many_join(
         _in_reached_blocks(anchors, anchor_date, max_days),
         _in_own_block(facts, fact_date, max_days),
         [key, "_block"],
-        left_hot=hot_keys(anchors, key),
-        right_hot=hot_keys(facts, key),
     )
     paired = candidates.withColumn("days_before", F.datediff(anchor_date, fact_date))
     return paired.where(F.col("days_before").between(0, max_days)).drop("_block")

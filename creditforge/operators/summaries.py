@@ -14,7 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditforge.functions.numbers import indicator, mean_of_cents, to_cents, total_of_cents
+from creditforge.functions.numbers import (
+    CENT_SCALE,
+    indicator,
+    mean_of_cents,
+    to_cents,
+    total_of_cents,
+)
 
 _BILLION = 10**9
 
@@ -51,6 +57,11 @@ class Summary:
     def __add__(self, other: Summary) -> Summary:
         return Summary({**self.totals, **other.totals}, {**self.derived, **other.derived})
 
+    def of_stored_totals(self) -> Summary:
+        """The same statistics over rows that are totals themselves."""
+        totals = {name: Total(total.merge, F.col(name)) for name, total in self.totals.items()}
+        return Summary(totals, self.derived)
+
     def of_row(self) -> list[Column]:
         """The totals of a single row."""
         return [total.value.alias(name) for name, total in self.totals.items()]
@@ -132,17 +143,18 @@ def min_max_decimal_mean(amount: Column) -> Summary:
     and for the final division. Sums too large for it fall back to doubles.
     """
     cents = F.rint(amount * 100)
+    is_huge = F.abs(cents) > 2.0**53
     left_over = amount.try_cast("decimal(33,18)") * 100 - cents.try_cast("decimal(18,0)")
     billionths = (left_over.try_cast("decimal(19,18)") * _BILLION).cast("double")
 
     def mean(total: TotalLookup) -> Column:
         fraction = F.zeroifnull(total("billionths")).try_cast("decimal(26,6)") / _BILLION
-        exact_cents = total("cents").try_cast("decimal(20,0)") + fraction
+        exact_cents = (total("cents") / CENT_SCALE).try_cast("decimal(20,0)") + fraction
         exact = F.try_divide(exact_cents, total("n") * 100).cast("double")
         return F.coalesce(exact, mean_of_cents(total("cents"), total("n")))
 
     sums = {
-        "cents": Total(SUM, cents),
+        "cents": Total(SUM, F.when(is_huge, to_cents(amount)).otherwise(cents * CENT_SCALE)),
         "billionths": Total(SUM, F.when(cents / 100 != amount, billionths)),
     }
     return min_max_mean(amount) + Summary(sums, {"mean": mean})

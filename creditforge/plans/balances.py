@@ -175,16 +175,17 @@ def month_end_balance_features(
     Given ``months`` such as ``["1997-03"]``, only those are computed and replaced.
     """
     table = StoredTable(spark, target or new_folder(spark, "month-end-balances"))
-    first, last = FIRST_DAY, LAST_DAY
+    first, last, until_last = FIRST_DAY, LAST_DAY, F.col("n") > 0
     if months is not None:
         starts = [datetime.strptime(month, "%Y-%m").date() for month in months]
         months = [f"{start:%Y-%m}" for start in starts]
         first, last = min(starts) - timedelta(LONGEST_WINDOW_DAYS), _month_end(max(starts))
-    later_balances = known_balances(transactions_between(spark, source, first, LAST_DAY))
-    is_due = F.col("month_end") <= later_balances.agg(F.last_day(F.max("date"))).scalar()
+        later = transactions_between(spark, source, last + timedelta(1), LAST_DAY)
+        if not known_balances(later).isEmpty():
+            until_last = None
     has_balances = F.isnotnull(f"min{max(SIX_HORIZONS)}")
     history = balance_history(transactions_between(spark, source, first, last))
-    snapshots = history.at_month_ends().where(has_balances & is_due)
+    snapshots = history.at_month_ends(until_last=until_last).where(has_balances)
     month = year_and_month(F.col("month_end"))
     return table.replace_partitions(snapshots, "month", month, only=months).read()
 

@@ -11,9 +11,8 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from creditforge.operators.joins import MAX_HOT_KEYS
 from creditforge.operators.lookback import Lookback, trailing_join
-from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
+from creditforge.operators.sizing import CONSTANT_ROWS, ROWS_PER_TASK_SETTING
 from creditforge.operators.summaries import min_max_decimal_mean, min_max_mean
 from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
 
@@ -25,6 +24,7 @@ STATISTICS = ("n", "min", "max", "mean")
 REGIMES = {
     "no-busy-key": {},
     "one-busy-key": {**AS_IF_HUGE, ROWS_PER_TASK_SETTING: "7500"},
+    "one-hot-key": {**AS_IF_HUGE, ROWS_PER_TASK_SETTING: "150"},
     "all-keys-busy": AS_IF_HUGE,
 }
 
@@ -108,6 +108,15 @@ def test_appended_statistics_equal_a_loop(spark, history, anchors):
     assert_same_rows(rows.collect(), expected)
 
 
+def test_stored_daily_totals_give_the_same_statistics(spark, history):
+    some = [anchor for anchor in ANCHORS if anchor[1] in (0, 5, None)]
+    anchors = frame(spark, ANCHOR_COLUMNS, some)
+    stored = history.stored_by_key().of_keys(anchors)
+    assert {row.key for row in stored.facts.collect()} == {0, 5}
+    expected = [(n, key, day, *statistics_by_loop(key, day)) for n, key, day in some]
+    assert_same_rows(stored.append_to(anchors, "day", STATISTICS).collect(), expected)
+
+
 def test_statistics_on_active_days_equal_a_loop(history):
     days = {(key, day) for key, day, x in FACTS if None not in (key, day, x)}
     rows = history.on_active_days(STATISTICS, active=F.col("n") > 0)
@@ -121,13 +130,13 @@ def test_statistics_at_month_ends_equal_a_loop(history):
     assert_same_rows(history.at_month_ends(STATISTICS).collect(), expected)
 
 
-def test_more_hot_keys_than_can_be_listed_are_all_reduced_to_days(spark):
-    n_keys, day = MAX_HOT_KEYS + 5, date(1998, 1, 1)
+def test_any_number_of_hot_keys_is_salted(spark):
+    n_keys, day = CONSTANT_ROWS + 5, date(1998, 1, 1)
     facts = frame(spark, FACT_COLUMNS, [(key, day, x) for key in range(n_keys) for x in range(5)])
     history = Lookback(facts, min_max_mean(F.col("x")), "key", horizons=[1])
     with settings(spark, AS_IF_HUGE):
         rows = history.on_active_days()
-    assert "Union" not in physical_plan(rows)
+    assert "_salt" in physical_plan(rows)
     assert_same_rows(rows.collect(), [(key, day, 0.0, 4.0, 2.0) for key in range(n_keys)])
 
 
@@ -152,6 +161,13 @@ def test_decimal_means_tie_below_a_cent_and_survive_huge_amounts(spark):
     assert means == {1: 0.00015, 2: 0.00015, 3: 0.00015, 4: pytest.approx(2e30)}
 
 
+@pytest.mark.parametrize("summary", [min_max_mean, min_max_decimal_mean])
+def test_the_mean_of_the_largest_amounts_is_finite(spark, summary):
+    facts = frame(spark, FACT_COLUMNS, [(1, date(1998, 1, 1), x) for x in (1e307, 1.7e308) * 2])
+    (row,) = Lookback(facts, summary(F.col("x")), "key").on_active_days().collect()
+    assert row.mean1 == pytest.approx(9e307)
+
+
 def test_decimal_means_rank_like_exact_fractions(spark):
     draw, day = random.Random(3), date(1998, 1, 1)
     step, base = Fraction(1, 1_000), Fraction("123456.789")

@@ -7,9 +7,21 @@ from datetime import date
 
 import pytest
 
-from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
+from creditforge.operators.encoding import one_hot_rows
+from creditforge.operators.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, fits_one_task
 from creditforge.plans import balances, borrowers, cleaning, features, portfolio
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
+from creditforge.sources import layouts
+from tests.support import (
+    AS_IF_HUGE,
+    NO_BROADCASTS,
+    assert_same_rows,
+    executed_steps,
+    frame,
+    partition_sizes,
+    physical_plan,
+    settings,
+    write_bank,
+)
 
 NEVER_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -21,8 +33,8 @@ def ledger_columns(plan: str) -> list[list[str]]:
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
-    """The partitioning columns of each shuffle."""
-    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    """The partitioning columns of each shuffle that is not just a reference to another."""
+    shuffles = re.findall(r"(?<!\], )Exchange hashpartitioning\(([^)]*)\)", plan)
     return [re.findall(r"(\w+)#", keys) for keys in shuffles]
 
 
@@ -40,27 +52,75 @@ def test_with_few_loans_the_ledger_is_scanned_once_and_not_shuffled(spark, small
 
 
 def test_many_loans_on_one_account_do_not_get_the_ledger_shuffled(spark, odd_bank):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         plan = physical_plan(balances.balance_lookback_counts(spark, odd_bank))
     assert "_block" in plan
     assert not any("_block" in keys for keys in shuffle_keys(plan))
 
 
-@pytest.mark.parametrize(
-    ("rows_per_task", "n_scans"), [("100", 2), ("4", 1)], ids=["some-keys-hot", "all-keys-hot"]
-)
-def test_with_many_loans_nothing_is_broadcast(spark, small_bank, rows_per_task, n_scans):
+@pytest.mark.parametrize("rows_per_task", ["100", "400"])
+def test_with_many_loans_the_ledger_is_scanned_once_and_thinned(spark, small_bank, rows_per_task):
     with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK_SETTING: rows_per_task}):
         plan = physical_plan(features.dummy_feature_matrix(spark, small_bank))
-    assert "Broadcast" not in plan
-    assert ledger_columns(plan) == [["ac_id", "txn_dt", "txn_bal"]] * n_scans
+    assert ledger_columns(plan) == [["ac_id", "txn_dt", "txn_bal"]]
+    # Nothing is broadcast but the shares of hot keys and the cells of a Bloom filter.
+    broadcast = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert [line for line in broadcast if not re.search("LocalTableScan|_bits", line)] == []
+    above_the_scan = plan[: re.search(r"FileScan parquet \[[^]]*txn_", plan).start()]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_the_scan.rpartition("Exchange hash")[2])
+
+
+def test_a_few_loans_out_of_a_large_table_are_broadcast(spark, small_bank):
+    with settings(spark, {**AS_IF_HUGE, ROWS_PER_TASK_SETTING: "100"}):
+        unrated = borrowers.dated_loans(spark, small_bank).where("status IS NULL")
+        assert not fits_one_task(unrated)
+        history = balances.balance_history(cleaning.clean_transactions(spark, small_bank))
+        plan = physical_plan(history.append_to(unrated, "date_loan"))
+    assert len(ledger_columns(plan)) == 1
+    assert shuffle_keys(plan) == [["account_id", "_anchor"]] * 3
+
+
+@pytest.mark.parametrize("rows_per_task", ["2000000", "1000"], ids=["no-hot-key", "hot-key"])
+def test_statistics_of_all_accounts_scan_the_ledger_once(spark, small_bank, rows_per_task):
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        ran = "\n".join(executed_steps(balances.rolling_balance_stats(spark, small_bank)))
+    assert ledger_columns(ran) == [["ac_id", "txn_dt", "txn_bal"]]
+    # The shuffles after the salted one move only the daily totals of the hot account.
+    salted = [["account_id"], ["account_id", "_salt"], ["account_id", "date"]]
+    assert sorted(shuffle_keys(ran)) == (salted if rows_per_task == "1000" else salted[:1])
+
+
+@pytest.fixture(scope="module")
+def crowded_bank(tmp_path_factory) -> str:
+    """One account with 3,000 loans, 3,000 transactions, and 3,000 rights of as many types."""
+    numbers = range(3_000)
+    tables = {
+        layouts.LOAN: [(n, 1, 970301, 1_200, 12, 100, "A") for n in numbers],
+        layouts.DISPOSITION: [(n, n, 1, f"type {n}") for n in numbers],
+        layouts.TRANSACTION: [(n, 1, 970220, *[None] * 7) for n in numbers],
+    }
+    return write_bank(tmp_path_factory.mktemp("crowded-bank"), tables)
 
 
-def test_a_busy_account_is_reduced_to_days_before_it_is_gathered(spark, large_bank):
-    plan = physical_plan(balances.rolling_balance_stats(spark, large_bank))
-    _, quiet, busy = plan.split("Window ")
-    assert shuffle_keys(quiet) == [["account_id"]]
-    assert shuffle_keys(busy) == [["account_id"], ["account_id", "date"]]
+def indicators_of_rights(spark, source):
+    return one_hot_rows(cleaning.clean_dispositions(spark, source), ["type"], ["disp_id"])
+
+
+@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCASTS], ids=["broadcasts", "no-broadcasts"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        borrowers.loan_clients,
+        borrowers.client_overview,
+        balances.loan_window_transactions,
+        indicators_of_rights,
+    ],
+)
+def test_millions_of_pairs_of_one_key_are_spread_over_tasks(spark, crowded_bank, query, broadcasts):
+    with settings(spark, {**broadcasts, "spark.sql.shuffle.partitions": "32"}):
+        sizes = partition_sizes(query(spark, crowded_bank))
+    assert sum(sizes) == 3_000**2
+    assert max(sizes) <= DEFAULT_ROWS_PER_TASK
 
 
 def test_new_loans_let_parquet_skip_the_older_ledger(spark, small_bank):
@@ -75,7 +135,8 @@ def test_a_few_loans_pick_their_customers_out_of_a_large_bank(spark, odd_bank):
     expected = borrowers.borrower_rows(loans, odd_bank)
     with settings(spark, {ROWS_PER_TASK_SETTING: "60"}):
         rows = borrowers.borrower_rows(loans, odd_bank)
-    assert len(re.findall("BroadcastHashJoin.*LeftSemi", physical_plan(rows))) == 3
+    picked_by = re.findall(r"BroadcastHashJoin \[(\w+)#.*LeftSemi", physical_plan(rows))
+    assert picked_by == ["ac_id", "clnt_identn_nbr", "card_dspl_id"]
     assert_same_rows(rows.select(expected.columns).collect(), expected.collect())
 
 
