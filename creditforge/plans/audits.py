@@ -16,6 +16,7 @@ from creditforge.operators.profile import null_audit, shape
 from creditforge.operators.reshape import project, stacked, union_all
 from creditforge.sources import codes
 from creditforge.sources.bank import Source, open_bank
+from creditforge.sources.csv_records import MISFITS
 from creditforge.sources.layouts import (
     ACCOUNT,
     BANK_TABLES,
@@ -93,10 +94,11 @@ def decode_failure_audit(spark: SparkSession, source: Source) -> DataFrame:
     def audit(table: Layout) -> DataFrame:
         records = []
         for column, decode in DECODERS[table].items():
-            n_present, n_valid = F.count(column), F.count(decode(F.col(column)))
+            n_present = F.count(column) + F.count(F.col(MISFITS)[column])
+            n_valid = F.count(decode(F.col(column)))
             records.append((column, F.count("*") - n_present, n_valid, n_present - n_valid))
         counts = stacked(["column_name", "n_null", "n_valid", "n_invalid"], records)
-        return _named(bank.read(table).agg(counts), table)
+        return _named(bank.read_with_misfits(table).agg(counts), table)
 
     return union_all(map(audit, DECODERS))
 

@@ -30,7 +30,7 @@ from creditforge.functions.text import (
 )
 from creditforge.operators.reshape import project, stacked, union_all
 from creditforge.sources import codes, layouts
-from creditforge.sources.bank import Source, open_bank
+from creditforge.sources.bank import CsvBank, Source, open_bank
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 
@@ -240,11 +240,14 @@ def publish_clean_tables(
     """Store all eight clean tables, and report the rows and nulls of every stored column.
 
     Nothing is written unless every raw table has its declared schema. Each table, named after its
-    query, is replaced in one step, so the job can be stopped or repeated at any point.
+    query, is replaced in one step, so the job can be stopped or repeated at any point. What CSV
+    files hold that cannot be read is stored beside them, as ``file_faults``.
     """
     bank = open_bank(spark, source)
     bank.check_schemas(layouts.BANK_TABLES)
     target = target or new_folder(spark, "clean-tables")
+    if isinstance(bank, CsvBank):
+        StoredTable(spark, f"{target}/file_faults").replace(bank.faults())
 
     def publish(query) -> DataFrame:
         name = query.__name__

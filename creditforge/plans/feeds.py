@@ -6,8 +6,9 @@ only the few that are not get examined field by field.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,15 @@ from creditforge.functions.text import (
     translate_whole,
     unquote,
 )
-from creditforge.operators.reshape import project, stacked, union_all
+from creditforge.operators.reshape import project, stacked
 from creditforge.sources import codes, layouts
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import Layout
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 MAX_ID_DIGITS = 18
 MAX_TERM_DIGITS = 9
 
@@ -122,6 +125,11 @@ LOAN_FEED = Feed(
 )
 FEEDS = (TRANSACTION_FEED, LOAN_FEED)
 
+# When records are salvaged, any number will do for a loan's terms.
+_ANY_NUMBERS = dict.fromkeys(("amount", "duration", "payments"), _number("double", NUMBER_PATTERN))
+LENIENT_FEEDS = (TRANSACTION_FEED, replace(LOAN_FEED, fields={**LOAN_FEED.fields, **_ANY_NUMBERS}))
+_SALVAGED_COLUMNS = ("account_id", "date", "amount", "balance", "duration", "payments", "misfits")
+
 
 def accepted_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The well-formed lines of a table or stream as clean rows with their ``line_id``."""
@@ -154,6 +162,37 @@ def ingest(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
     return accepted.read()
 
 
+def salvage(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
+    """Decode every line that has the feed's number of fields, field by field, and return the rows.
+
+    Stores them as ``records``, with the ``texts`` of all fields and, as ``name=text``, the
+    ``misfits`` that could not be decoded. Also stores the ``columns`` with their counts of empty
+    values and misfits, and the lines with another number of fields as ``quarantine``.
+    """
+    spark, line = lines.sparkSession, F.col("line_text")
+    lines = lines.where(~line.isin(feed.records.header, ""))
+    values, misfits, counts = {}, [], []
+    for header, (name, field) in zip(feed.records.file_columns, feed.fields.items(), strict=True):
+        text, stored_text = F.col(name), F.col("texts")[name]
+        fits = matches(text, field.pattern) if field.pattern else F.lit(True)
+        values[name] = field.decode(F.when(fits, text))
+        misfits.append(F.when(~fits, F.concat(F.lit(f"{header}="), text)))
+        n_empty = F.count_if(stored_text.isNull())
+        counts.append((header, F.count("*"), n_empty, F.count(stored_text) - F.count(name)))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return StoredTable(spark, f"{target}/{name}").replace(rows).read()
+
+    found = {"texts": F.struct(*feed.fields), "misfits": F.array_compact(F.array(*misfits))}
+    texts = _with_field_texts(lines.where(feed.splits(line)), feed)
+    records = store("records", project(texts, line_id="line_id", **values, **found))
+    report = stacked(["column_name", "n_records", "n_empty", "n_misfits"], counts)
+    store("columns", records.agg(report))
+    n_unsplit = store("quarantine", lines.where(~feed.splits(line))).count()
+    log.info("%s: %d lines do not split into the header's fields", feed.lines.name, n_unsplit)
+    return records
+
+
 def ingest_transaction_csv(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -168,6 +207,20 @@ def ingest_loan_csv(spark: SparkSession, source: Source, target: str | None = No
     return ingest(lines, LOAN_FEED, target or new_folder(spark, "loan-load"))
 
 
+def salvage_csv_records(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Load the records of both feeds without loss: what does not fit its type stays as text."""
+    target = target or new_folder(spark, "salvaged-records")
+
+    def records(lines: DataFrame, feed: Feed) -> DataFrame:
+        salvaged = salvage(lines, feed, f"{target}/{feed.lines.name}").drop("texts")
+        return salvaged.withColumnRenamed(next(iter(feed.fields)), "record_id")
+
+    both = _for_both_feeds(spark, source, records, LENIENT_FEEDS)
+    return both.select("source", "line_id", "record_id", *_SALVAGED_COLUMNS)
+
+
 def csv_rejected_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The malformed lines of both feeds with the first fault of each, for their sender to fix."""
     return _for_both_feeds(spark, source, rejected_lines)
@@ -229,18 +282,25 @@ def _with_field_texts(lines: DataFrame, feed: Feed, only_where: Column | None =
 
 
 def _for_both_feeds(
-    spark: SparkSession, source: Source, report: Callable[[DataFrame, Feed], DataFrame]
+    spark: SparkSession,
+    source: Source,
+    report: Callable[[DataFrame, Feed], DataFrame],
+    feeds: tuple[Feed, Feed] = FEEDS,
 ) -> DataFrame:
     bank = open_bank(spark, source)
-    return union_all(
-        report(bank.read(feed.lines), feed).select(F.lit(feed.lines.name).alias("source"), "*")
-        for feed in FEEDS
-    )
+
+    def named(feed: Feed) -> DataFrame:
+        rows = report(bank.read(feed.lines), feed)
+        return rows.select(F.lit(feed.lines.name).alias("source"), "*")
+
+    transactions, loans = map_concurrently(spark, named, feeds)
+    return transactions.unionByName(loans, allowMissingColumns=True)
 
 
 QUERIES = (
     ingest_transaction_csv,
     ingest_loan_csv,
+    salvage_csv_records,
     csv_rejected_lines,
     csv_load_report,
     csv_column_types,

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditforge.concurrency import map_concurrently
+from creditforge.operators.reshape import union_all
+from creditforge.sources.csv_records import MALFORMED, MISFITS, MISFITS_TYPE, decoded, text_schema
 from creditforge.sources.layouts import ALL_TABLES, BANK_TABLES, Layout
+from creditforge.sources.workspace import scratch_table
+
+log = logging.getLogger(__name__)
 
 # A Unicode noncharacter, for marks that Spark needs but no value holds. Its default marks would
 # read a quoted empty text as null, and swallow a NUL before a quote.
@@ -60,6 +69,10 @@ class Bank(ABC):
     def stored_schema(self, layout: Layout) -> StructType:
         """The schema that the source itself reports."""
 
+    def read_with_misfits(self, layout: Layout) -> DataFrame:
+        """The table with a map of the texts that were not of their column's type, and are null."""
+        return self.read(layout).withColumn(MISFITS, F.lit(None).cast(MISFITS_TYPE))
+
     def check_schemas(self, layouts: Iterable[Layout]) -> None:
         """Fail early on schema drift; a renamed Parquet column would silently read as null."""
         found = map_concurrently(self.spark, self._schema_problems, layouts)
@@ -125,24 +138,41 @@ class CatalogBank(Bank):
 class CsvBank(Bank):
     """A folder with a CSV file, or a subfolder of part files, for each table.
 
-    Headers are checked against the layout as the files are read. Set ``multi_line`` if values may
-    hold line breaks; Spark then reads each file in one task, so large tables must come in parts.
+    Each table is parsed once, when it is first read, into Parquet in the shared folder. That checks
+    the header of every file. Records with too few or too many fields are left out, and values that
+    are not of their column's type become null; both are logged, and listed by :meth:`faults`. Set
+    ``multi_line`` if values may hold line breaks; Spark then reads each file in one task, so large
+    tables must come in parts.
     """
 
     multi_line: bool = False
+    _tables: dict[Layout, DataFrame] = field(default_factory=dict, init=False, compare=False)
+    _locks: dict[Layout, Lock] = field(
+        default_factory=lambda: {layout: Lock() for layout in ALL_TABLES}, init=False, compare=False
+    )
 
     def read(self, layout: Layout) -> DataFrame:
-        reader = self.spark.read.schema(_file_schema(layout)).options(**self._options(layout))
-        return reader.csv(self.path(layout)).toDF(*layout.columns)
+        return self.read_with_misfits(layout).drop(MISFITS)
+
+    def read_with_misfits(self, layout: Layout) -> DataFrame:
+        return self._landed(layout).where(F.isnull(MALFORMED)).drop(MALFORMED)
 
     def read_stream(self, layout: Layout, **options: str | int) -> DataFrame:
-        reader = self.spark.readStream.schema(_file_schema(layout))
-        reader = reader.options(**self._options(layout), **options)
-        return reader.csv(_as_glob(self.path(layout))).toDF(*layout.columns)
+        reader = self.spark.readStream.schema(text_schema(layout.file_columns))
+        texts = reader.options(**self._options(layout), **options).csv(_as_glob(self.path(layout)))
+        return decoded(texts, layout.schema).where(F.isnull(MALFORMED)).select(layout.columns)
 
     def stored_schema(self, layout: Layout) -> StructType:
+        """The declared schema, once every header has been found to agree with it."""
         return self.read(layout).schema
 
+    def faults(self, layouts: Iterable[Layout] = BANK_TABLES) -> DataFrame:
+        """What could not be read: ``table_name``, ``record_id``, ``column_name`` and ``text``.
+
+        A record that was left out has no column name, and all of its text.
+        """
+        return union_all(_faults(self._landed(layout), layout) for layout in layouts)
+
     def path(self, layout: Layout) -> str:
         """Where the table's file or part files lie."""
         return f"{self.location}/{layout.file_name}"
@@ -154,8 +184,32 @@ class CsvBank(Bank):
             "nullValue": layout.missing_mark or _UNUSED_MARK,
             "multiLine": self.multi_line,
             "enforceSchema": False,
+            "columnNameOfCorruptRecord": MALFORMED,
+            # A parser that skips unused fields does not notice when some are missing.
+            "columnPruning": False,
         }
 
+    def _landed(self, layout: Layout) -> DataFrame:
+        with self._locks[layout]:
+            if layout not in self._tables:
+                self._tables[layout] = self._land(layout)
+        return self._tables[layout]
+
+    def _land(self, layout: Layout) -> DataFrame:
+        reader = self.spark.read.schema(text_schema(layout.file_columns))
+        texts = reader.options(**self._options(layout)).csv(self.path(layout))
+        try:
+            landed = scratch_table(decoded(texts, layout.schema), layout.name)
+        except Py4JJavaError as error:
+            if "CSV header" not in str(error):
+                raise
+            raise SchemaMismatch(f"{layout.file_name} should begin with {layout.header}") from error
+        n_malformed, n_unfit = landed.agg(F.count(MALFORMED), F.count(MISFITS)).first()
+        if n_malformed or n_unfit:
+            message = "%s: %d records are malformed and left out, %d hold values of another type"
+            log.warning(message, layout.file_name, n_malformed, n_unfit)
+        return landed
+
 
 Source = str | Bank
 
@@ -187,9 +241,11 @@ def _as_declared(table: DataFrame, layout: Layout) -> DataFrame:
     return table.select(layout.columns).to(layout.schema)
 
 
-def _file_schema(layout: Layout) -> StructType:
-    columns = zip(layout.file_columns, layout.schema, strict=True)
-    return StructType([StructField(name, column.dataType) for name, column in columns])
+def _faults(landed: DataFrame, layout: Layout) -> DataFrame:
+    faulty = landed.where(F.isnotnull(MALFORMED) | F.isnotnull(MISFITS))
+    listed = faulty.select(layout.id_column, MALFORMED, F.explode_outer(MISFITS))
+    columns = F.lit(layout.name), layout.id_column, "key", F.coalesce(MALFORMED, "value")
+    return listed.select(*columns).toDF("table_name", "record_id", "column_name", "text")
 
 
 def _type_names(schema: StructType) -> dict[str, str]:
