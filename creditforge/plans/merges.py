@@ -2,6 +2,7 @@
 
 A stored row remembers the ``line_id`` that it came from, and only a later line replaces it. So a
 feed can be applied twice, file by file, in any order, or again after a stop, to the same effect.
+Only the files that hold a replaced row are written again, and a feed with no news changes nothing.
 The target of a merge may be a published clean table, from which later jobs then read.
 """
 
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import run_concurrently
-from creditforge.operators.joins import null_safe_join
+from creditforge.operators.joins import null_safe_join, with_ids_of
 from creditforge.operators.lookback import SIX_HORIZONS, Lookback
 from creditforge.operators.reshape import latest_per_key
+from creditforge.operators.sizing import fits_one_task, has_few_rows
 from creditforge.operators.summaries import count_where
 from creditforge.plans.balances import BALANCE_STATISTICS, balance_history
 from creditforge.plans.borrowers import dated_loans
@@ -37,6 +39,20 @@ def initial_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumns({"outcome": F.lit(KEPT), "line_id": F.lit(None).cast("bigint")})
 
 
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row once, given that rows with equal ids are equal and that no id is null.
+
+    Copies are rare, so in a large table they are found from the ids, and only they are shuffled.
+    """
+    if not fits_one_task(rows):
+        counts = rows.groupBy(id_column).count()
+        repeated = scratch_table(counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
+        if has_few_rows(repeated):
+            matching = partial(rows.join, F.broadcast(repeated), id_column)
+            return matching("anti").union(matching("semi").distinct())
+    return rows.distinct()
+
+
 def unmerged_rows(table: StoredTable, clean: DataFrame) -> DataFrame | None:
     """The rows that a first merge starts from, or None if the table has had one.
 
@@ -58,52 +74,59 @@ def latest_lines(feed_rows: DataFrame, key: str) -> DataFrame:
 def pending_changes(table: StoredTable, latest: DataFrame, key: str, *recall: str) -> DataFrame:
     """Those of the :func:`latest_lines` that are later than the stored row, with their ``outcome``.
 
-    The struct ``stored`` holds the columns in ``recall`` of the row that will be replaced.
+    The struct ``stored`` holds the columns in ``recall`` of the row that will be replaced. The
+    result is stored itself.
     """
     before = F.struct("outcome", "line_id", *recall).alias("stored")
-    # The semi join spares shuffling the whole table whenever the feed is small enough to broadcast.
-    stored = table.read().join(latest.select(key), key, "semi").select(key, before)
+    stored = with_ids_of(table.read(), latest, key).select(key, before)
     is_later = F.coalesce(F.col("line_id") > F.col("stored.line_id"), F.lit(True))
     outcome = F.when(F.col("stored.outcome") != INSERTED, UPDATED).otherwise(INSERTED)
-    return latest.join(stored, key, "left").where(is_later).withColumn("outcome", outcome)
+    changes = latest.join(stored, key, "left").where(is_later).withColumn("outcome", outcome)
+    return scratch_table(changes, "changes")
 
 
 def apply_transactions(table: StoredTable, latest: DataFrame) -> None:
-    """Upsert the latest transaction lines into the stored ledger."""
-    table.upsert(pending_changes(table, latest, "trans_id").drop("stored"), ["trans_id"])
+    """Merge the latest transaction lines into the stored ledger."""
+    table.merge(pending_changes(table, latest, "trans_id"), "trans_id")
 
 
 def apply_loans(table: StoredTable, latest: DataFrame) -> None:
-    """Upsert the latest loan lines into the stored loans, which keep the label they began with."""
+    """Merge the latest loan lines into the stored loans, which keep the label they began with."""
     changes = pending_changes(table, latest, "loan_id", "previous_response")
-    table.upsert(changes.select("*", "stored.previous_response").drop("stored"), ["loan_id"])
+    table.merge(changes.select("*", "stored.previous_response"), "loan_id")
 
 
 def apply_balances(ledger: StoredTable, touched_days: StoredTable, latest: DataFrame) -> None:
-    """Upsert the latest lines into the ledger, having first noted the days that they touch."""
-    changes = scratch_table(pending_changes(ledger, latest, "trans_id", *_ACCOUNT_DAY), "changes")
-    days_before = changes.select("stored.*").select(*_ACCOUNT_DAY)
-    touched_days.append(changes.select(*_ACCOUNT_DAY).union(days_before))
-    ledger.upsert(changes.drop("stored"), ["trans_id"])
+    """Merge the latest lines into the ledger, having first noted the days that they touch.
+
+    A corrected transaction keeps, as ``first_stored``, the account and day it had before any feed.
+    """
+    changes = pending_changes(ledger, latest, "trans_id", *_ACCOUNT_DAY, "first_stored")
+    day_before = F.struct(*(f"stored.{name}" for name in _ACCOUNT_DAY))
+    touched_days.append(changes.select(F.inline(F.array(F.struct(*_ACCOUNT_DAY), day_before))))
+    is_first_change = F.col("stored.outcome") == KEPT
+    first_stored = F.when(is_first_change, day_before).otherwise(F.col("stored.first_stored"))
+    ledger.merge(changes.withColumn("first_stored", first_stored), "trans_id")
 
 
 def refresh_statistics(
-    statistics: StoredTable, touched_days: StoredTable, loans: DataFrame, transactions: DataFrame
+    statistics: StoredTable, touched_days: StoredTable, loans: DataFrame, ledger: DataFrame
 ) -> None:
     """Recompute the loans whose window holds a touched day, and those that are new or were moved.
 
     A correction can take away a window's minimum, so loans are recomputed, not adjusted. The days
-    are forgotten last, so a stopped run's work is finished by the next, whatever its feed.
+    are forgotten last, so a stopped run's work is finished by the next, whatever its feed. Whether
+    a loan is ``affected`` follows from the ledger as it is now, not from the runs that led there.
     """
-    longest = max(SIX_HORIZONS)
-    counted = count_where("n", F.lit(True))
-    touches = Lookback(touched_days.read(), counted, "account_id", horizons=[longest])
-    marked = touches.append_to(loans, "date_loan", ["n"])
-    marked = marked.withColumn("affected", F.col(f"n{longest}") > 0)
+    marked = _marked(loans, touched_days.read(), "touched")
     known = statistics.read().select(*_LOAN_WINDOW, F.lit(True).alias("known"))
     due = null_safe_join(marked, known, _LOAN_WINDOW, "left")
-    due = due.where(F.col("affected") | F.isnull("known")).select(*_LOAN_WINDOW, "affected")
-    statistics.upsert(_statistics(scratch_table(due, "due-loans"), transactions), ["loan_id"])
+    due = scratch_table(due.where(F.col("touched") | F.isnull("known")), "due-loans")
+    if not due.isEmpty():
+        both_days = F.inline(F.array(F.struct(*_ACCOUNT_DAY), "first_stored"))
+        fed_days = ledger.where(F.isnotnull("line_id")).select(both_days)
+        due = scratch_table(_marked(due, fed_days, "affected"), "due-loans")
+        statistics.upsert(_statistics(due, ledger), ["loan_id"])
     touched_days.clear()
 
 
@@ -120,7 +143,7 @@ def merge_transaction_feed(
     def store_first_version() -> None:
         transactions = unmerged_rows(table, clean_transactions(spark, source))
         if transactions is not None:
-            table.replace(initial_rows(transactions.distinct()))
+            table.replace(initial_rows(without_copies(transactions, "trans_id")))
 
     read_feed = partial(latest_lines, _feed_rows(spark, source, TRANSACTION_FEED), "trans_id")
     latest, _ = run_concurrently(spark, read_feed, store_first_version)
@@ -144,8 +167,8 @@ def refresh_balance_lookback(
 ) -> DataFrame:
     """Bring the stored balance statistics of all loans up to date with the transaction feed.
 
-    The first run stores ``balances``, each transaction once, and the ``statistics`` from them.
-    ``affected`` marks the loans that a feed has made it recompute.
+    The first run stores ``balances``, each transaction once, and the ``statistics`` from them. A
+    loan is ``affected`` if its window holds a winning line, or the transaction that one replaced.
     """
     target = target or new_folder(spark, "balance-lookback")
     names = ("balances", "touched_days", "statistics")
@@ -153,9 +176,12 @@ def refresh_balance_lookback(
     loans = dated_loans(spark, source).withColumn("affected", F.lit(False))
 
     def store_first_versions() -> None:
+        balances = clean_transactions(spark, source).select(*_BALANCE_FIELDS)
+        account_day = balances.select(*_ACCOUNT_DAY).schema
+        touched_days.create_if_missing(account_day)
         if not ledger.exists():
-            balances = clean_transactions(spark, source).select(*_BALANCE_FIELDS)
-            ledger.replace(initial_rows(balances.distinct()))
+            rows = initial_rows(without_copies(balances, "trans_id"))
+            ledger.replace(rows.withColumn("first_stored", F.lit(None).cast(account_day)))
         if not statistics.exists():
             statistics.replace(_statistics(loans, ledger.read()))
 
@@ -171,6 +197,14 @@ def _feed_rows(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return accepted_rows(open_bank(spark, source).read(feed.lines), feed)
 
 
+def _marked(loans: DataFrame, days: DataFrame, name: str) -> DataFrame:
+    """The loans with a flag for whether their longest window holds one of the account days."""
+    longest = max(SIX_HORIZONS)
+    marks = Lookback(days, count_where("n", F.lit(True)), "account_id", horizons=[longest])
+    counted = marks.append_to(loans.select(*_LOAN_WINDOW), "date_loan", ["n"])
+    return counted.select(*_LOAN_WINDOW, (F.col(f"n{longest}") > 0).alias(name))
+
+
 def _statistics(loans: DataFrame, transactions: DataFrame) -> DataFrame:
     rows = loans.select(*_LOAN_WINDOW, "affected")
     return balance_history(transactions).append_to(rows, "date_loan")

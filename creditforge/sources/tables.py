@@ -1,25 +1,28 @@
-"""Stored result tables: Parquet folders that are replaced, extended or upserted all or nothing."""
+"""Stored result tables: Parquet folders that are replaced, extended or merged all or nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditforge.operators.joins import null_safe_join
+from creditforge.operators.joins import null_safe_join, with_ids_of
 from creditforge.operators.reshape import latest_per_key, union_all
-from creditforge.sources.versions import VersionedFolder
+from creditforge.operators.sizing import rows_per_task
+from creditforge.sources.versions import SUBFOLDER_PREFIX, VersionedFolder
 
 # Upserts that readers reconcile before the table is rewritten with them.
 MAX_PENDING_UPSERTS = 16
+# When a table's rows lie in more folders than this, the smaller half of them is rewritten as one.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The ``folders`` of a table's rows, and those of later ``changes`` by key, oldest first."""
+    """The ``folders`` or single files of a table's rows, and later ``changes`` by key in order."""
 
     schema: dict | None = None
     folders: Sequence[str] = ()
@@ -80,16 +83,44 @@ class StoredTable:
 
     def clear(self) -> StoredTable:
         """Leave the table without rows."""
-        self._folder.publish(asdict(_Version(self._version().schema)))
+        if not self.is_blank():
+            self._folder.publish(asdict(_Version(self._version().schema)))
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Add the rows."""
-        if self._version().changes:
-            self.compact()
-        folders = [*self._version().folders, self._write(rows)]
+        written = self._write(rows)
+        if self.exists() and self._scan(rows.schema, [written]).isEmpty():
+            return self._note_batch(batch)
+        folders = self._bounded(rows.schema, [*self._settled().folders, written])
         return self._publish(rows.schema, folders=folders, batch=batch)
 
+    def merge(self, rows: DataFrame, id_column: str) -> StoredTable:
+        """Insert stored rows, one per integer id, in place of any rows of the table with their ids.
+
+        The files that hold such a row are written again and all others stay, so readers need no
+        join. This suits a large table that is read often; :meth:`upsert` suits frequent changes.
+        """
+        n_rows = rows.count()
+        if not n_rows:
+            return self
+        version = self._settled()
+        schema = StructType.fromJson(version.schema)
+        located = self._scan(schema, version.folders).select(id_column, "_metadata.file_path")
+        holding = with_ids_of(located, rows, id_column).select("file_path").distinct()
+        touched = {_relative(row.file_path) for row in holding.collect()}
+
+        ids = rows.select(id_column)
+        ids = F.broadcast(ids) if n_rows <= rows_per_task(self.spark) else ids
+        others = self._scan(schema, sorted(touched)).join(ids, id_column, "anti")
+        written = self._write(rows.select(schema.names).to(schema).unionByName(others))
+
+        opened = set(map(_subfolder, touched))
+        whole = [path for path in version.folders if _subfolder(path) not in opened]
+        files = self._scan(schema, sorted(set(version.folders) - set(whole))).inputFiles()
+        folders = [*whole, *sorted(set(map(_relative, files)) - touched), written]
+        return self._publish(schema, folders=self._bounded(schema, folders), batch=version.batch)
+
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> StoredTable:
         """Insert the rows, one per key, in place of any stored rows with their keys.
 
@@ -103,6 +134,8 @@ class StoredTable:
             raise ValueError(f"the table's key is {', '.join(version.key)}")
         schema = StructType.fromJson(version.schema)
         changes = [*version.changes, self._write(rows.select(schema.names).to(schema))]
+        if self._scan(schema, changes[-1:]).isEmpty():
+            return self._note_batch(batch)
         self._publish(schema, folders=version.folders, changes=changes, key=key, batch=batch)
         return self.compact() if len(changes) >= MAX_PENDING_UPSERTS else self
 
@@ -135,12 +168,31 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """The subfolders that the current version does not use, for a retention job to clear."""
         version = self._version()
-        used = {folder.partition("/")[0] for folder in (*version.folders, *version.changes)}
+        used = set(map(_subfolder, (*version.folders, *version.changes)))
         return sorted(set(self._folder.subfolders()) - used)
 
     def _version(self) -> _Version:
         return _Version(**(self._folder.current() or {}))
 
+    def _settled(self) -> _Version:
+        """The current version, after any pending upserts have been compacted."""
+        version = self._version()
+        return self.compact()._version() if version.changes else version
+
+    def _note_batch(self, batch: int | None) -> StoredTable:
+        if batch is not None:
+            self._folder.publish(asdict(replace(self._version(), batch=batch)))
+        return self
+
+    def _bounded(self, schema: StructType, paths: Sequence[str]) -> list[str]:
+        """The same rows in at most :data:`MAX_FOLDERS` folders. Large ones are seldom rewritten."""
+        subfolders = set(map(_subfolder, paths))
+        if len(subfolders) <= MAX_FOLDERS:
+            return list(paths)
+        largest = sorted(subfolders, key=self._folder.size)[-(MAX_FOLDERS // 2) :]
+        small = self._scan(schema, [path for path in paths if _subfolder(path) not in largest])
+        return [*(path for path in paths if _subfolder(path) in largest), self._write(small)]
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = (f"{self._folder.path}/{folder}" for folder in folders)
         # Without partition discovery, which would refuse partitions that lie under different roots.
@@ -154,3 +206,11 @@ class StoredTable:
     def _publish(self, schema: StructType, **content) -> StoredTable:
         self._folder.publish(asdict(_Version(schema.toNullable().jsonValue(), **content)))
         return self
+
+
+def _subfolder(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _relative(file_address: str) -> str:
+    return file_address[file_address.rindex(f"/{SUBFOLDER_PREFIX}") + 1 :]

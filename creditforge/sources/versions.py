@@ -13,6 +13,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+SUBFOLDER_PREFIX = "data-"
+
 
 class VersionedFolder:
     """A folder whose content changes in published steps."""
@@ -24,11 +26,15 @@ class VersionedFolder:
 
     def new_subfolder(self) -> str:
         """The name of a subfolder that no other run writes to."""
-        return f"data-{uuid.uuid4().hex}"
+        return f"{SUBFOLDER_PREFIX}{uuid.uuid4().hex}"
 
     def subfolders(self) -> list[str]:
         """All subfolders that runs have written to, published or not."""
-        return self.find("data-*")
+        return self.find(f"{SUBFOLDER_PREFIX}*")
+
+    def size(self, subfolder: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._inside(subfolder)).getLength()
 
     def current(self) -> dict | None:
         """The newest note, or None before the first is published."""

@@ -7,19 +7,22 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from creditforge.catalogue import QUERIES, sql_definitions
+from creditforge.plans import merges
 from creditforge.plans.balances import month_end_balance_features
 from creditforge.plans.features import warehouse_feature_table
-from creditforge.plans.feeds import ingest_loan_csv
+from creditforge.plans.feeds import ingest_loan_csv, salvage_csv_records
 from creditforge.plans.merges import refresh_balance_lookback
 from creditforge.sources import layouts
 from creditforge.sources.bank import ParquetBank
 from creditforge.sources.tables import StoredTable
+from creditforge.sources.versions import VersionedFolder
 from tests.odd_bank import odd_tables
 from tests.support import (
     arrow_table,
@@ -67,6 +70,22 @@ def test_malformed_lines_are_quarantined_with_their_first_fault(spark, tmp_path)
     assert_same_rows(quarantine.collect(), [(*line, faults[line[2]]) for line in lines[3:]])
 
 
+def test_salvaging_counts_empty_values_misfits_and_unsplit_lines_apart(spark, tmp_path):
+    texts = [layouts.LOAN.header, '1,2,93x705,,12,8033.00,"A"', '2,2,,"1 ""k""",12,5,', "", "3,2"]
+    lines = [(number, "july.csv", text) for number, text in enumerate(texts)]
+    bank = write_bank(tmp_path / "bank", {layouts.LOAN_LINES: lines})
+    records = salvage_csv_records(spark, bank, f"{tmp_path}/load").select("payments", "misfits")
+    assert_same_rows(records.collect(), [(8033.0, ["date=93x705"]), (5.0, ['amount=1 "k"'])])
+
+    def stored(name: str) -> list:
+        return StoredTable(spark, f"{tmp_path}/load/loan_csv/{name}").read().collect()
+
+    flawed = {name: tuple(counts) for name, _, *counts in stored("columns") if any(counts)}
+    assert flawed == {"date": (1, 1), "amount": (1, 1), "status": (1, 0)}
+    assert stored("quarantine") == lines[-1:]
+    assert {row.texts.payments for row in stored("records")} == {"8033.00", "5"}
+
+
 @pytest.mark.parametrize(
     ("name", "feed"),
     [
@@ -80,11 +99,15 @@ def test_merging_file_by_file_gives_the_same_table(spark, odd_bank, tmp_path, na
 
 def test_refreshing_file_by_file_gives_the_same_statistics(spark, odd_bank, tmp_path):
     name = "refresh_balance_lookback"
-    stepwise = run_file_by_file(spark, name, layouts.TRANSACTION_LINES, tmp_path).collect()
-    _, at_once = run_sql(odd_bank, DEFINITIONS[name])
-    assert_same_rows([row[:-1] for row in stepwise], [row[:-1] for row in at_once])
-    # A line that a later file overrules has had its loans recomputed in the meantime.
-    assert {row[0] for row in stepwise if row[-1]} >= {row[0] for row in at_once if row[-1]}
+    stepwise = run_file_by_file(spark, name, layouts.TRANSACTION_LINES, tmp_path)
+    assert_matches_sql(stepwise, odd_bank, DEFINITIONS[name])
+
+
+@pytest.mark.parametrize("job", merges.QUERIES)
+def test_a_repeated_feed_publishes_nothing(spark, odd_bank, tmp_path, job):
+    job(spark, odd_bank, str(tmp_path))
+    with patch.object(VersionedFolder, "publish", side_effect=AssertionError("published again")):
+        job(spark, odd_bank, str(tmp_path))
 
 
 def test_later_jobs_see_what_was_merged_into_the_published_tables(spark, odd_bank, tmp_path):
@@ -146,7 +169,7 @@ def test_a_correction_that_is_overruled_during_a_stop_leaves_no_trace(three_loan
     with stopping("statistics", published=True):
         refresh()
     deliver(three_loans, layouts.TRANSACTION_LINES, [(2, "later.csv", "1;1;970220;;;;-4;;;")])
-    assert refresh() == [(1, -4.0, True), (2, None, True), (3, 9.0, False)]
+    assert refresh() == [(1, -4.0, True), (2, None, False), (3, 9.0, False)]
 
 
 def test_new_and_redated_loans_get_their_statistics(three_loans, refresh):

@@ -80,6 +80,37 @@ def test_an_upsert_writes_only_its_own_rows(spark, table, folder, rows):
     assert all(file.exists() for file in before)
 
 
+def test_a_merge_writes_again_only_the_files_that_hold_its_ids(spark, folder, rows):
+    def numbers(table: StoredTable) -> dict:
+        return {row.id: row.x for row in table.read().collect()}
+
+    in_four_files = spark.range(0, 400, 1, 4).selectExpr("'a' AS month", "int(id)", "0d AS x")
+    table = StoredTable(spark, str(folder)).replace(in_four_files)
+    first_files = set(table.read().inputFiles())
+    with stopping("table"):
+        table.merge(rows(("a", 399, 9.0)), "id")
+    table.merge(rows(("a", 150, 1.0), ("a", 900, 2.0)), "id").merge(rows(("a", 5, 3.0)), "id")
+    assert len(first_files & set(table.read().inputFiles())) == 2
+    assert "Join" not in physical_plan(table.read()) and table.read().count() == 401
+    assert numbers(table) == dict.fromkeys(range(400), 0.0) | {150: 1.0, 900: 2.0, 5: 3.0}
+
+
+def test_a_change_without_rows_adds_no_folder(table, rows):
+    files = table.read().inputFiles()
+    table.merge(rows(), "id").append(rows()).upsert(rows(), ["id"], batch=3)
+    assert (table.read().inputFiles(), table.last_batch()) == (files, 3)
+
+
+def test_the_folders_of_a_table_stay_few_over_fifty_batches(spark, folder):
+    table = StoredTable(spark, str(folder)).replace(spark.range(-50_000, 0))
+    large_files = set(table.read().inputFiles())
+    for number in range(50):
+        files = table.append(spark.range(number, number + 1, 1, 1), number).read().inputFiles()
+        assert len({file.rpartition("/")[0] for file in files}) <= tables.MAX_FOLDERS
+    assert large_files < set(files)
+    assert sorted(row.id for row in table.read().where("id >= 0").collect()) == list(range(50))
+
+
 def test_gathered_upserts_are_compacted(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     assert "Join" in physical_plan(table.upsert(rows(("a", 1, 8.0)), ["id"]).read())
