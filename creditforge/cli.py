@@ -20,6 +20,14 @@ from creditforge.session import build_session
 from creditforge.sources.bank import Bank, CatalogBank, CsvBank, ParquetBank, export_csv, open_bank
 from creditforge.sources.tables import StoredTable
 
+
+def _feature_set(text: str) -> tuple[str, list[str]]:
+    name, equals, features = text.partition("=")
+    if not (equals and name.isidentifier()):
+        raise ArgumentTypeError(f"expected NAME=FEATURE,FEATURE,..., not {text!r}")
+    return name, features.split(",")
+
+
 # The optional parameters of jobs. A job gets the options that its signature names, and for a
 # parameter whose default is a dataclass, those of its fields.
 JOB_OPTIONS = {
@@ -34,6 +42,12 @@ JOB_OPTIONS = {
     "n_trees": {"type": int, "help": "number of trees"},
     "max_depth": {"type": int, "help": "greatest depth of a tree"},
     "seed": {"type": int, "help": "seed of the split and the forest"},
+    "features": {"nargs": "+", "metavar": "NAME", "help": "the features to learn from"},
+    "feature_sets": {"nargs": "+", "type": _feature_set, "help": "lists such as terms=amount,min6"},
+    "loan_date": {"type": date.fromisoformat, "help": "day of the proposed loan"},
+    "amount": {"type": int, "help": "amount of the proposed loan"},
+    "duration": {"type": int, "help": "months of the proposed loan"},
+    "payments": {"type": float, "help": "monthly payment of the proposed loan"},
     "files_per_batch": {"type": int, "help": "most files to take in one micro-batch"},
     "interval": {"help": "keep looking for new files this often, such as '5 minutes'"},
 }
@@ -149,13 +163,19 @@ def _add_job_options(parser: ArgumentParser, job: Callable) -> None:
         for name, value in values.items():
             option = parser.add_argument(f"--{name.replace('_', '-')}", **JOB_OPTIONS[name])
             if value is not None:
-                option.default, option.help = value, f"{option.help} (default: {value})"
+                shown = " ".join(value) if isinstance(value, tuple) else value
+                option.default, option.help = value, f"{option.help} (default: {shown})"
+        if parameter == "features":
+            leaving_out = {**JOB_OPTIONS["features"], "help": "features to leave out"}
+            parser.add_argument("--without", **leaving_out, default=[], choices=default)
 
 
 def _job_parameters(job: Callable, options: Namespace) -> dict[str, Any]:
     def chosen(name: str, default: Any) -> Any:
         if is_dataclass(default):
             return replace(default, **{field: getattr(options, field) for field in asdict(default)})
+        if name == "features":
+            return [feature for feature in options.features if feature not in options.without]
         return getattr(options, name)
 
     return {name: chosen(name, default) for name, default in _defaults(job).items()}

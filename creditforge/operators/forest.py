@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,7 +14,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditforge.operators.reshape import constant_rows
 from creditforge.operators.splits import SEED
 from creditforge.sources.versions import VersionedFolder
 from creditforge.sources.workspace import checkpoint
@@ -32,6 +32,10 @@ _HUGE = 1e307
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class NoExamples(ValueError):
+    """A forest that has learnt nothing was to be saved."""
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of a forest. Each node chooses among the square root of the features."""
@@ -56,10 +60,15 @@ def predicted_class(probability: Column) -> Column:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. Rows bring their ``features`` as an array in the order of the names."""
+    """A fitted forest. Rows bring their ``features`` as an array in the order of the names.
 
-    model: RandomForestClassificationModel
+    Without examples there is no ``model``. Its reports show trees that never split, its estimates
+    are null, and it cannot be saved.
+    """
+
+    model: RandomForestClassificationModel | None
     feature_names: tuple[str, ...]
+    n_trees: int
 
     @classmethod
     def fit(
@@ -73,51 +82,53 @@ class Forest:
 
         Spark draws the bootstrap samples partition by partition, so the rows are laid out by their
         keys first: the same rows give the same forest whatever their order or the cluster's size.
-        Without any example the forest is undecided and estimates 0.5 for every row.
         """
         n_examples = examples.count()
-        if n_examples:
-            laid_out = examples.repartition(_partitions(n_examples), *keys)
-            laid_out = laid_out.sortWithinPartitions(*keys)
-        else:
-            log.warning("no examples to train on; the forest will be undecided about every row")
-            blank = F.array_repeat(F.lit(0.0), len(feature_names))
-            one_of_each = [(blank, 0), (blank, 1)]
-            laid_out = constant_rows(examples.sparkSession, ["features", "label"], one_of_each)
+        if not n_examples:
+            log.warning("there is no example to learn from; all estimates will be null")
+            return cls(None, tuple(feature_names), settings.n_trees)
+        laid_out = examples.repartition(_partitions(n_examples), *keys).sortWithinPartitions(*keys)
         training = laid_out.select(
-            array_to_vector(F.transform("features", _finite)).alias("_vector"),
+            array_to_vector(_finite(F.col("features"))).alias("_vector"),
             F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
         )
         classifier = RandomForestClassifier(
             featuresCol="_vector",
             probabilityCol="_probabilities",
             predictionCol="",
-            rawPredictionCol="",
+            rawPredictionCol="_votes",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             featureSubsetStrategy="sqrt",
-            bootstrap=n_examples > 0,
             seed=settings.seed,
             # Remembering each row's node halves the training time. A lost partition of that cache
             # is rebuilt from the checkpointed rows, so it needs no checkpoints of its own.
             cacheNodeIds=True,
             checkpointInterval=-1,
         )
-        return cls(classifier.fit(checkpoint(training)), tuple(feature_names))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the ``probability`` of label 1 and the ``prediction``."""
-        vectors = rows.withColumn("_vector", array_to_vector(F.col("features")))
-        probability = vector_to_array(F.col("_probabilities"))[1]
-        kept = (name for name in rows.columns if name != "features")
-        scored = self.model.transform(vectors).select(*kept, probability.alias("probability"))
+        return cls(classifier.fit(checkpoint(training)), tuple(feature_names), settings.n_trees)
+
+    def score(self, rows: DataFrame, votes: bool = False) -> DataFrame:
+        """Replace ``features`` by the ``probability`` of label 1 and the ``prediction``.
+
+        ``votes`` puts an array before them with the trees' summed shares for labels 0 and 1.
+        """
+        kept = [name for name in rows.columns if name != "features"]
+        shares = probabilities = F.lit(None).cast("array<double>")
+        if self.model:
+            rows = self.model.transform(rows.withColumn("_vector", array_to_vector("features")))
+            shares, probabilities = vector_to_array("_votes"), vector_to_array("_probabilities")
+        if votes:
+            kept.append(shares.alias("votes"))
+        scored = rows.select(*kept, probabilities[1].alias("probability"))
         return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
     def tree_stats(self, spark: SparkSession) -> DataFrame:
         """``n_nodes`` and ``depth`` of each tree, beside their averages rounded down."""
-        trees = self.model.trees
-        sizes, depths = [tree.numNodes for tree in trees], [tree.depth for tree in trees]
-        count = len(trees)
+        count = self.n_trees
+        sizes, depths = [1] * count, [0] * count
+        if self.model:
+            sizes, depths = zip(*((tree.numNodes, tree.depth) for tree in self.model.trees))
         table = {
             "tree_index": pa.array(range(count), pa.int32()),
             "n_nodes": pa.array(sizes, pa.int64()),
@@ -129,7 +140,8 @@ class Forest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature`` with its share of the impurity decrease and its ``position`` by it."""
-        shares = zip(self.feature_names, self.model.featureImportances.toArray(), strict=True)
+        values = self.model.featureImportances.toArray() if self.model else repeat(0.0)
+        shares = zip(self.feature_names, values)
         names, importances = zip(*sorted(shares, key=lambda share: (-share[1], share[0])))
         table = {
             "feature": pa.array(names, pa.string()),
@@ -140,6 +152,8 @@ class Forest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the forest with its feature names; scoring runs see it only once it is whole."""
+        if self.model is None:
+            raise NoExamples(f"there is no example to learn from, so {path} is left as it is")
         folder = VersionedFolder(spark, path)
         subfolder = folder.new_subfolder()
         self.model.write().session(spark).save(f"{folder.path}/{subfolder}")
@@ -153,7 +167,8 @@ class Forest:
         if note is None:
             raise FileNotFoundError(f"no forest has been saved under {path}")
         reader = RandomForestClassificationModel.read().session(spark)
-        return cls(reader.load(f"{folder.path}/{note['model']}"), tuple(note["feature_names"]))
+        model = reader.load(f"{folder.path}/{note['model']}")
+        return cls(model, tuple(note["feature_names"]), model.getNumTrees)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -161,9 +176,11 @@ class Forest:
         return VersionedFolder(spark, path).current() is not None
 
 
-def _finite(value: Column) -> Column:
+def _finite(values: Column) -> Column:
     """Spark ML refuses to train on infinity. Trees only compare, so a huge number serves alike."""
-    return F.when(F.abs(value) == math.inf, F.signum(value) * _HUGE).otherwise(value)
+    are_finite = (F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf)
+    clamped = F.transform(values, lambda x: F.greatest(F.least(x, F.lit(_HUGE)), F.lit(-_HUGE)))
+    return F.when(are_finite, values).otherwise(clamped)
 
 
 def _partitions(n_rows: int) -> int:

@@ -8,6 +8,7 @@ are scored later get the same 34 features as the rows that were trained on.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from creditforge.operators.encoding import (
     one_hot_columns,
     one_hot_rows,
 )
+from creditforge.operators.lookback import Lookback
 from creditforge.operators.profile import any_missing, null_audit
 from creditforge.operators.reshape import cast_columns
 from creditforge.plans.balances import BALANCE_STATISTICS, balance_history
@@ -46,7 +48,8 @@ FORMULA_NUMBERS = (
     "has_card",
 )
 FORMULA_CATEGORIES = ("frequency", "type_disp")
-FEATURE_TABLE_VALUES = (*FORMULA_NUMBERS, *FORMULA_CATEGORIES, "response")
+FORMULA_FEATURES = (*FORMULA_NUMBERS, *FORMULA_CATEGORIES)
+FEATURE_TABLE_VALUES = (*FORMULA_FEATURES, "response")
 
 DUMMY_LEVELS = {
     "frequency": sorted(codes.FREQUENCIES.values()),
@@ -99,16 +102,16 @@ def with_flags(borrowers: DataFrame) -> DataFrame:
     )
 
 
-def borrower_features(loans: DataFrame, transactions: DataFrame, source: Source) -> DataFrame:
+def borrower_features(loans: DataFrame, history: Lookback | None, source: Source) -> DataFrame:
     """Borrower rows for any loans, with balance statistics, flags, and dates as epoch seconds."""
-    rows = with_flags(borrower_rows(loans, source, balance_history(transactions)))
+    rows = with_flags(borrower_rows(loans, source, history))
     return rows.withColumns({name: epoch_seconds(F.col(name)) for name in DATE_FEATURES})
 
 
 def as_dummy_matrix(features: DataFrame, *keep: str) -> DataFrame:
     """The columns in ``keep``, the 34 numeric features and the label of borrower features."""
     numeric = one_hot_columns(features.withColumn("gender", F.col("gen")), DUMMY_LEVELS)
-    return numeric.select(*keep, *DUMMY_FEATURES, "response")
+    return numeric.select(*dict.fromkeys((*keep, *DUMMY_FEATURES, "response")))
 
 
 def feature_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,11 +121,32 @@ def feature_table(spark: SparkSession, source: Source) -> DataFrame:
     return renamed.select(*BORROWER_KEY, *FEATURE_TABLE_VALUES)
 
 
+def with_features(rows: DataFrame, features: Sequence[str], known: Sequence[str]) -> DataFrame:
+    """The key, the chosen features and the label. Ids and the label itself cannot be chosen."""
+    unknown = [name for name in features if name not in known]
+    if unknown:
+        raise ValueError(f"no feature is called {', '.join(unknown)}")
+    if not features or len(set(features)) < len(features):
+        raise ValueError("choose at least one feature, and each only once")
+    return rows.select(*BORROWER_KEY, *features, "response")
+
+
+def matrix_examples(
+    spark: SparkSession, source: Source, features: Sequence[str] = DUMMY_FEATURES
+) -> Examples:
+    """The dummy matrix with the chosen features; a gap in any other sets no row aside."""
+    return Examples.of(with_features(dummy_feature_matrix(spark, source), features, DUMMY_FEATURES))
+
+
 def formula_examples(complete: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Complete feature table rows as ``features`` and ``label``, and the names of the features."""
-    encoding = FormulaEncoding.fit(complete, FORMULA_NUMBERS, FORMULA_CATEGORIES)
-    features, label = encoding.features().alias("features"), F.col("response").alias("label")
-    return complete.select(*BORROWER_KEY, features, label), encoding.feature_names()
+    """Add ``features`` and ``label`` to complete feature table rows, and name the features."""
+    numbers, categories = (
+        [name for name in complete.columns if name in kind]
+        for kind in (FORMULA_NUMBERS, FORMULA_CATEGORIES)
+    )
+    encoding = FormulaEncoding.fit(complete, numbers, categories)
+    vectors = encoding.encode(complete).withColumnRenamed("response", "label")
+    return vectors, encoding.feature_names()
 
 
 def borrower_flags(spark: SparkSession, source: Source) -> DataFrame:
@@ -170,11 +194,12 @@ def formula_level_index(spark: SparkSession, source: Source) -> DataFrame:
 def formula_feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Each complete borrower row as the vector and label that the warehouse job trains on."""
     vectors, _ = formula_examples(Examples.of(feature_table(spark, source)).complete)
-    return cast_columns(vectors, {"label": "double"})
+    return cast_columns(vectors.select(*BORROWER_KEY, "features", "label"), {"label": "double"})
 
 
 def _features_of_all_loans(spark: SparkSession, source: Source) -> DataFrame:
-    return borrower_features(dated_loans(spark, source), clean_transactions(spark, source), source)
+    history = balance_history(clean_transactions(spark, source))
+    return borrower_features(dated_loans(spark, source), history, source)
 
 
 QUERIES = (

@@ -1,4 +1,4 @@
-"""The two end-to-end jobs, from raw tables to an evaluated forest.
+"""The end-to-end jobs: from raw tables to an evaluated forest, and from delivered lines to scores.
 
 Each stores its reports as tables under the target folder and returns the main one. Reports on the
 raw tables are made while the features are being built.
@@ -7,7 +7,7 @@ raw tables are made while the features are being built.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,24 +19,39 @@ from creditforge.operators.metrics import compare_with_baseline, confusion_matri
 from creditforge.operators.profile import class_shares, null_audit
 from creditforge.operators.splits import TRAIN, random_split, split_sizes
 from creditforge.plans.audits import table_shapes
+from creditforge.plans.balances import balance_history
 from creditforge.plans.borrowers import BORROWER_KEY, join_stage_counts
 from creditforge.plans.features import (
     DUMMY_FEATURES,
-    FEATURE_TABLE_VALUES,
+    FORMULA_FEATURES,
     Examples,
     feature_table,
     formula_examples,
+    with_features,
 )
+from creditforge.plans.feeds import FEEDS, Feed, rejected_lines
+from creditforge.plans.merges import merge_loan_feed, merge_transaction_feed
 from creditforge.plans.portfolio import loan_status_counts
+from creditforge.plans.scoring import mean_scores, scoring_forest
 from creditforge.plans.training import Experiment, held_out, roc_curves, with_auc
 from creditforge.sources.bank import CsvBank, Source, open_bank
-from creditforge.sources.layouts import ACCOUNT, CARD, CLIENT, DISPOSITION, LOAN, TRANSACTION
+from creditforge.sources.codes import FINISHED_STATUSES
+from creditforge.sources.layouts import (
+    ACCOUNT,
+    BANK_TABLES,
+    CARD,
+    CLIENT,
+    DISPOSITION,
+    LOAN,
+    TRANSACTION,
+)
 from creditforge.sources.tables import StoredTable
-from creditforge.sources.workspace import checkpoint, new_folder
+from creditforge.sources.workspace import checkpoint, new_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
 REPORTED_DECIMALS = 2
+_OUTCOME = ("label", "split", "probability", "prediction")
 
 # Builds a report; that may already run Spark jobs.
 Report = Callable[[], DataFrame]
@@ -47,6 +62,7 @@ def warehouse_credit_risk_job(
     source: Source,
     target: str | None = None,
     settings: ForestSettings = SMALL_FOREST,
+    features: Sequence[str] = FORMULA_FEATURES,
 ) -> DataFrame:
     """From warehouse tables to the small forest's prediction for every complete borrower row.
 
@@ -60,52 +76,114 @@ def warehouse_credit_risk_job(
     def report_on_tables() -> dict[str, DataFrame]:
         return store(loan_status_counts=lambda: loan_status_counts(spark, bank))
 
+    def predictions(complete: DataFrame) -> DataFrame:
+        scored = _formula_predictions(complete, settings).select(*BORROWER_KEY, *_OUTCOME)
+        scored = checkpoint(scored)
+        return with_auc(scored, "test_auc", held_out(scored))
+
     def report_on_model() -> dict[str, DataFrame]:
-        examples = Examples.of(feature_table(spark, bank))
+        chosen = with_features(feature_table(spark, bank), features, FORMULA_FEATURES)
+        examples = Examples.of(chosen)
         return store(
-            feature_nulls=lambda: null_audit(examples.rows, FEATURE_TABLE_VALUES),
+            feature_nulls=lambda: null_audit(examples.rows, (*features, "response")),
             set_aside_rows=lambda: examples.set_aside,
-            predictions=lambda: _formula_predictions(examples.complete, settings),
+            predictions=lambda: predictions(examples.complete),
         )
 
     _, reports = run_concurrently(spark, report_on_tables, report_on_model)
     return reports["predictions"]
 
 
+def warehouse_prediction_report(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    settings: ForestSettings = SMALL_FOREST,
+) -> DataFrame:
+    """The warehouse job's predictions beside some of their inputs and the trees' raw votes.
+
+    Each tree divides one vote between bad and good. The test rows are stored under the target.
+    """
+    scored = _formula_predictions(Examples.of(feature_table(spark, source)).complete, settings)
+    inputs = "birth_number_", "date_acct_", "gen", "amount", "payments"
+    votes = F.col("votes")[0].alias("votes_bad"), F.col("votes")[1].alias("votes_good")
+    outcome = "label", "split", *votes, "probability", "prediction"
+    report = scratch_table(scored.select(*BORROWER_KEY, *inputs, *outcome), "predictions")
+    StoredTable(spark, target or new_folder(spark, "prediction-report")).replace(held_out(report))
+    return report
+
+
 def file_credit_risk_job(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
     settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """From a folder of eight CSV exports to the large forest's metrics beside an all-good baseline.
 
-    Uses the dummy matrix and a stratified 75/25 split. Stores ``file_shapes``, ``join_stages``,
-    ``feature_nulls``, ``class_balance``, ``set_aside_rows``, ``split_sizes``, ``tree_stats``,
-    ``feature_importance``, ``roc_curves``, ``confusion_matrix`` and the ``metrics`` it returns.
+    Uses the dummy matrix and a stratified 75/25 split. Stores ``file_shapes``, ``file_faults``,
+    ``join_stages``, ``feature_nulls``, ``class_balance``, ``set_aside_rows``, ``split_sizes``,
+    ``tree_stats``, ``feature_importance``, ``roc_curves``, ``confusion_matrix`` and the ``metrics``
+    it returns.
     """
     bank = open_bank(spark, source, default_kind=CsvBank)
+    bank.check_schemas(BANK_TABLES)
     store = partial(_store_reports, spark, target or new_folder(spark, "file-job"))
 
     def report_on_files() -> dict[str, DataFrame]:
         return store(
             file_shapes=lambda: table_shapes(spark, bank),
             join_stages=lambda: join_stage_counts(spark, bank),
+            **({"file_faults": bank.faults} if isinstance(bank, CsvBank) else {}),
         )
 
     def report_on_model() -> dict[str, DataFrame]:
-        return store(**_experiment_reports(spark, Experiment.run(spark, bank, settings)))
+        return store(**_experiment_reports(spark, Experiment.run(spark, bank, settings, features)))
 
     _, reports = run_concurrently(spark, report_on_files, report_on_model)
     return reports["metrics"]
 
 
+def daily_credit_risk_job(
+    spark: SparkSession, source: Source, target: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Apply the delivered loan and transaction lines, and score every unfinished loan anew.
+
+    Uses the forest saved under ``model_path``; without one, the first run trains it on the unmerged
+    tables and saves it as ``model``. Keeps the merged ``loans`` and ``transactions`` and, under
+    ``quarantine``, the malformed lines of all runs. Replaces the ``scores`` that it returns.
+    """
+    bank, target = open_bank(spark, source), target or new_folder(spark, "daily-job")
+
+    def quarantine(feed: Feed) -> None:
+        table = StoredTable(spark, f"{target}/quarantine/{feed.lines.name}")
+        rejected = rejected_lines(bank.read(feed.lines), feed)
+        known = table.create_if_missing(rejected.schema).read()
+        table.append(rejected.join(known, "line_id", "anti"))
+
+    forest, loans, ledger, *_ = run_concurrently(
+        spark,
+        partial(scoring_forest, spark, bank, target, model_path),
+        partial(merge_loan_feed, spark, bank, f"{target}/loans"),
+        partial(merge_transaction_feed, spark, bank, f"{target}/transactions"),
+        *(partial(quarantine, feed) for feed in FEEDS),
+    )
+    is_open = F.isnull("status") | ~F.col("status").isin(*FINISHED_STATUSES)
+    loans = loans.where(is_open).withColumnRenamed("date", "date_loan")
+    loans = scratch_table(balance_history(ledger).append_to(loans, "date_loan"), "open-loans")
+    dated = F.col("date_loan").alias("date")
+    shown = loans.select("loan_id", "account_id", dated, "status", "min6", "max6", "mean6")
+    scores = shown.join(mean_scores(loans, None, bank, forest, "loan_id"), "loan_id")
+    return StoredTable(spark, f"{target}/scores").replace(scores).read()
+
+
 def _formula_predictions(complete: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The rows with ``label``, ``split``, and what a forest of the training side makes of them."""
     vectors, names = formula_examples(complete)
     split = vectors.withColumn("split", random_split(BORROWER_KEY, seed=settings.seed))
     forest = Forest.fit(split.where(F.col("split") == TRAIN), names, BORROWER_KEY, settings)
-    scored = checkpoint(forest.score(split))
-    return with_auc(scored, "test_auc", held_out(scored))
+    return forest.score(split, votes=True)
 
 
 def _experiment_reports(spark: SparkSession, experiment: Experiment) -> dict[str, Report]:
@@ -120,7 +198,7 @@ def _experiment_reports(spark: SparkSession, experiment: Experiment) -> dict[str
     return {
         "metrics": metrics,
         "roc_curves": lambda: roc_curves(held_out(predictions)),
-        "feature_nulls": lambda: null_audit(examples.rows, (*DUMMY_FEATURES, "response")),
+        "feature_nulls": lambda: null_audit(examples.rows, (*forest.feature_names, "response")),
         "class_balance": lambda: class_shares(examples.rows, "response", n_loans="loan_id"),
         "set_aside_rows": lambda: examples.set_aside,
         "split_sizes": lambda: split_sizes(predictions, "label"),
@@ -139,4 +217,9 @@ def _store_reports(spark: SparkSession, target: str, **reports: Report) -> dict[
     return stored
 
 
-QUERIES = (warehouse_credit_risk_job, file_credit_risk_job)
+QUERIES = (
+    warehouse_credit_risk_job,
+    warehouse_prediction_report,
+    file_credit_risk_job,
+    daily_credit_risk_job,
+)

@@ -1,38 +1,91 @@
-"""Training once, and scoring loans that have no label yet in separate runs."""
+"""Training once, and scoring real and proposed loans in separate runs."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.functions.numbers import nan_to_null
 from creditforge.operators.encoding import feature_array
-from creditforge.operators.forest import LARGE_FOREST, Forest, ForestSettings
-from creditforge.plans.balances import transactions_in_reach
+from creditforge.operators.forest import (
+    LARGE_FOREST,
+    Forest,
+    ForestSettings,
+    NoExamples,
+    predicted_class,
+)
+from creditforge.operators.lookback import Lookback
+from creditforge.operators.reshape import project
+from creditforge.plans.balances import balance_history, transactions_in_reach
 from creditforge.plans.borrowers import BORROWER_KEY, dated_loans
-from creditforge.plans.cleaning import loan_response
+from creditforge.plans.cleaning import clean_accounts, loan_response
 from creditforge.plans.features import (
-    Examples,
+    DUMMY_FEATURES,
     as_dummy_matrix,
     borrower_features,
-    dummy_feature_matrix,
+    matrix_examples,
 )
-from creditforge.plans.training import fit_on_matrix, labelled_vectors
+from creditforge.plans.training import labelled_vectors
 from creditforge.sources.bank import Source
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ProposedLoan:
+    """The terms of a loan that has not been granted; ``duration`` is in months."""
+
+    loan_date: date = date(1998, 12, 31)
+    amount: int = 144_000
+    duration: int = 36
+    payments: float = 4_000.0
+
 
 def train_and_save_forest(
-    spark: SparkSession, source: Source, model_path: str, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    model_path: str,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> Forest:
-    """Train a forest on all complete labelled rows, and save it with its feature names."""
-    examples = Examples.of(dummy_feature_matrix(spark, source))
-    forest = fit_on_matrix(labelled_vectors(examples.complete), settings)
+    """Train a forest on all complete labelled rows, and save it with its feature names.
+
+    Without any such row it raises ``NoExamples``, and a forest saved earlier stays current.
+    """
+    vectors = labelled_vectors(matrix_examples(spark, source, features).complete, features)
+    forest = Forest.fit(vectors, features, BORROWER_KEY, settings)
     forest.save(spark, model_path)
     return forest
 
 
+def scoring_forest(
+    spark: SparkSession, source: Source, target: str, model_path: str | None, retrain: bool = False
+) -> Forest:
+    """The forest saved under ``model_path``, or else the job's own ``model`` under its target.
+
+    That one is trained first if it is missing, or with ``retrain``. If there has never been an
+    example to learn from, nothing is saved and every estimate is null.
+    """
+    if model_path is not None:
+        return Forest.load(spark, model_path)
+    own_path = f"{target}/model"
+    if retrain or not Forest.is_saved(spark, own_path):
+        try:
+            train_and_save_forest(spark, source, own_path)
+        except NoExamples as reason:
+            log.warning("%s", reason)
+    if Forest.is_saved(spark, own_path):
+        return Forest.load(spark, own_path)
+    return Forest(None, DUMMY_FEATURES, LARGE_FOREST.n_trees)
+
+
 def score_matrix(matrix: DataFrame, forest: Forest, *keep: str) -> DataFrame:
     """The columns in ``keep`` with ``scorable``, ``probability`` and ``prediction``.
 
@@ -49,20 +102,34 @@ def score_matrix(matrix: DataFrame, forest: Forest, *keep: str) -> DataFrame:
     return forest.score(rows).withColumns(masked)
 
 
-def score_loans(loans: DataFrame, source: Source, forest: Forest, *keep: str) -> DataFrame:
-    """:func:`score_matrix` for the borrower rows of some loans, reading no more than they need."""
-    features = borrower_features(loans, transactions_in_reach(loans, source), source)
+def score_loans(
+    loans: DataFrame, history: Lookback | None, source: Source, forest: Forest, *keep: str
+) -> DataFrame:
+    """:func:`score_matrix` for the borrower rows of some loans.
+
+    Without a ``history`` the loans must bring their balance statistics along.
+    """
+    features = borrower_features(loans, history, source)
     return score_matrix(as_dummy_matrix(features, *keep), forest, *keep)
 
 
-def score_with_saved_forest(
-    spark: SparkSession, source: Source, model_path: str, target: str
+def mean_scores(
+    loans: DataFrame, history: Lookback | None, source: Source, forest: Forest, *key: str
 ) -> DataFrame:
-    """Score the borrower rows of unlabelled loans without training, and store the scores."""
-    forest = Forest.load(spark, model_path)
-    unrated = dated_loans(spark, source).where(F.isnull(loan_response()))
-    scores = score_loans(unrated, source, forest, *BORROWER_KEY)
-    return StoredTable(spark, target).replace(scores).read()
+    """Per loan, its ``n_scorable`` borrower rows, their mean ``probability``, and its class.
+
+    A loan without such a row has 0 and nulls.
+    """
+    scores = score_loans(loans, history, source, forest, *key).drop("prediction")
+    n_scorable = F.count_if("scorable")
+    # Summed as decimals, so that the mean does not depend on the order of the borrower rows.
+    total = F.sum(F.col("probability").cast("decimal(19,18)")).cast("double")
+    return (
+        scores.unionByName(loans.select(*key), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(n_scorable.alias("n_scorable"), F.try_divide(total, n_scorable).alias("probability"))
+        .withColumn("prediction", predicted_class(F.col("probability")))
+    )
 
 
 def score_unrated_loans(
@@ -73,10 +140,42 @@ def score_unrated_loans(
     Uses the forest saved under ``model_path``; without one, trains and saves it as ``model`` first.
     """
     target = target or new_folder(spark, "loan-scores")
-    if model_path is None:
-        model_path = f"{target}/model"
-        train_and_save_forest(spark, source, model_path)
-    return score_with_saved_forest(spark, source, model_path, f"{target}/scores")
+    forest = scoring_forest(spark, source, target, model_path, retrain=True)
+    unrated = dated_loans(spark, source).where(F.isnull(loan_response()))
+    scores = score_loans(unrated, _history_in_reach(unrated, source), source, forest, *BORROWER_KEY)
+    return StoredTable(spark, f"{target}/scores").replace(scores).read()
 
 
-QUERIES = (score_unrated_loans,)
+def loan_eligibility_job(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    model_path: str | None = None,
+    proposal: ProposedLoan = ProposedLoan(),
+) -> DataFrame:
+    """Store, as ``scores``, how a proposed loan would fare for the holders of every account.
+
+    Uses the forest saved under ``model_path``; without one, the first run trains it on the real
+    loans and saves it as ``model``. Only the last 180 days of the ledger are read for scoring.
+    """
+    target = target or new_folder(spark, "eligibility")
+    forest = scoring_forest(spark, source, target, model_path)
+    loans = project(
+        clean_accounts(spark, source),
+        account_id="account_id",
+        date_loan=F.lit(proposal.loan_date),
+        amount=F.lit(proposal.amount),
+        duration=F.lit(proposal.duration),
+        payments=F.lit(proposal.payments),
+        status=F.lit(None).cast("string"),
+    )
+    shown = "account_id", "disp_id", "card_id", "client_id", "min6"
+    scores = score_loans(loans, _history_in_reach(loans, source), source, forest, *shown)
+    return StoredTable(spark, f"{target}/scores").replace(scores).read()
+
+
+def _history_in_reach(loans: DataFrame, source: Source) -> Lookback:
+    return balance_history(transactions_in_reach(loans, source))
+
+
+QUERIES = (score_unrated_loans, loan_eligibility_job)

@@ -1,14 +1,16 @@
 """Splitting the borrower rows, training the forest on them, and describing how it does.
 
 Unless other ``settings`` are given, the forest has 100 trees of depth at most 10, and the seed of
-both the split and the forest is 42.
+both the split and the forest is 42. Unless ``features`` are chosen, it learns from all 34.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +34,27 @@ from creditforge.operators.splits import (
     split_sizes,
     stratified_split,
 )
+from creditforge.plans.balances import BALANCE_STATISTICS
 from creditforge.plans.borrowers import BORROWER_KEY, loan_clients
 from creditforge.plans.features import (
     DUMMY_FEATURES,
     Examples,
     borrower_flags,
-    dummy_feature_matrix,
+    matrix_examples,
+    with_features,
 )
 from creditforge.sources.bank import Source
-from creditforge.sources.workspace import checkpoint
+from creditforge.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
 # Loans granted from this day on are held out when a model or rule is tested out of time.
 BACKTEST_START = date(1998, 1, 1)
+FEATURE_SETS = {
+    "all": DUMMY_FEATURES,
+    "no_gender": tuple(name for name in DUMMY_FEATURES if name != "gender"),
+    "no_balances": tuple(name for name in DUMMY_FEATURES if name not in BALANCE_STATISTICS),
+}
 
 
 @dataclass(frozen=True)
@@ -58,28 +67,33 @@ class Experiment:
 
     @classmethod
     def run(
-        cls, spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
-    ) -> Experiment:
+        cls,
+        spark: SparkSession,
+        source: Source,
+        settings: ForestSettings = LARGE_FOREST,
+        features: Sequence[str] = DUMMY_FEATURES,
+    ) -> Self:
         """Build the features and train. One experiment can serve any number of reports."""
-        examples = Examples.of(dummy_feature_matrix(spark, source))
-        vectors = labelled_vectors(examples.complete)
+        return cls.on(matrix_examples(spark, source, features), settings, features)
+
+    @classmethod
+    def on(cls, examples: Examples, settings: ForestSettings, features: Sequence[str]) -> Self:
+        """Train on examples that are built already, and may have more than the chosen features."""
+        vectors = labelled_vectors(examples.complete, features)
         split = stratified_split(vectors, "label", BORROWER_KEY, seed=settings.seed)
-        return cls(examples, split, fit_on_matrix(split.where(F.col("split") == TRAIN), settings))
+        training = split.where(F.col("split") == TRAIN)
+        return cls(examples, split, Forest.fit(training, features, BORROWER_KEY, settings))
 
     def predictions(self) -> DataFrame:
         """Every example with its label, split, probability and prediction."""
         return self.forest.score(self.split)
 
 
-def labelled_vectors(matrix: DataFrame) -> DataFrame:
-    """Complete rows of the dummy matrix as their key, ``features`` and ``label``."""
-    features, label = feature_array(DUMMY_FEATURES), F.col("response")
-    return matrix.select(*BORROWER_KEY, features.alias("features"), label.alias("label"))
-
-
-def fit_on_matrix(vectors: DataFrame, settings: ForestSettings) -> Forest:
-    """Train a forest on rows from :func:`labelled_vectors`."""
-    return Forest.fit(vectors, DUMMY_FEATURES, BORROWER_KEY, settings)
+def labelled_vectors(matrix: DataFrame, features: Sequence[str] = DUMMY_FEATURES) -> DataFrame:
+    """Complete rows of the dummy matrix as their key, the chosen ``features`` and ``label``."""
+    chosen = with_features(matrix, features, DUMMY_FEATURES)
+    vector, label = feature_array(features).alias("features"), F.col("response").alias("label")
+    return chosen.select(*BORROWER_KEY, vector, label)
 
 
 def held_out(predictions: DataFrame) -> DataFrame:
@@ -130,52 +144,102 @@ def stratified_split_sizes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def forest_predictions(
-    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """The forest's probability and class for every row of a stratified 75/25 split."""
-    return Experiment.run(spark, source, settings).predictions()
+    return Experiment.run(spark, source, settings, features).predictions()
 
 
 def forest_tree_stats(
-    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """The size and depth of each tree of the forest, and their averages."""
-    return Experiment.run(spark, source, settings).forest.tree_stats(spark)
+    return Experiment.run(spark, source, settings, features).forest.tree_stats(spark)
 
 
 def forest_feature_importance(
-    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
-    """The 34 features ranked by their importance in the forest, with the top twenty marked."""
-    ranked = Experiment.run(spark, source, settings).forest.importances(spark)
+    """The features ranked by their importance in the forest, with the top twenty marked."""
+    ranked = Experiment.run(spark, source, settings, features).forest.importances(spark)
     return ranked.withColumn("top20", F.col("position") <= 20)
 
 
 def forest_confusion_matrix(
-    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """The forest's right and wrong test predictions per true class, as counts and shares."""
-    predictions = held_out(Experiment.run(spark, source, settings).predictions())
+    predictions = held_out(Experiment.run(spark, source, settings, features).predictions())
     return confusion_matrix(predictions, "label", "prediction")
 
 
 def forest_roc_curve(
-    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """Every point of the forest's test ROC curve, beside those of the all-good baseline."""
-    predictions = Experiment.run(spark, source, settings).predictions()
+    predictions = Experiment.run(spark, source, settings, features).predictions()
     return roc_curves(checkpoint(held_out(predictions)))
 
 
 def forest_metrics(
-    spark: SparkSession, source: Source, settings: ForestSettings = LARGE_FOREST
+    spark: SparkSession,
+    source: Source,
+    settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """The forest's unrounded recall, precision and ROC AUC, for baseline, test and training."""
-    predictions = checkpoint(Experiment.run(spark, source, settings).predictions())
+    predictions = checkpoint(Experiment.run(spark, source, settings, features).predictions())
     return compare_with_baseline(predictions, "probability", "label", "prediction")
 
 
-def forest_cross_validation(spark: SparkSession, source: Source, n_folds: int = 4) -> DataFrame:
+def forest_feature_choice(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    settings: ForestSettings = LARGE_FOREST,
+    feature_sets: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """What leaving features out costs: one saved forest per named list, on the same rows and split.
+
+    By default the lists are all features, all but the gender, and all but the balance statistics.
+    Each forest is saved under its list's name, ready for the scoring jobs.
+    """
+    target = target or new_folder(spark, "forests")
+    examples, feature_sets = matrix_examples(spark, source), dict(feature_sets or FEATURE_SETS)
+
+    def assess(name: str) -> DataFrame:
+        experiment = Experiment.on(examples, settings, feature_sets[name])
+        forest = experiment.forest
+        if forest.model:
+            forest.save(spark, f"{target}/{name}")
+            forest = Forest.load(spark, f"{target}/{name}")
+        scores = checkpoint(forest.score(experiment.split))
+        described = {"feature_set": F.lit(name), "n_features": F.lit(len(forest.feature_names))}
+        return with_auc(scores, "test_auc", held_out(scores)).withColumns(described)
+
+    results = union_all(map_concurrently(spark, assess, feature_sets))
+    measures = "n_features", "label", "split", "probability", "test_auc"
+    return results.select("feature_set", *BORROWER_KEY, *measures)
+
+
+def forest_cross_validation(
+    spark: SparkSession, source: Source, n_folds: int = 4, features: Sequence[str] = DUMMY_FEATURES
+) -> DataFrame:
     """Out-of-fold probabilities of the small and the large forest, and the AUC of each.
 
     Folds are drawn by loan, so that no row is scored by a forest that saw another client of the
@@ -183,13 +247,13 @@ def forest_cross_validation(spark: SparkSession, source: Source, n_folds: int =
     """
     if n_folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {n_folds}")
-    examples = labelled_vectors(Examples.of(dummy_feature_matrix(spark, source)).complete)
+    examples = labelled_vectors(matrix_examples(spark, source, features).complete, features)
     examples = examples.withColumn("fold", random_fold(["loan_id"], n_folds))
 
     def validate(settings: ForestSettings) -> DataFrame:
         def score_fold(fold: int) -> DataFrame:
             inside = F.col("fold") == fold
-            forest = fit_on_matrix(examples.where(~inside), settings)
+            forest = Forest.fit(examples.where(~inside), features, BORROWER_KEY, settings)
             return checkpoint(forest.score(examples.where(inside)))
 
         scores = union_all(map_concurrently(spark, score_fold, range(n_folds)))
@@ -204,12 +268,14 @@ def forest_out_of_time_backtest(
     source: Source,
     start: date = BACKTEST_START,
     settings: ForestSettings = LARGE_FOREST,
+    features: Sequence[str] = DUMMY_FEATURES,
 ) -> DataFrame:
     """Predictions for loans granted from ``start`` on, by a forest that knows only earlier ones."""
-    complete = Examples.of(dummy_feature_matrix(spark, source)).complete
+    complete = matrix_examples(spark, source, sorted({*features, "date_loan"})).complete
     is_earlier = F.col("date_loan") < epoch_seconds(F.lit(start))
-    earlier, later = (labelled_vectors(complete.where(side)) for side in (is_earlier, ~is_earlier))
-    predictions = checkpoint(fit_on_matrix(earlier, settings).score(later))
+    earlier = labelled_vectors(complete.where(is_earlier), features)
+    later = labelled_vectors(complete.where(~is_earlier), features)
+    predictions = checkpoint(Forest.fit(earlier, features, BORROWER_KEY, settings).score(later))
     n_train = F.lit(earlier.count()).cast("bigint").alias("n_train")
     scored = predictions.select(*BORROWER_KEY, "label", n_train, "probability", "prediction")
     return with_auc(scored, "test_auc")
@@ -226,6 +292,7 @@ QUERIES = (
     forest_confusion_matrix,
     forest_roc_curve,
     forest_metrics,
+    forest_feature_choice,
     forest_cross_validation,
     forest_out_of_time_backtest,
 )

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spares sorting the ledger whenever every partition of the other side turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets Spark remove a checkpoint of its own making once no plan refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Checkpoints and the histograms of a growing forest are serialised as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Micro-batches repeat their plans, which have more generated classes than Spark keeps itself.

@@ -49,3 +49,4 @@ CARD_TYPES = ("classic", "junior", "gold")
 GOOD_STATUSES = ("A", "C")
 BAD_STATUSES = ("B", "D")
 RUNNING_STATUSES = ("C", "D")
+FINISHED_STATUSES = ("A", "B")

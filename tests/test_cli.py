@@ -9,6 +9,7 @@ import pytest
 from creditforge.catalogue import QUERIES
 from creditforge.cli import main
 from creditforge.operators.forest import Forest
+from creditforge.plans.features import DUMMY_FEATURES
 from creditforge.sources.layouts import LOAN
 from tests.odd_bank import odd_tables
 
@@ -46,6 +47,21 @@ def test_a_forest_of_any_size_can_be_trained_and_saved(spark, odd_bank, tmp_path
     assert exit_status(*train, "--max-depth", "31") == 1
 
 
+def test_a_forest_without_gender_trains_saves_loads_and_scores(spark, odd_bank, tmp_path):
+    options = ("--source", odd_bank, "--model-path", f"{tmp_path}/model")
+    main(["train", *options, "--n-trees", "3", "--without", "gender"])
+    expected = tuple(name for name in DUMMY_FEATURES if name != "gender")
+    assert Forest.load(spark, f"{tmp_path}/model").feature_names == expected
+    main(["run", "score_unrated_loans", *options, "--output", f"{tmp_path}/scores"])
+    assert not spark.read.load(f"{tmp_path}/scores").dropna(subset="probability").isEmpty()
+    assert exit_status("train", *options, "--features", "amount", "response") == 1
+
+
+def test_training_without_examples_fails_and_saves_nothing(spark, empty_bank, tmp_path, capsys):
+    assert exit_status("train", "--source", empty_bank, "--model-path", str(tmp_path)) == 1
+    assert "no example" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_an_existing_output_folder_is_left_alone(spark, odd_bank, tmp_path, capsys):
     (tmp_path / "notes.txt").write_text("keep")
     assert exit_status("run", "clean_loans", "--source", odd_bank, "--output", str(tmp_path)) == 1

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditforge.operators.forest import SMALL_FOREST, Forest
+from creditforge.operators.forest import SMALL_FOREST, Forest, NoExamples
 from tests.support import assert_same_rows, frame, pairwise_auc, stopping
 
 NAMES = ("signal", "noise", "constant")
@@ -73,9 +73,16 @@ def test_infinite_features_can_be_learnt_from(rows):
     assert all(row.probability == row.label for row in fit(extreme).score(extreme).collect())
 
 
+def test_a_forest_without_examples_never_replaces_a_saved_one(spark, forest, rows, tmp_path):
+    forest.save(spark, str(tmp_path))
+    with pytest.raises(NoExamples):
+        fit(examples(spark, [])).save(spark, str(tmp_path))
+    assert Forest.load(spark, str(tmp_path)).score(rows).collect() == forest.score(rows).collect()
+
+
 @pytest.mark.parametrize(
     ("ids", "expected"),
-    [([], (0.5, 0)), ([1], (1.0, 1)), ([0, 2, 4], (0.0, 0))],
+    [([], (None, None)), ([1], (1.0, 1)), ([0, 2, 4], (0.0, 0))],
     ids=["none", "one", "one-class"],
 )
 def test_too_few_examples_give_a_constant_forest(spark, rows, ids, expected):

@@ -9,27 +9,32 @@ import math
 from collections import Counter, defaultdict
 from datetime import date
 from functools import partial
+from inspect import signature
 from statistics import fmean
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from creditforge.catalogue import QUERIES, sql_definitions
-from creditforge.operators.forest import Forest
+from creditforge.operators.forest import Forest, ForestSettings
 from creditforge.plans.balances import BALANCE_STATISTICS
 from creditforge.plans.features import DUMMY_FEATURES
+from creditforge.plans.scoring import ProposedLoan, score_matrix
 from creditforge.plans.training import Experiment, forest_out_of_time_backtest, held_out
 from creditforge.sources import layouts
-from creditforge.sources.bank import export_csv, open_bank
+from creditforge.sources.bank import ParquetBank, export_csv, open_bank
 from creditforge.sources.tables import StoredTable
 from tests.learnable_bank import ORDERLY_IDS, learnable_tables
+from tests.odd_bank import odd_tables, packed
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     pairwise_auc,
     run_sql,
     side_by_side,
+    stopping,
     write_bank,
 )
 
@@ -37,7 +42,11 @@ DEFINITIONS = sql_definitions()
 # Each query with the number of rows that it has for a bank without any.
 EMPTY_SIZES = {
     "forest_cross_validation": 0,
+    "forest_feature_choice": 0,
+    "daily_credit_risk_job": 0,
     "file_credit_risk_job": 3,
+    "loan_eligibility_job": 0,
+    "warehouse_prediction_report": 0,
     "score_unrated_loans": 0,
     "warehouse_credit_risk_job": 0,
     "forest_predictions": 0,
@@ -48,7 +57,7 @@ EMPTY_SIZES = {
     "forest_metrics": 3,
     "forest_out_of_time_backtest": 0,
 }
-STORING = ("file_credit_risk_job", "score_unrated_loans", "warehouse_credit_risk_job")
+STORING = [name for name in EMPTY_SIZES if "target" in signature(QUERIES[name]).parameters]
 START_OF_1998 = (date(1998, 1, 1) - date(1970, 1, 1)).days * 86_400
 
 
@@ -291,12 +300,160 @@ def test_file_job_reports_what_the_single_queries_do(result, stored, learnable_b
     assert_same_rows(report("file_shapes").collect(), [row[:4] for row in profile])
 
 
+def test_the_report_shows_the_votes_and_inputs(spark, result, folder, formula_examples):
+    rows, inputs = result("warehouse_prediction_report"), {row[:3]: row for row in formula_examples}
+    outcomes = [(*row[:3], row.label, row.split, row.probability, row.prediction) for row in rows]
+    assert_same_rows(outcomes, [row[:-1] for row in result("warehouse_credit_risk_job")])
+    for row in rows:
+        assert all(row[name] == inputs[row[:3]][name] for name in row.__fields__[3:8])
+        assert row.votes_good == pytest.approx(20 * row.probability) == 20 - row.votes_bad
+    kept = StoredTable(spark, f"{folder}/warehouse_prediction_report").read()
+    assert_same_rows(kept.collect(), in_split(rows, "test"))
+
+
+def test_each_list_of_features_gets_its_own_saved_forest(spark, result, predictions, folder):
+    by_list = defaultdict(list)
+    for row in result("forest_feature_choice"):
+        by_list[row.feature_set, row.n_features].append(row)
+    assert set(by_list) == {("all", 34), ("no_gender", 33), ("no_balances", 16)}
+    for rows in by_list.values():
+        assert_same_rows([row[1:4] + row[5:7] for row in rows], [row[:5] for row in predictions])
+        assert_same_rows({(row.test_auc,) for row in rows}, [(auc_of(in_split(rows, "test")),)])
+    expected = {row[:3]: row.probability for row in predictions}
+    assert {row[1:4]: row.probability for row in by_list["all", 34]} == expected
+    assert by_list["no_balances", 16][0].test_auc < by_list["no_gender", 33][0].test_auc - 0.1
+    saved = Forest.load(spark, f"{folder}/forest_feature_choice/no_gender")
+    assert set(DUMMY_FEATURES) - set(saved.feature_names) == {"gender"}
+
+
+def test_a_proposed_loan_is_scored_like_a_real_one(spark, result, learnable_bank, folder, tmp_path):
+    offer, tables = ProposedLoan(date(1997, 6, 1), 60_000, 24, 2_500.0), learnable_tables()
+    job, target = QUERIES["loan_eligibility_job"], f"{folder}/loan_eligibility_job"
+    with patch.object(Forest, "fit", side_effect=AssertionError("trained again")):
+        scores = job(spark, learnable_bank, target, proposal=offer).collect()
+    terms = packed(offer.loan_date), offer.amount, offer.duration, int(offer.payments), None
+    tables[layouts.LOAN] = [(number, number, *terms) for number, *_ in tables[layouts.ACCOUNT]]
+    matrix = QUERIES["dummy_feature_matrix"](spark, write_bank(tmp_path, tables))
+    forest = Forest.load(spark, f"{folder}/score_unrated_loans/model")
+    expected = score_matrix(matrix, forest, "loan_id", "disp_id", "card_id", "min6")
+    assert_same_rows([row[:3] + row[4:] for row in scores], expected.collect())
+    clients = {right: client for right, client, *_ in tables[layouts.DISPOSITION]}
+    assert all(row.client_id == clients.get(row.disp_id) for row in scores)
+    assert any(row.scorable for row in scores)
+    assert_same_rows([row[:4] for row in result("loan_eligibility_job")], [r[:4] for r in scores])
+
+
+def test_the_daily_job_scores_the_open_loans_as_merged(spark, result, learnable_bank, folder):
+    rows, clean = result("daily_credit_risk_job"), f"{folder}/clean"
+    QUERIES["publish_clean_tables"](spark, learnable_bank, clean)
+    QUERIES["merge_loan_feed"](spark, learnable_bank, f"{clean}/clean_loans")
+    QUERIES["merge_transaction_feed"](spark, learnable_bank, f"{clean}/clean_transactions")
+    merged = ParquetBank(spark, learnable_bank, clean_folder=clean)
+    forest, estimates = Forest.load(spark, f"{folder}/score_unrated_loans/model"), defaultdict(list)
+    scores = score_matrix(QUERIES["dummy_feature_matrix"](spark, merged), forest, "loan_id")
+    for row in scores.where("scorable").collect():
+        estimates[row.loan_id].append(row.probability)
+
+    refreshed = QUERIES["balance_lookback_six_horizons"](spark, merged).collect()
+    statistics, expected = {row.loan_id: row[-3:] for row in refreshed}, []
+    for loan in rows_by_definition(learnable_bank, "merge_loan_feed"):
+        found = estimates.get(loan.loan_id)
+        score = (len(found), fmean(found), int(fmean(found) > 0.5)) if found else (0, None, None)
+        if loan.status not in ("A", "B"):
+            expected.append((*loan[:3], loan.status, *statistics[loan.loan_id], *score))
+    assert_same_rows(rows, expected)
+
+
+def test_the_daily_job_may_run_file_by_file_and_be_stopped(spark, result, stored, folder, tmp_path):
+    tables, feeds = learnable_tables(), (layouts.LOAN_LINES, layouts.TRANSACTION_LINES)
+    expected, model_path = result("daily_credit_risk_job"), f"{folder}/daily_credit_risk_job/model"
+    job = partial(QUERIES["daily_credit_risk_job"], target=f"{tmp_path}/job", model_path=model_path)
+    later, earlier = (
+        write_bank(tmp_path / f"{part}", tables | {feed: tables[feed][part::2] for feed in feeds})
+        for part in (1, 0)
+    )
+    with patch.object(Forest, "fit", side_effect=AssertionError("trained again")):
+        with stopping("scores"):
+            job(spark, later)
+        job(spark, earlier)
+        assert_same_rows(job(spark, later).collect(), expected)
+    for name in (f"quarantine/{feed.name}" for feed in feeds):
+        at_once = stored("daily_credit_risk_job", name).collect()
+        assert_same_rows(StoredTable(spark, f"{tmp_path}/job/{name}").read().collect(), at_once)
+        assert at_once
+
+
+@pytest.mark.parametrize(
+    ("name", "is_held_out"),
+    [
+        ("forest_predictions", lambda row: row.split == "test"),
+        ("warehouse_credit_risk_job", lambda row: row.split == "test"),
+        ("forest_feature_choice", lambda row: row.split == "test"),
+        ("forest_cross_validation", None),
+    ],
+)
+def test_no_forest_is_shown_a_held_out_row(spark, odd_bank, name, is_held_out):
+    fit, shown = Forest.fit, []
+
+    def recording_fit(examples, feature_names, keys, _settings):
+        shown.append(frozenset(map(tuple, examples.select(*keys).collect())))
+        assert not {"response", "label", "status", *keys} & set(feature_names)
+        return fit(examples, feature_names, keys, ForestSettings(n_trees=1, max_depth=1))
+
+    with patch.object(Forest, "fit", recording_fit):
+        rows = QUERIES[name](spark, odd_bank).collect()
+    tests = [is_held_out] if is_held_out else [lambda row, k=k: row.fold == k for k in range(4)]
+    allowed = {
+        frozenset((row.loan_id, row.disp_id, row.card_id) for row in rows if not test(row))
+        for test in tests
+    }
+    assert set(shown) == allowed and all(0 < len(keys) < len(rows) for keys in shown)
+
+
+def test_a_bank_without_labels_gets_no_scores_and_no_model(spark, tmp_path):
+    tables = odd_tables()
+    tables[layouts.LOAN] = [(*loan[:-1], None) for loan in tables[layouts.LOAN]]
+    bank = write_bank(tmp_path / "bank", tables)
+    scores = QUERIES["score_unrated_loans"](spark, bank, f"{tmp_path}/job").collect()
+    assert {row[3:] for row in scores} == {(True, None, None), (False, None, None)}
+    assert not Forest.is_saved(spark, f"{tmp_path}/job/model")
+
+
+def test_more_than_ten_thousand_levels_can_be_encoded_and_learnt(spark, tmp_path):
+    numbers = range(10_001)
+    tables = {
+        layouts.ACCOUNT: [(n, 1, f"code {n}", 930101) for n in numbers],
+        layouts.CLIENT: [(1, "700101", 1)],
+        layouts.DISPOSITION: [(n, 1, n, "OWNER") for n in numbers],
+        layouts.LOAN: [(n, n, 970301, 1_200, 12, 100, "AB"[n % 2]) for n in numbers],
+        layouts.TRANSACTION: [(n, n, 970220, None, None, None, "5", *[None] * 3) for n in numbers],
+    }
+    bank = write_bank(tmp_path, tables)
+    vectors = QUERIES["formula_feature_vectors"](spark, bank)
+    shapes = vectors.select(F.size("features"), F.array_position("features", 1.0)).collect()
+    assert sorted(shapes) == [(10_026, place) for place in (0, *range(27, 10_027))]
+    stump = ForestSettings(n_trees=1, max_depth=1)
+    assert QUERIES["warehouse_credit_risk_job"](spark, bank, settings=stump).count() == len(numbers)
+
+
 def test_a_bank_without_rows_stops_no_query(spark, empty_bank, tmp_path):
     outcomes = run_queries(spark, empty_bank, tmp_path)
     assert {name: len(outcome.result()) for name, outcome in outcomes.items()} == EMPTY_SIZES
 
 
-def test_the_forest_beats_chance_clearly_on_the_large_bank(spark, large_bank):
-    test = held_out(Experiment.run(spark, large_bank).predictions()).collect()
+def test_the_forest_is_deep_and_beats_chance_clearly_on_the_large_bank(spark, large_bank):
+    experiment = Experiment.run(spark, large_bank)
+    test = held_out(experiment.predictions()).collect()
     assert len(test) > 1_000
     assert auc_of(test) >= 0.7
+    assert experiment.forest.tree_stats(spark).first().avg_depth > 5
+
+
+def test_every_other_evaluation_beats_chance_clearly_on_the_large_bank(spark, large_bank):
+    def lowest_auc(name: str) -> float:
+        rows = QUERIES[name](spark, large_bank)
+        return rows.agg(F.min(rows.columns[-1])).first()[0]
+
+    names = "warehouse_credit_risk_job", "forest_cross_validation", "forest_out_of_time_backtest"
+    for outcome in side_by_side({name: partial(lowest_auc, name) for name in names}).values():
+        assert outcome.result() >= 0.7
