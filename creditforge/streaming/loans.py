@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditforge.operators.forest import Forest, predicted_class
+from creditforge.concurrency import run_concurrently
+from creditforge.plans.balances import balance_history
+from creditforge.plans.cleaning import clean_transactions
 from creditforge.plans.feeds import LOAN_FEED, accepted_rows
-from creditforge.plans.scoring import score_loans, train_and_save_forest
-from creditforge.sources.bank import Source
+from creditforge.plans.scoring import mean_scores, scoring_forest
+from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 from creditforge.streaming.runner import Pace, arriving, cached, run_stream
@@ -26,38 +27,25 @@ def stream_score_loans(
     """Store one prediction for every well-formed loan line: the mean over its borrower rows.
 
     Uses the forest saved under ``model_path``; without one, the first run trains it and saves it as
-    ``model``. Each batch sees the other tables as they are at that moment.
+    ``model``. The ledger is read once, at the start, into daily totals in the order of accounts. A
+    batch reads only those of its own accounts; restart the stream to let it see newer transactions.
     """
-    target = target or new_folder(spark, "loan-score-stream")
-    if model_path is None:
-        model_path = f"{target}/model"
-        if not Forest.is_saved(spark, model_path):
-            train_and_save_forest(spark, source, model_path)
-    forest = Forest.load(spark, model_path)
+    bank, target = open_bank(spark, source), target or new_folder(spark, "loan-score-stream")
+    forest, history = run_concurrently(
+        spark,
+        lambda: scoring_forest(spark, bank, target, model_path),
+        balance_history(clean_transactions(spark, bank)).stored_by_key,
+    )
 
     def store(table: StoredTable, batch: DataFrame, number: int) -> None:
         if table.last_batch() == number:
             return
         with cached(batch.withColumnRenamed("date", "date_loan")) as lines:
-            table.append(_line_scores(lines, source, forest), batch=number)
+            scores = mean_scores(lines, history.of_keys(lines), bank, forest, "line_id", "loan_id")
+            table.append(scores.withColumnRenamed("n_scorable", "n_scored"), batch=number)
 
-    stream = accepted_rows(arriving(spark, source, LOAN_FEED.lines, pace), LOAN_FEED)
+    stream = accepted_rows(arriving(spark, bank, LOAN_FEED.lines, pace), LOAN_FEED)
     return run_stream(stream, store, target, pace, _LINE_SCORES)
 
 
-def _line_scores(lines: DataFrame, source: Source, forest: Forest) -> DataFrame:
-    """One row per line, also for a line that has no scorable borrower row."""
-    key = ["line_id", "loan_id"]
-    scores = score_loans(lines, source, forest, *key).select(*key, "probability")
-    n_scored = F.count("probability")
-    # Summed as decimals, so that the mean does not depend on the order of the borrower rows.
-    total = F.sum(F.col("probability").cast("decimal(19,18)")).cast("double")
-    return (
-        scores.unionByName(lines.select(key), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(n_scored.alias("n_scored"), F.try_divide(total, n_scored).alias("probability"))
-        .withColumn("prediction", predicted_class(F.col("probability")))
-    )
-
-
 QUERIES = (stream_score_loans,)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditforge.operators.joins import with_ids_of
 from creditforge.operators.summaries import (
     MAX,
     Summary,
@@ -17,18 +20,18 @@ from creditforge.operators.summaries import (
 from creditforge.plans.balances import BALANCE_COLUMNS, balance_history, known_balances
 from creditforge.plans.borrowers import dated_loans
 from creditforge.plans.cleaning import decode_transactions
-from creditforge.sources.bank import Source
+from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import TRANSACTION
 from creditforge.sources.tables import StoredTable
 from creditforge.sources.workspace import new_folder
 from creditforge.streaming.runner import Pace, arriving, cached, keep_current, run_stream
 
 _WINDOW_KEY = ["loan_id", "horizon"]
-# The stored statistics of a window carry its sum in cents, which the next mean is made from.
-_WINDOW_COLUMNS = {**BALANCE_COLUMNS, "balance_cents": "cents"}
+# The stored statistics of a window carry its scaled sum, which the next mean is made from.
+_WINDOW_COLUMNS = {**BALANCE_COLUMNS, "scaled_sum": "cents"}
 _WINDOW_TABLE = (
     "loan_id bigint, horizon int, n_balances bigint, min_balance double, max_balance double, "
-    "mean_balance double, balance_cents double"
+    "mean_balance double, scaled_sum double"
 )
 
 
@@ -44,11 +47,10 @@ def stream_clean_transactions(
     def store(table: StoredTable, batch: DataFrame, _number: int) -> None:
         unseen = batch.distinct()
         if not table.is_blank():
-            # Ids rise over time, so this range lets Parquet skip most of the stored ids.
-            low, high = batch.agg(F.min("trans_id"), F.max("trans_id")).first()
-            seen = table.read().select("trans_id").where(F.col("trans_id").between(low, high))
+            seen = with_ids_of(table.read().select("trans_id"), batch, "trans_id")
             unseen = unseen.join(seen, "trans_id", "anti")
-        table.append(unseen)
+        # In the order of their ids, a late copy makes Parquet read a few pages per stored file.
+        table.append(unseen.sortWithinPartitions("trans_id"))
 
     stream = _transactions(spark, source, pace)
     return run_stream(stream, store, target or new_folder(spark, "transaction-stream"), pace)
@@ -97,31 +99,32 @@ def stream_balance_lookback(
     """Keep the balance statistics of every loan and horizon current, late transactions included.
 
     A stream cannot be aggregated before a join without a watermark, which would leave a hot account
-    to one task. So each batch goes through the batch operator, and its totals are merged into the
-    stored ones. The batch number is published with them, so a repeated batch is not added twice.
+    to one task. So each batch goes through the batch operator, with the loans of its own accounts,
+    and its totals are merged into the stored ones. The batch number is published with them, so a
+    repeated batch is not added twice.
     """
-    summary = min_max_mean(F.col("balance"))
+    bank, summary = open_bank(spark, source), min_max_mean(F.col("balance"))
 
     def store(table: StoredTable, batch: DataFrame, number: int) -> None:
         if table.last_batch() == number:
             return
-
-        def publish(totals: DataFrame) -> None:
+        with ExitStack() as kept:
+            batch = kept.enter_context(cached(known_balances(batch)))
+            accounts = kept.enter_context(cached(batch.select("account_id").distinct()))
+            loans = with_ids_of(dated_loans(spark, bank), accounts, "account_id")
+            loans = kept.enter_context(cached(loans.select("loan_id", "account_id", "date_loan")))
+            totals = _window_totals(loans, batch)
+            if not table.is_blank():
+                added = kept.enter_context(cached(totals))
+                stored = with_ids_of(table.read(), added, "loan_id")
+                stored = stored.withColumnsRenamed(_WINDOW_COLUMNS).select(added.columns)
+                totals = stored.union(added).groupBy(_WINDOW_KEY).agg(*summary.over_totals())
             statistics = totals.select(*_WINDOW_KEY, *summary.finished(_WINDOW_COLUMNS))
             table.upsert(statistics, _WINDOW_KEY, batch=number)
 
-        added = _window_totals(dated_loans(batch.sparkSession, source), batch)
-        if table.is_blank():
-            publish(added)
-            return
-        with cached(added):
-            stored = table.read().withColumnsRenamed(_WINDOW_COLUMNS).select(added.columns)
-            parts = stored.join(added, _WINDOW_KEY, "semi").unionByName(added)
-            publish(parts.groupBy(_WINDOW_KEY).agg(*summary.over_totals()))
-
     stream = _transactions(spark, source, pace).select("account_id", "date", "balance")
     target = target or new_folder(spark, "balance-lookback-stream")
-    return run_stream(stream, store, target, pace, _WINDOW_TABLE).drop("balance_cents")
+    return run_stream(stream, store, target, pace, _WINDOW_TABLE).drop("scaled_sum")
 
 
 def _window_totals(loans: DataFrame, transactions: DataFrame) -> DataFrame:
