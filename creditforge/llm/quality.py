@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from creditforge.llm.batches import Columns, map_texts
 from creditforge.llm.documents import keyed_texts, without
+from creditforge.llm.sampling import bounded_sample
 from creditforge.llm.words import Ragged, ngram_hashes, word_hashes
 from creditforge.operators.joins import lookup_join
 from creditforge.sources.workspace import scratch_table
@@ -143,9 +144,11 @@ def _examples(
 ) -> tuple[np.ndarray, np.ndarray]:
     labels = labels.withColumn("label", F.col("label").cast("double"))
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.avg("label").alias("good"))
-    rows = described.where(F.col("n_words") > 0).join(labels, F.col("key.id") == F.col("id"))
-    drawn = rows.orderBy(F.xxhash64("key")).select("features", "good").limit(max_examples)
-    table = drawn.toArrow()
+    rows = described.where(F.col("n_words") > 0).withColumn("draw", F.xxhash64("key"))
+    rows = rows.select("key.id", "draw", "features")
+    rows = lookup_join(rows, scratch_table(labels, "labels"), "id")
+    drawn = bounded_sample(rows, F.col("draw"), F.lit(0), max_examples, max_examples)
+    table = drawn.distinct().toArrow().sort_by("draw")
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return features.astype(float), table["good"].to_numpy()
 
