@@ -7,6 +7,9 @@ repeated rows, further columns and an empty table; its operator says what become
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from creditforge.llm.minhash import MinHash, drop_near_duplicates
 from creditforge.llm.mixing import mix_sources
 from creditforge.llm.quality import drop_low_quality
 from creditforge.llm.queries import MIXTURE, read_table
+from creditforge.session import build_session
 from creditforge.sources.workspace import scratch_table
 
 
@@ -36,8 +40,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every document, with any credentials masked and its ``n_chars`` then counted anew."""
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a corpus folder and write the training mix as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for the mix")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

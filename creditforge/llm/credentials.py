@@ -74,7 +74,8 @@ PARTS = (
         "private_key",
         SECRET,
         True,
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\r\n ]*-----END [A-Z ]*KEY-----)?",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=\r\n ]*-----END [A-Z ]*KEY-----|(?:\r?\n[A-Za-z0-9+/=]{16,})*)",
     ),
     Part("vendor_token", SECRET, True, r"\b(?:gh[opsu]_|xox[abp]-|sk_live_)[A-Za-z0-9-]{20,}"),
     Part("url_login", SECRET, True, r"://(?P<part>[A-Za-z0-9._~%+-]+:[A-Za-z0-9._~%+!$&*=-]+)@"),
@@ -135,13 +136,22 @@ def redact_secrets(
     reach: int = REACH,
     id_column: str = "doc_id",
     text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """All rows and columns, with what :func:`find_secrets` finds masked. Null texts stay null."""
+    """All rows and columns, with what :func:`find_secrets` finds masked.
+
+    A ``length_column`` gets the new number of characters. Rows without a secret stay as they are.
+    """
     found = find_secrets(docs, reach, id_column, text_column).where(F.size("spans") > 0)
     found = found.select("key", "spans").distinct()
     rows = with_decisions(docs, found, "left", id_column, text_column)
-    text = masked(F.col("doc")[text_column], F.col("spans"), mask)
-    return rows.select(F.col("doc").withField(text_column, text).alias("doc")).select("doc.*")
+    doc = F.col("doc")
+    rows = rows.withColumn("text", masked(doc[text_column], F.col("spans"), mask))
+    changed = doc.withField(text_column, F.col("text"))
+    if length_column:
+        length = F.when(F.isnull("spans"), doc[length_column]).otherwise(F.length("text"))
+        changed = changed.withField(length_column, length)
+    return rows.select(changed.alias("doc")).select("doc.*")
 
 
 def _scan(texts: pa.Array) -> Columns:

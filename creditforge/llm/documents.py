@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditforge.llm.batches import as_text
+from creditforge.operators.joins import likely_matches
 from creditforge.operators.sizing import can_broadcast, fits_one_task
 from creditforge.sources.workspace import scratch_table
 
@@ -19,16 +20,25 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str, *more: Column
     return docs.select(_key(id_column, text_column), as_text(text_column), *more)
 
 
+def join_to_texts(texts: DataFrame, stored: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a stored table with a row for some of the documents, moving as little text as it can.
+
+    A table that measures small enough is broadcast. Otherwise an inner join first drops, by a Bloom
+    filter of bounded size, the texts that have no partner.
+    """
+    if fits_one_task(stored) and can_broadcast(stored):
+        return texts.join(F.broadcast(stored), on, how)
+    if how in ("inner", "left_semi"):
+        texts = likely_matches(texts, stored.select(on), stored.count())
+    return texts.join(stored, on, how)
+
+
 def with_decisions(
     docs: DataFrame, decisions: DataFrame, how: str, id_column: str, text_column: str
 ) -> DataFrame:
-    """Join decisions by ``key`` to the documents, whose own columns are packed into ``doc``.
-
-    Decisions that measure small enough are broadcast, so that the texts stay where they are.
-    """
-    decisions = scratch_table(decisions, "decisions")
+    """Join decisions by ``key`` to the documents, whose own columns are packed into ``doc``."""
     packed = docs.select(_key(id_column, text_column), F.struct("*").alias("doc"))
-    return packed.join(_broadcast_if_small(decisions), "key", how)
+    return join_to_texts(packed, scratch_table(decisions, "decisions"), "key", how)
 
 
 def without(docs: DataFrame, rejected: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -44,18 +54,13 @@ def without_repeats(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     repeated = scratch_table(counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    repeated = _broadcast_if_small(repeated)
     packed = docs.select(shared_id, _key(id_column, text_column), F.struct("*").alias("doc"))
     first = F.min_by("doc", F.xxhash64(F.col("doc").cast("string"))).alias("doc")
-    chosen = packed.join(repeated, "shared_id", "left_semi").groupBy("key").agg(first)
-    single = packed.join(repeated, "shared_id", "left_anti")
+    chosen = join_to_texts(packed, repeated, "shared_id", "left_semi").groupBy("key").agg(first)
+    single = join_to_texts(packed, repeated, "shared_id", "left_anti")
     return single.select("doc.*").union(chosen.select("doc.*"))
 
 
 def _key(id_column: str, text_column: str) -> Column:
     text_hash = F.xxhash64(F.col(text_column).cast("string"))
     return F.struct(F.col(id_column).alias("id"), text_hash.alias("text_hash")).alias("key")
-
-
-def _broadcast_if_small(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if fits_one_task(stored) and can_broadcast(stored) else stored

@@ -77,8 +77,8 @@ def mixing_plan(
     """How often the mix takes each document.
 
     Gives a row for every row: its id, its ``size`` in words between ASCII white space, its source's
-    ``source_size`` and ``target``, the words ``taken`` in so many whole ``copies``, and its ``key``.
-    A source misses its target by at most half a document.
+    ``source_size`` and ``target``, the words ``taken`` in so many whole ``copies``, and its
+    ``key``. A source misses its target by at most half a document.
 
     ``quality`` is any positive weight. Where it is not given or null, the share of letters and
     digits among a text's visible bytes stands in. Null and empty texts have size 0 and are never

@@ -109,7 +109,8 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each rule with its ``pattern`` and the ``token`` of it that the fewest URLs have."""
     host, path = _ascii_lower("host"), _or_empty(F.col("path"))
     path_or_end = F.when(path == "", r"(?:/|\z)").otherwise(_as_regex(path, ".*"))
-    pattern = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), path_or_end)
+    subdomains = F.when(host.startswith("*"), "").otherwise(r"(?:[^/]*\.)?")
+    pattern = F.concat(F.lit(r"(?s)\A"), subdomains, _as_regex(host, "[^/]*"), path_or_end)
     literal = _ascii_lower(F.concat(host, F.when(path == "", "/").otherwise(path), F.lit("*")))
     tokens = F.array_append(F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0), _ANY_URL)
     options = rules.dropna(subset=["host", "verdict"]).select(
