@@ -26,13 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditforge.llm.batches import Columns, map_batches, map_texts
-from creditforge.llm.documents import keyed_texts, without, without_repeats
+from creditforge.llm.batches import Columns, map_batches, map_groups, map_texts
+from creditforge.llm.documents import join_to_texts, keyed_texts, without, without_repeats
 from creditforge.llm.linking import LinkTest, components_within_groups
 from creditforge.llm.words import Ragged, mix, ngram_hashes, odd_constants, word_hashes
 from creditforge.operators.joins import lookup_join
 from creditforge.sources.workspace import scratch_table
 
+_KEYS_PER_RANGE = 1 << 19
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -86,15 +88,18 @@ class MinHash:
             row[filled] = np.minimum.reduceat(shingles * multiplier, starts)
         return (mix(minima) >> (64 - self.bits)).T.astype(np.uint8, order="C")
 
-    def index_keys(self, signatures: np.ndarray) -> np.ndarray:
-        """For each signature, a hash of every chunk without every choice of allowed errors."""
-        terms = mix(signatures.T + odd_constants(self.n_hashes)[:, None])
-        kept_positions = (
+    def key_positions(self) -> list[list[int]]:
+        """The positions behind each index key: a chunk without one choice of allowed errors."""
+        return [
             list(kept)
             for chunk in self.chunks()
             for kept in combinations(chunk, len(chunk) - self.chunk_errors)
-        )
-        return np.column_stack([terms[kept].sum(axis=0) for kept in kept_positions])
+        ]
+
+    def index_keys(self, signatures: np.ndarray) -> np.ndarray:
+        """For each signature, a hash of its values in each of the :meth:`key_positions`."""
+        terms = mix(signatures.T + odd_constants(self.n_hashes)[:, None])
+        return np.column_stack([terms[kept].sum(axis=0) for kept in self.key_positions()])
 
     def close_signatures(self, tile: pa.RecordBatch) -> LinkTest:
         """Links the members of a tile whose ``signature`` is within :attr:`max_distance`."""
@@ -177,29 +182,67 @@ def drop_near_duplicates(
 
 
 def hamming_components(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """Connect every two rows (``id``, ``signature``) that differ in at most ``max_distance`` bytes.
+    """Connect stored rows (``id``, ``signature``) that differ in ``max_distance`` bytes or less.
 
     Gives ``id`` and ``component`` for the rows that have such a partner.
     """
-
-    def with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            keys = minhash.index_keys(_signature_matrix(batch))
-            bounds = np.arange(0, keys.size + 1, keys.shape[1])
-            yield batch["id"], Ragged(keys.ravel(), bounds).to_lists()
-
-    index = map_batches(signatures, with_keys, "id bigint, keys array<bigint>")
-    index = index.select("id", F.explode("keys").alias("group"))
+    entries = scratch_table(_shared_entries(signatures, minhash), "shared-keys")
     roster = F.bit_xor(F.xxhash64("id")).alias("roster")
-    buckets = index.groupBy("group").agg(F.count("*").alias("size"), roster)
+    buckets = entries.groupBy("group").agg(F.count("*").alias("size"), roster)
     # Near duplicates share dozens of keys. Of the buckets with the same members, one is enough.
-    shared = buckets.where(F.col("size") > 1).groupBy("size", "roster")
-    shared = scratch_table(shared.agg(F.min("group").alias("group")).select("group"), "buckets")
-    members = lookup_join(index, shared, "group").join(signatures, "id")
+    needed = buckets.groupBy("size", "roster").agg(F.min("group").alias("group")).select("group")
+    members = lookup_join(entries, scratch_table(needed, "buckets"), "group").join(signatures, "id")
     members = members.withColumn("load", F.lit(1))
     return components_within_groups(members, minhash.close_signatures, minhash.block_texts)
 
 
+def _shared_entries(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+    """The entries of the index, a key as ``group`` and an ``id``, whose key has other entries too.
+
+    Nearly all keys are unique, and as rows they would be by far the largest shuffle. So they travel
+    in arrays, one per range of keys. A batch sends two entries of a key at most, which keeps a hot
+    key from crowding its range; any further ones are known to be shared where they are.
+    """
+    n_ranges = signatures.count() * len(minhash.key_positions()) // _KEYS_PER_RANGE + 1
+
+    def in_key_order(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        per_row = minhash.index_keys(_signature_matrix(batch)).view(np.int64)
+        order = per_row.argsort(axis=None)
+        keys, ids = per_row.take(order), batch["id"].to_numpy()[order // per_row.shape[1]]
+        return keys, ids, _repeats(keys, 2)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for keys, ids, is_surplus in map(in_key_order, batches):
+            keys, ids = keys[~is_surplus], ids[~is_surplus]
+            ranges, starts = np.unique((keys >> 32) * n_ranges >> 32, return_index=True)
+            bounds = np.append(starts, len(keys))
+            yield ranges, Ragged(keys, bounds).to_lists(), Ragged(ids, bounds).to_lists()
+
+    def shared_in_range(ranges: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for packs in ranges:
+            keys, ids = (packs[name].flatten().to_numpy() for name in ("keys", "ids"))
+            order = keys.argsort()
+            is_repeat = _repeats(keys[order], 1)
+            shared = order[is_repeat | np.roll(is_repeat, -1)]
+            yield keys[shared], ids[shared]
+
+    def frequent_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for keys, ids, is_surplus in map(in_key_order, batches):
+            yield keys[is_surplus], ids[is_surplus]
+
+    entry = "group bigint, id bigint"
+    packed = map_batches(signatures, pack, "range bigint, keys array<bigint>, ids array<bigint>")
+    sent = map_groups(packed, ["range"], [], shared_in_range, entry)
+    return sent.union(map_batches(signatures, frequent_in_batch, entry))
+
+
+def _repeats(ordered: np.ndarray, distance: int) -> np.ndarray:
+    """Whether each value equals the one so many places before it."""
+    is_repeat = np.zeros(len(ordered), bool)
+    is_repeat[distance:] = ordered[distance:] == ordered[:-distance]
+    return is_repeat
+
+
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """``fingerprint`` digests the whole set; it is null for rows that are linked with nothing."""
 
@@ -223,7 +266,7 @@ def _confirmed(texts: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) ->
         return loads, sets.to_lists(), [row.tobytes() for row in minhash.signatures(sets)]
 
     texts = texts.select(F.col("key.id").cast("bigint").alias("id"), "text")
-    candidates = lookup_join(texts, neighbourhoods, "id")
+    candidates = join_to_texts(texts, neighbourhoods, "id")
     columns = "load bigint, shingles array<bigint>, signature binary"
     members = map_texts(candidates, with_sets, columns).where(F.size("shingles") > 0)
     return components_within_groups(members, minhash.similar_sets, block_load)
