@@ -28,6 +28,8 @@ _LINKS = "id bigint, component bigint"
 Links = tuple[np.ndarray, np.ndarray]
 # Given the position of a member in a tile and those of others, the ones that are linked to it.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
+# Given some members, the distinct ``id`` of those that are sure to be linked with none of them.
+Loners = Callable[[DataFrame], DataFrame]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -44,28 +46,41 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def components_within_groups(
-    members: DataFrame, test_for: Callable[[pa.RecordBatch], LinkTest], block_load: int
+    members: DataFrame,
+    test_for: Callable[[pa.RecordBatch], LinkTest],
+    block_load: int,
+    loners: Loners | None = None,
 ) -> DataFrame:
     """The :func:`components` of all links between members of the same group.
 
     ``members`` has an integer ``group``, ``id`` and ``load``, and whatever the test reads. A group
-    of at most ``block_load`` is one tile. A crowded group is first dealt into blocks twice, in two
-    unrelated ways, which connects any number of close copies at linear cost. Then, so that no link
-    is lost, the members outside its largest component meet all others, two blocks to a tile.
+    of at most ``block_load`` is one tile. A crowded group first loses its ``loners``. It is then
+    dealt into blocks twice, in two unrelated ways, which connects any number of close copies at
+    linear cost. Last, so that no link is lost, the members outside its largest component meet all
+    others, two blocks to a tile.
     """
     members = scratch_table(members, "members")
 
     def n_blocks(load: Column) -> Column:
         return F.ceil(load / block_load)
 
-    sizes = members.groupBy("group").agg(n_blocks(F.sum("load")).alias("n_blocks"))
-    crowded = scratch_table(sizes.where(F.col("n_blocks") > 1), "crowded-groups")
-    members = lookup_join(members, crowded, "group", "left")
+    def sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+        sizes = rows.groupBy("group").agg(n_blocks(F.sum("load")).alias("n_blocks"))
+        crowded = scratch_table(sizes.where(F.col("n_blocks") > 1), "crowded-groups")
+        return lookup_join(rows, crowded, "group", "left"), not crowded.isEmpty()
+
+    in_crowd = F.isnotnull("n_blocks")
+    members, any_crowded = sized(members)
+    if any_crowded and loners:
+        alone = scratch_table(loners(members.where(in_crowd)), "loners")
+        marked = lookup_join(members, alone.withColumn("is_loner", F.lit(True)), "id", "left")
+        others = marked.where(~in_crowd | F.isnull("is_loner"))
+        members, any_crowded = sized(others.drop("is_loner", "n_blocks"))
     found = components(_tile_links(_dealt_twice(members), test_for))
-    if crowded.isEmpty():
+    if not any_crowded:
         return found
 
-    members = lookup_join(members.where(F.isnotnull("n_blocks")), found, "id", "left")
+    members = lookup_join(members.where(in_crowd), found, "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
     divided = parts.groupBy("group").agg(

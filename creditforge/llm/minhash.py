@@ -7,13 +7,13 @@
 3. Within the buckets of the index, close signatures are connected into neighbourhoods.
 4. Only the texts in a neighbourhood are read again, and close pairs are confirmed on full sets.
 
-No bucket or neighbourhood is capped; :mod:`creditforge.llm.linking` spreads the crowded ones.
+No bucket or neighbourhood is capped. Crowded ones lose only the texts that have too many shingles
+of their own to be a duplicate of any, and :mod:`creditforge.llm.linking` spreads the rest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -26,15 +26,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditforge.llm.batches import Columns, map_batches, map_groups, map_texts
+from creditforge.llm.batches import Columns, map_texts
 from creditforge.llm.documents import join_to_texts, keyed_texts, without, without_repeats
-from creditforge.llm.linking import LinkTest, components_within_groups
+from creditforge.llm.linking import LinkTest, Loners, components_within_groups
+from creditforge.llm.shared_keys import shared_key_counts, shared_keys
 from creditforge.llm.words import Ragged, mix, ngram_hashes, odd_constants, word_hashes
 from creditforge.operators.joins import lookup_join
 from creditforge.sources.workspace import scratch_table
 
-_KEYS_PER_RANGE = 1 << 19
-
 
 @dataclass(frozen=True)
 class MinHash:
@@ -62,6 +61,11 @@ class MinHash:
         if min(map(len, self.chunks())) <= self.chunk_errors:
             raise ValueError("the threshold is too low for signatures this short")
 
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a similarity exactly at it is compared exactly."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     @cached_property
     def max_distance(self) -> int:
         """In how many positions the signatures of near duplicates may differ."""
@@ -116,7 +120,7 @@ class MinHash:
         close = self.close_signatures(tile)
         stored = Ragged.of_lists(tile["shingles"])
         sets, sizes = Ragged(stored.values.view(np.uint64), stored.bounds), stored.sizes
-        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        part, whole = self.ratio
 
         def linked(member: int, others: np.ndarray) -> np.ndarray:
             others = close(member, others)
@@ -152,8 +156,17 @@ def near_duplicates(
     distinct = distinct.agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
     distinct = scratch_table(distinct, "distinct-sets")
 
-    neighbourhoods = hamming_components(distinct.select("id", "signature"), minhash)
-    confirmed = _confirmed(texts, neighbourhoods.toDF("id", "group"), minhash)
+    def loners_by_text(members: DataFrame) -> DataFrame:
+        ids = scratch_table(members.select("id").distinct(), "crowded-ids")
+        return _loners(scratch_table(_with_sets(texts, ids, minhash), "crowded-sets"), minhash)
+
+    nearby = hamming_components(distinct.select("id", "signature"), minhash, loners_by_text)
+    confirmed = components_within_groups(
+        _with_sets(texts, nearby.toDF("id", "group"), minhash),
+        minhash.similar_sets,
+        minhash.block_shingles,
+        lambda members: _loners(members, minhash),
+    )
 
     copied = distinct.where(F.col("n_copies") > 1).select("fingerprint", F.col("id").alias("first"))
     rows = lookup_join(sketches, scratch_table(copied, "copied-sets"), "fingerprint", "left")
@@ -181,66 +194,29 @@ def drop_near_duplicates(
     return without(once, duplicates, id_column, text_column)
 
 
-def hamming_components(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+def hamming_components(
+    signatures: DataFrame, minhash: MinHash, loners: Loners | None = None
+) -> DataFrame:
     """Connect stored rows (``id``, ``signature``) that differ in ``max_distance`` bytes or less.
 
-    Gives ``id`` and ``component`` for the rows that have such a partner.
+    Gives ``id`` and ``component`` for the rows that have such a partner. ``loners`` may name rows
+    of crowded buckets that are known, on other grounds, not to be worth connecting.
     """
-    entries = scratch_table(_shared_entries(signatures, minhash), "shared-keys")
+
+    def index_keys(batch: pa.RecordBatch) -> Ragged:
+        keys = minhash.index_keys(_signature_matrix(batch))
+        return Ragged(keys.ravel(), np.arange(0, keys.size + 1, keys.shape[1]))
+
+    n_keys = signatures.count() * len(minhash.key_positions())
+    entries = shared_keys(signatures, index_keys, n_keys).withColumnRenamed("key", "group")
+    entries = scratch_table(entries, "shared-keys")
     roster = F.bit_xor(F.xxhash64("id")).alias("roster")
     buckets = entries.groupBy("group").agg(F.count("*").alias("size"), roster)
     # Near duplicates share dozens of keys. Of the buckets with the same members, one is enough.
     needed = buckets.groupBy("size", "roster").agg(F.min("group").alias("group")).select("group")
     members = lookup_join(entries, scratch_table(needed, "buckets"), "group").join(signatures, "id")
     members = members.withColumn("load", F.lit(1))
-    return components_within_groups(members, minhash.close_signatures, minhash.block_texts)
-
-
-def _shared_entries(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """The entries of the index, a key as ``group`` and an ``id``, whose key has other entries too.
-
-    Nearly all keys are unique, and as rows they would be by far the largest shuffle. So they travel
-    in arrays, one per range of keys. A batch sends two entries of a key at most, which keeps a hot
-    key from crowding its range; any further ones are known to be shared where they are.
-    """
-    n_ranges = signatures.count() * len(minhash.key_positions()) // _KEYS_PER_RANGE + 1
-
-    def in_key_order(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        per_row = minhash.index_keys(_signature_matrix(batch)).view(np.int64)
-        order = per_row.argsort(axis=None)
-        keys, ids = per_row.take(order), batch["id"].to_numpy()[order // per_row.shape[1]]
-        return keys, ids, _repeats(keys, 2)
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys, ids, is_surplus in map(in_key_order, batches):
-            keys, ids = keys[~is_surplus], ids[~is_surplus]
-            ranges, starts = np.unique((keys >> 32) * n_ranges >> 32, return_index=True)
-            bounds = np.append(starts, len(keys))
-            yield ranges, Ragged(keys, bounds).to_lists(), Ragged(ids, bounds).to_lists()
-
-    def shared_in_range(ranges: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for packs in ranges:
-            keys, ids = (packs[name].flatten().to_numpy() for name in ("keys", "ids"))
-            order = keys.argsort()
-            is_repeat = _repeats(keys[order], 1)
-            shared = order[is_repeat | np.roll(is_repeat, -1)]
-            yield keys[shared], ids[shared]
-
-    def frequent_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys, ids, is_surplus in map(in_key_order, batches):
-            yield keys[is_surplus], ids[is_surplus]
-
-    entry = "group bigint, id bigint"
-    packed = map_batches(signatures, pack, "range bigint, keys array<bigint>, ids array<bigint>")
-    sent = map_groups(packed, ["range"], [], shared_in_range, entry)
-    return sent.union(map_batches(signatures, frequent_in_batch, entry))
-
-
-def _repeats(ordered: np.ndarray, distance: int) -> np.ndarray:
-    """Whether each value equals the one so many places before it."""
-    is_repeat = np.zeros(len(ordered), bool)
-    is_repeat[distance:] = ordered[distance:] == ordered[:-distance]
-    return is_repeat
+    return components_within_groups(members, minhash.close_signatures, minhash.block_texts, loners)
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -257,19 +233,37 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return sketches.withColumns({"id": F.col("key.id").cast("bigint"), "fingerprint": fingerprint})
 
 
-def _confirmed(texts: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) -> DataFrame:
-    block_load = minhash.block_shingles
+def _with_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add to a stored table of ids their ``shingles``, ``signature`` and ``load`` in a block."""
 
-    def with_sets(batch: pa.Array) -> Columns:
-        sets = minhash.shingles(batch)
-        loads = sets.sizes.clip(block_load // minhash.block_texts, block_load)
-        return loads, sets.to_lists(), [row.tobytes() for row in minhash.signatures(sets)]
+    def measure(batch: pa.Array) -> Columns:
+        sets, most = minhash.shingles(batch), minhash.block_shingles
+        signatures = [row.tobytes() for row in minhash.signatures(sets)]
+        return sets.to_lists(), signatures, sets.sizes.clip(most // minhash.block_texts, most)
 
     texts = texts.select(F.col("key.id").cast("bigint").alias("id"), "text")
-    candidates = join_to_texts(texts, neighbourhoods, "id")
-    columns = "load bigint, shingles array<bigint>, signature binary"
-    members = map_texts(candidates, with_sets, columns).where(F.size("shingles") > 0)
-    return components_within_groups(members, minhash.similar_sets, block_load)
+    columns = "shingles array<bigint>, signature binary, load bigint"
+    sets = map_texts(join_to_texts(texts, wanted, "id"), measure, columns)
+    return sets.where(F.size("shingles") > 0)
+
+
+def _loners(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ids of which too few shingles occur in any of the other sets to reach the threshold.
+
+    Pages that fill one template with their own words look alike but are no duplicates. This finds
+    that out at linear cost, where comparing them would take the square of their number.
+    """
+
+    def entries(batch: pa.RecordBatch) -> Ragged:
+        return Ragged.of_lists(batch["shingles"])
+
+    sets = sets.select("id", "shingles")
+    sizes = sets.groupBy("id").agg(F.min(F.size("shingles")).alias("size"))
+    sizes = scratch_table(sizes, "set-sizes")
+    shared = shared_key_counts(sets, entries, sizes.agg(F.sum("size")).first()[0])
+    part, whole = minhash.ratio
+    is_loner = F.zeroifnull("n_shared") * whole < F.col("size").cast("bigint") * part
+    return sizes.join(shared, "id", "left").where(is_loner).select("id")
 
 
 def _signature_matrix(batch: pa.RecordBatch) -> np.ndarray:
