@@ -1,8 +1,8 @@
 """Exact token counts, without keeping a single token id.
 
-Texts are cut wherever no token can span the cut: at a lone space between two visible characters.
-The pieces are encoded in batches of about equal bytes, so a book costs no more memory than a page.
-Most pieces are words that a task has met before, and only new ones reach the tokenizer.
+Texts are cut wherever no token can span the cut: before a lone space or line break between two
+visible characters. The pieces are encoded in batches of about equal bytes, so the tokenizer never
+holds a whole book. Most pieces are words that a task has met before, and only new ones reach it.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ _LONGEST_REMEMBERED = 64
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 _MAY_END_SPACE = bytes(any(space[-1] == byte for space in _SPACES) for byte in range(256))
 _MAY_START_SPACE = bytes(any(space[0] == byte for space in _SPACES) for byte in range(256))
-_TRIAL_TEXT = "It's one of the 1,234 ways  to cut\n a text : in two , or in ten . New York <s> é ü"
+# The characters to cut before, by preference. Each choice is tried on a text made to expose it.
+_SEPARATORS = b" \n", b" ", b""
+_TRIAL_TEXT = "It's one of the 1,234 ways  to cut\n a text : in two.\nOr\nten . New York <s> é:\nü"
 
 # The number of tokens of each text.
 Encoder = Callable[[list[str]], list[int]]
@@ -62,15 +64,16 @@ def token_counts(
     return counts.withColumnRenamed("id", id_column)
 
 
-def safe_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before every lone space, and the index of each text's first piece.
+def safe_pieces(texts: pa.Array, separators: bytes = b" ") -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every lone separator, and the index of each text's first piece.
 
     A further index marks the end. An empty text has no pieces.
     """
     raw = Ragged.of_bytes(texts)
     data, is_cut = raw.values, np.zeros(len(raw.values) + 1, bool)
     crowded = classify_bytes(data[:-2], _MAY_END_SPACE) | classify_bytes(data[2:], _MAY_START_SPACE)
-    is_cut[1:-2] = (data[1:-1] == ord(" ")) & ~crowded
+    is_separator = bytes(byte in separators for byte in range(256))
+    is_cut[1:-2] = classify_bytes(data[1:-1], is_separator) & ~crowded
     # What follows the last byte of a text belongs to the next one.
     is_cut[raw.bounds - 1] = False
     is_cut[raw.bounds] = True
@@ -87,20 +90,20 @@ class _Counter:
         self._known: dict[str, int] = {}
 
     def __call__(self, texts: pa.Array) -> Columns:
-        counts = self._count_pieces(texts) if self._may_cut else self._lengths(texts.to_pylist())
-        return pc.binary_length(texts), counts
+        return pc.binary_length(texts), self._count_pieces(texts, self._separators)
 
     @cached_property
     def _encode(self) -> Encoder:
         return _LOADERS[self._suffix](self._vocabulary.value)
 
     @cached_property
-    def _may_cut(self) -> bool:
+    def _separators(self) -> bytes:
         """A vocabulary whose tokens run across spaces is given whole texts."""
-        return self._count_pieces(pa.array([_TRIAL_TEXT])).tolist() == self._encode([_TRIAL_TEXT])
+        trial, whole = pa.array([_TRIAL_TEXT]), self._encode([_TRIAL_TEXT])
+        return next(cut for cut in _SEPARATORS if self._count_pieces(trial, cut).tolist() == whole)
 
-    def _count_pieces(self, texts: pa.Array) -> np.ndarray:
-        pieces, bounds = safe_pieces(texts)
+    def _count_pieces(self, texts: pa.Array, separators: bytes) -> np.ndarray:
+        pieces, bounds = safe_pieces(texts, separators)
         if self._suffix == ".model":
             # SentencePiece puts a space before its input, which stands in for that of the cut.
             is_first = np.isin(np.arange(len(pieces)), bounds)
