@@ -109,18 +109,18 @@ def many_to_many_join(
     how: str = "inner",
     *,
     counted: tuple[DataFrame, DataFrame] | None = None,
+    spread_nulls: bool = False,
 ) -> DataFrame:
     """A :func:`salted_join` whose shares follow the size of each key's result.
 
     A few thousand rows on each side make millions, so even small inputs are probed. ``counted`` are
-    cheaper stand-ins for the two sides that have about as many rows of each of their keys.
+    cheaper stand-ins for the two sides that have about as many rows of each of their keys. Set
+    ``spread_nulls`` if the left side may have many null keys that its stand-in does not show.
     """
     key = on if isinstance(on, str) else on[0]
-    counted_left, counted_right = counted or (left, right)
-    shares = _pair_shares(counted_left, counted_right, key)
+    shares = _pair_shares(*(counted or (left, right)), key)
     if shares is None:
-        # A stand-in does not tell how many null keys an earlier outer join has added.
-        spread = None if counted_left is left else with_hot_null(None, left, key)
+        spread = with_hot_null(None, left, key) if spread_nulls else None
         return salted_join(left, right, on, how, left_hot=spread)
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = {"left_hot": shares.select(key, "_left"), "right_hot": shares.select(key, "_right")}

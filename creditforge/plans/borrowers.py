@@ -63,8 +63,8 @@ def client_overview(spark: SparkSession, source: Source) -> DataFrame:
     rows = _with_rights(_accounts(spark, source), dispositions)
     rows = _extend(rows, _clients(spark, source), "client_id", trustees, None)
     rows = _extend(rows, cards, "disp_id", None, card_hoards)
-    carded = salted_join(dispositions, cards, "disp_id", "left", right_hot=card_hoards)
-    rows = many_to_many_join(rows, loans, "account_id", "left", counted=(carded, loans))
+    counted = salted_join(dispositions, cards, "disp_id", "left", right_hot=card_hoards), loans
+    rows = many_to_many_join(rows, loans, "account_id", "left", counted=counted, spread_nulls=True)
     return rows.select(*OVERVIEW_COLUMNS)
 
 
