@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditforge.llm.batches import Columns, as_text, explode_texts, map_texts
 from creditforge.llm.byte_network import PADDING, ByteNetwork, NetworkSettings, train
 from creditforge.llm.documents import keyed_texts
+from creditforge.llm.sampling import bounded_sample
 from creditforge.llm.words import Ragged
 
 UNDETERMINED = "und"
@@ -109,12 +110,8 @@ def _training_windows(
         offsets = Ragged.counting(counts).values * raw.sizes[owners] // counts[owners]
         return owners, [row.tobytes() for row in _windows(raw, owners, offsets, settings.window)]
 
-    labelled = labelled.select("language", "text", F.xxhash64("key", "language").alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = labelled.select("draw", rank.alias("rank"))
-    ranked = ranked.where(F.col("rank") <= sample.docs_per_language)
-    drawn = ranked.orderBy("rank", "draw").limit(sample.max_docs)
-    chosen = labelled.join(F.broadcast(drawn), "draw", "left_semi").drop("draw")
+    draw, bounds = F.xxhash64("key", "language"), (sample.docs_per_language, sample.max_docs)
+    chosen = bounded_sample(labelled, draw, F.col("language"), *bounds).drop("key")
     windows = explode_texts(chosen, spread_windows, "window binary").distinct()
     return windows.toArrow().sort_by([("language", "ascending"), ("window", "ascending")])
 
