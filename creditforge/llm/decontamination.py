@@ -22,15 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditforge.llm.batches import (
-    Columns,
-    as_text,
-    by_bytes,
-    explode_texts,
-    map_batches,
-    map_texts,
-)
-from creditforge.llm.documents import keyed_texts, without
+from creditforge.llm.batches import Columns, as_text, by_bytes, map_batches, map_texts
+from creditforge.llm.documents import join_to_texts, keyed_texts, without
 from creditforge.llm.words import ALPHANUMERIC, Ragged, ngram_hashes, word_hashes, word_spans
 from creditforge.operators.joins import lookup_join
 from creditforge.sources.workspace import scratch_table
@@ -77,19 +70,7 @@ def benchmark_copies(
     words are one item with the smallest id. Rows without an id are searched like any other, and
     repeated rows are reported once.
     """
-    texts = keyed_texts(docs, id_column, text_column)
-    items = scratch_table(_items(benchmark, matching.seed_words), "benchmark-items")
-    seeds = scratch_table(_rare_seeds(items, texts, matching), "seeds")
-    passages = scratch_table(_passages(texts, items, seeds, matching), "passages")
-
-    def align_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in by_bytes(batches):
-            if found := list(_alignments(batch, matching)):
-                rows, *columns = map(list, zip(*found, strict=True))
-                yield batch["key"].take(rows), *columns
-
-    schema = StructType([texts.schema["key"], *StructType.fromDDL(_ALIGNMENTS)])
-    copies = map_batches(lookup_join(texts, passages, "key"), align_batches, schema).distinct()
+    _, copies = _search(keyed_texts(docs, id_column, text_column), benchmark, matching)
     return copies.select(F.col("key.id").alias(id_column), "*")
 
 
@@ -105,13 +86,12 @@ def contamination(
     ``item_id`` and ``score`` are those of its best copy, the smallest id among equals; a clean
     document has no item and scores 0. See :func:`benchmark_copies` for odd rows.
     """
-    copies = benchmark_copies(docs, benchmark, matching, id_column, text_column)
+    keys, copies = _search(keyed_texts(docs, id_column, text_column), benchmark, matching)
     best = copies.groupBy("key").agg(
         F.count("*").alias("n_items"),
         F.min_by("item_id", F.struct(-F.col("score"), "item_id")).alias("item_id"),
         F.max("score").alias("score"),
     )
-    keys = keyed_texts(docs, id_column, text_column).select("key")
     return keys.join(best, "key", "left").select(
         F.col("key.id").alias(id_column),
         F.isnotnull("n_items").alias("contaminated"),
@@ -150,6 +130,26 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def _search(
+    texts: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of every row, and the copies that were found."""
+    items = scratch_table(_items(benchmark, matching.seed_words), "benchmark-items")
+    seeds = scratch_table(_rare_seeds(items, texts, matching), "seeds")
+    scanned = scratch_table(_seed_hits(texts, seeds, matching.seed_words), "seed-hits")
+    passages = scratch_table(_passages(scanned, items, seeds), "passages")
+
+    def align_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in by_bytes(batches):
+            if found := list(_alignments(batch, matching)):
+                rows, *columns = map(list, zip(*found, strict=True))
+                yield batch["key"].take(rows), *columns
+
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(_ALIGNMENTS)])
+    copies = map_batches(join_to_texts(texts, passages, "key"), align_batches, schema).distinct()
+    return scanned.select("key"), copies
+
+
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     def hashed(texts: pa.Array) -> Columns:
         words = _words(texts)
@@ -196,19 +196,21 @@ def _word_counts(texts: DataFrame, wanted: _HashFilter) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _passages(
-    texts: DataFrame, items: DataFrame, seeds: DataFrame, matching: Matching
-) -> DataFrame:
-    """Per document, the items it may hold, with the places of their ``first`` and ``last`` seed."""
+def _seed_hits(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """For every row, the n-grams that may be ``seeds``, and their ``places`` in words."""
     wanted = _HashFilter.of(seeds.select("seed"))
 
     def find_seeds(batch: pa.Array) -> Columns:
-        ngrams = ngram_hashes(_words(batch), matching.seed_words)
-        found = np.flatnonzero(wanted.may_hold(ngrams.values))
-        owners = ngrams.owners(found)
-        return owners, ngrams.values[found].view(np.int64), found - ngrams.bounds[owners]
+        ngrams = ngram_hashes(_words(batch), seed_words)
+        is_hit = wanted.may_hold(ngrams.values)
+        return [runs.where(is_hit).to_lists() for runs in (ngrams, Ragged.counting(ngrams.sizes))]
 
-    hits = scratch_table(explode_texts(texts, find_seeds, "seed bigint, place bigint"), "seed-hits")
+    return map_texts(texts, find_seeds, "seeds array<bigint>, places array<bigint>")
+
+
+def _passages(scanned: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per document, the items it may hold, with the places of their ``first`` and ``last`` seed."""
+    hits = scanned.select("key", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
     pairs = lookup_join(hits, seeds, "seed").groupBy("key", "item", "needed")
     pairs = pairs.agg(
         F.count("*").alias("n_hits"), F.min("place").alias("first"), F.max("place").alias("last")
