@@ -187,7 +187,7 @@ class Lookback:
         # With an anchor on every day, far fewer facts already make more pairs than a task takes.
         too_many = None if few_per_key else max(1, capacity // (self.max_days + 1))
         busy, on = hot_keys(self.facts, self.key, too_many), [self.key, "_block"]
-        facts = _in_own_block(self._dated_facts(), self.date, self.max_days)
+        facts = _in_own_block(self._dated(self.facts), self.date, self.max_days)
         reaching = _in_reached_blocks(anchors.distinct(), "_anchor", self.max_days)
         if few_overall and busy is None:
             return self._as_totals(facts.join(F.broadcast(reaching), on), anchors.columns)
@@ -210,21 +210,23 @@ class Lookback:
         """
         hot, over_rows = hot_keys(self.facts, self.key), self.summary.over_rows()
         if hot is None:
-            gathered = self._dated_facts().repartition(self.key)
+            gathered = self._dated(self.facts).repartition(self.key)
             daily = gathered.groupBy(self.key, self.date).agg(*over_rows)
             return lambda apply: apply(daily, [self.key])
 
         share = [self.key, "_salt"]
-        gathered = self._salted(self._dated_facts(), hot).repartition(*share)
-        # A filter on an aggregate stays above the shuffle, so Spark runs it once for both uses.
+        # Spark runs the shuffle once only if no use pushes a filter of its own below it. So they
+        # differ by a filter on an aggregate, and the null checks that some would imply come first.
+        gathered = self._dated(self._salted(self.facts, hot)).repartition(*share)
         is_hot = (F.max("_shares") > 1).alias("_is_hot")
         parts = gathered.groupBy(*share, self.date).agg(*over_rows, is_hot)
         quiet = parts.where(~F.col("_is_hot")).drop("_is_hot")
         busy = parts.where("_is_hot").groupBy(self.key, self.date).agg(*self.summary.over_totals())
+        busy = busy.repartition(self.key)
         return lambda apply: apply(quiet, share).drop("_salt").union(apply(busy, [self.key]))
 
-    def _dated_facts(self) -> DataFrame:
-        return self.facts.where(F.isnotnull(self.key) & F.isnotnull(self.date))
+    def _dated(self, facts: DataFrame) -> DataFrame:
+        return facts.where(F.isnotnull(self.key) & F.isnotnull(self.date))
 
     def _salted(self, facts: DataFrame, hot: HotKeys) -> DataFrame:
         """The ``_salt`` is 0 unless the key is hot. It spreads even facts that are all alike."""

@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         ),
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
+        # Every file that Hadoop makes in a local folder costs a process for its permissions.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # Some tests lose executors far more often than a cluster would.
         "spark.stage.maxConsecutiveAttempts": "100",
         # Clocks here skipped midnight on some days, which no result may notice.

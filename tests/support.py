@@ -151,13 +151,15 @@ def physical_plan(rows: DataFrame) -> str:
 def executed_steps(rows: DataFrame) -> list[str]:
     """Compute the rows and describe the steps that ran; a shuffle that was reused counts once."""
     rows.collect()
-    waiting, steps = [rows._jdf.queryExecution().executedPlan().executedPlan()], []
+    waiting, steps = [rows._jdf.queryExecution().executedPlan()], []
     while waiting:
         step = waiting.pop()
         steps.append(step.simpleString(100))
-        children = step.children()
-        waiting += [children.apply(index) for index in range(children.size())]
-        if step.nodeName().endswith("QueryStage"):
+        for inner in (step.children(), step.subqueries()):
+            waiting += [inner.apply(index) for index in range(inner.size())]
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
             waiting.append(step.plan())
     return steps
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditforge.operators.encoding import one_hot_rows
 from creditforge.operators.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, fits_one_task
@@ -33,7 +35,7 @@ def ledger_columns(plan: str) -> list[list[str]]:
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
-    """The partitioning columns of each shuffle that is not just a reference to another."""
+    """The partitioning columns of each shuffle that does not just reuse another."""
     shuffles = re.findall(r"(?<!\], )Exchange hashpartitioning\(([^)]*)\)", plan)
     return [re.findall(r"(\w+)#", keys) for keys in shuffles]
 
@@ -80,14 +82,24 @@ def test_a_few_loans_out_of_a_large_table_are_broadcast(spark, small_bank):
     assert shuffle_keys(plan) == [["account_id", "_anchor"]] * 3
 
 
+def month_ends(spark, source):
+    history = balances.balance_history(cleaning.clean_transactions(spark, source))
+    return history.at_month_ends(until_last=F.col("n") > 0)
+
+
 @pytest.mark.parametrize("rows_per_task", ["2000000", "1000"], ids=["no-hot-key", "hot-key"])
-def test_statistics_of_all_accounts_scan_the_ledger_once(spark, small_bank, rows_per_task):
+@pytest.mark.parametrize("query", [balances.rolling_balance_stats, month_ends])
+def test_statistics_of_all_accounts_scan_the_ledger_once(spark, small_bank, query, rows_per_task):
     with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
-        ran = "\n".join(executed_steps(balances.rolling_balance_stats(spark, small_bank)))
+        ran = "\n".join(executed_steps(query(spark, small_bank)))
     assert ledger_columns(ran) == [["ac_id", "txn_dt", "txn_bal"]]
-    # The shuffles after the salted one move only the daily totals of the hot account.
-    salted = [["account_id"], ["account_id", "_salt"], ["account_id", "date"]]
-    assert sorted(shuffle_keys(ran)) == (salted if rows_per_task == "1000" else salted[:1])
+    shuffles = Counter(map(" ".join, shuffle_keys(ran)))
+    if rows_per_task == "1000":
+        # The shuffles after the salted one move only the daily totals of the hot account.
+        assert shuffles.pop("account_id _salt") == 1
+        assert set(shuffles) == {"account_id date", "account_id"}
+    else:
+        assert shuffles == {"account_id": 1}
 
 
 @pytest.fixture(scope="module")
