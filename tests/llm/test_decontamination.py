@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -15,7 +16,7 @@ from creditforge.llm.decontamination import (
     smith_waterman,
 )
 from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
-from tests.llm.support import edited, prose, texts_frame
+from tests.llm.support import edited, prose, texts_frame, words
 from tests.support import assert_same_rows, frame, settings
 
 ITEMS = {1: prose(901, 40), 2: prose(902, 14, "de"), 3: prose(903, 300), 4: prose(904, 20, "ru")}
@@ -67,6 +68,28 @@ def test_exact_and_edited_copies_are_found_where_they_are(spark, rows_per_task):
         assert texts[row.doc_id][row.start : row.end] == re.sub(r"^\W+|\W+$", "", passage)
 
 
+def test_seeds_find_what_aligning_every_pair_finds(spark):
+    draw, items = random.Random(1), [words(900 + n, 14 + 5 * n) for n in range(8)]
+
+    def garbled(item: list[str], rate: float) -> list[str]:
+        edits = (draw.choice([["x"], [], [w, "x"]]) if draw.random() < rate else [w] for w in item)
+        return [word for edit in edits for word in edit]
+
+    docs = [words(n, 30) + garbled(items[n % 8], n / 400) + words(-n, 30) for n in range(240)]
+    expected = {
+        (doc_id, item_id, points / (MATCH * len(item)))
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (points := textbook_alignment(item, doc)) >= MATCH * min(len(item) / 2, 13)
+    }
+    doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+    copies = benchmark_copies(texts_frame(spark, doc_rows), items_frame(spark, item_rows))
+    found = set(copies.select("doc_id", "item_id", "score").collect())
+    # The last documents have 60% of their words edited, and some are left without two seeds.
+    assert {copy for copy in expected if copy[0] / 400 <= 0.25} <= found <= expected
+    assert len(found) >= 0.95 * len(expected) > 150
+
+
 def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_found(spark):
     leak = edited(ITEMS[1], range(3, 40, 4))
     texts = [f"{prose(n, 30)} {leak if n % 3 == 0 else ''}" for n in range(900)]
