@@ -85,9 +85,11 @@ def test_seeds_find_what_aligning_every_pair_finds(spark):
     doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
     copies = benchmark_copies(texts_frame(spark, doc_rows), items_frame(spark, item_rows))
     found = set(copies.select("doc_id", "item_id", "score").collect())
-    # The last documents have 60% of their words edited, and some are left without two seeds.
-    assert {copy for copy in expected if copy[0] / 400 <= 0.25} <= found <= expected
-    assert len(found) >= 0.95 * len(expected) > 150
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 150
+    # Half of an item's trigrams are seeds, so a copy with two more than half cannot be missed.
+    for doc_id, item_id, _ in expected - found:
+        of_doc, of_item = (set(zip(w, w[1:], w[2:])) for w in (docs[doc_id], items[item_id]))
+        assert len(of_doc & of_item) < len(of_item) // 2 + 2
 
 
 def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_found(spark):
