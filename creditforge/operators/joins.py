@@ -147,7 +147,7 @@ def with_ids_of(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame
     n_ids, low, high = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
     if not n_ids:
         return rows.limit(0)
-    near = rows.where(_in_id_ranges(ids, low, high))
+    near = rows if fits_one_task(rows) else rows.where(_in_id_ranges(ids, low, high))
     if n_ids <= rows_per_task(rows.sparkSession):
         return near.join(F.broadcast(ids), id_column, "semi")
     return likely_matches(near, ids, n_ids).join(ids.distinct(), id_column, "semi")
