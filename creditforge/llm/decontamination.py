@@ -3,8 +3,11 @@
 1. Words of the benchmark are counted in the whole corpus. The n-grams of an item that these counts
    make unlikely are its seeds. Their own frequency plays no part, since an item that has leaked
    into a million documents must stay as easy to find as any other.
-2. Seeds join documents to items. A bitmap of fixed size keeps nearly all other n-grams in the task.
-3. Only the passages with enough seeds of an item are aligned with it, by Smith-Waterman on words.
+2. Seeds join documents to items. On both sides an n-gram may skip one word, so a seed survives a
+   changed, added or missing word within it. A bitmap of fixed size keeps nearly all other n-grams
+   in the task.
+3. Only the stretches in which enough seeds of an item lie close together are aligned with it, by
+   Smith-Waterman on words. Chance hits that are scattered over a book cost no alignment.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout do not matter.
 """
@@ -13,24 +16,29 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditforge.llm.batches import Columns, as_text, by_bytes, map_batches, map_texts
 from creditforge.llm.documents import join_to_texts, keyed_texts, without
-from creditforge.llm.words import ALPHANUMERIC, Ragged, ngram_hashes, word_hashes, word_spans
+from creditforge.llm.words import ALPHANUMERIC, Ragged, skip_gram_hashes, word_hashes, word_spans
 from creditforge.operators.joins import lookup_join
 from creditforge.sources.workspace import scratch_table
 
 # What an alignment gains for an equal word, and loses for a changed, added or missing one.
 MATCH, EDIT = 2, 1
+# No alignment that still has points covers more words of a passage per word of its item.
+_REACH = 1 + MATCH // EDIT
 
+# Add-one smoothing assumes so many different words, so a few texts cannot make one look common.
+_VOCABULARY = 50_000
 _BITS_PER_HASH, _MOST_BITS = 1 << 10, 1 << 26
 _FOREIGN_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 _ALIGNMENTS = "item_id bigint, score double, start bigint, end bigint"
@@ -42,8 +50,9 @@ class Matching:
 
     It is one if its alignment has ``min_score`` of the points of a perfect copy, or the points of
     ``min_words`` words in a row, which catches excerpts of long items. To be aligned at all, it
-    needs ``min_seeds`` of the item's seeds. These are the runs of ``seed_words`` words with a
-    chance of at most ``max_chance``, and in any case the rarest ``min_seed_share`` of the item.
+    needs ``min_seeds`` of the item's seeds. These are ``seed_words`` words, in a row or around one
+    gap, with a chance of at most ``max_chance``, and in any case the rarest ``min_seed_share`` of
+    those with the gap in the same place.
     """
 
     min_score: float = 0.5
@@ -53,6 +62,10 @@ class Matching:
     max_chance: float = 1e-7
     min_seed_share: float = 0.5
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_score <= 1 or min(self.min_words, self.seed_words, self.min_seeds) < 1:
+            raise ValueError("min_score must be in (0, 1], and the counts must be positive")
+
 
 def benchmark_copies(
     docs: DataFrame,
@@ -137,7 +150,7 @@ def _search(
     items = scratch_table(_items(benchmark, matching.seed_words), "benchmark-items")
     seeds = scratch_table(_rare_seeds(items, texts, matching), "seeds")
     scanned = scratch_table(_seed_hits(texts, seeds, matching.seed_words), "seed-hits")
-    passages = scratch_table(_passages(scanned, items, seeds), "passages")
+    passages = scratch_table(_passages(scanned, items, seeds, matching.seed_words), "passages")
 
     def align_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in by_bytes(batches):
@@ -153,34 +166,39 @@ def _search(
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     def hashed(texts: pa.Array) -> Columns:
         words = _words(texts)
-        return words.to_lists(), ngram_hashes(words, seed_words).to_lists()
+        return words.to_lists(), skip_gram_hashes(words, seed_words).to_lists()
 
     texts = benchmark.select(F.col("item_id").cast("bigint"), as_text("text"))
     items = map_texts(texts, hashed, "words array<bigint>, ngrams array<bigint>")
-    items = items.where(F.size("ngrams") > 0).groupBy("words", "ngrams")
+    items = items.where(F.size("words") >= seed_words).groupBy("words", "ngrams")
     return items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("words"))
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``seed`` of each ``item``, with the number of them that a passage needs."""
+    """Each ``seed`` of each ``item``; so many are ``needed`` within a ``reach`` of words."""
     words = items.select("item", F.posexplode("words").alias("place", "word"))
     counts = scratch_table(_word_counts(texts, _HashFilter.of(words.select("word"))), "word-counts")
     n_words = counts.agg(F.sum("count")).first()[0] or 0
-    log_chance = F.log((F.zeroifnull("count") + 1) / (n_words + 1)).alias("log_chance")
+    log_chance = F.log((F.zeroifnull("count") + 1) / (n_words + _VOCABULARY)).alias("log_chance")
     in_order = F.array_sort(F.collect_list(F.struct("place", log_chance)))["log_chance"]
     chances = lookup_join(words, counts, "word", "left").groupBy("item").agg(in_order.alias("logs"))
 
-    def with_chance(seed, place):
-        logs = (F.col("logs")[place + step] for step in range(matching.seed_words))
-        return F.struct(seed.alias("seed"), F.exp(sum(logs)).alias("chance"))
+    n = matching.seed_words
+
+    def with_chance(seed: Column, slot: Column) -> Column:
+        place, shape = (slot / n).cast("int"), slot % n
+        shifts = (step + (step >= n - shape).cast("int") for step in range(n))
+        chance = F.exp(sum(F.get("logs", place + shift) for shift in shifts))
+        return F.struct(seed.alias("seed"), shape.alias("shape"), chance.alias("chance"))
 
-    ngrams = F.inline(F.array_distinct(F.transform("ngrams", with_chance)))
-    of_item = Window.partitionBy("item")
-    rarer_share = F.percent_rank().over(of_item.orderBy("chance", "seed"))
-    is_seed = (F.col("chance") <= matching.max_chance) | (rarer_share <= matching.min_seed_share)
-    seeds = items.join(chances, "item").select("item", ngrams).withColumn("is_seed", is_seed)
-    needed = F.least(F.count("*").over(of_item), F.lit(matching.min_seeds))
-    return seeds.where("is_seed").select("item", "seed", needed.alias("needed"))
+    ngrams = F.filter(F.transform("ngrams", with_chance), lambda ngram: ngram["seed"] != 0)
+    reach = (_REACH * F.size("words")).alias("reach")
+    rows = items.join(chances, "item").select("item", reach, F.inline(F.array_distinct(ngrams)))
+    rarer = F.percent_rank().over(Window.partitionBy("item", "shape").orderBy("chance", "seed"))
+    is_seed = (F.col("chance") <= matching.max_chance) | (rarer <= matching.min_seed_share)
+    seeds = rows.withColumn("is_seed", is_seed).where("is_seed").select("item", "reach", "seed")
+    needed = F.least(F.count("*").over(Window.partitionBy("item")), F.lit(matching.min_seeds))
+    return seeds.distinct().withColumn("needed", needed.cast("int"))
 
 
 def _word_counts(texts: DataFrame, wanted: _HashFilter) -> DataFrame:
@@ -197,27 +215,48 @@ def _word_counts(texts: DataFrame, wanted: _HashFilter) -> DataFrame:
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """For every row, the n-grams that may be ``seeds``, and their ``places`` in words."""
+    """For every row, the n-grams that may be ``seeds``, and their ``slots`` among its own."""
     wanted = _HashFilter.of(seeds.select("seed"))
 
     def find_seeds(batch: pa.Array) -> Columns:
-        ngrams = ngram_hashes(_words(batch), seed_words)
-        is_hit = wanted.may_hold(ngrams.values)
-        return [runs.where(is_hit).to_lists() for runs in (ngrams, Ragged.counting(ngrams.sizes))]
+        ngrams = skip_gram_hashes(_words(batch), seed_words)
+        hits = np.flatnonzero(wanted.may_hold(ngrams.values) & (ngrams.values != 0))
+        slots, bounds = hits - ngrams.bounds[ngrams.owners(hits)], hits.searchsorted(ngrams.bounds)
+        return [Ragged(values, bounds).to_lists() for values in (ngrams.values[hits], slots)]
 
-    return map_texts(texts, find_seeds, "seeds array<bigint>, places array<bigint>")
+    return map_texts(texts, find_seeds, "seeds array<bigint>, slots array<bigint>")
 
 
-def _passages(scanned: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per document, the items it may hold, with the places of their ``first`` and ``last`` seed."""
-    hits = scanned.select("key", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
-    pairs = lookup_join(hits, seeds, "seed").groupBy("key", "item", "needed")
-    pairs = pairs.agg(
-        F.count("*").alias("n_hits"), F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    candidates = lookup_join(pairs.where(F.col("n_hits") >= F.col("needed")), items, "item")
-    wanted_items = F.collect_list(F.struct("item_id", "words", "first", "last"))
-    return candidates.groupBy("key").agg(wanted_items.alias("items"))
+def _passages(scanned: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """Per document, the items it may hold, each with the ``stretches`` of words to align."""
+    hits = scanned.select("key", F.inline(F.arrays_zip("seeds", "slots")).alias("seed", "slot"))
+    pairs = lookup_join(hits, seeds, "seed").groupBy("key", "item", "needed", "reach")
+    slots = F.sort_array(F.collect_set("slot"))
+    pairs = pairs.agg(F.transform(slots, lambda slot: F.floor(slot / seed_words)).alias("places"))
+
+    def leads_enough_seeds(place: Column, index: Column) -> Column:
+        return F.get("places", index + F.col("needed") - 1) - place <= F.col("reach")
+
+    pairs = pairs.withColumn("leads", F.filter("places", leads_enough_seeds))
+    stretches = _stretches(F.col("leads"), F.col("reach")).alias("stretches")
+    pairs = pairs.where(F.size("leads") > 0).select("key", "item", stretches)
+    wanted_items = F.collect_list(F.struct("item_id", "words", "stretches"))
+    return lookup_join(pairs, items, "item").groupBy("key").agg(wanted_items.alias("items"))
+
+
+def _stretches(places: Column, reach: Column) -> Column:
+    """The disjoint ranges, each a start and an end, within reach of the sorted places."""
+
+    def outermost(step: int) -> Column:
+        def has_no_neighbour(place: Column, index: Column) -> Column:
+            return F.coalesce(F.abs(F.get(places, index + step) - place) > 2 * reach, F.lit(True))
+
+        return F.filter(places, has_no_neighbour)
+
+    def widened(first: Column, last: Column) -> Column:
+        return F.array(F.greatest(first - reach, F.lit(0)), last + reach)
+
+    return F.zip_with(outermost(-1), outermost(1), widened)
 
 
 def _alignments(batch: pa.RecordBatch, matching: Matching) -> Iterator[tuple]:
@@ -228,17 +267,15 @@ def _alignments(batch: pa.RecordBatch, matching: Matching) -> Iterator[tuple]:
     continuing = np.flatnonzero(texts.values & 0xC0 == 0x80)
     candidates, rows = batch["items"].flatten(), batch["items"].value_parent_indices().to_pylist()
     item_words = Ragged.of_lists(candidates.field("words"))
-    fields = (candidates.field(name).to_pylist() for name in ("item_id", "first", "last"))
-    for index, (row, item_id, first, last) in enumerate(zip(rows, *fields, strict=True)):
+    fields = (candidates.field(name).to_pylist() for name in ("item_id", "stretches"))
+    for index, (row, item_id, stretches) in enumerate(zip(rows, *fields, strict=True)):
         item = item_words[index].view(np.uint64)
-        # No alignment that still has points can stretch further than this beyond a seed.
-        margin = (1 + MATCH // EDIT) * len(item)
-        offset = max(0, first - margin)
-        passage = words[row][offset : last + margin]
-        points, item_end, end = smith_waterman(item, passage)
+        aligned = ((*smith_waterman(item, words[row][low:high]), low) for low, high in stretches)
+        points, item_end, end, offset = max(aligned, key=itemgetter(0))
         score = points / (MATCH * len(item))
-        if points and (score >= matching.min_score or points >= MATCH * matching.min_words):
-            *_, length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])
+        if score >= matching.min_score or points >= MATCH * matching.min_words:
+            passage = words[row][offset : offset + end]
+            *_, length = smith_waterman(item[:item_end][::-1], passage[::-1])
             after = words.bounds[row] + offset + end
             places = np.array([texts.bounds[row], starts.values[after - length], ends[after - 1]])
             origin, start, stop = (places - continuing.searchsorted(places)).tolist()

@@ -140,3 +140,21 @@ def ngram_hashes(words: Ragged, n: int, keep_short: bool = False) -> Ragged:
         hashes[:-shift] += words.values[shift:] * constant * (words_left[:-shift] > shift)
     needed = np.repeat(np.minimum(sizes, n), sizes) if keep_short else n
     return Ragged(mix(hashes), words.bounds).where(words_left >= needed)
+
+
+def skip_gram_hashes(words: Ragged, n: int) -> Ragged:
+    """``n`` hashes for each word: of it and the next ``n`` words, less one of those.
+
+    The first leaves out the last word and so is the plain n-gram; each further one leaves out the
+    word before. Equal words give equal hashes wherever the gap was. A hash is 0 where the text ends
+    too early for it.
+    """
+    n_words, padded = len(words.values), np.pad(words.values, (0, n))
+    words_left = np.repeat(words.bounds[1:], words.sizes) - np.arange(n_words)
+    terms = [padded * constant for constant in odd_constants(n)]
+    hashes = np.empty((n_words, n), np.uint64)
+    for shape in range(n):
+        shifts = [shift for shift in range(n + 1) if shift != n - shape]
+        total = sum(term[shift : shift + n_words] for term, shift in zip(terms, shifts))
+        hashes[:, shape] = mix(total) * (words_left > shifts[-1])
+    return Ragged(hashes.ravel(), words.bounds * n)

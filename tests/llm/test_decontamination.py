@@ -11,6 +11,7 @@ import pytest
 from creditforge.llm.decontamination import (
     EDIT,
     MATCH,
+    Matching,
     benchmark_copies,
     contamination,
     smith_waterman,
@@ -68,7 +69,12 @@ def test_exact_and_edited_copies_are_found_where_they_are(spark, rows_per_task):
         assert texts[row.doc_id][row.start : row.end] == re.sub(r"^\W+|\W+$", "", passage)
 
 
-def test_seeds_find_what_aligning_every_pair_finds(spark):
+@pytest.mark.parametrize(
+    ("matching", "recall"),
+    [(Matching(), 0.99), (Matching(max_chance=0), 0.97)],
+    ids=["rare words", "common words only"],
+)
+def test_seeds_find_what_aligning_every_pair_finds(spark, matching, recall):
     draw, items = random.Random(1), [words(900 + n, 14 + 5 * n) for n in range(8)]
 
     def garbled(item: list[str], rate: float) -> list[str]:
@@ -83,15 +89,41 @@ def test_seeds_find_what_aligning_every_pair_finds(spark):
         if (points := textbook_alignment(item, doc)) >= MATCH * min(len(item) / 2, 13)
     }
     doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
-    copies = benchmark_copies(texts_frame(spark, doc_rows), items_frame(spark, item_rows))
+    copies = benchmark_copies(texts_frame(spark, doc_rows), items_frame(spark, item_rows), matching)
     found = set(copies.select("doc_id", "item_id", "score").collect())
-    assert found <= expected and len(found) >= 0.95 * len(expected) > 150
+    assert found <= expected and len(found) >= recall * len(expected) > 150
     # Half of an item's trigrams are seeds, so a copy with two more than half cannot be missed.
     for doc_id, item_id, _ in expected - found:
         of_doc, of_item = (set(zip(w, w[1:], w[2:])) for w in (docs[doc_id], items[item_id]))
         assert len(of_doc & of_item) < len(of_item) // 2 + 2
 
 
+def test_copies_without_any_three_words_in_a_row_are_found(spark):
+    item = words(905, 32)
+    changed = ["x" if place % 3 == 2 else word for place, word in enumerate(item)]
+    shortened = [word for place, word in enumerate(item) if place % 3 != 2]
+    padded = [f"{word} x" if place % 2 else word for place, word in enumerate(item)]
+    texts = [" ".join(copy) for copy in (changed, shortened, padded)]
+    docs, items = texts_frame(spark, enumerate(texts)), items_frame(spark, [(1, " ".join(item))])
+    scores = [textbook_alignment(item, text.split()) / (MATCH * len(item)) for text in texts]
+    found = benchmark_copies(docs, items).select("doc_id", "score")
+    assert_same_rows(found.collect(), list(enumerate(scores)))
+
+
+def test_the_first_best_of_several_distant_copies_is_reported(spark):
+    filler, copy = "filler " * 20_000, ITEMS[1].rstrip(".")
+    text = filler.join(f"{passage} " for passage in (edited(copy, [5, 20]), copy, copy))
+    docs, items = texts_frame(spark, [(1, text)]), items_frame(spark, ITEMS.items())
+    (found,) = benchmark_copies(docs, items).collect()
+    assert (found.score, found.start, found.end - len(copy)) == (1.0, *[text.index(copy)] * 2)
+
+
+@pytest.mark.parametrize("setting", ["min_score", "min_words", "seed_words", "min_seeds"])
+def test_settings_that_would_match_anything_are_refused(setting):
+    with pytest.raises(ValueError):
+        Matching(**{setting: 0})
+
+
 def test_an_item_that_leaked_into_a_third_of_the_corpus_is_still_found(spark):
     leak = edited(ITEMS[1], range(3, 40, 4))
     texts = [f"{prose(n, 30)} {leak if n % 3 == 0 else ''}" for n in range(900)]

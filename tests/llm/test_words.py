@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditforge.llm.batches import balanced_slices, map_groups
-from creditforge.llm.words import Ragged, ngram_hashes, word_hashes
+from creditforge.llm.words import Ragged, ngram_hashes, skip_gram_hashes, word_hashes
 from tests.support import settings
 
 PIECES = ["a", "b", "abcdefg", "abcdefgh", "é", "\0", "\xa0", "😀"]
@@ -66,3 +66,16 @@ def test_a_group_that_spans_batches_arrives_whole_and_in_order(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         found = map_groups(rows, ["group"], ["id"], summary, "ids array<bigint>").collect()
     assert sorted(row.ids for row in found) == [list(range(first, 50, 4)) for first in range(4)]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3])
+def test_skip_grams_are_equal_exactly_if_their_words_are(texts, n):
+    def skip_grams(words: list[bytes]) -> list[tuple | None]:
+        windows = (words[start : start + n + 1] for start in range(len(words)))
+        runs = (some[:gap] + some[gap + 1 :] for some in windows for gap in range(n, 0, -1))
+        return [tuple(run) if len(run) == n else None for run in runs]
+
+    expected = [skip_grams(text.encode().split()) for text in texts]
+    found = skip_gram_hashes(word_hashes(Ragged.of_bytes(pa.array(texts))), n)
+    assert_one_to_one(found, expected)
+    assert (found.values == 0).tolist() == [run is None for runs in expected for run in runs]
