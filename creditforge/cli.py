@@ -19,6 +19,7 @@ from creditforge.plans.scoring import train_and_save_forest
 from creditforge.session import build_session
 from creditforge.sources.bank import Bank, CatalogBank, CsvBank, ParquetBank, export_csv, open_bank
 from creditforge.sources.tables import StoredTable
+from creditforge.sources.workspace import temporary_scratch
 
 
 def _feature_set(text: str) -> tuple[str, list[str]]:
@@ -61,7 +62,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("creditforge").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
-        options.command(spark, options)
+        with temporary_scratch(spark):
+            options.command(spark, options)
     except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 

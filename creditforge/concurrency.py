@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -17,10 +18,11 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """The results of the actions, run under the caller's job group and scheduler pool."""
+    """The results of the actions, run in the caller's context, job group and scheduler pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # One wrapper per action: threads that shared one would share their Spark properties too.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

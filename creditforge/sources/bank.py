@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from contextvars import Context, copy_context
 from dataclasses import dataclass, field
 from threading import Lock
 
@@ -150,6 +151,8 @@ class CsvBank(Bank):
     _locks: dict[Layout, Lock] = field(
         default_factory=lambda: {layout: Lock() for layout in ALL_TABLES}, init=False, compare=False
     )
+    # Parsed tables belong to the work that opened the bank, not to the batch that first reads one.
+    _opened_in: Context = field(default_factory=copy_context, init=False, compare=False)
 
     def read(self, layout: Layout) -> DataFrame:
         return self.read_with_misfits(layout).drop(MISFITS)
@@ -192,7 +195,7 @@ class CsvBank(Bank):
     def _landed(self, layout: Layout) -> DataFrame:
         with self._locks[layout]:
             if layout not in self._tables:
-                self._tables[layout] = self._land(layout)
+                self._tables[layout] = self._opened_in.copy().run(self._land, layout)
         return self._tables[layout]
 
     def _land(self, layout: Layout) -> DataFrame:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders that the innermost temporary_scratch block has made, if there is one.
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -41,9 +47,46 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into Parquet.
 
     Unlike a checkpoint, the result can be read column by column, and the optimizer sees its true
-    size instead of an estimate carried over from the joins that made it.
+    size instead of an estimate carried over from the joins that made it. It lasts until the end of
+    the surrounding :func:`temporary_scratch` block, or for good outside of one.
+    """
+    return _written(rows, _scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block of work has made when it ends, also by an error.
+
+    Whatever is computed from them must be written or collected within the block. Stored tables and
+    the scratch tables of other blocks, threads and runs are never touched.
     """
-    spark = rows.sparkSession
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def scratch_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """A :func:`scratch_table` of the computed rows; those made on the way to it are removed."""
+    folder = _scratch_folder(spark, purpose)
+    with temporary_scratch(spark):
+        return _written(compute(), folder)
+
+
+def _scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = new_folder(spark, purpose)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

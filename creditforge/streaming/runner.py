@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from creditforge.sources.bank import Source, open_bank
 from creditforge.sources.layouts import Layout
 from creditforge.sources.tables import StoredTable
+from creditforge.sources.workspace import temporary_scratch
 
 # By default Spark ignores a file whose timestamp is a week older than the newest that it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -48,13 +49,17 @@ def run_stream(
     table_ddl: str | None = None,
     output_mode: str = "append",
 ) -> DataFrame:
-    """Feed the stream to ``store`` and return the table, by default with the stream's columns."""
+    """Feed the stream to ``store`` and return the table, by default with the stream's columns.
+
+    The scratch tables of a batch go when it is stored, so they do not pile up as the stream runs.
+    """
     spark, table_path = stream.sparkSession, f"{target}/table"
     schema = StructType.fromDDL(table_ddl) if table_ddl else stream.schema
     table = StoredTable(spark, table_path).create_if_missing(schema)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        store(StoredTable(batch.sparkSession, table_path), batch, number)
+        with temporary_scratch(spark):
+            store(StoredTable(batch.sparkSession, table_path), batch, number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store_batch)
