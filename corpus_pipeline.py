@@ -20,7 +20,7 @@ from creditforge.llm.mixing import mix_sources
 from creditforge.llm.quality import drop_low_quality
 from creditforge.llm.queries import MIXTURE, read_table
 from creditforge.session import build_session
-from creditforge.sources.workspace import scratch_table
+from creditforge.sources.workspace import scratch_result, temporary_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +59,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``. Each is written to the shared folder and read again.
+
+    Once a stage is written, its working tables and its predecessor's output are removed, so the
+    folder never holds more than two versions of the corpus.
+    """
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return scratch_result(spark, lambda: stage(spark, output_of(earlier), sf_dir), name)
+
+    return output_of(STAGES)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -72,7 +80,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--source", required=True, help="folder of the corpus tables")
     parser.add_argument("--output", required=True, help="new folder for the mix")
     options = parser.parse_args(arguments)
-    run(build_session(), options.source).write.parquet(options.output)
+    spark = build_session()
+    with temporary_scratch(spark):
+        run(spark, options.source).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from creditforge.llm.queries import read_table
-from creditforge.sources.workspace import scratch_table
+from creditforge.sources.workspace import scratch_table, shared_folder
 from tests.support import assert_same_rows, losing_executors
 
 
@@ -48,8 +49,12 @@ def test_the_mix_repeats_and_leaves_out_whole_documents(outputs):
 
 
 def test_the_whole_run_gives_the_same_mix_despite_lost_executors(spark, odd_corpus, outputs):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     with losing_executors(spark):
         assert_same_rows(corpus_pipeline.run(spark, odd_corpus).collect(), outputs[5])
+    (left_behind,) = set(shared.iterdir()) - before
+    assert left_behind.name.startswith("source_mixing")
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus, tmp_path):
