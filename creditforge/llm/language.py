@@ -7,6 +7,7 @@ them in batches, and the text gets the mean of their probabilities, weighted by
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,24 +79,32 @@ class LanguageModel:
         first by name wins. Null ids and repeated rows are passed on as they are.
         """
         texts = docs.select(F.col(id_column).alias("id"), as_text(text_column))
-        predicted = map_texts(texts, self._predict_batch, "lang_pred string, score double")
+        # A bound method would take its class to the tasks, with training code that cannot travel.
+        judge = partial(_predict_batch, self.languages, self.network, self.settings)
+        predicted = map_texts(texts, judge, "lang_pred string, score double")
         return predicted.withColumnRenamed("id", id_column)
 
-    def _predict_batch(self, texts: pa.Array) -> Columns:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
-        if self.network and len(readable):
-            raw, stride = Ragged.of_bytes(texts.take(readable)), self.settings.stride
-            numbers = Ragged.counting(-(-raw.sizes // stride))
-            owners, offsets = np.repeat(np.arange(len(raw)), numbers.sizes), numbers.values * stride
-            windows = _windows(raw, owners, offsets, self.settings.window)
-            shares = np.minimum(raw.sizes[owners] - offsets, stride) / raw.sizes[owners]
-            votes = self.network.probabilities(windows) * shares[:, None]
-            means = np.add.reduceat(votes, numbers.bounds[:-1])
-            names[readable] = np.array(self.languages, object)[means.argmax(axis=1)]
-            # Further digits depend on a window's place in its batch, in single precision.
-            scores[readable] = means.max(axis=1).round(4)
-        return names, scores
+
+def _predict_batch(
+    languages: tuple[str, ...],
+    network: ByteNetwork | None,
+    settings: NetworkSettings,
+    texts: pa.Array,
+) -> Columns:
+    names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
+    if network and len(readable):
+        raw, stride = Ragged.of_bytes(texts.take(readable)), settings.stride
+        numbers = Ragged.counting(-(-raw.sizes // stride))
+        owners, offsets = np.repeat(np.arange(len(raw)), numbers.sizes), numbers.values * stride
+        windows = _windows(raw, owners, offsets, settings.window)
+        shares = np.minimum(raw.sizes[owners] - offsets, stride) / raw.sizes[owners]
+        votes = network.probabilities(windows) * shares[:, None]
+        means = np.add.reduceat(votes, numbers.bounds[:-1])
+        names[readable] = np.array(languages, object)[means.argmax(axis=1)]
+        # Further digits depend on a window's place in its batch, in single precision.
+        scores[readable] = means.max(axis=1).round(4)
+    return names, scores
 
 
 def _training_windows(
