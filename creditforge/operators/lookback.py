@@ -1,16 +1,17 @@
 """Statistics over the days that lead up to a date, for several horizons in one pass.
 
-The facts are by far the largest input. Apart from a probe of their key column they are scanned once
-and shuffled at most once: not at all if the anchors are few, and otherwise without most of those
-that lie in no window. The facts of a hot key are dealt into shares and reduced to one row per day,
-and anchors to distinct (key, day) pairs. From then on the calendar bounds the work of a task, even
-for an account with a third of the ledger, or of the loans.
+The facts are by far the largest input. Apart from a count and a probe of their key column they are
+scanned once and shuffled at most once: not at all if the anchors are few, and otherwise without
+most of those that lie in no window. The facts of a hot key are dealt into shares and reduced to one
+row per day, and anchors to distinct (key, day) pairs. From then on the calendar bounds the work of
+a task, even for an account with a third of the ledger, or of the loans.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate, pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +27,7 @@ from creditforge.operators.joins import (
     with_shares,
 )
 from creditforge.operators.reshape import stacked
-from creditforge.operators.sizing import rows_per_task
+from creditforge.operators.sizing import partitions_for, rows_per_task
 from creditforge.operators.summaries import Summary
 from creditforge.sources.workspace import scratch_table
 
@@ -203,21 +204,27 @@ class Lookback:
         daily = facts.repartition(*on).groupBy(*on, self.date).agg(*self.summary.over_rows())
         return daily.join(reaching, on)
 
+    @cached_property
+    def _n_partitions(self) -> int:
+        return partitions_for(self.facts)
+
     def _key_by_key(self) -> Callable[[_OverDays], DataFrame]:
         """Runs functions over the daily totals of whole keys, all on one shuffle of the facts.
 
+        A task keeps the totals of all its keys in memory, so the number of tasks follows the facts.
         Only the days of hot keys, which the salt has scattered, are shuffled again.
         """
         hot, over_rows = hot_keys(self.facts, self.key), self.summary.over_rows()
         if hot is None:
-            gathered = self._dated(self.facts).repartition(self.key)
+            gathered = self._dated(self.facts).repartition(self._n_partitions, self.key)
             daily = gathered.groupBy(self.key, self.date).agg(*over_rows)
             return lambda apply: apply(daily, [self.key])
 
         share = [self.key, "_salt"]
         # Spark runs the shuffle once only if no use pushes a filter of its own below it. So they
         # differ by a filter on an aggregate, and the null checks that some would imply come first.
-        gathered = self._dated(self._salted(self.facts, hot)).repartition(*share)
+        salted = self._dated(self._salted(self.facts, hot))
+        gathered = salted.repartition(self._n_partitions, *share)
         is_hot = (F.max("_shares") > 1).alias("_is_hot")
         parts = gathered.groupBy(*share, self.date).agg(*over_rows, is_hot)
         quiet = parts.where(~F.col("_is_hot")).drop("_is_hot")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from creditforge.sources.workspace import scratch_table
 
 ROWS_PER_TASK_SETTING = "spark.creditforge.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
+ROWS_PER_PARTITION_SETTING = "spark.creditforge.rowsPerPartition"
+DEFAULT_ROWS_PER_PARTITION = 500_000
 STORED_BYTES_PER_ROW = 16
 # So many rows may be part of a plan, as a constant.
 CONSTANT_ROWS = 1_000
@@ -19,6 +23,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def rows_per_partition(spark: SparkSession) -> int:
+    """How many rows, of any keys, go into a piece that one task has to take whole."""
+    return int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """Enough partitions of :func:`rows_per_partition` for the rows, and as many for each core.
+
+    The rows are counted. Spark itself goes by compressed bytes, which take many times the memory
+    once they are grouped or sorted, and it makes no more partitions than the session names.
+    """
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * max(1, math.ceil(rows.count() / (n_cores * rows_per_partition(spark))))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the files behind the rows together are no more than one task's work.
 

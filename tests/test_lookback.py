@@ -12,14 +12,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditforge.operators.lookback import Lookback, trailing_join
-from creditforge.operators.sizing import CONSTANT_ROWS, ROWS_PER_TASK_SETTING
+from creditforge.operators.sizing import (
+    CONSTANT_ROWS,
+    ROWS_PER_PARTITION_SETTING,
+    ROWS_PER_TASK_SETTING,
+)
 from creditforge.operators.summaries import min_max_decimal_mean, min_max_mean
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, physical_plan, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    frame,
+    partition_sizes,
+    physical_plan,
+    settings,
+)
 
 FACT_COLUMNS = "key bigint, date date, x double"
 ANCHOR_COLUMNS = "id int, key bigint, day date"
 HORIZONS, PERIOD_DAYS = (1, 2, 5), 10
 STATISTICS = ("n", "min", "max", "mean")
+PARTITION_ROWS = 200
 
 REGIMES = {
     "no-busy-key": {},
@@ -80,6 +92,17 @@ def hand_worked(spark):
     return Lookback(frame(spark, FACT_COLUMNS, facts), min_max_mean(F.col("x")), "key")
 
 
+@pytest.fixture(params=[(2_000, 0), (8_000, 0), (8_000, 3_000)], ids=["short", "long", "hot-key"])
+def many_keys(request, spark):
+    """A history with one active day per key, and the number of keys. Key 0 may have more facts."""
+    n_keys, n_more = request.param
+    facts = [(key, date(1998, 1, 1), 1.0) for key in (*range(n_keys), *[0] * n_more)]
+    history = Lookback(frame(spark, FACT_COLUMNS, facts), min_max_mean(F.col("x")), "key")
+    limits = {ROWS_PER_PARTITION_SETTING: str(PARTITION_ROWS), ROWS_PER_TASK_SETTING: "1000"}
+    with settings(spark, limits):
+        yield history, n_keys
+
+
 def test_both_ends_of_a_window_are_included(spark, hand_worked):
     loan, without_history = (1, 1, date(1993, 7, 5)), (2, 2, date(1993, 7, 5))
     rows = hand_worked.append_to(frame(spark, ANCHOR_COLUMNS, [loan, loan, without_history]), "day")
@@ -130,6 +153,13 @@ def test_statistics_at_month_ends_equal_a_loop(history):
     assert_same_rows(history.at_month_ends(STATISTICS).collect(), expected)
 
 
+def test_the_month_ends_of_a_task_do_not_grow_with_the_facts(many_keys):
+    history, n_keys = many_keys
+    sizes = partition_sizes(history.at_month_ends())
+    assert sum(sizes) == 6 * n_keys
+    assert max(sizes) <= 6 * 1.5 * PARTITION_ROWS
+
+
 def test_any_number_of_hot_keys_is_salted(spark):
     n_keys, day = CONSTANT_ROWS + 5, date(1998, 1, 1)
     facts = frame(spark, FACT_COLUMNS, [(key, day, x) for key in range(n_keys) for x in range(5)])
