@@ -152,7 +152,8 @@ class Lookback:
     def stored_by_key(self) -> Lookback:
         """The same history as stored daily totals in the order of an integer key, for many uses."""
         daily = self._key_by_key()(lambda days, _: days)
-        ordered = daily.repartitionByRange(self.key).sortWithinPartitions(self.key, self.date)
+        ranges = daily.repartitionByRange(self._n_partitions, self.key)
+        ordered = ranges.sortWithinPartitions(self.key, self.date)
         facts = scratch_table(ordered, "daily-totals")
         return replace(self, facts=facts, summary=self.summary.of_stored_totals())
 

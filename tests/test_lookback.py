@@ -167,6 +167,14 @@ def test_the_active_days_of_a_task_do_not_grow_with_the_facts(many_keys):
     assert max(sizes) <= 1.5 * PARTITION_ROWS
 
 
+def test_the_daily_totals_that_a_task_stores_do_not_grow_with_the_facts(many_keys):
+    history, n_keys = many_keys
+    files = history.stored_by_key().facts.groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == n_keys
+    assert max(sizes) <= 1.5 * PARTITION_ROWS
+
+
 def test_any_number_of_hot_keys_is_salted(spark):
     n_keys, day = CONSTANT_ROWS + 5, date(1998, 1, 1)
     facts = frame(spark, FACT_COLUMNS, [(key, day, x) for key in range(n_keys) for x in range(5)])
