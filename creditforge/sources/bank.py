@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from creditforge.concurrency import map_concurrently
 from creditforge.operators.reshape import union_all
+from creditforge.operators.sizing import rows_per_partition
 from creditforge.sources.csv_records import MALFORMED, MISFITS, MISFITS_TYPE, decoded, text_schema
 from creditforge.sources.layouts import ALL_TABLES, BANK_TABLES, Layout
 from creditforge.sources.workspace import scratch_table
@@ -229,11 +230,16 @@ def open_bank(spark: SparkSession, source: Source, default_kind: type[Bank] = Pa
 
 
 def export_csv(bank: Bank, folder: str) -> CsvBank:
-    """Write the eight raw tables, values unchanged, into a new folder of CSV files."""
+    """Write the eight raw tables, values unchanged, into a new folder of CSV files.
+
+    Values may hold line breaks, so a task has to read a file whole. A larger table therefore gets
+    more files instead of larger ones.
+    """
     exported = CsvBank(bank.spark, folder, multi_line=True)
 
     def export(layout: Layout) -> None:
         writer = bank.read(layout).toDF(*layout.file_columns).write
+        writer = writer.option("maxRecordsPerFile", rows_per_partition(bank.spark))
         writer.options(**_CSV_DIALECT, sep=layout.separator).csv(exported.path(layout))
 
     map_concurrently(bank.spark, export, BANK_TABLES)
