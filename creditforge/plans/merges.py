Merges: look the feed's ids up in the stored table only once

Symptom: merge_transaction_feed searched the whole stored ledger twice for the same ids.
Evidence: On 5.4 million transactions, one pass over 5,400,000 rows found the replaced rows and a second one their files; the query read 40,259,767 rows in 20 scans and 29 stages.
Fix: The first lookup notes each replaced row's file, and StoredTable.merge uses that note. merge_loan_feed and refresh_balance_lookback share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1010 -> 1013 s, shuffle 0.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.40 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6002 -> 4588 s, shuffle 16.18 -> 4.45 GB, spill 2.68 -> 2.68 GB, read 28.86 -> 20.56 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1128 -> 863 s, shuffle 0.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.36 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -24,7 +24,7 @@ from creditforge.plans.borrowers import dated_loans
 from creditforge.plans.cleaning import clean_loans, clean_transactions, loan_response
 from creditforge.plans.feeds import LOAN_FEED, TRANSACTION_FEED, Feed, accepted_rows
 from creditforge.sources.bank import Source, open_bank
-from creditforge.sources.tables import StoredTable
+from creditforge.sources.tables import FILE_TAG, StoredTable
 from creditforge.sources.workspace import new_folder, scratch_table
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
@@ -74,11 +74,11 @@ def latest_lines(feed_rows: DataFrame, key: str) -> DataFrame:
 def pending_changes(table: StoredTable, latest: DataFrame, key: str, *recall: str) -> DataFrame:
     """Those of the :func:`latest_lines` that are later than the stored row, with their ``outcome``.
 
-    The struct ``stored`` holds the columns in ``recall`` of the row that will be replaced. The
-    result is stored itself.
+    The struct ``stored`` holds the columns in ``recall`` of the row that will be replaced. Its file
+    is noted too, so that the merge need not search the table again. The result is stored itself.
     """
     before = F.struct("outcome", "line_id", *recall).alias("stored")
-    stored = with_ids_of(table.read(), latest, key).select(key, before)
+    stored = with_ids_of(table.located(), latest, key).select(key, before, FILE_TAG)
     is_later = F.coalesce(F.col("line_id") > F.col("stored.line_id"), F.lit(True))
     outcome = F.when(F.col("stored.outcome") != INSERTED, UPDATED).otherwise(INSERTED)
     changes = latest.join(stored, key, "left").where(is_later).withColumn("outcome", outcome)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -18,6 +19,9 @@ from creditforge.sources.versions import SUBFOLDER_PREFIX, VersionedFolder
 MAX_PENDING_UPSERTS = 16
 # When a table's rows lie in more folders than this, the smaller half of them is rewritten as one.
 MAX_FOLDERS = 16
+# The column that tells which file holds a row: a checksum of its name, which is far smaller to
+# shuffle and sort than a path. Should two files share one, a merge just writes both again.
+FILE_TAG = "_file_tag"
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,11 @@ class StoredTable:
             changes = latest_per_key(numbered, version.key, "_upsert").drop("_upsert")
         return changes.unionByName(unchanged)
 
+    def located(self) -> DataFrame:
+        """The rows with their :data:`FILE_TAG`, after any pending upserts have been compacted."""
+        self._settled()
+        return self.read().withColumn(FILE_TAG, F.crc32("_metadata.file_name"))
+
     def create_if_missing(self, schema: StructType) -> StoredTable:
         """Start the table without rows, unless it exists."""
         return self if self.exists() else self._publish(schema)
@@ -100,15 +109,20 @@ class StoredTable:
 
         The files that hold such a row are written again and all others stay, so readers need no
         join. This suits a large table that is read often; :meth:`upsert` suits frequent changes.
+
+        The table is searched for those files, unless each row brings the :data:`FILE_TAG` that its
+        id has in :meth:`located` now, or null if the id is new.
         """
-        n_rows = rows.count()
+        given_tags = F.collect_set(FILE_TAG) if FILE_TAG in rows.columns else F.lit(None)
+        n_rows, tags = rows.agg(F.count("*"), given_tags).first()
         if not n_rows:
             return self
-        version = self._settled()
+        stored, version = self.located(), self._version()
         schema = StructType.fromJson(version.schema)
-        located = self._scan(schema, version.folders).select(id_column, "_metadata.file_path")
-        holding = with_ids_of(located, rows, id_column).select("file_path").distinct()
-        touched = {_relative(row.file_path) for row in holding.collect()}
+        if tags is None:
+            (tags,) = with_ids_of(stored, rows, id_column).agg(F.collect_set(FILE_TAG)).first()
+        files = set(map(_relative, stored.inputFiles()))
+        touched = _with_tags(files, set(tags))
 
         ids = rows.select(id_column)
         ids = F.broadcast(ids) if n_rows <= rows_per_task(self.spark) else ids
@@ -117,8 +131,8 @@ class StoredTable:
 
         opened = set(map(_subfolder, touched))
         whole = [path for path in version.folders if _subfolder(path) not in opened]
-        files = self._scan(schema, sorted(set(version.folders) - set(whole))).inputFiles()
-        folders = [*whole, *sorted(set(map(_relative, files)) - touched), written]
+        spared = sorted(file for file in files - touched if _subfolder(file) in opened)
+        folders = [*whole, *spared, written]
         return self._publish(schema, folders=self._bounded(schema, folders), batch=version.batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> StoredTable:
@@ -212,5 +226,9 @@ def _subfolder(path: str) -> str:
     return path.partition("/")[0]
 
 
+def _with_tags(files: Collection[str], tags: Collection[int]) -> set[str]:
+    return {file for file in files if zlib.crc32(file.rpartition("/")[2].encode()) in tags}
+
+
 def _relative(file_address: str) -> str:
     return file_address[file_address.rindex(f"/{SUBFOLDER_PREFIX}") + 1 :]

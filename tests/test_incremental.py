@@ -110,6 +110,13 @@ def test_a_repeated_feed_publishes_nothing(spark, odd_bank, tmp_path, job):
         job(spark, odd_bank, str(tmp_path))
 
 
+@pytest.mark.parametrize("job", merges.QUERIES)
+def test_a_merge_does_not_search_the_table_a_second_time(spark, odd_bank, job):
+    with patch("creditforge.sources.tables.with_ids_of", side_effect=AssertionError("searched")):
+        merged = job(spark, odd_bank)
+    assert_matches_sql(merged, odd_bank, DEFINITIONS[job.__name__])
+
+
 def test_later_jobs_see_what_was_merged_into_the_published_tables(spark, odd_bank, tmp_path):
     QUERIES["publish_clean_tables"](spark, odd_bank, str(tmp_path))
     bank = ParquetBank(spark, odd_bank, clean_folder=str(tmp_path))

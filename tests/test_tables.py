@@ -95,6 +95,23 @@ def test_a_merge_writes_again_only_the_files_that_hold_its_ids(spark, folder, ro
     assert numbers(table) == dict.fromkeys(range(400), 0.0) | {150: 1.0, 900: 2.0, 5: 3.0}
 
 
+def test_rows_that_know_their_file_get_only_that_file_written_again(spark, folder, rows):
+    in_four_files = spark.range(0, 400, 1, 4).selectExpr("'a' AS month", "int(id)", "0d AS x")
+    table = StoredTable(spark, str(folder)).replace(in_four_files)
+    first_files = set(table.read().inputFiles())
+    changes = [("b", 150, 1.0), ("b", 900, 2.0), ("b", None, 3.0)]
+    places = table.located().select("id", tables.FILE_TAG)
+    merged = table.merge(rows(*changes).join(places, "id", "left"), "id").read()
+    assert len(first_files & set(merged.inputFiles())) == 3
+    assert_same_rows(merged.collect(), [("a", n, 0.0) for n in range(400) if n != 150] + changes)
+
+
+def test_a_merge_takes_a_blank_table_and_one_with_pending_upserts(table, rows):
+    table.upsert(rows(("a", 1, 8.0), ("a", 5, 5.0)), ["id"]).merge(rows(("b", 1, 9.0)), "id")
+    assert_same_rows(table.read().collect(), [("b", 1, 9.0), ("a", 5, 5.0), *FIRST[1:]])
+    assert_same_rows(table.clear().merge(rows(*FIRST), "id").read().collect(), FIRST)
+
+
 def test_a_change_without_rows_adds_no_folder(table, rows):
     files = table.read().inputFiles()
     table.merge(rows(), "id").append(rows()).upsert(rows(), ["id"], batch=3)
