Transaction merge: store the rows about to be corrected in their own files

Symptom: The first run of merge_transaction_feed wrote the ledger, then read and wrote all of it again.
Evidence: On 5.4 million transactions the corrected rows, about 1%, lay in every file, so the merge step read 5,596,317 rows and wrote 5,537,437 in 25.8 CPU s.
Fix: Corrected rows now go through the small shuffle that removes copies, which gives them files of their own; only those are written again. Where their ids are too many to broadcast, the bounded Bloom filter splits the rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1010 -> 1013 s, shuffle 0.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.40 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6002 -> 4588 s, shuffle 16.18 -> 4.45 GB, spill 2.68 -> 2.68 GB, read 28.86 -> 20.56 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1128 -> 863 s, shuffle 0.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.36 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -153,15 +153,16 @@ def with_ids_of(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame
     return likely_matches(near, ids, n_ids).join(ids.distinct(), id_column, "semi")
 
 
-def likely_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+def likely_matches(rows: DataFrame, keys: DataFrame, n_keys: int, how: str = "semi") -> DataFrame:
     """The rows that equal one of about ``n_keys`` keys in the keys' columns, and a few others.
 
     The keys become a Bloom filter, kept as a table of 64-bit cells that never has more rows than
-    may be broadcast. If that is too small to tell much, all rows are returned.
+    may be broadcast. If that is too small to tell much, all rows are returned. With ``how="anti"``
+    the result is exactly the other rows.
     """
     n_cells = min(rows_per_task(rows.sparkSession), n_keys * _BITS_PER_KEY // _BITS_PER_CELL + 1)
     if n_cells * _BITS_PER_CELL < n_keys * _FEWEST_BITS_PER_KEY:
-        return rows
+        return rows if how == "semi" else rows.limit(0)
     alike = (F.col(name).try_cast(dict(rows.dtypes)[name]) for name in keys.columns)
     digest, one = F.xxhash64(*alike), F.lit(1).cast("bigint")
     cell = F.pmod(F.shiftright(digest, 12), F.lit(n_cells))
@@ -170,7 +171,7 @@ def likely_matches(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
     bits = first.bitwiseOR(second)
     cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(cells), is_set, "semi")
+    return rows.join(F.broadcast(cells), is_set, how)
 
 
 def null_safe_join(

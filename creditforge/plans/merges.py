@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditforge.concurrency import run_concurrently
-from creditforge.operators.joins import null_safe_join, with_ids_of
+from creditforge.operators.joins import likely_matches, null_safe_join, with_ids_of
 from creditforge.operators.lookback import SIX_HORIZONS, Lookback
 from creditforge.operators.reshape import latest_per_key
 from creditforge.operators.sizing import fits_one_task, has_few_rows
@@ -39,18 +39,25 @@ def initial_rows(clean: DataFrame) -> DataFrame:
     return clean.withColumns({"outcome": F.lit(KEPT), "line_id": F.lit(None).cast("bigint")})
 
 
-def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+def without_copies(rows: DataFrame, id_column: str, feed: DataFrame | None = None) -> DataFrame:
     """Each row once, given that rows with equal ids are equal and that no id is null.
 
     Copies are rare, so in a large table they are found from the ids, and only they are shuffled.
+    The rows that a stored ``feed`` is about to replace go with them. That keeps them in files of
+    their own when the result is stored, so merging the feed need not write the others again.
     """
-    if not fits_one_task(rows):
-        counts = rows.groupBy(id_column).count()
-        repeated = scratch_table(counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
-        if has_few_rows(repeated):
-            matching = partial(rows.join, F.broadcast(repeated), id_column)
-            return matching("anti").union(matching("semi").distinct())
-    return rows.distinct()
+    if fits_one_task(rows):
+        return rows.distinct()
+    ids = rows.select(id_column)
+    if feed is not None:
+        ids = ids.union(feed.select(id_column))
+    counts = ids.groupBy(id_column).count()
+    repeated = scratch_table(counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
+    if has_few_rows(repeated):
+        matching = partial(rows.join, F.broadcast(repeated), id_column)
+    else:
+        matching = partial(likely_matches, rows, repeated, repeated.count())
+    return matching("anti").union(matching("semi").distinct())
 
 
 def unmerged_rows(table: StoredTable, clean: DataFrame) -> DataFrame | None:
@@ -140,13 +147,13 @@ def merge_transaction_feed(
     """
     table = StoredTable(spark, target or new_folder(spark, "transactions"))
 
-    def store_first_version() -> None:
-        transactions = unmerged_rows(table, clean_transactions(spark, source))
-        if transactions is not None:
-            table.replace(initial_rows(without_copies(transactions, "trans_id")))
+    def open_ledger() -> DataFrame | None:
+        return unmerged_rows(table, clean_transactions(spark, source))
 
     read_feed = partial(latest_lines, _feed_rows(spark, source, TRANSACTION_FEED), "trans_id")
-    latest, _ = run_concurrently(spark, read_feed, store_first_version)
+    latest, transactions = run_concurrently(spark, read_feed, open_ledger)
+    if transactions is not None:
+        table.replace(initial_rows(without_copies(transactions, "trans_id", latest)))
     apply_transactions(table, latest)
     return table.read().select(*TRANSACTION_FEED.fields, "outcome", "line_id")
 

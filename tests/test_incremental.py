@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from creditforge.catalogue import QUERIES, sql_definitions
+from creditforge.operators.sizing import ROWS_PER_TASK_SETTING
 from creditforge.plans import merges
 from creditforge.plans.balances import month_end_balance_features
 from creditforge.plans.features import warehouse_feature_table
@@ -29,7 +30,9 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliver,
+    frame,
     run_sql,
+    settings,
     stopping,
     write_bank,
 )
@@ -117,6 +120,53 @@ def test_a_merge_does_not_search_the_table_a_second_time(spark, odd_bank, job):
     assert_matches_sql(merged, odd_bank, DEFINITIONS[job.__name__])
 
 
+@pytest.fixture(scope="module")
+def corrected_bank(tmp_path_factory) -> str:
+    """4,000 transactions and some copies in four files, and a feed that corrects rows of each."""
+    lines = [(n, "late.csv", f"{n};{n % 7};970221;;;;-{n};;;") for n in range(0, 4_100, 25)]
+    loans = [(number, number, 970301, 1_200, 12, 100, "A") for number in range(12)]
+    tables = {layouts.TRANSACTION_LINES: lines, layouts.LOAN: loans}
+    bank = write_bank(tmp_path_factory.mktemp("corrected-bank"), tables)
+    ledger = [booking(n, n % 10, 970220, str(n)) for n in (*range(4_000), *range(1, 60))]
+    for part in range(4):
+        deliver(bank, layouts.TRANSACTION, ledger[part::4])
+    return bank
+
+
+def n_rows_written(folder: Path) -> int:
+    """The rows in all files of a stored table, those of earlier versions included."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("rows_per_task", ["400", "100"], ids=["broadcast", "filtered"])
+def test_a_first_merge_writes_most_rows_only_once(spark, corrected_bank, tmp_path, rows_per_task):
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        merged = merges.merge_transaction_feed(spark, corrected_bank, str(tmp_path))
+    assert_matches_sql(merged, corrected_bank, DEFINITIONS["merge_transaction_feed"])
+    assert n_rows_written(tmp_path) < 4_500
+
+
+def test_the_first_stored_ledger_is_whole_before_the_feed(spark, corrected_bank, tmp_path):
+    target = f"{tmp_path}/ledger"
+    with settings(spark, {ROWS_PER_TASK_SETTING: "400"}):
+        with stopping("ledger", published=True):
+            merges.merge_transaction_feed(spark, corrected_bank, target)
+        first = StoredTable(spark, target).read().select("trans_id", "balance", "outcome")
+        merged = merges.merge_transaction_feed(spark, corrected_bank, target)
+    assert_same_rows(first.collect(), [(n, float(n), merges.KEPT) for n in range(4_000)])
+    assert_matches_sql(merged, corrected_bank, DEFINITIONS["merge_transaction_feed"])
+
+
+@pytest.mark.parametrize("rows_per_task", ["2000000", "100", "20", "1"])
+def test_only_exact_copies_are_dropped_whatever_the_feed(spark, rows_per_task):
+    different = [*((n, 1.0) for n in range(300)), (5, 2.0), (6, None), (None, 1.0), (None, None)]
+    rows = frame(spark, "id bigint, x double", different + different[:40])
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        for ids in ([], [5, 7, 200, 900, None]):
+            once = merges.without_copies(rows, "id", frame(spark, "id bigint", zip(ids)))
+            assert_same_rows(once.collect(), different)
+
+
 def test_later_jobs_see_what_was_merged_into_the_published_tables(spark, odd_bank, tmp_path):
     QUERIES["publish_clean_tables"](spark, odd_bank, str(tmp_path))
     bank = ParquetBank(spark, odd_bank, clean_folder=str(tmp_path))
