Balance refresh: stop rewriting the whole ledger on the first run

Symptom: The first run of refresh_balance_lookback stored all balances, then read and wrote them all again to apply the feed.
Evidence: On 5.4 million transactions the merge step read 5,596,317 rows and wrote 5,537,437 in 11.0 CPU s, because every file held a corrected row.
Fix: The feed is parsed first, so the balances it corrects are stored in files of their own and only those are written again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1161 -> 622 s, shuffle 0.70 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4661 -> 3008 s, shuffle 17.01 -> 8.78 GB, spill 2.68 -> 2.77 GB, read 26.84 -> 20.78 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 819 -> 632 s, shuffle 0.70 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -182,19 +182,21 @@ def refresh_balance_lookback(
     ledger, touched_days, statistics = (StoredTable(spark, f"{target}/{name}") for name in names)
     loans = dated_loans(spark, source).withColumn("affected", F.lit(False))
 
-    def store_first_versions() -> None:
-        balances = clean_transactions(spark, source).select(*_BALANCE_FIELDS)
+    def store_first_versions(transactions: DataFrame, latest: DataFrame) -> None:
+        balances = transactions.select(*_BALANCE_FIELDS)
         account_day = balances.select(*_ACCOUNT_DAY).schema
         touched_days.create_if_missing(account_day)
         if not ledger.exists():
-            rows = initial_rows(without_copies(balances, "trans_id"))
+            rows = initial_rows(without_copies(balances, "trans_id", latest))
             ledger.replace(rows.withColumn("first_stored", F.lit(None).cast(account_day)))
         if not statistics.exists():
             statistics.replace(_statistics(loans, ledger.read()))
 
     feed_rows = _feed_rows(spark, source, TRANSACTION_FEED).select("line_id", *_BALANCE_FIELDS)
     read_feed = partial(latest_lines, feed_rows, "trans_id")
-    latest, _ = run_concurrently(spark, read_feed, store_first_versions)
+    open_ledger = partial(clean_transactions, spark, source)
+    latest, transactions = run_concurrently(spark, read_feed, open_ledger)
+    store_first_versions(transactions, latest)
     apply_balances(ledger, touched_days, latest)
     refresh_statistics(statistics, touched_days, loans, ledger.read())
     return statistics.read().select("loan_id", *BALANCE_STATISTICS, "affected")

@@ -146,6 +146,13 @@ def test_a_first_merge_writes_most_rows_only_once(spark, corrected_bank, tmp_pat
     assert n_rows_written(tmp_path) < 4_500
 
 
+def test_a_first_refresh_writes_most_balances_only_once(spark, corrected_bank, tmp_path):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "400"}):
+        statistics = refresh_balance_lookback(spark, corrected_bank, str(tmp_path))
+    assert_matches_sql(statistics, corrected_bank, DEFINITIONS["refresh_balance_lookback"])
+    assert n_rows_written(tmp_path / "balances") < 4_500
+
+
 def test_the_first_stored_ledger_is_whole_before_the_feed(spark, corrected_bank, tmp_path):
     target = f"{tmp_path}/ledger"
     with settings(spark, {ROWS_PER_TASK_SETTING: "400"}):
