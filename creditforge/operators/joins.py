@@ -25,27 +25,40 @@ _BITS_PER_CELL, _BITS_PER_KEY, _FEWEST_BITS_PER_KEY = 64, 16, 2
 _ID_BUCKETS = 128
 
 
-def frequent_keys(rows: DataFrame, key: str, more_than: int) -> DataFrame:
+def frequent_keys(
+    rows: DataFrame, key: str, more_than: int, overall: Sequence[Column] = ()
+) -> DataFrame:
     """The values of ``key``, null included, that have more than so many rows, with ``n_rows``.
 
     The numbers are estimated from a thin probe of the key column. They may decide how work is
-    spread, never what it returns.
+    spread, never what it returns. Any ``overall`` aggregates are computed in the same pass, exactly
+    and over all rows. They are in one more row, whose ``n_rows`` is null, unless there are no rows.
     """
     fraction = min(1.0, _PROBES_PER_KEY / more_than)
+    if overall:
+        marked = rows.withColumn("_probed", F.rand(0) < fraction)
+        groups = marked.withColumn("_key", F.when(F.col("_probed"), F.col(key))).rollup("_key")
+        n_rows = F.when(F.grouping("_key") == 0, F.count_if("_probed") / fraction)
+        counts = groups.agg(n_rows.alias("n_rows"), *overall).withColumnRenamed("_key", key)
+        return counts.where((F.col("n_rows") > more_than) | F.isnull("n_rows"))
     probe = rows.select(key).sample(fraction, seed=0)
     counts = probe.groupBy(key).agg((F.count("*") / fraction).alias("n_rows"))
     return counts.where(F.col("n_rows") > more_than)
 
 
-def hot_keys(rows: DataFrame, key: str, more_than: int | None = None) -> HotKeys:
+def hot_keys(
+    rows: DataFrame, key: str, more_than: int | None = None, frequent: DataFrame | None = None
+) -> HotKeys:
     """The values of ``key`` that have more rows than one task should get, or than ``more_than``.
 
-    Inputs too small to overload a task are recognised without a job.
+    Inputs too small to overload a task are recognised without a job. Others are probed, unless the
+    caller gives their :func:`frequent_keys` as ``frequent``.
     """
     if more_than is None and fits_one_task(rows):
         return None
     capacity = rows_per_task(rows.sparkSession)
-    frequent = frequent_keys(rows, key, more_than or capacity)
+    if frequent is None:
+        frequent = frequent_keys(rows, key, more_than or capacity)
     shares = F.ceil(F.col("n_rows") / capacity).alias("_shares")
     return usually_few(frequent.select(key, shares), "hot-keys")
 

@@ -1,6 +1,6 @@
 """Statistics over the days that lead up to a date, for several horizons in one pass.
 
-The facts are by far the largest input. Apart from a count and a probe of their key column they are
+The facts are by far the largest input. Apart from a pass that counts and probes them they are
 scanned once and shuffled at most once: not at all if the anchors are few, and otherwise without
 most of those that lie in no window. The facts of a hot key are dealt into shares and reduced to one
 row per day, and anchors to distinct (key, day) pairs. From then on the calendar bounds the work of
@@ -9,16 +9,18 @@ a task, even for an account with a third of the ledger, or of the loans.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from itertools import accumulate, pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditforge.operators.joins import (
     HotKeys,
+    frequent_keys,
     hot_keys,
     likely_matches,
     many_to_many_join,
@@ -27,7 +29,7 @@ from creditforge.operators.joins import (
     with_shares,
 )
 from creditforge.operators.reshape import stacked
-from creditforge.operators.sizing import partitions_for, rows_per_task
+from creditforge.operators.sizing import partitions_for, rows_per_task, usually_few
 from creditforge.operators.summaries import Summary
 from creditforge.sources.workspace import scratch_table
 
@@ -44,6 +46,14 @@ _SHORTEST_MONTH_DAYS = 28
 _OverDays = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+class _Probe(NamedTuple):
+    """What has to be known of all the facts before they are shuffled by key."""
+
+    hot: HotKeys
+    n_partitions: int
+    last_day: datetime.date | None
+
+
 @dataclass(frozen=True)
 class Lookback:
     """A summary of dated facts that can be asked for as of any day.
@@ -121,14 +131,20 @@ class Lookback:
             numbered = daily.withColumn("_day", F.unix_date(self.date))
             return numbered.withColumns(added).withColumns(merged)
 
-        return self._key_by_key()(slide).select(self.key, self.date, *self._wide(statistics))
+        totals = self._key_by_key(self._probe())(slide)
+        return totals.select(self.key, self.date, *self._wide(statistics))
 
     def at_month_ends(
-        self, statistics: Sequence[str] = MIN_MAX_MEAN, until_last: Column | None = None
+        self,
+        statistics: Sequence[str] = MIN_MAX_MEAN,
+        until_last: Column | None = None,
+        until_last_fact: Column | None = None,
     ) -> DataFrame:
         """The statistics of every key as of each ``month_end`` whose longest window has a fact.
 
-        They end with the month of the last day whose totals, of any key, meet ``until_last``.
+        They end with the month of the last day whose totals, of any key, meet ``until_last``; to
+        find it, all daily totals are computed a second time. If single facts can tell, give their
+        condition as ``until_last_fact`` instead, which is tested while they are counted.
         """
         months_ahead = F.sequence(F.lit(0), F.lit(self.max_days // _SHORTEST_MONTH_DAYS))
         month_end = F.last_day(F.add_months(self.date, F.col("_months_ahead")))
@@ -141,8 +157,11 @@ class Lookback:
             )
             return self._merge_by_age(copies, [*partition, "month_end"])
 
-        over_days = self._key_by_key()
+        probe = self._probe(until_last_fact)
+        over_days = self._key_by_key(probe)
         totals = over_days(copy_to_month_ends)
+        if until_last_fact is not None:
+            totals = totals.where(F.col("month_end") <= F.last_day(F.lit(probe.last_day)))
         if until_last is not None:
             days = over_days(lambda daily, _: daily.where(until_last))
             last_month_end = days.agg(F.last_day(F.max(self.date))).scalar()
@@ -151,8 +170,9 @@ class Lookback:
 
     def stored_by_key(self) -> Lookback:
         """The same history as stored daily totals in the order of an integer key, for many uses."""
-        daily = self._key_by_key()(lambda days, _: days)
-        ranges = daily.repartitionByRange(self._n_partitions, self.key)
+        probe = self._probe()
+        daily = self._key_by_key(probe)(lambda days, _: days)
+        ranges = daily.repartitionByRange(probe.n_partitions, self.key)
         ordered = ranges.sortWithinPartitions(self.key, self.date)
         facts = scratch_table(ordered, "daily-totals")
         return replace(self, facts=facts, summary=self.summary.of_stored_totals())
@@ -205,19 +225,28 @@ class Lookback:
         daily = facts.repartition(*on).groupBy(*on, self.date).agg(*self.summary.over_rows())
         return daily.join(reaching, on)
 
-    @cached_property
-    def _n_partitions(self) -> int:
-        return partitions_for(self.facts)
-
-    def _key_by_key(self) -> Callable[[_OverDays], DataFrame]:
+    def _probe(self, last_of: Column | None = None) -> _Probe:
+        """One pass for hot keys, the count, and the last day of a fact that meets ``last_of``."""
+        is_meant = F.lit(False) if last_of is None else F.isnotnull(self.key) & last_of
+        last_day = F.max(F.when(is_meant, F.col(self.date)))
+        overall = [F.count("*").alias("_n_facts"), last_day.alias("_last_day")]
+        capacity = rows_per_task(self.facts.sparkSession)
+        found = usually_few(frequent_keys(self.facts, self.key, capacity, overall), "hot-keys")
+        if found is None:
+            return _Probe(None, partitions_for(self.facts, 0), None)
+        whole = found.where(F.isnull("n_rows")).first()
+        hot = hot_keys(self.facts, self.key, frequent=found.where(F.isnotnull("n_rows")))
+        return _Probe(hot, partitions_for(self.facts, whole["_n_facts"]), whole["_last_day"])
+
+    def _key_by_key(self, probe: _Probe) -> Callable[[_OverDays], DataFrame]:
         """Runs functions over the daily totals of whole keys, all on one shuffle of the facts.
 
         A task keeps the totals of all its keys in memory, so the number of tasks follows the facts.
         Only the days of hot keys, which the salt has scattered, are shuffled again.
         """
-        hot, over_rows = hot_keys(self.facts, self.key), self.summary.over_rows()
+        hot, over_rows = probe.hot, self.summary.over_rows()
         if hot is None:
-            gathered = self._dated(self.facts).repartition(self._n_partitions, self.key)
+            gathered = self._dated(self.facts).repartition(probe.n_partitions, self.key)
             daily = gathered.groupBy(self.key, self.date).agg(*over_rows)
             return lambda apply: apply(daily, [self.key])
 
@@ -225,7 +254,7 @@ class Lookback:
         # Spark runs the shuffle once only if no use pushes a filter of its own below it. So they
         # differ by a filter on an aggregate, and the null checks that some would imply come first.
         salted = self._dated(self._salted(self.facts, hot))
-        gathered = salted.repartition(self._n_partitions, *share)
+        gathered = salted.repartition(probe.n_partitions, *share)
         is_hot = (F.max("_shares") > 1).alias("_is_hot")
         parts = gathered.groupBy(*share, self.date).agg(*over_rows, is_hot)
         quiet = parts.where(~F.col("_is_hot")).drop("_is_hot")

@@ -28,15 +28,17 @@ def rows_per_partition(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION)))
 
 
-def partitions_for(rows: DataFrame) -> int:
+def partitions_for(rows: DataFrame, n_rows: int | None = None) -> int:
     """Enough partitions of :func:`rows_per_partition` for the rows, and as many for each core.
 
-    The rows are counted. Spark itself goes by compressed bytes, which take many times the memory
-    once they are grouped or sorted, and it makes no more partitions than the session names.
+    The rows are counted, unless ``n_rows`` is given. Spark itself goes by compressed bytes, which
+    take many times the memory once they are grouped or sorted, and it makes no more partitions than
+    the session names.
     """
     spark = rows.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    return n_cores * max(1, math.ceil(rows.count() / (n_cores * rows_per_partition(spark))))
+    n_rows = rows.count() if n_rows is None else n_rows
+    return n_cores * max(1, math.ceil(n_rows / (n_cores * rows_per_partition(spark))))
 
 
 def fits_one_task(rows: DataFrame) -> bool:

@@ -175,7 +175,7 @@ def month_end_balance_features(
     Given ``months`` such as ``["1997-03"]``, only those are computed and replaced.
     """
     table = StoredTable(spark, target or new_folder(spark, "month-end-balances"))
-    first, last, until_last = FIRST_DAY, LAST_DAY, F.col("n") > 0
+    first, last, until_last = FIRST_DAY, LAST_DAY, F.isnotnull("balance")
     if months is not None:
         starts = [datetime.strptime(month, "%Y-%m").date() for month in months]
         months = [f"{start:%Y-%m}" for start in starts]
@@ -185,7 +185,7 @@ def month_end_balance_features(
             until_last = None
     has_balances = F.isnotnull(f"min{max(SIX_HORIZONS)}")
     history = balance_history(transactions_between(spark, source, first, last))
-    snapshots = history.at_month_ends(until_last=until_last).where(has_balances)
+    snapshots = history.at_month_ends(until_last_fact=until_last).where(has_balances)
     month = year_and_month(F.col("month_end"))
     return table.replace_partitions(snapshots, "month", month, only=months).read()
 

@@ -258,6 +258,22 @@ def test_rerunning_a_month_replaces_that_month_only(spark, tmp_path):
     assert lows(["1997-02"]) == list(zip(ends, (10.0, 10.0, -1.0, 10.0), strict=True))
 
 
+@pytest.mark.parametrize("rows_per_task", ["2000000", "2"], ids=["no-hot-key", "hot-key"])
+def test_only_a_complete_transaction_extends_the_snapshots(spark, tmp_path, rows_per_task):
+    odd = [booking(1, None, 970601, "1"), booking(2, 1, 970501, "?"), booking(3, 1, 970431, "1")]
+    bank = write_bank(tmp_path, {layouts.TRANSACTION: odd * 3})
+
+    def means() -> list[tuple]:
+        with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+            snapshots = month_end_balance_features(spark, bank)
+        return sorted(snapshots.select("month_end", "mean6").collect())
+
+    assert means() == []
+    repeated = [booking(4, 1, 970115, "10")] * 2
+    deliver(bank, layouts.TRANSACTION, [*repeated, booking(5, 1, 970201, "40")])
+    assert means() == [(date(1997, 1, 31), 10.0), (date(1997, 2, 28), 20.0)]
+
+
 def test_rerunning_replaces_the_feature_table(spark, odd_bank, empty_bank, tmp_path):
     assert not warehouse_feature_table(spark, odd_bank, str(tmp_path)).isEmpty()
     replaced = warehouse_feature_table(spark, empty_bank, str(tmp_path), float_type="float")

@@ -153,6 +153,21 @@ def test_statistics_at_month_ends_equal_a_loop(history):
     assert_same_rows(history.at_month_ends(STATISTICS).collect(), expected)
 
 
+def test_one_pass_over_the_facts_plans_the_month_ends(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def read(fact: tuple) -> tuple:
+        n_read.add(1)
+        return fact
+
+    facts = spark.createDataFrame(spark.sparkContext.parallelize(FACTS, 2).map(read), FACT_COLUMNS)
+    history = Lookback(facts, min_max_mean(F.col("x")), "key")
+    history.at_month_ends()
+    assert n_read.value == len(FACTS)
+    history.at_month_ends(until_last_fact=F.isnotnull("x"))
+    assert n_read.value == 2 * len(FACTS)
+
+
 def test_the_month_ends_of_a_task_do_not_grow_with_the_facts(many_keys):
     history, n_keys = many_keys
     sizes = partition_sizes(history.at_month_ends())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from creditforge.operators.encoding import one_hot_rows
 from creditforge.operators.sizing import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, fits_one_task
 from creditforge.plans import balances, borrowers, cleaning, features, portfolio
 from creditforge.sources import layouts
+from creditforge.sources.tables import StoredTable
 from tests.support import (
     AS_IF_HUGE,
     NO_BROADCASTS,
@@ -102,6 +104,20 @@ def test_statistics_of_all_accounts_scan_the_ledger_once(spark, small_bank, quer
         assert shuffles == {"account_id": 1}
 
 
+@pytest.mark.parametrize(("rows_per_task", "n_rereads"), [("2000000", 0), ("1000", 1)])
+def test_snapshots_reread_their_shuffle_for_hot_accounts_only(
+    spark, small_bank, rows_per_task, n_rereads
+):
+    with (
+        settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}),
+        patch.object(StoredTable, "replace_partitions") as store,
+    ):
+        balances.month_end_balance_features(spark, small_bank)
+        ran = "\n".join(executed_steps(store.call_args.args[0]))
+    assert ledger_columns(ran) == [["ac_id", "txn_dt", "txn_bal"]]
+    assert ran.count("ReusedExchange [account_id") == n_rereads and "Subquery" not in ran
+
+
 @pytest.fixture(scope="module")
 def crowded_bank(tmp_path_factory) -> str:
     """One account with 3,000 loans, 3,000 transactions, and 3,000 rights of as many types."""
