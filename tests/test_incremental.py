@@ -236,6 +236,13 @@ def test_a_correction_that_is_overruled_during_a_stop_leaves_no_trace(three_loan
     assert refresh() == [(1, -4.0, True), (2, None, False), (3, 9.0, False)]
 
 
+def test_a_line_without_a_balance_still_affects_its_loans(three_loans, refresh):
+    deliver(three_loans, layouts.TRANSACTION, [booking(4, None, 970231, "1")] * 2)
+    lines = [(1, "late.csv", "4;2;970220;;;;;;;"), (2, "late.csv", "3;3;970302;;;;;;;")]
+    deliver(three_loans, layouts.TRANSACTION_LINES, lines)
+    assert refresh() == [(1, -5.0, False), (2, None, True), (3, None, True)]
+
+
 def test_new_and_redated_loans_get_their_statistics(three_loans, refresh):
     refresh()
     loans = [(1, 1, 970301), (2, 2, 970301), (3, 3, 970228), (4, 1, 970323), (5, None, None)]
